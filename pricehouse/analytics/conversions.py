@@ -52,7 +52,7 @@ def convert_at_last_known_rate(
         "price_date AS rate_day", "source_date AS rate_date", "fx_rate"
     )
     last_rate_day = rates.agg(F.max("price_date")).scalar()
-    priced = quotes.filter("price_date IS NOT NULL AND price_usd IS NOT NULL AND NOT isnan(price_usd)")
+    priced = quotes.dropna(subset=["price_date", "price_usd"])
     dated = priced.withColumn("rate_day", F.least("price_date", last_rate_day))
     return lookup_join(dated, calendar, ["rate_day"]).select(
         *quotes.columns,

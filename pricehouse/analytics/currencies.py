@@ -92,14 +92,11 @@ def fx_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     directions = daily_pair_rates(read_table(spark, data_dir, "fx_rates")).selectExpr(
         "price_date",
         "stack(2, base_currency, quote_currency, true, fx_rate,"
-        " quote_currency, base_currency, false, 1 / fx_rate) AS (via, currency, is_quoted, rate)",
+        " quote_currency, base_currency, false, 1 / fx_rate) AS (currency, next, is_quoted, rate)",
     )
-    steps = greatest_per(directions, ["price_date", "via", "currency"], ["is_quoted"], ["rate"])
-    steps, _ = materialize(steps.drop("is_quoted"), "steps")
-    place = ["price_date", "currency"]
-    currencies = steps.filter(F.col("currency") != BASE_CURRENCY).select(place).distinct()
-    routes = shortest_routes(steps, BASE_CURRENCY).withColumnRenamed("rate", "usd_rate")
-    return currencies.join(routes, place, "left")
+    steps = greatest_per(directions, ["price_date", "currency", "next"], ["is_quoted"], ["rate"])
+    routes = shortest_routes(steps.drop("is_quoted"), BASE_CURRENCY)
+    return routes.withColumnRenamed("rate", "usd_rate")
 
 
 def _currency_returns(rates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.operators.ranking import first_rows, with_position
 from pricehouse.operators.series import by_date, usable_values
 from pricehouse.operators.skew import lookup_join, materialize_if_large
+from pricehouse.operators.summary import date_coverage
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_feeds, read_table
 
@@ -29,6 +30,13 @@ def preview_latest_quotes(spark: SparkSession, data_dir: str, *, rows: int = 10)
     return first_rows(quotes, order, rows)
 
 
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw feed: its rows, the range of days that it covers, and how many of those it lacks."""
+    dates = {name: rows.select("price_date") for name, rows in read_feeds(spark, data_dir).items()}
+    missing = F.datediff("last_date", "first_date") + 1 - F.col("day_count")
+    return date_coverage(stack("feed", dates), ["feed"]).withColumn("missing_days", missing)
+
+
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw quotes per category, largest first, with exact price statistics."""
     quotes = read_table(spark, data_dir, "products").filter("category IS NOT NULL")
@@ -83,7 +91,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         name: rows.filter("price_date IS NOT NULL").select("price_date", "loaded_at")
         for name, rows in read_feeds(spark, data_dir).items()
     }
-    arrivals = stack("feed", feeds).withColumn("micros", epoch_micros("loaded_at"))
+    arrivals = stack("feed", feeds).withColumn("micros", epoch_micros(F.col("loaded_at")))
     delay = F.datediff(F.col("loaded_at").cast("date"), "price_date")
     nearly_all = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY tail)").cast("bigint")
     return (

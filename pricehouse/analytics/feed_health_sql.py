@@ -9,6 +9,17 @@ FROM (SELECT product_id, name, nullif(price_usd, 'NaN') AS price_usd, price_date
 QUALIFY position <= 10
 """
 
+FEED_COVERAGE = """
+SELECT feed, count(*) AS row_count, count(DISTINCT price_date) AS day_count,
+       coalesce(row_count // nullif(day_count, 0), 0) AS rows_per_day,
+       min(price_date) AS first_date, max(price_date) AS last_date,
+       last_date - first_date + 1 - day_count AS missing_days
+FROM (SELECT 'products' AS feed, price_date FROM products
+      UNION ALL SELECT 'fx_rates', price_date FROM fx_rates
+      UNION ALL SELECT 'extras', price_date FROM extras)
+GROUP BY feed
+"""
+
 CATEGORY_PRICES = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, category)::INTEGER AS position, category,
        count(*) AS row_count, count(price) AS priced_rows, min(price) AS min_price,

@@ -46,7 +46,8 @@ WINDOW week AS (PARTITION BY product_id ORDER BY price_date RANGE INTERVAL 6 DAY
 TOP_MOVERS = f"""
 WITH moves AS MATERIALIZED ({DAILY_MOVES}), ranked AS (
     SELECT *, 'up' AS direction,
-           row_number() OVER (PARTITION BY price_date ORDER BY price_ratio DESC, product_id) AS place
+           row_number() OVER (PARTITION BY price_date
+                              ORDER BY price_ratio DESC, product_id) AS place
     FROM moves WHERE price_ratio > 1
     UNION ALL
     SELECT *, 'down', row_number() OVER (PARTITION BY price_date ORDER BY price_ratio, product_id)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehouse.operators.series import daily_closes, with_ratios
+from pricehouse.session import side_by_side
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
 
@@ -45,15 +48,18 @@ def segment_products(
     behaviour = price_behaviour(read_table(spark, data_dir, "products"), min_closes)
     behaviour, seen = materialize(behaviour, "behaviour", **moments)
 
-    def standardised(name: str) -> Column:
-        mean, spread = seen[name]
-        return (F.col(name) - mean) / spread if spread > _MIN_SPREAD else F.lit(0.0)
-
-    if seen["rows"]:
-        point = array_to_vector(F.array(*map(standardised, _FEATURES)))
+    # A constant feature adds nothing to any distance.
+    standardised = [
+        (F.col(name) - seen[name][0]) / seen[name][1]
+        for name in _FEATURES
+        if seen["rows"] and seen[name][1] > _MIN_SPREAD
+    ]
+    if standardised:
+        point = array_to_vector(F.array(*standardised))
         points = behaviour.withColumn("features", point)
         trainer = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.01)
-        models = [trainer.setSeed(seed).fit(points) for seed in _SEEDS]
+        starts = (trainer.copy({trainer.seed: seed}) for seed in _SEEDS)
+        models = side_by_side(spark, *(partial(start.fit, points) for start in starts))
         clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         clustered = behaviour.withColumn("segment", F.lit(0))

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
 _FIRST_MONDAY = 4  # 1970-01-05, in days since the epoch
 
 
@@ -20,14 +21,16 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def epoch_micros(moment: Column | str) -> Column:
+def epoch_micros(moment: Column) -> Column:
     """Microseconds from the epoch to a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", time_literal(datetime(1970, 1, 1)), moment)
+    # timestamp_diff would go through the session's zone, which may skip an hour in spring.
+    seconds = (moment - time_literal(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of ``epoch_micros``."""
-    return F.timestamp_add("MICROSECOND", micros, time_literal(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", micros, time_literal(_EPOCH))
 
 
 def date_text(day: Column | str) -> Column:

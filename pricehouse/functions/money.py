@@ -56,8 +56,16 @@ def local_amount(price: Column, rate: Column) -> Column:
 
 
 def to_decimal(value: Column, kind: DecimalType) -> Column:
-    """Round a number's shortest decimal form half away from zero; null if NaN or too large."""
-    return value.try_cast(kind)
+    """Round a double's shortest decimal form half away from zero; null if NaN or too large.
+
+    Spark's cast does this by printing the double, which is slow. Only huge numbers and those
+    near a tie need it; for the rest, the nearest whole number of units is the same answer.
+    """
+    scaled = value * 10.0**kind.scale
+    units = F.rint(scaled)
+    is_clear = (F.abs(scaled) < 1e11) & (F.abs(scaled - units) < 0.49)
+    quick = units.try_cast("bigint").try_cast("decimal(12,0)") * Decimal(1).scaleb(-kind.scale)
+    return F.when(is_clear, quick.try_cast(kind)).otherwise(value.try_cast(kind))
 
 
 def beyond_tolerance(left: Column, right: Column, tolerance: Decimal | int) -> Column:

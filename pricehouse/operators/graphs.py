@@ -1,42 +1,52 @@
-"""Searches over the graph of currencies. Each step is stored, which cuts the growing lineage."""
+"""Searches over the graph of currencies. Each pass is stored, which cuts the growing lineage."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehouse.sources.storage import materialize
 
+_HOPS_PER_PASS = 4
+
 
 def shortest_routes(steps: DataFrame, origin: str) -> DataFrame:
-    """Per date, the fewest steps from ``origin`` to each currency, and the rate along them.
+    """Per date, the fewest steps from ``origin`` to each other currency, and the rate along them.
 
-    ``steps`` has (price_date, via, currency, rate), with every step possible in both directions.
-    All dates advance together, one hop at a time. Among equally short routes the first ``via``
-    wins. Returns (price_date, currency, hops, via, rate) for the currencies that are reached.
+    ``steps`` has (price_date, currency, next, rate), with every step possible in both directions.
+    All dates advance together, one hop per shuffle, and only over steps that avoid the origin.
+    Among equally short routes the first ``via`` wins. Returns (price_date, currency, hops, via,
+    rate), with nulls for a currency that cannot be reached.
     """
     place = ["price_date", "currency"]
-    steps = steps.filter(F.col("currency") != origin)
-    direct = steps.filter(F.col("via") == origin)
-    levels = [direct.select(*place, F.lit(1).alias("hops"), "via", "rate")]
-    onward = steps.filter(F.col("via") != origin)
-    while True:
-        frontier = levels[-1].selectExpr("price_date", "currency AS via", "rate AS rate_so_far")
-        # A step can lead back by one level at most, so older levels need no look.
-        known = reduce(DataFrame.union, levels[-2:])
-        reached = (
-            onward.join(frontier, ["price_date", "via"])
-            .groupBy(place)
-            .agg(F.expr("min(struct(via, rate_so_far * rate AS rate))").alias("route"))
-            .join(known, place, "left_anti")
-            .select(*place, F.lit(len(levels) + 1).alias("hops"), "route.*")
-        )
-        level, seen = materialize(reached, "routes")
-        if not seen["rows"]:
-            return reduce(DataFrame.union, levels)
-        levels.append(level)
+    steps = steps.filter(F.col("next") != origin)
+    from_origin = F.col("currency") == origin
+    first_hop = F.when(from_origin, F.expr("struct(1 AS hops, currency AS via, rate)"))
+    direct = steps.select("price_date", F.col("next").alias("currency"), first_hop.alias("route"))
+
+    def settled(rows: DataFrame) -> DataFrame:
+        """The steps among ``rows``, each with the best route that any row has to its start."""
+        best = F.min("route").over(Window.partitionBy(place))
+        return rows.withColumn("route", best).filter("next IS NOT NULL")
+
+    def advanced(onward: DataFrame, hops: int) -> DataFrame:
+        """Each step, and for those just reached an offer of a route to their other end."""
+        rows = f"""inline(slice(array(
+            struct(currency, next, rate, route),
+            struct(next AS currency, NULL AS next, NULL AS rate,
+                   struct({hops + 1} AS hops, currency AS via, route.rate * rate AS rate) AS route)
+        ), 1, if(route.hops = {hops}, 2, 1)))"""
+        return settled(onward.selectExpr("price_date", rows))
+
+    onward = settled(steps.filter(~from_origin).unionByName(direct, allowMissingColumns=True))
+    hops = furthest = 1
+    while furthest == hops:
+        for _ in range(_HOPS_PER_PASS):
+            onward, hops = advanced(onward, hops), hops + 1
+        onward, seen = materialize(onward, "routes", furthest=F.max("route.hops"))
+        furthest = seen["furthest"]
+    routes = direct.union(onward.select(direct.columns))
+    return routes.groupBy(place).agg(F.min("route").alias("route")).select(*place, "route.*")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,16 +61,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         theirs = labels.toDF("neighbour", "offer")
         offers = links.join(theirs, "neighbour").groupBy("node").agg(F.min("offer").alias("offer"))
-        proposals = (
+        best = (
             labels.join(offers, "node")
             .join(labels.toDF("component", "jump"), "component")
-            .selectExpr(
-                "inline(array(struct(node, component AS old), struct(component AS node, NULL AS old)))",
-                "least(offer, jump) AS offer",
-            )
+            .withColumn("offer", F.least("offer", "jump"))
         )
-        updated = proposals.groupBy("node").agg(
-            F.min("offer").alias("component"), F.max("old").alias("old")
+        both = "stack(2, node, component, component, NULL) AS (node, old)"
+        updated = (
+            best.selectExpr(both, "offer")
+            .groupBy("node")
+            .agg(F.min("offer").alias("component"), F.max("old").alias("old"))
         )
         updated, seen = materialize(updated, "labels", moved=F.expr("count_if(component != old)"))
         labels = updated.drop("old")

@@ -47,7 +47,7 @@ def tick_chunks(quotes: DataFrame, memory: DataFrame) -> DataFrame:
         .filter(F.col("price_usd") < 10.0 ** (PRICE.precision - PRICE.scale))
         .select("product_id", "loaded_at", "price_date", price.alias("price"))
     )
-    arrival = epoch_micros("loaded_at")
+    arrival = epoch_micros(F.col("loaded_at"))
     count, first, last = ticks.agg(F.count("*"), F.min(arrival), F.max(arrival)).fillna(0).first()
     size = max(MIN_CHUNK_TICKS, math.isqrt(count))
     period = (last - first) // (16 * parallelism(quotes.sparkSession)) + 1

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
 from pricehouse.functions.money import to_decimal
 from pricehouse.functions.names import named
@@ -51,6 +51,13 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.select(REJECTION).filter(F.col(REJECTION).isNotNull())
 
 
+def is_too_long(column: str) -> Column:
+    """True for a text with more code points than the warehouse stores in that column."""
+    # The byte length is known without a scan, and rules out nearly every value.
+    limit = text_limit(column)
+    return F.expr(f"octet_length({column}) > {limit} AND length({column}) > {limit}")
+
+
 def misfit_rules(rows: DataFrame, schema: StructType) -> dict[str, Column]:
     """One rule for each way in which a row may not fit the schema's types and text limits."""
     rules = {}
@@ -59,11 +66,11 @@ def misfit_rules(rows: DataFrame, schema: StructType) -> dict[str, Column]:
             continue
         value = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            rules[f"{field.name}_too_long"] = F.length(value) > text_limit(field.name)
+            rules[f"{field.name}_too_long"] = is_too_long(field.name)
         elif isinstance(field.dataType, DecimalType):
             # Only numbers near the limit need the costly exact conversion to decide.
             near_limit = 10.0 ** (field.dataType.precision - field.dataType.scale - 1)
-            overflows = (F.abs(value) > near_limit) & to_decimal(value, field.dataType).isNull()
+            overflows = (F.abs(value) > near_limit) & value.try_cast(field.dataType).isNull()
             rules[f"{field.name}_out_of_range"] = ~F.isnan(value) & overflows
     return rules
 
@@ -73,11 +80,14 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
 
     Other columns are dropped and missing ones are null. Nothing is cut to fit.
     """
+    kinds = {field.name: field.dataType for field in rows.schema}
+
+    def typed(field: StructField) -> Column:
+        if field.name not in kinds:
+            return F.lit(None).cast(field.dataType)
+        if isinstance(field.dataType, DecimalType) and kinds[field.name] == DoubleType():
+            return to_decimal(F.col(field.name), field.dataType)
+        return F.col(field.name).try_cast(field.dataType)
+
     marked = reject(rows, source, first_reason(misfit_rules(rows, schema)))
-    typed = [
-        (F.col(field.name) if field.name in rows.columns else F.lit(None))
-        .try_cast(field.dataType)
-        .alias(field.name)
-        for field in schema
-    ]
-    return marked.select(*typed, REJECTION)
+    return marked.select(*(typed(field).alias(field.name) for field in schema), REJECTION)

@@ -155,4 +155,5 @@ def with_max_before(
         .withColumns({name: F.max(name).over(across) for name in carried.values()})
     )
     maxima = {name: F.greatest(F.max(v).over(within), carried[name]) for name, v in values.items()}
-    return blocked.join(carries, [key, BLOCK], "left").withColumns(maxima).drop(*carried.values())
+    joined = blocked.join(carries, [key, BLOCK], "left")
+    return joined.withColumns(maxima).select(*rows.columns, *values, BLOCK)

@@ -91,17 +91,24 @@ def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     return spans.select(*columns, "span_first", "span_last").filter("span_first <= span_last")
 
 
+def _own_spans(dimension: DataFrame, carry: Sequence[str]) -> DataFrame:
+    ends = [F.unix_date("valid_from").alias("span_first"), last_valid_day().alias("span_last")]
+    return dimension.select("product_id", "valid_from", "valid_to", "product_key", *carry, *ends)
+
+
 def lookup_as_of(
     rows: DataFrame,
     dimension: DataFrame,
     day: str = "price_date",
     carry: Sequence[str] = (),
     census: DataFrame | None = None,
+    disjoint: bool = False,
 ) -> DataFrame:
     """Add the key, dates and ``carry`` columns of the version valid on each row's ``day``.
 
     Every row is kept once, with nulls if no version is valid. Time is cut into periods that are
     part of the join key, so a row is compared only with its product's versions of that period.
+    A caller that knows the versions to be ``disjoint`` can skip resolving overlaps.
     """
     starts = F.unix_date("valid_from")
     first, last = dimension.agg(F.min(starts), F.max(starts)).fillna(0).first()
@@ -112,12 +119,12 @@ def lookup_as_of(
         return ((clamped - first) / width).cast("int")
 
     covered = F.sequence(period(F.col("span_first")), period(F.col("span_last")))
-    spans = validity_spans(dimension, carry).withColumn("_period", F.explode(covered))
+    spans = _own_spans(dimension, carry) if disjoint else validity_spans(dimension, carry)
     day_number = F.unix_date(day)
     own_period = period(day_number)
     return lookup_join(
         rows.withColumn("_period", own_period),
-        spans,
+        spans.withColumn("_period", F.explode(covered)),
         ["product_id", "_period"],
         where=day_number.between(F.col("span_first"), F.col("span_last")),
         census=(rows if census is None else census).withColumn("_period", own_period),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from pricehouse.defaults import PRICE_TOLERANCE
 from pricehouse.functions.money import beyond_tolerance, nan_to_null
 from pricehouse.operators.grouping import stack
-from pricehouse.operators.rejects import first_reason
+from pricehouse.operators.rejects import first_reason, is_too_long
 from pricehouse.operators.scd2 import (
     TRACKED,
     ChangeRule,
@@ -32,7 +32,6 @@ from pricehouse.schemas import (
     REQUIRED_COLUMNS,
     STORED_TYPES,
     WAREHOUSE_TABLES,
-    text_limit,
 )
 from pricehouse.sources.tables import read_table
 
@@ -51,7 +50,7 @@ def constraint_violations(rows: DataFrame, table: str) -> DataFrame:
         checks[name, "not_null"] = F.count_if(F.isnull(name))
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
-            checks[field.name, "length"] = F.count_if(F.length(field.name) > text_limit(field.name))
+            checks[field.name, "length"] = F.count_if(is_too_long(field.name))
     if name := PRIMARY_KEYS.get(table):
         checks[name, "unique"] = F.count(name) - F.count_distinct(name)
     if name := MEASURES.get(table):

@@ -7,7 +7,8 @@ def _constraints(table: str, not_null: str, texts: str, **others: str) -> str:
     limits = {"product_id": 50, "name": 200, "category": 100}
     checks = [(name, "not_null", f"count(*) - count({name})") for name in not_null.split()]
     for name in texts.split():
-        checks.append((name, "length", f"count(*) FILTER (length({name}) > {limits.get(name, 10)})"))
+        too_long = f"length({name}) > {limits.get(name, 10)}"
+        checks.append((name, "length", f"count(*) FILTER ({too_long})"))
     for name, limit in others.items():
         if limit == "unique":
             checks.append((name, "unique", f"count({name}) - count(DISTINCT {name})"))
@@ -22,6 +23,7 @@ def _constraints(table: str, not_null: str, texts: str, **others: str) -> str:
 
 
 _DESCRIPTION = "product_id name category"
+_VERSION = "product_key product_id valid_from"
 _CODES = "local_currency rating job_version"
 
 CONSTRAINT_VIOLATIONS = f"""
@@ -29,8 +31,7 @@ CONSTRAINT_VIOLATIONS = f"""
 UNION ALL {_constraints("fx_rates", "", "base_currency quote_currency", fx_rate="1e12")}
 UNION ALL {_constraints("extras", "", "product_id rating", volume="1e16")}
 UNION ALL {_constraints("staging", "product_id price_date", _DESCRIPTION + " " + _CODES)}
-UNION ALL
-{_constraints("dim_product", "product_key product_id valid_from", _DESCRIPTION, product_key="unique")}
+UNION ALL {_constraints("dim_product", _VERSION, _DESCRIPTION, product_key="unique")}
 UNION ALL {_constraints("fact_sales", "sale_id product_key date_key", _CODES, sale_id="unique")}
 """
 

@@ -22,6 +22,7 @@ from pricehouse.operators.validity import lookup_as_of
 from pricehouse.plans.dimensional import AUDIT_TIMES
 from pricehouse.plans.staging import as_staged
 from pricehouse.schemas import SCHEMAS, stored_schema
+from pricehouse.session import side_by_side
 from pricehouse.sources import star
 from pricehouse.sources.tables import read_feeds, read_table, require_feeds
 from pricehouse.sources.warehouse import Batch
@@ -66,8 +67,11 @@ def scd2_backfill(
     quotes = _filled_quotes(products)
 
     def work(batch: Batch) -> None:
-        _catch_up(batch, quotes, ChangeRule(tolerance))
-        batch.quarantine(quotes)
+        side_by_side(
+            spark,
+            lambda: _catch_up(batch, quotes, ChangeRule(tolerance)),
+            lambda: batch.quarantine(quotes),
+        )
 
     batch_id = f"versions-{tolerance}-{fingerprint(products)}"
     state = star.open_star(spark, data_dir, target).apply(work, batch_id)
@@ -137,7 +141,7 @@ def _repointed(facts: DataFrame, old: DataFrame, rebuilt: DataFrame) -> DataFram
         .withColumnRenamed("product_key", "old_key")
     )
     starts = old.selectExpr("product_id", "valid_from AS price_date")
-    moves = lookup_as_of(product_days, rebuilt, census=starts).selectExpr(
+    moves = lookup_as_of(product_days, rebuilt, census=starts, disjoint=True).selectExpr(
         "old_key AS product_key", "date_key", "product_key AS new_key"
     )
     moved = lookup_join(facts, moves, pointers)
@@ -162,10 +166,14 @@ def rebuild_product_history(
     def work(batch: Batch) -> None:
         old, facts = star.dimension(batch), batch.table(star.FACTS)
         observations = _observations(facts, old, products)
-        days, rule = _last_of_each_day(observations), ChangeRule(tolerance)
-        star.replace_dimension(batch, replay_days(old.limit(0), days, batch.run_time, rule))
+        days, nothing = _last_of_each_day(observations), old.filter(F.lit(False))
+        rebuilt = replay_days(nothing, days, batch.run_time, ChangeRule(tolerance))
+        side_by_side(
+            spark,
+            lambda: star.replace_dimension(batch, rebuilt),
+            lambda: batch.quarantine(observations),
+        )
         star.replace_facts(batch, _repointed(facts, old, star.dimension(batch)))
-        batch.quarantine(observations)
 
     state = star.open_star(spark, data_dir, target).apply(work)
     return star.dimension(state).drop(*AUDIT_TIMES)

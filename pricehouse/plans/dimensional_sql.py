@@ -79,6 +79,13 @@ UNION ALL SELECT 'closed', * EXCLUDE (product_key) FROM closed
 
 APPENDED_FACTS = f"{_merge()} SELECT * EXCLUDE (product_key) FROM appended"
 
+WAREHOUSE_STATUS = """
+SELECT count(*) FILTER (is_current = 1) AS current_versions,
+       count(*) FILTER (is_current = 0) AS historical_versions,
+       (SELECT count(*) FROM fact_sales) AS fact_rows
+FROM dim_product
+"""
+
 LOAD_STATUS = f"""
 {_merge()}
 SELECT (SELECT count(*) FROM merged WHERE is_current = 1) AS current_versions,

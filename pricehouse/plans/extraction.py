@@ -6,60 +6,50 @@ landed in a new folder first, so a replay takes the same path as live data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.defaults import HISTORY_DAYS
+from pricehouse.defaults import BASE_CURRENCY, HISTORY_DAYS
 from pricehouse.errors import EmptyInputError
 from pricehouse.operators.grouping import stack
 from pricehouse.operators.payloads import (
-    FEED_COLUMNS,
+    EXTRAS_ID_PREFIX,
     NOT_A_NUMBER,
     describe_payloads,
-    rate_entries,
-    repeat_undated,
+    extract_feed,
+    with_ratings,
 )
-from pricehouse.operators.rejects import REJECTION
 from pricehouse.operators.summary import date_coverage
 from pricehouse.schemas import FEEDS
+from pricehouse.session import side_by_side
 from pricehouse.sources.landing import land_payloads, read_landed
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import QUARANTINE, Batch, Snapshot, Warehouse
 
 
-def publish_feeds(
-    payloads: DataFrame, warehouse: Warehouse, feeds: Sequence[str], history_days: int
-) -> Snapshot:
+def publish_feeds(warehouse: Warehouse, **feeds: DataFrame) -> Snapshot:
     """Replace each feed's table with its extract; publish nothing if any comes out empty.
 
     Failed requests, malformed bodies and entries without a number go to the quarantine.
     """
 
+    def write(batch: Batch, feed: str) -> None:
+        if not batch.replace(feed, feeds[feed])[feed]:
+            raise EmptyInputError(f"the {feed} payloads gave no rows")
+
     def work(batch: Batch) -> None:
-        for feed in feeds:
-            entries = rate_entries(payloads.filter(F.col("feed") == feed))
-            dated = repeat_undated(entries, history_days)
-            rows = dated.select("payload_id", *FEED_COLUMNS[feed](), REJECTION)
-            if not batch.replace(feed, rows)[feed]:
-                raise EmptyInputError(f"the {feed} payloads gave no rows")
+        side_by_side(batch.spark, *(partial(write, batch, feed) for feed in feeds))
 
     return warehouse.apply(work)
 
 
-def _extract(
-    spark: SparkSession,
-    data_dir: str,
-    feeds: Sequence[str],
-    history_days: int,
-    landing: str | None,
-    target: str | None,
-) -> Snapshot:
+def _landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: str) -> DataFrame:
     if landing is None:
         archive = read_table(spark, data_dir, "rate_payloads")
-        landing = land_payloads(archive.filter(F.col("feed").isin(*feeds)))
-    return publish_feeds(read_landed(spark, landing), Warehouse(spark, target), feeds, history_days)
+        landing = land_payloads(archive.filter(F.col("feed").isin(*feeds)) if feeds else archive)
+    return read_landed(spark, landing)
 
 
 def scan_payloads(
@@ -69,8 +59,7 @@ def scan_payloads(
 
     With ``strict``, reading the result fails at the first malformed body.
     """
-    landing = landing or land_payloads(read_table(spark, data_dir, "rate_payloads"))
-    return describe_payloads(read_landed(spark, landing), strict)
+    return describe_payloads(_landed(spark, data_dir, landing), strict)
 
 
 def extract_products(
@@ -82,7 +71,9 @@ def extract_products(
     target: str | None = None,
 ) -> DataFrame:
     """Publish one product per currency and day, priced at the inverse of its rate."""
-    return _extract(spark, data_dir, ["products"], history_days, landing, target).table("products")
+    rows = extract_feed(_landed(spark, data_dir, landing, "products"), "products", history_days)
+    state = publish_feeds(Warehouse(spark, target), products=rows)
+    return state.table("products").drop("loaded_at")
 
 
 def extract_fx_rates(
@@ -90,11 +81,18 @@ def extract_fx_rates(
     data_dir: str,
     *,
     history_days: int = HISTORY_DAYS,
+    base_currency: str = BASE_CURRENCY,
     landing: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Publish one exchange rate per currency and day, to four places."""
-    return _extract(spark, data_dir, ["fx_rates"], history_days, landing, target).table("fx_rates")
+    """Publish one exchange rate per currency and day, to four places.
+
+    ``base_currency`` only labels the rows with the base that was requested.
+    """
+    payloads = _landed(spark, data_dir, landing, "fx_rates")
+    rows = extract_feed(payloads, "fx_rates", history_days, base_currency=base_currency)
+    state = publish_feeds(Warehouse(spark, target), fx_rates=rows)
+    return state.table("fx_rates").drop("loaded_at")
 
 
 def extract_extras(
@@ -102,11 +100,22 @@ def extract_extras(
     data_dir: str,
     *,
     history_days: int = HISTORY_DAYS,
+    id_prefix: str = EXTRAS_ID_PREFIX,
+    ratings: str | None = None,
     landing: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Publish daily volumes from the first ten entries of each nested snapshot."""
-    return _extract(spark, data_dir, ["extras"], history_days, landing, target).table("extras")
+    """Publish daily volumes from the first ten entries of each nested snapshot.
+
+    Responses carry no rating. ``ratings`` may name a Parquet table of product_id, rating and
+    loaded_at to take them from.
+    """
+    payloads = _landed(spark, data_dir, landing, "extras")
+    rows = extract_feed(payloads, "extras", history_days, id_prefix=id_prefix)
+    if ratings is not None:
+        rows = with_ratings(rows, spark.read.parquet(ratings))
+    state = publish_feeds(Warehouse(spark, target), extras=rows)
+    return state.table("extras").drop("loaded_at")
 
 
 def extract_all_sources(
@@ -118,7 +127,9 @@ def extract_all_sources(
     target: str | None = None,
 ) -> DataFrame:
     """Publish all three feeds together and report the days that each one covers."""
-    state = _extract(spark, data_dir, FEEDS, history_days, landing, target)
+    payloads = _landed(spark, data_dir, landing)
+    extracts = {feed: extract_feed(payloads, feed, history_days) for feed in FEEDS}
+    state = publish_feeds(Warehouse(spark, target), **extracts)
     dates = stack("feed", {feed: state.table(feed).select("price_date") for feed in FEEDS})
     unused = (
         state.written(QUARANTINE)

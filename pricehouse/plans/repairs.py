@@ -17,6 +17,7 @@ from pricehouse.operators.skew import lookup_join
 from pricehouse.operators.validity import lookup_as_of
 from pricehouse.plans.dimensional import AUDIT_TIMES
 from pricehouse.schemas import AMOUNT, RATE
+from pricehouse.session import side_by_side
 from pricehouse.sources import star
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch
@@ -151,7 +152,10 @@ def restate_local_prices(
             "new_price_local",
         )
         if batch.append(RESTATEMENTS, changes)[RESTATEMENTS]:
-            values = {c: F.expr(f"if(is_restated, new_{c}, {c})") for c in ("fx_rate", "price_local")}
+            values = {
+                "fx_rate": F.expr("if(is_restated, new_fx_rate, fx_rate)"),
+                "price_local": F.expr("if(is_restated, new_price_local, price_local)"),
+            }
             star.replace_facts(batch, facts.withColumns(values))
 
     return star.open_star(spark, data_dir, target).apply(work).written(RESTATEMENTS)
@@ -218,7 +222,7 @@ def roll_back_warehouse(
     def undone(column: str) -> Column:
         return F.isnotnull(column) & (F.col(column) >= time_literal(cutoff))
 
-    def work(batch: Batch) -> None:
+    def restore_dimension(batch: Batch) -> None:
         remaining = star.dimension(batch).filter(~undone("created_at"))
         closed_since = (F.col("is_current") == 0) & undone("updated_at")
         reopenings = (
@@ -238,7 +242,12 @@ def roll_back_warehouse(
             }
         )
         star.replace_dimension(batch, restored)
-        star.replace_facts(batch, batch.table(star.FACTS).filter(~undone("loaded_at")))
+
+    def work(batch: Batch) -> None:
+        kept = batch.table(star.FACTS).filter(~undone("loaded_at"))
+        side_by_side(
+            spark, lambda: restore_dimension(batch), lambda: star.replace_facts(batch, kept)
+        )
         batch.forget_since(cutoff)
 
     state = star.open_star(spark, data_dir, target).apply(work)

@@ -57,8 +57,8 @@ WITH remaining AS (
     FROM remaining
 )
 SELECT product_key, product_id, name, category, base_price, valid_from,
-       if(reopened, NULL, valid_to) AS valid_to, if(reopened, 1::SMALLINT, is_current) AS is_current,
-       reopened,
+       if(reopened, NULL, valid_to) AS valid_to,
+       if(reopened, 1::SMALLINT, is_current) AS is_current, reopened,
        (SELECT count(*) FROM fact_sales AS f
         WHERE f.product_key = marked.product_key AND loaded_at < TIMESTAMP '2024-01-24')
            AS fact_count

@@ -20,6 +20,20 @@ UNION ALL {_landing_totals("fx_rates", "fx_rate", 6, base_currency=10, quote_cur
 UNION ALL {_landing_totals("extras", "volume", 2, product_id=50, rating=10)}
 """
 
+STAGING_REJECTIONS = f"""
+SELECT CASE WHEN length(product_id) > 50 THEN 'product_id_too_long'
+            WHEN length(name) > 200 THEN 'name_too_long'
+            WHEN NOT {fits("price_usd", 4)} THEN 'price_usd_out_of_range'
+            WHEN NOT {fits("fx_rate", 6)} THEN 'fx_rate_out_of_range'
+            WHEN NOT {fits("price_local", 2)} THEN 'price_local_out_of_range'
+            WHEN length(category) > 100 THEN 'category_too_long'
+            WHEN length(rating) > 10 THEN 'rating_too_long'
+            WHEN NOT {fits("volume", 2)} THEN 'volume_out_of_range' END AS reason,
+       count(*) AS row_count, count(DISTINCT product_id) AS product_count,
+       min(price_date) AS first_date, max(price_date) AS last_date
+FROM ({CONSOLIDATED_PRICES}) GROUP BY reason HAVING reason IS NOT NULL
+"""
+
 STAGED_ROWS = f"""
 SELECT product_id, name, {stored("c.price_usd", 4)} AS price_usd,
        {stored("c.fx_rate", 6)} AS fx_rate, {stored("c.price_local", 2)} AS price_local,

@@ -1,15 +1,21 @@
-"""A Spark session for the command line and the tests. Jobs accept any session."""
+"""Creating a Spark session, and sharing one between steps. Jobs accept any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a task write a table and its quarantine without first sorting its rows between them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A load runs more distinct stages than the default cache of 100 generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,3 +31,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small stages and stragglers idle no cores.
+
+    Waits for all of them, then returns their results or raises the first one's failure.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

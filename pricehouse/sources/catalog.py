@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -104,7 +105,9 @@ def describe_columns(spark: SparkSession, database: str, table: str) -> list[tup
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     required = properties.get(_REQUIRED_PROPERTY, "").split(",")
     described = []
-    for position, (column, kind, _) in enumerate(spark.sql(f"DESCRIBE {name}").collect(), 1):
+    # A blank line separates the columns from the sections that follow them.
+    columns = takewhile(lambda line: line.col_name, spark.sql(f"DESCRIBE {name}").collect())
+    for position, (column, kind, _) in enumerate(columns, 1):
         varchar = re.fullmatch(r"varchar\((\d+)\)", kind)
         kind, limit = ("string", int(varchar[1])) if varchar else (kind, None)
         described.append((column, position, kind, column in required, limit))

@@ -6,7 +6,6 @@ Session settings choose the target, so one job serves development and production
     spark.pricehouse.database.<environment>.url     JDBC URL
     spark.pricehouse.database.<environment>.schema
     spark.pricehouse.database.<environment>.user, .password    required in production
-    spark.pricehouse.database.<environment>.driver             optional
 """
 
 from __future__ import annotations
@@ -36,7 +35,6 @@ class Database:
     schema: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    driver: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, environment: str | None = None) -> Database:
@@ -45,7 +43,7 @@ class Database:
         if environment not in _REQUIRED_SETTINGS:
             raise ValueError(f"unknown environment {environment!r}")
         prefix = f"{SETTINGS_PREFIX}.{environment}"
-        names = ("url", "schema", "user", "password", "driver")
+        names = ("url", "schema", "user", "password")
         values = {name: spark.conf.get(f"{prefix}.{name}", None) for name in names}
         missing = [f"{prefix}.{n}" for n in _REQUIRED_SETTINGS[environment] if not values[n]]
         if missing:
@@ -60,7 +58,6 @@ class Database:
             "dbtable": f'"{schema}".{checked_identifier(table)}',
             "user": self.user,
             "password": self.password,
-            "driver": self.driver,
             "preferTimestampNTZ": "true",
             "fetchsize": str(INSERT_BATCH_ROWS),
         }

@@ -18,7 +18,6 @@ from pricehouse.operators.keys import next_key
 from pricehouse.operators.rejects import REJECTION
 from pricehouse.schemas import PRIMARY_KEYS, SCHEMAS
 from pricehouse.sources import storage
-from pricehouse.sources.tables import table_path
 from pricehouse.sources.warehouse import Batch, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,7 +43,7 @@ def open_star(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
     def adopt(batch: Batch) -> None:
         for table, parts in _PARTS.items():
-            path = table_path(data_dir, table)
+            path = storage.table_path(data_dir, table)
             paths = [path] if storage.exists(spark, path) else []
             if not paths:
                 log.warning("%s starts empty: nothing at %s", table, path)

@@ -15,6 +15,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -99,6 +104,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/pricehouse/{unique_name(label)}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared space, which is removed again when the application ends."""
+    file_system, location = _resolve(spark, new_folder(spark, label))
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return location.toString()
+
+
 def materialize(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
     """Cut lineage by writing ``rows`` to the shared folder and reading them back.
 
@@ -106,7 +119,7 @@ def materialize(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFra
     returns the given aggregates, and the row count as ``rows``, measured during the write.
     """
     spark, seen = rows.sparkSession, Observation()
-    path = new_folder(spark, label)
+    path = f"{scratch_folder(spark, label)}/rows"
     aggregates = [column.alias(name) for name, column in metrics.items()]
     rows.observe(seen, F.count("*").alias("rows"), *aggregates).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), seen.get

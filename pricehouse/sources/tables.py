@@ -1,8 +1,13 @@
-"""Reading the input tables: one Parquet file or folder per table, under one data folder."""
+"""Reading the input tables.
+
+A data folder holds one Parquet file or folder per table. The target of an earlier job can stand
+in for it, so jobs can be chained and reports can run on a loaded warehouse.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from pricehouse.errors import EmptyInputError
 from pricehouse.schemas import FEEDS, SCHEMAS
-from pricehouse.sources import storage
+from pricehouse.session import side_by_side
+from pricehouse.sources import star, storage
+from pricehouse.sources.warehouse import Warehouse
 
 
 class Feeds(NamedTuple):
@@ -26,22 +33,22 @@ class Feeds(NamedTuple):
         return zip(self._fields, self)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, evolving: bool = False) -> DataFrame:
     """Read a table with its declared schema, which spares a pass over the file footers.
 
     An ``evolving`` table instead has every column that any of its files has.
     """
-    path = table_path(data_dir, name)
-    if not storage.exists(spark, path):
+    path = storage.table_path(data_dir, name)
+    if storage.exists(spark, path):
+        if evolving:
+            return spark.read.option("mergeSchema", True).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].names)
+    state = Warehouse(spark, data_dir).snapshot()
+    if name == star.DIMENSION and state.has_table(star.CURRENT):
+        return star.dimension(state)
+    if not state.has_table(name):
         raise EmptyInputError(f"{name} is missing: nothing at {path}")
-    if evolving:
-        return spark.read.option("mergeSchema", True).parquet(path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return state.table(name).select("*" if evolving else SCHEMAS[name].names)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, evolving: bool = False) -> Feeds:
@@ -58,7 +65,8 @@ def require_rows(rows: DataFrame | None, name: str) -> DataFrame:
 
 def require_feeds(feeds: Feeds) -> Feeds:
     """Return the feeds, or fail if any of them is empty."""
-    return Feeds(*(require_rows(rows, name) for name, rows in feeds.items()))
+    checks = (partial(require_rows, rows, name) for name, rows in feeds.items())
+    return Feeds(*side_by_side(feeds.products.sparkSession, *checks))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:

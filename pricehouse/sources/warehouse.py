@@ -15,6 +15,7 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -83,7 +84,10 @@ class Snapshot:
 
 
 class Batch(Snapshot):
-    """Writes that become visible together. The batch itself sees them at once."""
+    """Writes that become visible together. The batch itself sees them at once.
+
+    Several threads may write to one batch.
+    """
 
     def __init__(self, root: str, before: Snapshot, run_time: datetime, strict: bool):
         draft = copy.deepcopy(before.commit)
@@ -93,6 +97,7 @@ class Batch(Snapshot):
         self.before = before
         self.run_time = run_time
         self.strict = strict
+        self._lock = threading.Lock()
 
     def record(self, batch_id: str) -> None:
         """List ``batch_id`` as done by this commit."""
@@ -160,16 +165,20 @@ class Batch(Snapshot):
 
         counts = seen.get
         for name in names:
-            self.commit.counts[name] = self.commit.counts.get(name, 0) + counts[name]
-            if counts[name]:
-                self.commit.folders.setdefault(name, []).append(f"{folder}/table={name}")
-                self.commit.written.setdefault(name, []).append(f"{folder}/table={name}")
+            self._add(name, f"{folder}/table={name}", counts[name])
         if self.strict and counts.get(QUARANTINE):
             raise RejectedRowsError(
                 f"{counts[QUARANTINE]} rows were rejected; see {folder}/table={QUARANTINE}"
             )
         return counts
 
+    def _add(self, name: str, folder: str, count: int) -> None:
+        with self._lock:
+            self.commit.counts[name] = self.commit.counts.get(name, 0) + count
+            if count:
+                self.commit.folders.setdefault(name, []).append(folder)
+                self.commit.written.setdefault(name, []).append(folder)
+
 
 class Warehouse:
     """A folder of tables that change only through whole batches.
@@ -196,6 +205,14 @@ class Warehouse:
         """A table as of the newest commit."""
         return self.snapshot().table(name)
 
+    def committed(self, batch_id: str) -> Snapshot | None:
+        """The tables as a batch left them, or None if it is not committed."""
+        entry = self.snapshot().commit.batches.get(batch_id)
+        if entry is None:
+            return None
+        log.info("batch %s is already committed", batch_id)
+        return self.snapshot(entry["commit"])
+
     def apply(
         self,
         work: Callable[[Batch], object],
@@ -211,8 +228,7 @@ class Warehouse:
         """
         before = self.snapshot()
         if batch_id in before.commit.batches:
-            log.info("batch %s is already committed", batch_id)
-            return self.snapshot(before.commit.batches[batch_id]["commit"])
+            return self.committed(batch_id)
         batch = Batch(self.root, before, run_time or utc_now(), strict)
         work(batch)
         if batch_id is not None:

@@ -15,7 +15,8 @@ def rounded(value: str, places: int) -> str:
 def stored(value: str, places: int) -> str:
     """A double as an 18-digit decimal, by its shortest decimal form; null if it does not fit."""
     # DuckDB misses the overflow of a text in exponent form, so the narrowing is a second cast.
-    return f"TRY_CAST(TRY_CAST(({value})::VARCHAR AS DECIMAL(38, {places})) AS DECIMAL(18, {places}))"
+    wide = f"TRY_CAST(({value})::VARCHAR AS DECIMAL(38, {places}))"
+    return f"TRY_CAST({wide} AS DECIMAL(18, {places}))"
 
 
 def fits(value: str, places: int) -> str:

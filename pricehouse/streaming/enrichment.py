@@ -13,15 +13,9 @@ from pricehouse.functions.dates import epoch_micros, time_literal
 from pricehouse.functions.money import nan_to_null
 from pricehouse.operators.cleaning import clean
 from pricehouse.operators.consolidation import in_report_order, local_rates, with_local_price
-from pricehouse.operators.skew import (
-    SALT,
-    hot_keys,
-    lookup_join,
-    salt_lookup,
-    salt_rows,
-)
+from pricehouse.operators.skew import SALT, hot_keys, lookup_join, salt_lookup, salt_rows
 from pricehouse.sources import storage
-from pricehouse.sources.tables import read_table, table_path
+from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
 from pricehouse.streaming.replay import DELIVERIES, replay_feeds
 from pricehouse.streaming.runner import (
@@ -67,7 +61,7 @@ def stream_local_prices(
 
 def _keyed_by_arrival(feed: DataFrame, side: str, *values: Column) -> DataFrame:
     time = F.col(f"{side}_time")
-    timed = feed.withColumn(f"{side}_time", F.timestamp_micros(epoch_micros("loaded_at")))
+    timed = feed.withColumn(f"{side}_time", F.timestamp_micros(epoch_micros(F.col("loaded_at"))))
     marked = timed.withWatermark(f"{side}_time", f"{ALLOWED_DISORDER.total_seconds():.0f} seconds")
     # Naming the time keeps this filter behind the watermark, so rows without keys still move it.
     has_keys = F.when(time.isNotNull(), F.isnotnull("product_id") & F.isnotnull("price_date"))
@@ -116,7 +110,7 @@ def _hot_products(warehouse: Warehouse, quotes: DataFrame) -> dict[int, int]:
     return dict(json.loads(storage.read_text(spark, path)))
 
 
-def end_feeds(spark: SparkSession, inbox: str) -> None:
+def _end_feeds(spark: SparkSession, inbox: str) -> None:
     """Declare both feeds ended, so that the quotes still waiting for extras are released.
 
     A file stream has no end of its own. This sends each feed a heartbeat, a row with nothing
@@ -127,7 +121,8 @@ def end_feeds(spark: SparkSession, inbox: str) -> None:
     moment = time_literal(last + 2 * (_HOLD + ALLOWED_DISORDER))
     heartbeat = spark.range(1, numPartitions=1).select(moment.alias("loaded_at"))
     for name in _PAIRED_FEEDS:
-        storage.publish(spark, f"{table_path(inbox, name)}/delivery=0", heartbeat.write.parquet)
+        folder = f"{storage.table_path(inbox, name)}/delivery=0"
+        storage.publish(spark, folder, heartbeat.write.parquet)
 
 
 def stream_join_extras(
@@ -150,7 +145,7 @@ def stream_join_extras(
     inbox = data_dir if live else f"{warehouse.root}/inbox/{PAIRED_QUOTES}"
     for is_last in [False] if live else replay_feeds(archive, inbox, deliveries):
         if is_last:
-            end_feeds(spark, inbox)
+            _end_feeds(spark, inbox)
         pairs = pair_with_extras(*(stream_table(spark, inbox, name) for name in archive), hot)
         append_stream(pairs, warehouse, PAIRED_QUOTES)
     return read_appended(pairs, warehouse, PAIRED_QUOTES)

@@ -14,6 +14,7 @@ from pricehouse.operators.cleaning import fill_text
 from pricehouse.operators.grouping import greatest_per
 from pricehouse.operators.payloads import rate_entries
 from pricehouse.operators.series import usable_values
+from pricehouse.session import side_by_side
 from pricehouse.sources.landing import payload_day
 from pricehouse.sources.warehouse import Batch, Warehouse
 from pricehouse.streaming.runner import BYTES_PER_TRIGGER, commit_each_batch, stream_table, upsert
@@ -54,8 +55,11 @@ def stream_latest_rates(
             F.col("value").alias("fx_rate"),
             F.lit(1).alias("quote_count"),
         )
-        upsert(batch, LATEST_RATES, quotes, _newest_rates)
-        batch.quarantine(entries)
+        side_by_side(
+            spark,
+            lambda: upsert(batch, LATEST_RATES, quotes, _newest_rates),
+            lambda: batch.quarantine(entries),
+        )
 
     warehouse = Warehouse(spark, target)
     payloads = stream_table(spark, data_dir, "rate_payloads", bytes_per_trigger)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.functions.dates import time_literal
+from pricehouse.session import side_by_side
 from pricehouse.sources import storage
 from pricehouse.sources.landing import land_payloads, payload_day
-from pricehouse.sources.tables import table_path
 
 DELIVERIES = 2
 
@@ -35,13 +35,17 @@ def _literal(moment: date | datetime) -> Column:
 
 
 def replay_feeds(feeds: Mapping[str, DataFrame], inbox: str, deliveries: int) -> Iterator[bool]:
-    """Deliver feeds by arrival time to tables in ``inbox``; after each, yield if it was the last."""
+    """Deliver feeds by arrival time to ``inbox``; after each, yield whether it was the last."""
     arrivals = reduce(DataFrame.union, (rows.select("loaded_at") for rows in feeds.values()))
     ranges = _ranges(arrivals, F.col("loaded_at"), deliveries)
-    for number, in_range in enumerate(ranges, 1):
-        for name, rows in feeds.items():
-            folder = f"{table_path(inbox, name)}/delivery={number}"
-            storage.publish(rows.sparkSession, folder, rows.filter(in_range).write.parquet)
+    spark = arrivals.sparkSession
+
+    def deliver(name: str, number: int) -> None:
+        folder = f"{storage.table_path(inbox, name)}/delivery={number}"
+        storage.publish(spark, folder, feeds[name].filter(ranges[number - 1]).write.parquet)
+
+    for number in range(1, len(ranges) + 1):
+        side_by_side(spark, *(partial(deliver, name, number) for name in feeds))
         yield number == len(ranges)
 
 

@@ -6,26 +6,29 @@ Its checkpoint lies inside the target, next to the tables that it describes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricehouse.schemas import SCHEMAS
 from pricehouse.sources import storage
-from pricehouse.sources.tables import table_path
 from pricehouse.sources.warehouse import Batch, Warehouse
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
-# State can outgrow the executors' heap, so it goes to RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# State can outgrow the executors' heap, so it goes to RocksDB unless the session chose a store.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per join partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_starting = threading.Lock()
 
 
 def stream_table(
@@ -35,7 +38,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
-    path = table_path(data_dir, name)
+    path = storage.table_path(data_dir, name)
     if storage.is_file(spark, path):
         # The file source takes a single file only if a pattern names it.
         folder, _, file_name = path.rpartition("/")
@@ -43,22 +46,23 @@ def stream_table(
     return reader.parquet(path).select(SCHEMAS[name].names)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query with on-disk state, and leave the session's settings as they were."""
+    with _starting:
+        wanted = {} if spark.conf.get(_PROVIDER, None) else _ON_DISK_STATE
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, wanted[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    with _state_settings(warehouse.spark):
-        query = writer.trigger(availableNow=True).start()
+    query = _start(writer.trigger(availableNow=True), warehouse.spark)
     try:
         query.awaitTermination()
     finally:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pricehouse.defaults import LOCAL_CURRENCY
 from pricehouse.functions.dates import time_literal
 from pricehouse.operators.facts import as_facts, key_to_own_date, with_load_actions
-from pricehouse.operators.rejects import first_reason, reject
+from pricehouse.operators.grouping import greatest_per
+from pricehouse.operators.rejects import first_reason
 from pricehouse.operators.scd2 import replay_days
 from pricehouse.plans.daily import DailyExtract, day_batch_id, loaded_days
+from pricehouse.session import side_by_side
 from pricehouse.sources import star
 from pricehouse.sources.landing import stream_landed
 from pricehouse.sources.tables import read_table
@@ -29,10 +31,20 @@ def _versions_by_day(batch: Batch, first_day: date) -> DataFrame:
 
     A stored version holds, whatever its own dates say, until the batch opens the next.
     """
+    newest = greatest_per(star.current_part(batch), ["product_id"], ["product_key"], ["valid_from"])
     start = F.when(star.opened_by(batch), F.col("valid_from")).otherwise(first_day - timedelta(1))
-    return star.written_versions(batch).withColumns(
-        {"valid_from": start, "valid_to": F.lit(None).cast("date")}
-    )
+    versions = newest.unionByName(batch.written(star.CLOSED), allowMissingColumns=True)
+    return versions.withColumn("valid_from", start)
+
+
+def _load_star(batch: Batch, first_day: date, staged: DataFrame) -> None:
+    star.write_versions(batch, replay_days(star.current_part(batch), staged, batch.run_time))
+
+    def append_facts() -> None:
+        keyed = key_to_own_date(staged, _versions_by_day(batch, first_day), disjoint=True)
+        star.append_facts(batch, as_facts(keyed))
+
+    side_by_side(batch.spark, lambda: star.verify_one_current(batch), append_facts)
 
 
 def load_days(batch: Batch, payloads: DataFrame, local_currency: str = LOCAL_CURRENCY) -> None:
@@ -47,14 +59,10 @@ def load_days(batch: Batch, payloads: DataFrame, local_currency: str = LOCAL_CUR
     days = [day for day in extract.counts if day not in late and not extract.missing_feeds(day)]
     day = F.col("price_date")
     reason = first_reason({"late_for_its_day": day.isin(late), "incomplete_day": ~day.isin(days)})
-    batch.quarantine(reject(extract.entries, F.col("feed"), reason))
     if not days:
+        extract.quarantine(batch, reason)
         return
-    staged = extract.stage(batch, days)
-    star.write_versions(batch, replay_days(star.current_part(batch), staged, batch.run_time))
-    star.verify_one_current(batch)
-    star.append_facts(batch, as_facts(key_to_own_date(staged, _versions_by_day(batch, min(days)))))
-    extract.report(batch, days)
+    extract.load(batch, days, partial(_load_star, batch, min(days)), set_aside=reason)
     for loaded in days:
         batch.record(day_batch_id(loaded, local_currency))
 
@@ -77,13 +85,14 @@ def stream_warehouse_load(
     arrivals = [None]
     if landing is None:
         landing = f"{warehouse.root}/inbox/{WAREHOUSE_LOAD}"
-        arrivals = replay_payloads(read_table(spark, data_dir, "rate_payloads"), landing, deliveries)
+        archive = read_table(spark, data_dir, "rate_payloads")
+        arrivals = replay_payloads(archive, landing, deliveries)
     work = partial(load_days, local_currency=local_currency)
     for _ in arrivals:
         commit_each_batch(stream_landed(spark, landing), warehouse, WAREHOUSE_LOAD, work)
 
     state = warehouse.snapshot()
-    load_times: set[datetime] = set(loaded_days(state, local_currency).values())
+    load_times = set(loaded_days(state, local_currency).values())
     facts = state.table(star.FACTS).filter(F.col("loaded_at").isin(*map(time_literal, load_times)))
     return with_load_actions(facts, star.dimension(state)).select(
         "sale_id",

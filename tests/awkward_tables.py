@@ -14,7 +14,9 @@ from tests.support import Tables, at, day
 
 HOT = "HOT"
 NAN = float("nan")
-_IDS = ["A", "a", "A ", "B", "É", "É", "🌱", "￿", "N/A", "", "CURR_X", "CURR_Y", "C", "D"]
+# Ids that differ only in case, padding or Unicode form, or that UTF-16 would sort differently.
+_IDS = ["A", "a", "A ", "B", "\u00c9", "E\u0301", "\U0001f331", "\uffff", "N/A", ""]
+_IDS += ["CURR_X", "CURR_Y", "C", "D"]
 _CURRENCIES = ["ARS", "QA", "QB", "QC", "QD", "PEG", "ars"]
 
 
@@ -139,7 +141,8 @@ class _Maker:
         rows = []
         for key, product_id in zip(self.random.sample(range(1, 260), len(ids)), ids):
             start = self.random.randint(-45, 30)
-            end = self.mostly(day(start + self.random.choice([-1, 0, 1, 3, 9, 40])), None, share=0.3)
+            length = self.random.choice([-1, 0, 1, 3, 9, 40])
+            end = self.mostly(day(start + length), None, share=0.3)
             flag = self.mostly(int(end is None or product_id.startswith("S")), 0, 1, None, 2)
             rows.append(
                 {
@@ -158,7 +161,7 @@ class _Maker:
             dates = {"valid_from": day(n - 30), "valid_to": day(n - 30) if n < 11 else None}
             chain = {"product_id": "OLD", "name": "nm"[n // 4 % 2], "is_current": int(n == 11)}
             rows.append({"product_key": 300 + n, **chain, **dates})
-        return [{**row, "category": (row.get("category") or "")[:100] or None} for row in rows]
+        return rows
 
     def fact_sales(self) -> list[dict]:
         rows = []

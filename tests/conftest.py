@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from pricehouse.operators import quantiles, skew
 from pricehouse.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Tables, session_settings
+from tests.support import Tables, large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -58,9 +57,6 @@ def target(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small inputs down the paths for large ones: no broadcast, salting, narrowing."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(quantiles, "MAX_GROUP_VALUES", 6)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with large_input_paths(spark):
         yield

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
+from pricehouse.operators import quantiles, skew
 from pricehouse.schemas import SCHEMAS
+from pricehouse.sources.warehouse import QUARANTINE, Warehouse
 
 
 def day(number: int) -> date:
@@ -75,6 +79,22 @@ def frame(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def payload(feed: str, rates: Mapping, number: int = 32, **columns) -> dict:
+    """A made-up response for ``day(number)``, in the shape that the feed expects."""
+    document = {"data": {"rates": rates}} if feed == "extras" else {"rates": rates}
+    dates = {"price_date": day(number), "fetched_at": at(number, 6)}
+    return {"feed": feed, "body": json.dumps(document), **dates, **columns}
+
+
+def full_day(number: int, **rates: float) -> list[dict]:
+    """Made-up responses of all three feeds for one day."""
+    return [
+        payload("products", rates, number),
+        payload("fx_rates", {"ARS": 1000 + number}, number),
+        payload("extras", {"COIN": "0.5"}, number),
+    ]
+
+
 class Tables:
     """A data folder to which a test adds Parquet files."""
 
@@ -106,6 +126,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_input_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small inputs down the paths for large ones: no broadcast, salting and narrowing."""
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(skew, "MIN_SLICE_ROWS", 3),
+        mock.patch.object(quantiles, "MAX_GROUP_VALUES", 6),
+    ):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -127,6 +158,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def quarantined(spark: SparkSession, target: str) -> list[str]:
+    """The reason for each row in a target's quarantine."""
+    return values(Warehouse(spark, target).table(QUARANTINE), "reason")
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
