@@ -10,7 +10,7 @@ from pricehouse.functions.money import nan_to_null
 from pricehouse.operators.grouping import stack
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.operators.ranking import first_rows, with_position
-from pricehouse.operators.series import by_date, usable_values
+from pricehouse.operators.series import by_date, daily_closes, so_far, usable_values
 from pricehouse.operators.skew import lookup_join, materialize_if_large
 from pricehouse.operators.summary import date_coverage
 from pricehouse.sources.storage import materialize
@@ -81,6 +81,28 @@ def find_quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.withColumns(sizes).filter("missing_days > 0 AND missing_weekdays > 0")
 
 
+def find_stale_prices(spark: SparkSession, data_dir: str, *, min_closes: int = 5) -> DataFrame:
+    """List runs of identical closing prices, which may mean that a source stopped updating.
+
+    A frozen feed leaves no gap and opens no version, so nothing else would show it.
+    ``is_ongoing`` says that the run lasts to the product's last close.
+    """
+    moved = ~F.col("price_usd").eqNullSafe(F.lag("price_usd").over(by_date()))
+    is_last = F.lead("price_date").over(by_date()).isNull()
+    return (
+        daily_closes(read_table(spark, data_dir, "products"))
+        .withColumns({"moved_on": F.when(moved, F.col("price_date")), "is_last": is_last})
+        .withColumn("first_date", F.max("moved_on").over(so_far()))
+        .groupBy("product_id", "price_usd", "first_date")
+        .agg(
+            F.max("price_date").alias("last_date"),
+            F.count("*").alias("close_count"),
+            F.max("is_last").alias("is_ongoing"),
+        )
+        .filter(F.col("close_count") >= min_closes)
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and quoted day: how much came late, and exactly when 95% of it had arrived.
 

@@ -1,6 +1,6 @@
 """What the feed reports return, as DuckDB SQL."""
 
-from pricehouse.sql_parts import USABLE_QUOTES
+from pricehouse.sql_parts import DAILY_CLOSES, USABLE_QUOTES
 
 LATEST_QUOTES = """
 SELECT row_number() OVER (ORDER BY price_date DESC NULLS LAST, product_id NULLS LAST,
@@ -41,6 +41,16 @@ SELECT product_id, gap_start, gap_end, count(*)::INTEGER AS missing_days,
 FROM missing GROUP BY ALL HAVING missing_weekdays > 0
 """
 
+STALE_PRICES = f"""
+SELECT product_id, price_usd, min(price_date) AS first_date, max(price_date) AS last_date,
+       count(*) AS close_count, max(price_date) = max(final_date) AS is_ongoing
+FROM (SELECT *, max(price_date) OVER (PARTITION BY product_id) AS final_date,
+             row_number() OVER (PARTITION BY product_id ORDER BY price_date)
+             - row_number() OVER (PARTITION BY product_id, price_usd ORDER BY price_date) AS run
+      FROM ({DAILY_CLOSES}))
+GROUP BY product_id, price_usd, run HAVING count(*) >= 5
+"""
+
 LATE_ARRIVALS = """
 WITH arrivals AS (
     SELECT *, loaded_at::DATE - price_date AS delay,

@@ -18,8 +18,8 @@ from pricehouse.sources.tables import read_table
 
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 5000
-# Theta sketches are exact up to 2**15 ids, and have a standard error of 0.6% beyond.
-_THETA_BITS = 15
+# Theta sketches are exact up to 2**14 ids, and have a standard error of 0.8% beyond.
+_THETA_BITS = 14
 _TRAILING_DAYS = (1, 7, 30)
 
 

@@ -18,7 +18,7 @@ from pricehouse.functions.dates import time_literal, utc_now
 from pricehouse.functions.money import local_amount
 from pricehouse.functions.names import named, suffix_clashes
 from pricehouse.operators.cleaning import clean, fill_text
-from pricehouse.operators.skew import lookup_join
+from pricehouse.operators.skew import lookup_join, many_to_many_join
 from pricehouse.sources.tables import Feeds, literal_rows
 
 log = logging.getLogger(__name__)
@@ -69,12 +69,19 @@ def local_rates(fx_rates: DataFrame, currency: str, fallback_date: date | None =
 
 
 def join_extras(
-    quotes: DataFrame, extras: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+    quotes: DataFrame, extras: DataFrame, keys: Sequence[str], raw_quotes: DataFrame
 ) -> DataFrame:
-    """Pair each quote with every extras row of equal ``keys``; clashing names get ``_extra``."""
-    others = [name for name in extras.columns if name not in keys]
+    """Clean the extras, and pair each quote with every extras row of equal ``keys``.
+
+    Clashing names get the suffix ``_extra``. Hot keys are looked for in the raw feeds, which
+    takes no shuffle.
+    """
+    cleaned = clean(extras)
+    others = [name for name in cleaned.columns if name not in keys]
     renamed = suffix_clashes(others, [*quotes.columns, *_COMPUTED], "_extra")
-    return lookup_join(quotes, extras.withColumnsRenamed(renamed), keys, census=census)
+    return many_to_many_join(
+        quotes, cleaned.withColumnsRenamed(renamed), keys, fill_text(raw_quotes), fill_text(extras)
+    )
 
 
 def with_local_price(
@@ -133,6 +140,5 @@ def consolidate(
     rows = convert_prices(feeds.products, feeds.fx_rates, run_date, currency)
     keys = [key for key in extras_keys if key != "price_date" or key in feeds.extras.columns]
     if _has(rows, "the extras join", *keys) and _has(feeds.extras, "the extras join", *keys):
-        raw_keys = fill_text(with_default_date(feeds.products, run_date))
-        rows = join_extras(rows, clean(feeds.extras), keys, census=raw_keys)
+        rows = join_extras(rows, feeds.extras, keys, with_default_date(feeds.products, run_date))
     return in_report_order(with_audit_columns(rows, run_time or utc_now()))

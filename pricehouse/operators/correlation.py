@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricehouse.operators.skew import parallelism
+from pricehouse.operators.skew import tasks_for
 from pricehouse.sources.storage import materialize
 
 # Tasks receive the functions below with the job, so executors need no copy of this package.
@@ -44,7 +44,7 @@ def correlate(
     """
     rights, seen = materialize(_as_arrays(right), "series")
     right_blocks = max(1, math.ceil(seen["rows"] / BLOCK_SERIES))
-    tasks = parallelism(left.sparkSession)
+    tasks = tasks_for(left)
     left_blocks = math.ceil(tasks / right_blocks)
 
     def own(blocks: int):

@@ -24,9 +24,13 @@ from pricehouse.functions.arrays import scan
 from pricehouse.functions.dates import epoch_micros
 from pricehouse.functions.money import beyond_tolerance, to_decimal
 from pricehouse.operators.series import usable_values
-from pricehouse.operators.skew import BLOCK, parallelism, with_max_before
+from pricehouse.operators.skew import BLOCK, hot_keys, is_hot, parallelism, with_max_before
 from pricehouse.schemas import PRICE
 
+EVENTS = (
+    "product_id string, event_number bigint, price_date date, loaded_at timestamp_ntz,"
+    " old_price decimal(18,4), new_price decimal(18,4)"
+)
 # What is remembered per product: its last event, and the latest day that it was quoted for.
 MEMORY = "product_id string, announced struct<events: bigint, price: bigint>, latest_date date"
 
@@ -53,7 +57,13 @@ def tick_chunks(quotes: DataFrame, memory: DataFrame) -> DataFrame:
     period = (last - first) // (16 * parallelism(quotes.sparkSession)) + 1
     block = ((arrival - first) / period).cast("int")
 
-    ordered = with_max_before(ticks, "product_id", _ORDER, block, {"seen": F.col("price_date")})
+    hot = hot_keys(ticks, ["product_id"])
+    if hot:
+        # Copies of a tick are never events, and share one time, so blocks could not part them.
+        busy = is_hot(hot, ["product_id"])
+        ticks = ticks.filter(~busy).union(ticks.filter(busy).distinct())
+    latest_day = {"seen": F.col("price_date")}
+    ordered = with_max_before(ticks, "product_id", _ORDER, block, latest_day, hot)
     position = F.row_number().over(Window.partitionBy("product_id", BLOCK).orderBy(*_ORDER))
     return (
         ordered.filter("seen IS NULL OR price_date >= seen")

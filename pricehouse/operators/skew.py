@@ -40,11 +40,21 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def largest_input(rows: DataFrame) -> int:
+    """The size in bytes of the largest table behind ``rows``. Finding it runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """True if every input of ``rows`` is under the broadcast limit, so skew cannot matter."""
-    limit = _broadcast_limit(rows.sparkSession)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
+    return largest_input(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The partition count for a shuffle of ``rows`` that Spark cannot resize by itself."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if reads_little(rows) else parallelism(spark)
 
 
 def will_broadcast(rows: DataFrame) -> bool:
@@ -60,6 +70,8 @@ def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each oversized key to the number of slices it should be cut into."""
+    if reads_little(rows):
+        return {}
     tasks = parallelism(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*keys).alias("hash")).coalesce(tasks)
     heaviest = F.expr(f"approx_top_k(hash, {_HEAVIEST_KEYS}, {_SKETCH_SLOTS})")
@@ -68,10 +80,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(size / slice_rows) for key, size in top or () if size > slice_rows}
 
 
+def is_hot(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    """True for the rows of a hot key. A key with the same hash merely takes the same path."""
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
+
+
 def _slice_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
-    hashed = F.xxhash64(*keys)
     counts = F.expr("map(" + ", ".join(f"{key}L, {n}" for key, n in hot.items()) + ")")
-    return F.when(hashed.isin(*hot), counts[hashed]).otherwise(1)
+    return F.when(is_hot(hot, keys), counts[F.xxhash64(*keys)]).otherwise(1)
 
 
 def salt_rows(rows: DataFrame, hot: dict[int, int], keys: Sequence[str]) -> DataFrame:
@@ -107,6 +123,17 @@ def lookup_join(
     """
     census = rows if census is None else census
     hot = {} if reads_little(census) or will_broadcast(lookup) else hot_keys(census, keys)
+    return _salted_join(rows, lookup, keys, how, where, hot)
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None,
+    hot: dict[int, int],
+) -> DataFrame:
     on = list(keys)
     if hot:
         rows, lookup = salt_rows(rows, hot, keys), salt_lookup(lookup, hot, keys)
@@ -119,13 +146,40 @@ def lookup_join(
     return joined.drop(SALT, *renamed.values())
 
 
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_census: DataFrame,
+    right_census: DataFrame,
+) -> DataFrame:
+    """A left outer join in which either side may have hot keys. See ``lookup_join``.
+
+    An outer join cannot repeat its left rows. So keys that are hot on the right take an inner
+    join with the sides swapped, and their unmatched left rows are added back.
+    """
+    hot = hot_keys(right_census, keys)
+    if not hot:
+        return lookup_join(left, right, keys, census=left_census)
+    crowded = is_hot(hot, keys)
+    few, many = left.filter(crowded), right.filter(crowded)
+    return (
+        lookup_join(left.filter(~crowded), right.filter(~crowded), keys, census=left_census)
+        .unionByName(_salted_join(many, few, keys, "inner", None, hot))
+        .unionByName(
+            _salted_join(few, many.select(*keys).distinct(), keys, "left_anti", None, hot),
+            allowMissingColumns=True,
+        )
+    )
+
+
 def with_max_before(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
     block: Column,
     values: dict[str, Column],
-    census: DataFrame | None = None,
+    hot: dict[int, int],
 ) -> DataFrame:
     """Add, for each named value, its maximum over the key's earlier rows in ``order``.
 
@@ -134,8 +188,6 @@ def with_max_before(
     its own task, and a second window over one row per block carries the maximum across. The
     result is partitioned by the key and a ``BLOCK`` column, which is null for other keys.
     """
-    census = rows if census is None else census
-    hot = {} if reads_little(census) else hot_keys(census, [key])
 
     def earlier(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
         window = Window.partitionBy(*partition).orderBy(*ordering)
@@ -145,7 +197,7 @@ def with_max_before(
         maxima = {name: F.max(v).over(earlier([key], order)) for name, v in values.items()}
         return rows.withColumns({**maxima, BLOCK: F.lit(None).cast("int")})
 
-    blocked = rows.withColumn(BLOCK, F.when(F.xxhash64(key).isin(*hot), block))
+    blocked = rows.withColumn(BLOCK, F.when(is_hot(hot, [key]), block))
     carried = {name: f"_carried_{name}" for name in values}
     across, within = earlier([key], [BLOCK]), earlier([key, BLOCK], order)
     carries = (

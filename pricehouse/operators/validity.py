@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehouse.operators.grouping import greatest_per
-from pricehouse.operators.skew import BLOCK, lookup_join, with_max_before
+from pricehouse.operators.skew import BLOCK, hot_keys, lookup_join, with_max_before
 
 ENDLESS = 2**30
 VERSION_ORDER = ("valid_from", "product_key")
@@ -44,8 +44,8 @@ def with_earlier_versions(
     keys = dimension.agg(bounds).scalar()
     share = (F.col("product_key") - keys["low"]) / (keys["high"] - keys["low"] + 1)
     block = F.struct("valid_from", F.floor(share * _KEY_BLOCKS).alias("keys"))
-    extended = with_max_before(versions, "product_id", VERSION_ORDER, block, values, dimension)
-    return extended.drop(BLOCK)
+    hot = hot_keys(dimension, ["product_id"])
+    return with_max_before(versions, "product_id", VERSION_ORDER, block, values, hot).drop(BLOCK)
 
 
 def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

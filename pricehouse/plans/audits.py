@@ -143,6 +143,28 @@ def check_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return own.select(columns).union(retired.select(columns))
 
 
+def check_base_price_drift(
+    spark: SparkSession, data_dir: str, *, tolerance: Decimal = PRICE_TOLERANCE
+) -> DataFrame:
+    """Find versions with a fact beyond the tolerance from their base price.
+
+    A daily load opens a new version for such a price, so these point to a skipped merge, an
+    edited dimension, or intraday quotes from a backfill.
+    """
+    prices = (
+        read_table(spark, data_dir, "fact_sales")
+        .groupBy("product_key")
+        .agg(F.min("price_usd").alias("min_price"), F.max("price_usd").alias("max_price"))
+    )
+    versions = read_table(spark, data_dir, "dim_product")
+    return (
+        versions.select("product_key", "product_id", "valid_from", "base_price")
+        .join(prices, "product_key")
+        .withColumn("drift", F.expr("greatest(max_price - base_price, base_price - min_price)"))
+        .filter(F.col("drift") > tolerance)
+    )
+
+
 def check_fact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the facts whose local price is missing or disagrees with their USD price and rate."""
     expected = F.round(F.col("price_usd") * F.col("fx_rate"), 2)

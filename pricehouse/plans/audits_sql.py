@@ -81,6 +81,13 @@ SELECT product_key, problem, product_id, valid_from, valid_to
 FROM problems JOIN dim_product USING (product_key)
 """
 
+DRIFTED_VERSIONS = """
+SELECT product_key, product_id, valid_from, base_price,
+       min(price_usd) AS min_price, max(price_usd) AS max_price,
+       max(abs(price_usd::DECIMAL(19, 4) - base_price))::DECIMAL(19, 4) AS drift
+FROM fact_sales JOIN dim_product USING (product_key) GROUP BY ALL HAVING drift > 0.01
+"""
+
 AMOUNT_PROBLEMS = """
 FROM (SELECT sale_id, date_key,
              CASE WHEN price_usd IS NULL THEN 'no_price'

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.defaults import FEED_RUN_DATE, LOCAL_CURRENCY, MISSING_TEXT, PRICE_TOLERANCE
+from pricehouse.defaults import FEED_RUN_DATE, LOCAL_CURRENCY, PRICE_TOLERANCE
 from pricehouse.functions.dates import date_from_key
 from pricehouse.operators.cleaning import fill_numbers, fill_text
 from pricehouse.operators.consolidation import consolidate
@@ -32,7 +32,7 @@ _OBSERVATION = stored_schema(SCHEMAS["products"])
 
 def _last_of_each_day(observations: DataFrame) -> DataFrame:
     order = ["loaded_at", "price_usd", "name", "category"]
-    return greatest_per(accepted(observations), ["product_id", "price_date"], order)
+    return greatest_per(observations, ["product_id", "price_date"], order)
 
 
 def _filled_quotes(products: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _catch_up(batch: Batch, quotes: DataFrame, rule: ChangeRule) -> None:
     """Extend each product's history with the days after its latest stored version began."""
     known = star.dimension(batch).groupBy("product_id").agg(F.max("valid_from").alias("known"))
     days = (
-        _last_of_each_day(quotes)
+        _last_of_each_day(accepted(quotes))
         .join(known, "product_id", "left")
         .filter("known IS NULL OR price_date > known")
     )
@@ -108,14 +108,20 @@ def backfill_warehouse(
     return with_versions(state.written(star.FACTS), star.dimension(state))
 
 
-def _observations(facts: DataFrame, dimension: DataFrame, products: DataFrame) -> DataFrame:
-    """What facts and quotes say about each product's name, category and price on a day."""
+def _fact_observations(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """What the stored facts say about each product's name, category and price on a day."""
     priced = facts.dropna(subset="price_usd")
-    from_facts = (
+    return (
         greatest_per(priced, ["product_key", "date_key"], ["loaded_at", "price_usd"])
-        .join(dimension.select("product_key", "product_id", "name", "category"), "product_key")
+        .join(dimension, "product_key")
         .withColumn("price_date", date_from_key(F.col("date_key")))
+        .dropna(subset="price_date")
+        .select(_OBSERVATION.names)
     )
+
+
+def _quote_observations(products: DataFrame) -> DataFrame:
+    """The quotes as they are, typed. Those that are incomplete or do not fit are rejected."""
     incomplete = first_reason(
         {
             "no_product_id": F.isnull("product_id"),
@@ -123,11 +129,7 @@ def _observations(facts: DataFrame, dimension: DataFrame, products: DataFrame) -
             "no_price": F.isnull("price_usd") | F.isnan("price_usd"),
         }
     )
-    stored, quoted = (
-        conform(reject(rows, source, incomplete), _OBSERVATION, source)
-        for source, rows in (("fact_sales", from_facts), ("products", products))
-    )
-    return stored.unionByName(quoted).fillna(MISSING_TEXT, ["name", "category"])
+    return conform(reject(products, "products", incomplete), _OBSERVATION, "products")
 
 
 def _repointed(facts: DataFrame, old: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -161,17 +163,15 @@ def rebuild_product_history(
     Late rows thus take their proper place in history. Stored facts are repointed to the new
     versions in the same commit; those left without a version move to the quarantine.
     """
-    products = read_table(spark, data_dir, "products")
+    quotes = _quote_observations(read_table(spark, data_dir, "products"))
 
     def work(batch: Batch) -> None:
         old, facts = star.dimension(batch), batch.table(star.FACTS)
-        observations = _observations(facts, old, products)
+        observations = fill_text(_fact_observations(facts, old).unionByName(accepted(quotes)))
         days, nothing = _last_of_each_day(observations), old.filter(F.lit(False))
         rebuilt = replay_days(nothing, days, batch.run_time, ChangeRule(tolerance))
         side_by_side(
-            spark,
-            lambda: star.replace_dimension(batch, rebuilt),
-            lambda: batch.quarantine(observations),
+            spark, lambda: star.replace_dimension(batch, rebuilt), lambda: batch.quarantine(quotes)
         )
         star.replace_facts(batch, _repointed(facts, old, star.dimension(batch)))
 

@@ -14,7 +14,7 @@ from pricehouse.functions.money import local_amount, to_decimal
 from pricehouse.operators.scd2 import close_versions
 from pricehouse.operators.series import daily_rates
 from pricehouse.operators.skew import lookup_join
-from pricehouse.operators.validity import lookup_as_of
+from pricehouse.operators.validity import VERSION_ORDER, lookup_as_of, with_earlier_versions
 from pricehouse.plans.dimensional import AUDIT_TIMES
 from pricehouse.schemas import AMOUNT, RATE
 from pricehouse.session import side_by_side
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 KEY_MOVES = "fact_key_moves"
 RESTATEMENTS = "fact_restatements"
 EXPIRIES = "expired_products"
+INTERVAL_FIXES = "interval_fixes"
 REOPENINGS = "reopened_versions"
 
 
@@ -206,6 +207,47 @@ def expire_absent_products(
     )
 
 
+def repair_version_intervals(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """End overlapping versions and correct wrong flags, and return the old and new values.
+
+    A version that runs into the product's next one ends on the day before that starts, and is
+    current only if it has no end. Gaps stay, since nothing says what held in them.
+    """
+
+    def work(batch: Batch) -> None:
+        dimension = star.dimension(batch)
+        limits = (
+            with_earlier_versions(dimension, dimension, previous=F.struct(*VERSION_ORDER))
+            .filter("previous IS NOT NULL")
+            .selectExpr("previous.product_key", "date_sub(valid_from, 1) AS last_possible")
+        )
+        end = F.least("valid_to", "last_possible")
+        fixes = dimension.join(limits, "product_key", "left").select(
+            "product_key",
+            "product_id",
+            "valid_from",
+            F.col("valid_to").alias("old_valid_to"),
+            end.alias("new_valid_to"),
+            F.col("is_current").alias("old_is_current"),
+            end.isNull().cast("smallint").alias("new_is_current"),
+        )
+        unchanged = "old_valid_to <=> new_valid_to AND old_is_current <=> new_is_current"
+        if batch.append(INTERVAL_FIXES, fixes.filter(f"NOT ({unchanged})"))[INTERVAL_FIXES]:
+            fixed = batch.written(INTERVAL_FIXES).drop("product_id", "valid_from")
+            written_at = F.when(F.isnotnull("new_is_current"), time_literal(batch.run_time))
+            values = {
+                "valid_to": F.coalesce("new_valid_to", "valid_to"),
+                "is_current": F.coalesce("new_is_current", "is_current"),
+                "updated_at": F.coalesce(written_at, "updated_at"),
+            }
+            repaired = dimension.join(fixed, "product_key", "left").withColumns(values)
+            star.replace_dimension(batch, repaired)
+
+    return star.open_star(spark, data_dir, target).apply(work).written(INTERVAL_FIXES)
+
+
 def roll_back_warehouse(
     spark: SparkSession,
     data_dir: str,

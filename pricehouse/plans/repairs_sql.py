@@ -45,6 +45,17 @@ FROM dim_product JOIN seen USING (product_id) ANTI JOIN staging USING (product_i
 WHERE is_current = 1 AND DATE '2024-01-31' - last_seen > 30
 """
 
+INTERVAL_FIXES = """
+FROM (SELECT product_key, product_id, valid_from, valid_to AS old_valid_to,
+             CASE WHEN coalesce(valid_to, next_start) >= next_start THEN next_start - 1
+                  ELSE valid_to END AS new_valid_to,
+             is_current AS old_is_current, (new_valid_to IS NULL)::SMALLINT AS new_is_current
+      FROM (SELECT *, lead(valid_from) OVER (PARTITION BY product_id
+                                             ORDER BY valid_from, product_key) AS next_start
+            FROM dim_product))
+WHERE old_valid_to IS DISTINCT FROM new_valid_to OR old_is_current IS DISTINCT FROM new_is_current
+"""
+
 ROLLED_BACK_DIMENSION = """
 WITH remaining AS (
     FROM dim_product WHERE created_at IS NULL OR created_at < TIMESTAMP '2024-01-24'

@@ -70,20 +70,25 @@ def written_versions(state: Snapshot) -> DataFrame:
     return current_part(state).union(state.written(CLOSED))
 
 
-def last_key(state: Snapshot, table: str) -> int:
-    """The highest key that the table has used. Commits remember it, so it is scanned for once."""
-    if table not in state.commit.last_keys:
-        rows = dimension(state) if table == DIMENSION else state.table(FACTS)
-        state.commit.last_keys[table] = rows.agg(F.max(PRIMARY_KEYS[table])).first()[0] or 0
-    return state.commit.last_keys[table]
+def last_keys(batch: Batch) -> dict[str, int]:
+    """The highest key that each table has used. Commits remember them, so this scans only once.
+
+    The keys of orphaned facts count as used, or a new version could adopt such facts by chance.
+    """
+    if not batch.commit.last_keys:
+        stored = batch.before
+        keys = stack("table", {DIMENSION: dimension(stored), FACTS: stored.table(FACTS)})
+        highest = keys.agg(*map(F.max, PRIMARY_KEYS.values())).fillna(0).first()
+        batch.commit.last_keys.update(zip(PRIMARY_KEYS, highest))
+    return batch.commit.last_keys
 
 
 def write_versions(batch: Batch, versions: DataFrame) -> None:
     """Replace the current versions with ``versions``, which may include closed ones.
 
-    Versions without a key get one above ``keys_before`` of this commit.
+    Versions without a key get a new one.
     """
-    before = last_key(batch, DIMENSION)
+    before = last_keys(batch)[DIMENSION]
     keyed = versions.withColumn("product_key", F.coalesce("product_key", next_key(before)))
     part = F.when(F.expr(_IS_CURRENT), CURRENT).otherwise(CLOSED)
     batch.clear(CURRENT)
@@ -94,18 +99,17 @@ def write_versions(batch: Batch, versions: DataFrame) -> None:
         order=("product_id", "valid_from"),
         highest=F.max("product_key"),
     )
-    batch.commit.counts["keys_before"] = before
+    batch.commit.keys_before[DIMENSION] = before
     batch.commit.last_keys[DIMENSION] = max(before, seen["highest"] or before)
 
 
 def opened_by(state: Snapshot) -> Column:
     """True for the ``product_key`` of a version that the commit's own batch opened."""
-    return F.col("product_key") > state.commit.counts["keys_before"]
+    return F.col("product_key") > state.commit.keys_before[DIMENSION]
 
 
 def replace_dimension(batch: Batch, versions: DataFrame) -> None:
     """Replace the whole dimension, history included."""
-    last_key(batch, DIMENSION)
     batch.clear(CLOSED)
     write_versions(batch, versions)
 
@@ -122,7 +126,7 @@ def verify_one_current(batch: Batch) -> None:
 
 def append_facts(batch: Batch, facts: DataFrame) -> None:
     """Add facts with new ids and the batch's load time, and quarantine the rejected ones."""
-    before = last_key(batch, FACTS)
+    before = last_keys(batch)[FACTS]
     stamped = facts.withColumns(
         {"sale_id": next_key(before), "loaded_at": time_literal(batch.run_time)}
     )

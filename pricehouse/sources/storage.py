@@ -63,14 +63,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, location = _resolve(spark, destination)
+    if file_system.exists(location):
+        raise FileExistsError(destination)
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
     """Make a file or folder appear whole, by renaming a hidden draft. False if it is there."""
-    file_system, final = _resolve(spark, path)
-    if file_system.exists(final):
+    if exists(spark, path):
         return False
-    draft = f"{final.getParent().toString()}/{unique_name('_draft')}"
+    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
     write(draft)
-    return not file_system.exists(final) and file_system.rename(_resolve(spark, draft)[1], final)
+    move(spark, draft, path)
+    return True
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:

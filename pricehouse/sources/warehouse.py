@@ -44,9 +44,15 @@ class Commit:
     last_keys: dict[str, int] = field(default_factory=dict)
     # Every batch so far, with the number and run time of its commit.
     batches: dict[str, dict] = field(default_factory=dict)
-    # What this commit alone wrote and counted.
+    # What this commit alone wrote and counted, and the keys above which it assigned its own.
     written: dict[str, list[str]] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
+    keys_before: dict[str, int] = field(default_factory=dict)
+
+    def successor(self) -> Commit:
+        """The next commit, before its batch has written anything."""
+        kept = copy.deepcopy((self.schemas, self.folders, self.last_keys, self.batches))
+        return Commit(self.number + 1, *kept)
 
 
 class Snapshot:
@@ -64,6 +70,12 @@ class Snapshot:
         """All rows of a table."""
         return self._read(name, self.commit.folders.get(name, []))
 
+    def table_or_empty(self, name: str, columns: str) -> DataFrame:
+        """All rows of a table, or none with these columns if it was never written."""
+        if self.has_table(name):
+            return self.table(name)
+        return self.spark.read.schema(columns).parquet()
+
     def written(self, name: str) -> DataFrame:
         """The rows that this commit's own batch wrote to a table."""
         return self._read(name, self.commit.written.get(name, []))
@@ -90,9 +102,7 @@ class Batch(Snapshot):
     """
 
     def __init__(self, root: str, before: Snapshot, run_time: datetime, strict: bool):
-        draft = copy.deepcopy(before.commit)
-        draft.number, draft.written, draft.counts = draft.number + 1, {}, {}
-        super().__init__(before.spark, draft)
+        super().__init__(before.spark, before.commit.successor())
         self.root = root
         self.before = before
         self.run_time = run_time

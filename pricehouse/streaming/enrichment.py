@@ -13,11 +13,11 @@ from pricehouse.functions.dates import epoch_micros, time_literal
 from pricehouse.functions.money import nan_to_null
 from pricehouse.operators.cleaning import clean
 from pricehouse.operators.consolidation import in_report_order, local_rates, with_local_price
-from pricehouse.operators.skew import SALT, hot_keys, lookup_join, salt_lookup, salt_rows
+from pricehouse.operators.skew import SALT, hot_keys, lookup_join, salt_lookup, salt_rows, tasks_for
 from pricehouse.sources import storage
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
-from pricehouse.streaming.replay import DELIVERIES, replay_feeds
+from pricehouse.streaming.replay import replay_feeds
 from pricehouse.streaming.runner import (
     BYTES_PER_TRIGGER,
     append_stream,
@@ -33,9 +33,15 @@ MATCH_WINDOW = timedelta(hours=24)
 ALLOWED_DISORDER = timedelta(hours=1)
 # Spark adds whole days in the session's zone, where a day can be longer or shorter than 24 hours.
 _HOLD = MATCH_WINDOW + timedelta(hours=2)
+_END = datetime(9999, 1, 1)
 _PAIRED_FEEDS = ("products", "extras")
 
 
+def _state_partitions(rows: DataFrame, target: str | None) -> int | None:
+    """A run without a target is never resumed, so its state can be sized for the rows at hand."""
+    return tasks_for(rows) if target is None else None
+
+
 def stream_local_prices(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +61,7 @@ def stream_local_prices(
     rated = lookup_join(quotes, rates, ["price_date"], census=arrived)
     prices = in_report_order(with_local_price(rated, local_currency))
     warehouse = Warehouse(spark, target)
-    append_stream(prices, warehouse, LOCAL_PRICES)
+    append_stream(prices, warehouse, LOCAL_PRICES, _state_partitions(arrived, target))
     return read_appended(prices, warehouse, LOCAL_PRICES)
 
 
@@ -114,14 +120,11 @@ def _end_feeds(spark: SparkSession, inbox: str) -> None:
     """Declare both feeds ended, so that the quotes still waiting for extras are released.
 
     A file stream has no end of its own. This sends each feed a heartbeat, a row with nothing
-    but an arrival time, from a moment at which no earlier row can match any more.
+    but an arrival time, from the far future.
     """
-    quotes, extras = (read_table(spark, inbox, name).select("loaded_at") for name in _PAIRED_FEEDS)
-    last = quotes.union(extras).agg(F.max("loaded_at")).first()[0] or datetime(1970, 1, 1)
-    moment = time_literal(last + 2 * (_HOLD + ALLOWED_DISORDER))
-    heartbeat = spark.range(1, numPartitions=1).select(moment.alias("loaded_at"))
+    heartbeat = spark.range(1, numPartitions=1).select(time_literal(_END).alias("loaded_at"))
     for name in _PAIRED_FEEDS:
-        folder = f"{storage.table_path(inbox, name)}/delivery=0"
+        folder = f"{storage.table_path(inbox, name)}/delivery=-1"
         storage.publish(spark, folder, heartbeat.write.parquet)
 
 
@@ -130,7 +133,7 @@ def stream_join_extras(
     data_dir: str,
     *,
     target: str | None = None,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     live: bool = False,
 ) -> DataFrame:
     """Pair the quote stream with the stream of ratings and volumes, and return all pairs.
@@ -142,10 +145,11 @@ def stream_join_extras(
     warehouse = Warehouse(spark, target)
     archive = {name: read_table(spark, data_dir, name) for name in _PAIRED_FEEDS}
     hot = _hot_products(warehouse, archive["products"])
+    partitions = _state_partitions(archive["products"], target)
     inbox = data_dir if live else f"{warehouse.root}/inbox/{PAIRED_QUOTES}"
     for is_last in [False] if live else replay_feeds(archive, inbox, deliveries):
         if is_last:
             _end_feeds(spark, inbox)
         pairs = pair_with_extras(*(stream_table(spark, inbox, name) for name in archive), hot)
-        append_stream(pairs, warehouse, PAIRED_QUOTES)
+        append_stream(pairs, warehouse, PAIRED_QUOTES, partitions)
     return read_appended(pairs, warehouse, PAIRED_QUOTES)

@@ -7,11 +7,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from pricehouse.defaults import PRICE_TOLERANCE
-from pricehouse.operators.price_events import MEMORY, chunk_events, tick_chunks, updated_memory
+from pricehouse.operators.price_events import (
+    EVENTS,
+    MEMORY,
+    chunk_events,
+    tick_chunks,
+    updated_memory,
+)
 from pricehouse.sources.storage import materialize
-from pricehouse.sources.tables import literal_rows, read_table
+from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch, Warehouse
-from pricehouse.streaming.replay import DELIVERIES, replay_feeds
+from pricehouse.streaming.replay import replay_feeds
 from pricehouse.streaming.runner import commit_each_batch, stream_table
 
 PRICE_EVENTS = "price_change_events"
@@ -24,7 +30,7 @@ def stream_price_change_events(
     *,
     tolerance: Decimal = PRICE_TOLERANCE,
     target: str | None = None,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     live: bool = False,
 ) -> DataFrame:
     """Emit an event whenever a price is beyond the tolerance from the last one announced.
@@ -38,8 +44,7 @@ def stream_price_change_events(
     """
 
     def work(batch: Batch, quotes: DataFrame) -> None:
-        is_first = not batch.has_table(ANNOUNCED_PRICES)
-        memory = literal_rows(spark, [], MEMORY) if is_first else batch.table(ANNOUNCED_PRICES)
+        memory = batch.table_or_empty(ANNOUNCED_PRICES, MEMORY)
         chunks, _ = materialize(tick_chunks(quotes, memory), "ticks")
         batch.append(PRICE_EVENTS, chunk_events(chunks, tolerance))
         batch.replace(ANNOUNCED_PRICES, updated_memory(memory, chunks, batch.written(PRICE_EVENTS)))
@@ -51,4 +56,4 @@ def stream_price_change_events(
     for _ in [False] if live else replay_feeds(archive, inbox, deliveries):
         quotes = stream_table(spark, inbox, "products").select(columns)
         commit_each_batch(quotes, warehouse, PRICE_EVENTS, work)
-    return warehouse.table(PRICE_EVENTS)
+    return warehouse.snapshot().table_or_empty(PRICE_EVENTS, EVENTS)

@@ -1,57 +1,74 @@
 """Feeding archived rows to a stream that depends on their order.
 
-An archive's files are in no particular order. A replay hands its rows over in a few deliveries
-of consecutive time ranges. A delivery appears whole and only once, so an interrupted replay can
-simply be started again.
+An archive's files are in no particular order. A replay sorts its rows, in one pass, into
+deliveries of consecutive time ranges, and then moves these one by one into the folder that the
+stream watches. Each step is a rename, so an interrupted replay can simply be started again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from datetime import date, datetime
+import math
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricehouse.functions.dates import time_literal
+from pricehouse.functions.dates import epoch_micros
+from pricehouse.operators.skew import largest_input
 from pricehouse.session import side_by_side
 from pricehouse.sources import storage
 from pricehouse.sources.landing import land_payloads, payload_day
+from pricehouse.streaming.runner import BYTES_PER_TRIGGER
 
-DELIVERIES = 2
+_DELIVERY = "delivery"
 
 
-def _ranges(rows: DataFrame, time: Column, count: int) -> list[Column]:
-    """Conditions that cut the rows into consecutive ranges of time. Equal times stay together."""
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    cuts = [] if first is None else [first + (last - first) * i / count for i in range(1, count)]
-    reached = [F.lit(True), *(time > _literal(cut) for cut in cuts), F.lit(False)]
-    return [started & ~ended for started, ended in zip(reached, reached[1:])]
-
-
-def _literal(moment: date | datetime) -> Column:
-    return time_literal(moment) if isinstance(moment, datetime) else F.lit(moment)
-
-
-def replay_feeds(feeds: Mapping[str, DataFrame], inbox: str, deliveries: int) -> Iterator[bool]:
+def replay_feeds(
+    feeds: Mapping[str, DataFrame], inbox: str, deliveries: int | None = None
+) -> Iterator[bool]:
     """Deliver feeds by arrival time to ``inbox``; after each, yield whether it was the last."""
-    arrivals = reduce(DataFrame.union, (rows.select("loaded_at") for rows in feeds.values()))
-    ranges = _ranges(arrivals, F.col("loaded_at"), deliveries)
-    spark = arrivals.sparkSession
-
-    def deliver(name: str, number: int) -> None:
-        folder = f"{storage.table_path(inbox, name)}/delivery={number}"
-        storage.publish(spark, folder, feeds[name].filter(ranges[number - 1]).write.parquet)
-
-    for number in range(1, len(ranges) + 1):
-        side_by_side(spark, *(partial(deliver, name, number) for name in feeds))
-        yield number == len(ranges)
-
 
-def replay_payloads(payloads: DataFrame, landing: str, deliveries: int) -> Iterator[None]:
-    """Deliver whole days of payloads to a landing zone in date order, and yield after each."""
-    for number, in_range in enumerate(_ranges(payloads, payload_day(), deliveries), 1):
-        land = partial(land_payloads, payloads.filter(in_range))
-        storage.publish(payloads.sparkSession, f"{landing}/delivery={number}", land)
-        yield
+    def write(rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy(_DELIVERY).parquet(path)
+
+    folders = {storage.table_path(inbox, name): rows for name, rows in feeds.items()}
+    return _replay(folders, epoch_micros(F.col("loaded_at")), write, deliveries)
+
+
+def replay_payloads(
+    payloads: DataFrame, landing: str, deliveries: int | None = None
+) -> Iterator[bool]:
+    """Deliver whole days to a landing zone; after each delivery, yield whether it was the last."""
+    write = partial(land_payloads, group_by=[_DELIVERY])
+    return _replay({landing: payloads}, F.unix_date(payload_day()), write, deliveries)
+
+
+def _replay(
+    archives: Mapping[str, DataFrame],
+    time: Column,
+    write: Callable[[DataFrame, str], object],
+    deliveries: int | None,
+) -> Iterator[bool]:
+    """Replay each archive into its folder. Rows with equal times arrive together."""
+    times = reduce(DataFrame.union, (rows.select(time.alias("time")) for rows in archives.values()))
+    spark = times.sparkSession
+    deliveries = deliveries or max(2, math.ceil(largest_input(times) / BYTES_PER_TRIGGER))
+    first, last = times.agg(F.min("time"), F.max("time")).fillna(0).first()
+    number = F.floor((time - first) / ((last - first) // deliveries + 1))
+
+    def prepare(folder: str) -> None:
+        numbered = archives[folder].withColumn(_DELIVERY, number)
+        storage.publish(spark, f"{folder}-pending", partial(write, numbered))
+        storage.make_folder(spark, folder)
+
+    side_by_side(spark, *(partial(prepare, folder) for folder in archives))
+    pending = {folder: storage.list_names(spark, f"{folder}-pending") for folder in archives}
+    names = sorted(set().union(*pending.values()), key=lambda name: int(name.partition("=")[2]))
+    for name in names:
+        for folder in archives:
+            if name in pending[folder]:
+                storage.move(spark, f"{folder}-pending/{name}", f"{folder}/{name}")
+        if name != names[-1]:
+            yield False
+    yield True

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricehouse.schemas import SCHEMAS
+from pricehouse.session import session_settings
 from pricehouse.sources import storage
 from pricehouse.sources.warehouse import Batch, Warehouse
 
@@ -46,23 +47,24 @@ def stream_table(
     return reader.parquet(path).select(SCHEMAS[name].names)
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start a query with on-disk state, and leave the session's settings as they were."""
+def _start(
+    writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None
+) -> StreamingQuery:
+    """Start a query, which copies the session's settings, and then put those back."""
     with _starting:
         wanted = {} if spark.conf.get(_PROVIDER, None) else _ON_DISK_STATE
-        unset = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, wanted[name])
-        try:
+        settings = {name: spark.conf.get(name, None) or value for name, value in wanted.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(spark, settings):
             return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
-def _drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
+def _drain(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, state_partitions: int | None = None
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    query = _start(writer.trigger(availableNow=True), warehouse.spark)
+    query = _start(writer.trigger(availableNow=True), warehouse.spark, state_partitions)
     try:
         query.awaitTermination()
     finally:
@@ -94,10 +96,15 @@ def upsert(
     batch.replace(name, combine(rows))
 
 
-def append_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> StreamingQuery:
-    """Append a stream to the Parquet folder ``name`` of the target, through Spark's file sink."""
+def append_stream(
+    stream: DataFrame, warehouse: Warehouse, name: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append a stream to the Parquet folder ``name`` of the target, through Spark's file sink.
+
+    The first run fixes the number of ``state_partitions``, by default the session's.
+    """
     sink = stream.writeStream.format("parquet").option("path", f"{warehouse.root}/{name}")
-    return _drain(sink, warehouse, name)
+    return _drain(sink, warehouse, name, state_partitions)
 
 
 def read_appended(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pricehouse.sources import star
 from pricehouse.sources.landing import stream_landed
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch
-from pricehouse.streaming.replay import DELIVERIES, replay_payloads
+from pricehouse.streaming.replay import replay_payloads
 from pricehouse.streaming.runner import commit_each_batch
 
 WAREHOUSE_LOAD = "warehouse_load"
@@ -74,7 +74,7 @@ def stream_warehouse_load(
     local_currency: str = LOCAL_CURRENCY,
     landing: str | None = None,
     target: str | None = None,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
 ) -> DataFrame:
     """Load the days that have landed since the last run, and return the facts of all loaded days.
 

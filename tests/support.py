@@ -21,6 +21,7 @@ from pyspark.sql.types import DecimalType
 
 from pricehouse.operators import quantiles, skew
 from pricehouse.schemas import SCHEMAS
+from pricehouse.session import session_settings
 from pricehouse.sources.warehouse import QUARANTINE, Warehouse
 
 
@@ -111,21 +112,6 @@ class Tables:
         return self
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def large_input_paths(spark: SparkSession) -> Iterator[None]:
     """Send small inputs down the paths for large ones: no broadcast, salting and narrowing."""
@@ -182,6 +168,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(same, got, wanted)), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str, free: Sequence[str] = ()) -> None:
-    """The rows equal the SQL's, apart from the ``free`` columns that SQL cannot state."""
-    assert_same_rows(rows.toArrow().drop_columns(list(free)), run_sql(data_dir, sql))
+def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
+    """The rows equal those of DuckDB SQL over a data folder."""
+    assert_same_rows(rows.toArrow(), run_sql(data_dir, sql))

@@ -10,8 +10,9 @@ import pytest
 from pricehouse.analytics.currencies import fx_conversion_routes
 from pricehouse.operators import correlation
 from pricehouse.operators.graphs import connected_components
+from pricehouse.session import session_settings
 from pricehouse.sources.tables import literal_rows
-from tests.support import day, session_settings, values
+from tests.support import day, values
 
 
 def test_blocked_correlations_equal_pairwise_ones(spark):

@@ -110,6 +110,12 @@ def test_restaged_rows_add_no_facts_but_a_new_batch_of_the_same_day_does(spark,
     assert values(dimension, "valid_from", "valid_to") == [(day(2), None), (day(2), day(1))]
 
 
+def test_a_new_version_does_not_take_the_key_of_an_orphaned_fact(spark, tables):
+    tables.add("staging", {"product_id": "new"}).add("dim_product", {})
+    tables.add("fact_sales", *({"product_key": key} for key in range(2, 30)))
+    assert values(dimensional.load_facts(spark, tables.path), "product_key") >= [30]
+
+
 def test_an_empty_batch_loads_nothing(spark, tables):
     tables.add("staging").add("dim_product", {})
     [status] = dimensional.dimensional_load_status(spark, tables.path).collect()

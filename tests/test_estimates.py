@@ -15,7 +15,8 @@ from pricehouse.analytics.ratings import predict_missing_ratings
 from pricehouse.analytics.segments import segment_products
 from pricehouse.analytics.volumes import predict_trading_volume
 from pricehouse.defaults import RATINGS
-from tests.support import Tables, day, run_sql, session_settings, values
+from pricehouse.session import session_settings
+from tests.support import Tables, day, run_sql, values
 
 NAN = float("nan")
 

@@ -17,7 +17,8 @@ from pricehouse.functions.arrays import scan
 from pricehouse.functions.json_body import finite_number
 from pricehouse.functions.names import suffix_clashes
 from pricehouse.schemas import AMOUNT, PRICE, RATE
-from tests.support import day, session_settings
+from pricehouse.session import session_settings
+from tests.support import day
 
 
 def evaluate(spark, expression, inputs):

@@ -3,6 +3,7 @@
 import pytest
 
 from pricehouse.plans import repairs
+from pricehouse.plans.audits import check_version_intervals
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
 from tests.support import at, day, values
@@ -58,3 +59,14 @@ def test_only_products_unseen_for_over_thirty_days_expire(spark, tables, target)
     dimension = read_table(spark, target, "dim_product")
     assert values(dimension, "product_key", "is_current") == [(1, 1), (2, 0), (3, 1), (4, 1)]
     assert repairs.expire_absent_products(spark, tables.path, target=target).isEmpty()
+
+
+def test_repaired_histories_have_no_overlaps_or_wrong_flags(spark, awkward_dir, target):
+    fixes = repairs.repair_version_intervals(spark, awkward_dir, target=target)
+    before, after = (by_key(spark, folder, "dim_product") for folder in (awkward_dir, target))
+    assert before.keys() == after.keys()
+    changed = sorted(key for key in before if before[key] != after[key])
+    assert changed == values(fixes, "product_key")
+    found, left = (check_version_intervals(spark, folder) for folder in (awkward_dir, target))
+    assert set(values(found, "problem")) - set(values(left, "problem")) == {"overlap", "flag"}
+    assert repairs.repair_version_intervals(spark, awkward_dir, target=target).isEmpty()

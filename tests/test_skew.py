@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.operators.ranking import with_position
-from pricehouse.operators.skew import BLOCK, hot_keys, lookup_join, with_max_before
+from pricehouse.operators.skew import (
+    BLOCK,
+    hot_keys,
+    lookup_join,
+    many_to_many_join,
+    with_max_before,
+)
 from pricehouse.operators.validity import lookup_as_of
-from tests.support import day, frame, session_settings, values
+from pricehouse.session import session_settings
+from tests.support import day, frame, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -50,9 +57,18 @@ def test_salting_spreads_even_exact_copies(spark, skewed):
     assert largest_partition(spark, lookup_join(copies, lookup, ["key"])) < ROWS / 3
 
 
+def test_keys_that_are_hot_on_the_right_are_spread_too(spark, skewed):
+    right = skewed.withColumn("key", F.expr("if(id % 10 = 1, NULL, key)"))
+    left = spark.range(40).selectExpr("nullif(id div 2, 7) AS key", "id AS own")
+    joined = many_to_many_join(left, right, ["key"], left, right)
+    assert values(joined) == values(left.join(right, "key", "left"))
+    assert largest_partition(spark, joined) < ROWS / 3
+
+
 def test_a_blocked_running_maximum_equals_a_window_and_is_spread(spark, skewed):
     rows = skewed.dropna().withColumn("value", F.expr("if(id % 7 = 0, id + hash(id) % 900, NULL)"))
-    blocked = with_max_before(rows, "key", ["id"], F.expr("id div 50"), {"top": F.col("value")})
+    block, hot = F.expr("id div 50"), hot_keys(rows, ["key"])
+    blocked = with_max_before(rows, "key", ["id"], block, {"top": F.col("value")}, hot)
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     assert values(blocked.drop(BLOCK)) == values(rows.select("*", F.max("value").over(earlier)))
     assert largest_partition(spark, blocked) < ROWS / 3

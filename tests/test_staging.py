@@ -13,10 +13,11 @@ from pricehouse.errors import EmptyInputError, RejectedRowsError
 from pricehouse.functions.dates import utc_now
 from pricehouse.plans import staging
 from pricehouse.schemas import SCHEMAS, WAREHOUSE_TABLES
+from pricehouse.session import session_settings
 from pricehouse.sources.database import SETTINGS_PREFIX, Database, read_database_table, reload_table
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import QUARANTINE, Warehouse
-from tests.support import Tables, frame, quarantined, session_settings, values
+from tests.support import Tables, frame, quarantined, values
 
 
 @pytest.fixture
