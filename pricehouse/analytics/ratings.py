@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +14,9 @@ from pricehouse.operators.series import by_date, daily_closes, with_ratios
 from pricehouse.operators.skew import lookup_join
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
+from pricehouse.sources.warehouse import Batch, Warehouse
 
-log = logging.getLogger(__name__)
+PREDICTED_RATINGS = "predicted_ratings"
 
 # A larger move between two closes is a bad quote rather than volatility.
 _MAX_MOVE = 0.3
@@ -28,9 +27,8 @@ _MEASURED = ("typical_move", "mean_move", "change_share", "log_volume")
 
 def _grade() -> Column:
     """The rating's place from 0, the best, to 3; null for anything that is not a rating."""
-    return F.nullif(F.array_position(F.lit(list(RATINGS)), F.col("rating")), F.lit(0)).cast(
-        "int"
-    ) - 1
+    position = F.array_position(F.lit(list(RATINGS)), F.col("rating"))
+    return F.when(position > 0, position.cast("int") - 1)
 
 
 def _rating(grade: str) -> Column:
@@ -86,11 +84,13 @@ def _rating_inputs(products: DataFrame, extras: DataFrame) -> DataFrame:
     return joined.select("product_id", "category", "latest.grade", *_MEASURED)
 
 
-def predict_missing_ratings(spark: SparkSession, data_dir: str, *, folds: int = 10) -> DataFrame:
+def predict_missing_ratings(
+    spark: SparkSession, data_dir: str, *, folds: int = 10, target: str | None = None
+) -> DataFrame:
     """Suggest a rating for every product from its volatility, its volume and its category.
 
     Products are split into folds by id, and each fold is predicted by a model trained on the
-    others, so a known rating never helps to predict itself. Logs the held-out accuracy.
+    others, so a known rating never helps to predict itself. Reports the held-out accuracy.
     """
     products, extras = (read_table(spark, data_dir, name) for name in ("products", "extras"))
     means = {name: _stable_mean(F.col(name)) for name in _MEASURED}
@@ -109,9 +109,10 @@ def predict_missing_ratings(spark: SparkSession, data_dir: str, *, folds: int =
         _rating("predicted").alias("predicted_rating"),
         "confidence",
     )
-    accuracy = F.expr("avg(int(known_rating = predicted_rating))")
-    predictions, seen = materialize(
-        predictions, "ratings", accuracy=accuracy, labelled=F.count("known_rating")
-    )
-    log.info("held-out accuracy %s on %d rated products", seen["accuracy"], seen["labelled"])
-    return predictions
+
+    def work(batch: Batch) -> None:
+        accuracy = F.expr("avg(int(known_rating = predicted_rating))")
+        scores = batch.replace(PREDICTED_RATINGS, predictions, accuracy=accuracy)
+        batch.report(held_out_accuracy=scores["accuracy"])
+
+    return Warehouse(spark, target).apply(work).table(PREDICTED_RATINGS)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from datetime import date
 
@@ -14,21 +13,26 @@ from pricehouse.functions.money import is_positive
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
+from pricehouse.sources.warehouse import Batch, Warehouse
 
-log = logging.getLogger(__name__)
+PREDICTED_VOLUMES = "predicted_volumes"
 
 # The overall level counts as this many of a product's own days.
 _PRIOR_DAYS = 0.25
 
 
 def predict_trading_volume(
-    spark: SparkSession, data_dir: str, *, holdout_start: date = VOLUME_HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout_start: date = VOLUME_HOLDOUT_START,
+    target: str | None = None,
 ) -> DataFrame:
     """Predict the volume of each product-day that lacks one, and of every held-out one.
 
     A product's level is its median log volume before ``holdout_start``, which absurd volumes
     cannot move. It is pulled toward the overall median where the product has few days, and
-    equals it for an unseen product. Logs the holdout error next to the constant guess's.
+    equals it for an unseen product. Reports the holdout error next to the constant guess's.
     """
     keys = ["product_id", "price_date"]
     reported = F.when(is_positive("volume"), F.struct("loaded_at", "volume"))
@@ -61,8 +65,10 @@ def predict_trading_volume(
     def error(log_guess: Column | float) -> Column:
         return F.avg(F.abs(F.ln("actual_volume") - log_guess))
 
-    predictions, seen = materialize(
-        predictions, "volumes", model=error(F.ln("predicted_volume")), constant=error(overall)
-    )
-    log.info("holdout log error %s, against %s for a constant", seen["model"], seen["constant"])
-    return predictions
+    errors = {"holdout_error": error(F.ln("predicted_volume")), "constant_error": error(overall)}
+
+    def work(batch: Batch) -> None:
+        scores = batch.replace(PREDICTED_VOLUMES, predictions, **errors)
+        batch.report(**{name: scores[name] for name in errors})
+
+    return Warehouse(spark, target).apply(work).table(PREDICTED_VOLUMES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +21,6 @@ from pricehouse.sources import star
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch
 
-log = logging.getLogger(__name__)
-
 # Each repair keeps a log of what it changed, in the same commit as the change.
 KEY_MOVES = "fact_key_moves"
 RESTATEMENTS = "fact_restatements"
@@ -57,12 +54,35 @@ def remove_rerun_facts(
     def work(batch: Batch) -> None:
         facts = batch.table(star.FACTS)
         kept = star.replace_facts(batch, without_reruns(facts))[star.FACTS]
-        batch.commit.counts["removed_facts"] = removed = facts.count() - kept
-        log.info("removed %d repeated facts and kept %d", removed, kept)
+        batch.report(removed_facts=facts.count() - kept)
 
     return star.open_star(spark, data_dir, target).apply(work).table(star.FACTS)
 
 
+def cluster_facts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Rewrite the fact table in date and product order, and return control totals per month.
+
+    Backfills and late rows scatter a day over many files. Afterwards each file covers a narrow
+    range, so that Parquet statistics do for date and product filters what an index would. The
+    id is part of the order so that even one product's day can be split over files.
+    """
+
+    def work(batch: Batch) -> None:
+        facts = batch.table(star.FACTS)
+        star.replace_facts(batch, facts.repartitionByRange(*star.FACT_ORDER, "sale_id"))
+
+    return (
+        star.open_star(spark, data_dir, target)
+        .apply(work)
+        .table(star.FACTS)
+        .groupBy(F.expr("int(date_key div 100) AS month"))
+        .agg(
+            F.count("*").alias("fact_count"),
+            F.sum("price_usd").cast("decimal(38,4)").alias("price_usd_sum"),
+        )
+    )
+
+
 def key_moves(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each (product_key, date_key) whose version is not valid on that date, with the one that is.
 
@@ -290,7 +310,7 @@ def roll_back_warehouse(
         side_by_side(
             spark, lambda: restore_dimension(batch), lambda: star.replace_facts(batch, kept)
         )
-        batch.forget_since(cutoff)
+        batch.forget(*(name for name, time in batch.run_times().items() if time >= cutoff))
 
     state = star.open_star(spark, data_dir, target).apply(work)
     facts = state.table(star.FACTS).groupBy("product_key").agg(F.count("*").alias("fact_count"))

@@ -8,6 +8,11 @@ QUALIFY rank() OVER (PARTITION BY product_key, date_key, price_usd, fx_rate, pri
                                   local_currency, rating, job_version ORDER BY loaded_at) = 1
 """
 
+MONTHLY_FACT_TOTALS = """
+SELECT date_key // 100 AS month, count(*) AS fact_count, sum(price_usd) AS price_usd_sum
+FROM fact_sales GROUP BY month
+"""
+
 REKEYED_FACTS = f"""
 SELECT sale_id, own.product_id, date_key, own.product_key AS old_product_key,
        other.product_key AS new_product_key,

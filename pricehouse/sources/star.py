@@ -30,7 +30,7 @@ FACTS = "fact_sales"
 _PARTS = {DIMENSION: (CURRENT, CLOSED), FACTS: (FACTS,)}
 _IS_CURRENT = "is_current <=> 1"
 # Sorted files let Parquet statistics skip whatever a date or key filter does not need.
-_FACT_ORDER = ("date_key", "product_key")
+FACT_ORDER = ("date_key", "product_key")
 
 
 def open_star(spark: SparkSession, data_dir: str, target: str | None = None) -> Warehouse:
@@ -130,14 +130,14 @@ def append_facts(batch: Batch, facts: DataFrame) -> None:
     stamped = facts.withColumns(
         {"sale_id": next_key(before), "loaded_at": time_literal(batch.run_time)}
     )
-    seen = batch.append(FACTS, _fact_columns(stamped), _FACT_ORDER, highest=F.max("sale_id"))
+    seen = batch.append(FACTS, _fact_columns(stamped), FACT_ORDER, highest=F.max("sale_id"))
     batch.commit.last_keys[FACTS] = seen["highest"] or before
 
 
 def replace_facts(batch: Batch, facts: DataFrame) -> dict:
     """Replace the fact table with corrected facts, and return the counts of the write."""
     batch.clear(FACTS)
-    return batch.append(FACTS, _fact_columns(facts), _FACT_ORDER)
+    return batch.append(FACTS, _fact_columns(facts), FACT_ORDER)
 
 
 def _fact_columns(facts: DataFrame) -> DataFrame:

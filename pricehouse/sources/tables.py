@@ -18,7 +18,7 @@ from pricehouse.errors import EmptyInputError
 from pricehouse.schemas import FEEDS, SCHEMAS
 from pricehouse.session import side_by_side
 from pricehouse.sources import star, storage
-from pricehouse.sources.warehouse import Warehouse
+from pricehouse.sources.warehouse import QUARANTINE, Warehouse
 
 
 class Feeds(NamedTuple):
@@ -56,6 +56,15 @@ def read_feeds(spark: SparkSession, data_dir: str, evolving: bool = False) -> Fe
     return Feeds(*(read_table(spark, data_dir, name, evolving) for name in FEEDS))
 
 
+def register_views(spark: SparkSession, target: str) -> None:
+    """Make a warehouse's tables, as of its newest commit, available to SQL under their names."""
+    state = Warehouse(spark, target).snapshot()
+    for name in {*state.commit.schemas, QUARANTINE} - {star.CURRENT, star.CLOSED}:
+        state.table(name).createOrReplaceTempView(name)
+    if state.has_table(star.CURRENT):
+        star.dimension(state).createOrReplaceTempView(star.DIMENSION)
+
+
 def require_rows(rows: DataFrame | None, name: str) -> DataFrame:
     """Return ``rows``, or fail if there are none."""
     if rows is None or rows.isEmpty():

@@ -12,6 +12,7 @@ Nothing is overwritten or deleted. A warehouse has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import copy
 import json
 import logging
@@ -44,10 +45,11 @@ class Commit:
     last_keys: dict[str, int] = field(default_factory=dict)
     # Every batch so far, with the number and run time of its commit.
     batches: dict[str, dict] = field(default_factory=dict)
-    # What this commit alone wrote and counted, and the keys above which it assigned its own.
+    # What this commit alone wrote, the keys above which it assigned its own, and what it reports.
     written: dict[str, list[str]] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
     keys_before: dict[str, int] = field(default_factory=dict)
+    report: dict[str, float | None] = field(default_factory=dict)
 
     def successor(self) -> Commit:
         """The next commit, before its batch has written anything."""
@@ -114,11 +116,15 @@ class Batch(Snapshot):
         entry = {"commit": self.commit.number, "run_time": self.run_time.isoformat()}
         self.commit.batches[batch_id] = entry
 
-    def forget_since(self, cutoff: datetime) -> None:
-        """Allow the batches that ran at or after ``cutoff`` to be run again."""
-        for batch_id, run_time in self.run_times().items():
-            if run_time >= cutoff:
-                del self.commit.batches[batch_id]
+    def forget(self, *batch_ids: str) -> None:
+        """Stop listing these batches as done."""
+        for batch_id in batch_ids:
+            self.commit.batches.pop(batch_id, None)
+
+    def report(self, **figures: float | None) -> None:
+        """Log figures about this batch, and keep them in its commit."""
+        log.info(", ".join(f"{name}: {value}" for name, value in figures.items()))
+        self.commit.report.update(figures)
 
     def adopt(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
         """Start a table from existing Parquet files. They are neither copied nor changed."""
@@ -199,13 +205,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = storage.qualified(spark, root or storage.new_folder(spark, "warehouse"))
-        self._commits = f"{self.root}/commits"
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The tables as of a commit, by default the newest."""
         if number is None:
-            names = storage.list_names(self.spark, self._commits)
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            number = self._newest_number()
         if number == 0:
             return Snapshot(self.spark, Commit())
         text = storage.read_text(self.spark, self._commit_file(number))
@@ -250,5 +254,29 @@ class Warehouse:
         log.info("commit %d of %s: %s", commit.number, self.root, commit.counts)
         return Snapshot(self.spark, commit)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only older commits or failed attempts refer to.
+
+        They can be removed, while no job is running, once nobody needs those commits.
+        """
+        used = {folder for table in self.snapshot().commit.folders.values() for folder in table}
+
+        def children(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder)]
+
+        writes = children(f"{self.root}/data")
+        return [folder for write in writes for folder in children(write) if folder not in used]
+
     def _commit_file(self, number: int) -> str:
-        return f"{self._commits}/{number:08d}.json"
+        return f"{self.root}/commits/{number:08d}.json"
+
+    def _newest_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes replace a listing of them all."""
+
+        def is_free(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)

@@ -78,11 +78,15 @@ def commit_each_batch(
     """Run ``work`` on each micro-batch as one warehouse commit.
 
     After a stop Spark offers the last micro-batch again under the same number. If it was
-    committed, the warehouse skips it.
+    committed, the warehouse skips it. Earlier ones never come again and need not be remembered.
     """
 
     def commit(rows: DataFrame, number: int) -> None:
-        warehouse.apply(lambda batch: work(batch, rows), f"stream-{name}-{number}")
+        def step(batch: Batch) -> None:
+            work(batch, rows)
+            batch.forget(f"stream-{name}-{number - 1}")
+
+        warehouse.apply(step, f"stream-{name}-{number}")
 
     _drain(stream.writeStream.foreachBatch(commit), warehouse, name)
 

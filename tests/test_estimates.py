@@ -16,6 +16,7 @@ from pricehouse.analytics.segments import segment_products
 from pricehouse.analytics.volumes import predict_trading_volume
 from pricehouse.defaults import RATINGS
 from pricehouse.session import session_settings
+from pricehouse.sources.warehouse import Warehouse
 from tests.support import Tables, day, run_sql, values
 
 NAN = float("nan")
@@ -105,7 +106,7 @@ def test_hidden_ratings_are_recovered_without_a_products_own_label(spark, tmp_pa
     data_dir = rated_tables(tmp_path / "true")
     predictions = {row[0]: row[1:] for row in values(predict_missing_ratings(spark, data_dir))}
     assert sum(predictions[f"P{n}"][1] == RATINGS[n % 4] for n in range(120, 160)) >= 36
-    assert len(predictions) == 161 and "held-out accuracy" in caplog.text
+    assert len(predictions) == 161 and "held_out_accuracy" in caplog.text
     assert all(rating in RATINGS and 0.25 <= sure <= 1 for _, rating, sure in predictions.values())
 
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -115,19 +116,24 @@ def test_hidden_ratings_are_recovered_without_a_products_own_label(spark, tmp_pa
     assert values(relabelled)[0] == ("P0", "B+", *predictions["P0"][1:])
 
 
-def test_ratings_beat_the_commonest_label_on_the_sample_tables(spark, sample_dir):
-    labelled = predict_missing_ratings(spark, sample_dir).dropna().collect()
+def test_ratings_beat_the_commonest_label_on_the_sample_tables(spark, sample_dir, target):
+    labelled = predict_missing_ratings(spark, sample_dir, target=target).dropna().collect()
     [(_, commonest)] = Counter(row.known_rating for row in labelled).most_common(1)
     correct = sum(row.known_rating == row.predicted_rating for row in labelled)
     assert (correct - commonest) / len(labelled) >= 0.15
+    report = Warehouse(spark, target).snapshot().commit.report
+    assert report == {"held_out_accuracy": correct / len(labelled)}
 
 
-def test_volumes_beat_a_constant_on_the_sample_tables(spark, sample_dir):
-    holdout = predict_trading_volume(spark, sample_dir).filter("kind = 'holdout'")
+def test_volumes_beat_a_constant_on_the_sample_tables(spark, sample_dir, target):
+    holdout = predict_trading_volume(spark, sample_dir, target=target).filter("kind = 'holdout'")
     actual, predicted = np.log(values(holdout, "actual_volume", "predicted_volume")).T
     earlier = "FROM extras WHERE nullif(volume, 'NaN') > 0 AND price_date < DATE '2024-04-01'"
     constant = np.log(np.median(run_sql(sample_dir, earlier)["volume"]))
-    assert np.abs(predicted - actual).mean() <= 0.6 * np.abs(constant - actual).mean()
+    errors = [np.abs(guess - actual).mean() for guess in (predicted, constant)]
+    assert errors[0] <= 0.6 * errors[1]
+    report = Warehouse(spark, target).snapshot().commit.report
+    assert [report["holdout_error"], report["constant_error"]] == pytest.approx(errors, rel=0.01)
 
 
 def test_volume_predictions_ignore_the_holdout_and_absurd_days(spark, tmp_path):

@@ -1,9 +1,13 @@
 """What the repair jobs write, and that running them again has no further effect."""
 
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
 from pricehouse.plans import repairs
 from pricehouse.plans.audits import check_version_intervals
+from pricehouse.session import session_settings
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
 from tests.support import at, day, values
@@ -19,7 +23,16 @@ def test_reruns_are_removed_and_counted_but_twins_stay(spark, tables, target):
     for removed in (2, 0):
         kept = repairs.remove_rerun_facts(spark, tables.path, target=target)
         assert values(kept, "sale_id") == [1, 2, 5]
-        assert Warehouse(spark, target).snapshot().commit.counts["removed_facts"] == removed
+        assert Warehouse(spark, target).snapshot().commit.report["removed_facts"] == removed
+
+
+def test_clustering_keeps_every_fact_and_gives_files_disjoint_ranges(spark, awkward_dir, target):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        repairs.cluster_facts(spark, awkward_dir, target=target)
+    assert by_key(spark, target, "fact_sales") == by_key(spark, awkward_dir, "fact_sales")
+    files = read_table(spark, target, "fact_sales").groupBy(F.input_file_name())
+    ranges = values(files.agg(F.min("date_key").alias("a"), F.max("date_key").alias("b")), "a", "b")
+    assert len(ranges) > 1 and all(left[1] <= right[0] for left, right in pairwise(ranges))
 
 
 def test_rekeying_changes_only_the_reported_keys(spark, awkward_dir, target):

@@ -34,7 +34,7 @@ def test_rows_that_do_not_fit_are_quarantined_whole(spark, one_quote, target, ca
     records = dict(values(Warehouse(spark, target).table(QUARANTINE), "reason", "record"))
     assert records.keys() == {"name_too_long", "price_local_out_of_range"}
     assert json.loads(records["price_local_out_of_range"])["price_local"] == 1e16
-    assert "staged 2 rows and rejected 2" in caplog.text
+    assert "rows_loaded: 2, rows_rejected: 2" in caplog.text
 
 
 def test_a_load_replaces_the_table_and_a_failed_one_leaves_it(spark, one_quote, target, tmp_path):

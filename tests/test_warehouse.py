@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pricehouse.errors import ConcurrentCommitError, EmptyInputError
 from pricehouse.operators.keys import fingerprint, next_key
+from pricehouse.plans.dimensional import load_facts
 from pricehouse.plans.retries import with_retries
 from pricehouse.sources import storage
-from pricehouse.sources.tables import literal_rows
+from pricehouse.sources.tables import literal_rows, register_views
 from pricehouse.sources.warehouse import Warehouse
 from tests.support import values
 
@@ -29,6 +30,22 @@ def test_readers_see_a_batch_only_once_it_is_committed(spark, target):
     assert values(warehouse.table("a"), "id") == [5]
     assert values(warehouse.table("b"), "id") == []
     assert values(first.table("a"), "id") == [0, 1]
+    assert warehouse.unused_folders() == first.commit.folders["a"]
+
+
+def test_the_newest_commit_is_found_among_any_number(spark, target):
+    warehouse = Warehouse(spark, target)
+    for number in range(20):
+        assert warehouse.snapshot().commit.number == number
+        warehouse.apply(lambda batch: None)
+
+
+def test_a_loaded_warehouse_can_be_queried_with_sql(spark, tables, target):
+    load_facts(spark, tables.add("staging", {}, {"product_id": None}).path, target=target)
+    register_views(spark, target)
+    loaded = spark.sql("SELECT product_id FROM fact_sales JOIN dim_product USING (product_key)")
+    assert values(loaded, "product_id") == ["P"]
+    assert values(spark.table("quarantine"), "reason") == ["no_product_id"]
 
 
 def test_a_committed_batch_id_returns_its_own_commit_without_running(spark, target):
