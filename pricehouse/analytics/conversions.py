@@ -11,7 +11,7 @@ from pricehouse.functions.money import local_amount
 from pricehouse.operators.grouping import greatest_per
 from pricehouse.operators.payloads import with_entries
 from pricehouse.operators.series import carry_forward, daily_rates, usable_values
-from pricehouse.operators.skew import lookup_join
+from pricehouse.operators.skew import lookup_join, spread_single_file
 from pricehouse.sources.landing import payload_day
 from pricehouse.sources.tables import read_table
 
@@ -98,10 +98,12 @@ def local_price_attribution(
     without forming the closes in between.
     """
     rates = daily_rates(read_table(spark, data_dir, "fx_rates"), local_currency)
-    rated = lookup_join(_usable_quotes(spark, data_dir), rates, ["price_date"], "inner")
+    keys = ["product_id", "month"]
+    quotes = _usable_quotes(spark, data_dir).withColumn("month", month_key("price_date"))
+    rated = lookup_join(spread_single_file(quotes, *keys), rates, ["price_date"], "inner")
     earliest_first = (-F.unix_date("price_date")).alias("earliness")
     return (
-        rated.groupBy("product_id", month_key("price_date").alias("month"))
+        rated.groupBy(keys)
         .agg(
             F.max(F.struct(earliest_first, *_CLOSING_ORDER, "fx_rate")).alias("opening"),
             F.max(F.struct(*_CLOSING_ORDER, "fx_rate")).alias("closing"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricehouse.functions.arrays import scan
 from pricehouse.functions.dates import week_start
 from pricehouse.operators.cleaning import fill_text
-from pricehouse.operators.grouping import greatest_per
+from pricehouse.operators.grouping import greatest_per, grouped
 from pricehouse.operators.scd2 import flagged_current
 from pricehouse.operators.series import (
     by_date,
@@ -34,20 +34,18 @@ def _last_days(days: int) -> WindowSpec:
 def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense raw quotes into open, high, low and close prices per product and week."""
     products = read_table(spark, data_dir, "products")
+    quotes = usable_values(products, ["product_id", "price_date"], "price_usd")
     quote = F.struct("price_date", "loaded_at", "price_usd")
     # One bit per weekday counts the distinct days without a second shuffle.
     days = F.expr("bit_count(bit_or(shiftleft(1, weekday(price_date))))")
-    return (
-        usable_values(products, ["product_id", "price_date"], "price_usd")
-        .groupBy("product_id", week_start("price_date").alias("week_start"))
-        .agg(
-            F.min(quote)["price_usd"].alias("open_price"),
-            F.max("price_usd").alias("high_price"),
-            F.min("price_usd").alias("low_price"),
-            F.max(quote)["price_usd"].alias("close_price"),
-            F.count("*").alias("quote_count"),
-            days.cast("bigint").alias("day_count"),
-        )
+    weekly = quotes.withColumn("week_start", week_start("price_date"))
+    return grouped(weekly, "product_id", "week_start").agg(
+        F.min(quote)["price_usd"].alias("open_price"),
+        F.max("price_usd").alias("high_price"),
+        F.min("price_usd").alias("low_price"),
+        F.max(quote)["price_usd"].alias("close_price"),
+        F.count("*").alias("quote_count"),
+        days.cast("bigint").alias("day_count"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricehouse.functions.dates import date_from_key, date_key, date_text, day_numbers
 from pricehouse.operators.cleaning import fill_text
+from pricehouse.operators.grouping import grouped
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
 
@@ -53,10 +54,8 @@ def current_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = F.struct(
         "date_key", "loaded_at", "sale_id", "price_usd", "price_local", "local_currency"
     )
-    per_version = (
-        read_table(spark, data_dir, "fact_sales")
-        .groupBy("product_key")
-        .agg(F.count("*").alias("facts"), F.max(fact).alias("latest"))
+    per_version = grouped(read_table(spark, data_dir, "fact_sales"), "product_key").agg(
+        F.count("*").alias("facts"), F.max(fact).alias("latest")
     )
     version = F.struct("product_key", "name", "category", "base_price")
     return (

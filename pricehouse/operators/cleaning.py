@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from pricehouse.defaults import MISSING_TEXT
 from pricehouse.functions.money import nan_to_null
 from pricehouse.functions.names import named
+from pricehouse.operators.grouping import grouped
+from pricehouse.operators.skew import spread_single_file
 
 # A resent row differs from the original only in when it arrived.
 ARRIVAL = "loaded_at"
@@ -35,7 +37,8 @@ def _contents(rows: DataFrame) -> DataFrame:
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Keep one of each set of rows with equal contents. Missing values count as equal."""
-    return _contents(rows).dropDuplicates()
+    contents = _contents(rows)
+    return spread_single_file(contents, *map(named, contents.columns)).dropDuplicates()
 
 
 def drop_empty_rows(rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def clean(rows: DataFrame) -> DataFrame:
 def count_copies(rows: DataFrame) -> DataFrame:
     """Like ``drop_repeats``, with the number of rows that each one stands for in ``_copies``."""
     contents = _contents(rows)
-    return contents.groupBy(*map(named, contents.columns)).agg(F.count("*").alias("_copies"))
+    return grouped(contents, *map(named, contents.columns)).agg(F.count("*").alias("_copies"))
 
 
 def cleaning_effects(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pricehouse.operators.skew import spread_single_file
+
+
+def grouped(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """``rows.groupBy(*keys)`` for a costly aggregation, which should use all cores."""
+    return spread_single_file(rows, *keys).groupBy(*keys)
+
 
 def greatest_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
@@ -18,7 +25,7 @@ def greatest_per(
     input partition before the shuffle, however many rows the key has.
     """
     winner = F.max(F.struct(*order, *carry)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    return grouped(rows, *keys).agg(winner).select(*keys, "_winner.*")
 
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

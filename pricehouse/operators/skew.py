@@ -63,6 +63,16 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimate <= _broadcast_limit(rows.sparkSession)
 
 
+def spread_single_file(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` if they come from one small file, and else leave them be.
+
+    One task reads such a file, and would go on to pre-aggregate all of it alone.
+    """
+    if rows.isStreaming or not reads_little(rows) or len(rows.inputFiles()) != 1:
+        return rows
+    return rows.repartition(*keys)
+
+
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once for several readers, unless computing them again is cheaper."""
     return rows if reads_little(rows) else materialize(rows, label)[0]

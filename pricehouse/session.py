@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A load runs more distinct stages than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, and without isolation streams share that cache too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

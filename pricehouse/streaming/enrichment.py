@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,21 +14,27 @@ from pricehouse.functions.dates import epoch_micros, time_literal
 from pricehouse.functions.money import nan_to_null
 from pricehouse.operators.cleaning import clean
 from pricehouse.operators.consolidation import in_report_order, local_rates, with_local_price
-from pricehouse.operators.skew import SALT, hot_keys, lookup_join, salt_lookup, salt_rows, tasks_for
+from pricehouse.operators.skew import (
+    SALT,
+    hot_keys,
+    largest_input,
+    lookup_join,
+    salt_lookup,
+    salt_rows,
+    tasks_for,
+)
 from pricehouse.sources import storage
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
-from pricehouse.streaming.replay import replay_feeds
-from pricehouse.streaming.runner import (
-    BYTES_PER_TRIGGER,
-    append_stream,
-    read_appended,
-    stream_table,
-)
+from pricehouse.streaming.replay import DELIVERIES, replay_feeds
+from pricehouse.streaming.runner import append_stream, read_appended, stream_table
 
 LOCAL_PRICES = "local_prices"
 PAIRED_QUOTES = "paired_quotes"
 
+# All rows of a micro-batch pass through the state store, so its size is limited.
+BYTES_PER_TRIGGER = 64 * 2**30
+
 MATCH_WINDOW = timedelta(hours=24)
 # How far a row may lag behind later rows of its own feed before it is dropped.
 ALLOWED_DISORDER = timedelta(hours=1)
@@ -133,7 +140,7 @@ def stream_join_extras(
     data_dir: str,
     *,
     target: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
     live: bool = False,
 ) -> DataFrame:
     """Pair the quote stream with the stream of ratings and volumes, and return all pairs.
@@ -146,10 +153,19 @@ def stream_join_extras(
     archive = {name: read_table(spark, data_dir, name) for name in _PAIRED_FEEDS}
     hot = _hot_products(warehouse, archive["products"])
     partitions = _state_partitions(archive["products"], target)
-    inbox = data_dir if live else f"{warehouse.root}/inbox/{PAIRED_QUOTES}"
-    for is_last in [False] if live else replay_feeds(archive, inbox, deliveries):
-        if is_last:
-            _end_feeds(spark, inbox)
-        pairs = pair_with_extras(*(stream_table(spark, inbox, name) for name in archive), hot)
+
+    def catch_up(folder: str) -> DataFrame:
+        pairs = pair_with_extras(*(stream_table(spark, folder, name) for name in archive), hot)
         append_stream(pairs, warehouse, PAIRED_QUOTES, partitions)
+        return pairs
+
+    if live:
+        pairs = catch_up(data_dir)
+    else:
+        inbox = f"{warehouse.root}/inbox/{PAIRED_QUOTES}"
+        needed = math.ceil(largest_input(archive["products"]) / BYTES_PER_TRIGGER)
+        for is_last in replay_feeds(archive, inbox, max(deliveries, needed)):
+            if is_last:
+                _end_feeds(spark, inbox)
+            pairs = catch_up(inbox)
     return read_appended(pairs, warehouse, PAIRED_QUOTES)

@@ -17,7 +17,7 @@ from pricehouse.operators.price_events import (
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch, Warehouse
-from pricehouse.streaming.replay import replay_feeds
+from pricehouse.streaming.replay import DELIVERIES, replay_feeds
 from pricehouse.streaming.runner import commit_each_batch, stream_table
 
 PRICE_EVENTS = "price_change_events"
@@ -30,7 +30,7 @@ def stream_price_change_events(
     *,
     tolerance: Decimal = PRICE_TOLERANCE,
     target: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
     live: bool = False,
 ) -> DataFrame:
     """Emit an event whenever a price is beyond the tolerance from the last one announced.
@@ -51,9 +51,16 @@ def stream_price_change_events(
 
     warehouse = Warehouse(spark, target)
     columns = ["product_id", "price_usd", "price_date", "loaded_at"]
-    archive = {"products": read_table(spark, data_dir, "products").select(columns)}
-    inbox = data_dir if live else f"{warehouse.root}/inbox/{PRICE_EVENTS}"
-    for _ in [False] if live else replay_feeds(archive, inbox, deliveries):
-        quotes = stream_table(spark, inbox, "products").select(columns)
+
+    def catch_up(folder: str) -> None:
+        quotes = stream_table(spark, folder, "products").select(columns)
         commit_each_batch(quotes, warehouse, PRICE_EVENTS, work)
+
+    if live:
+        catch_up(data_dir)
+    else:
+        inbox = f"{warehouse.root}/inbox/{PRICE_EVENTS}"
+        archive = read_table(spark, data_dir, "products").select(columns)
+        for _ in replay_feeds({"products": archive}, inbox, deliveries):
+            catch_up(inbox)
     return warehouse.snapshot().table_or_empty(PRICE_EVENTS, EVENTS)

@@ -2,6 +2,8 @@
 
 Each micro-batch is combined with the stored table by an aggregation that is associative, so
 batch boundaries do not matter, and that runs before the shuffle, so hot keys do not either.
+A micro-batch needs no state and can be of any size. By default it takes all new files, and the
+table is then rewritten once per run, however long the backlog.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pricehouse.operators.series import usable_values
 from pricehouse.session import side_by_side
 from pricehouse.sources.landing import payload_day
 from pricehouse.sources.warehouse import Batch, Warehouse
-from pricehouse.streaming.runner import BYTES_PER_TRIGGER, commit_each_batch, stream_table, upsert
+from pricehouse.streaming.runner import commit_each_batch, stream_table, upsert
 
 LATEST_RATES = "latest_rates"
 LATEST_PRICES = "latest_prices"
@@ -38,7 +40,7 @@ def stream_latest_rates(
     data_dir: str,
     *,
     target: str | None = None,
-    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep each currency's latest rate up to date from polled snapshots, and return the table.
 
@@ -79,7 +81,7 @@ def stream_latest_prices(
     data_dir: str,
     *,
     target: str | None = None,
-    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep one current quote per product by upserting the quote stream, and return the table.
 
@@ -113,7 +115,7 @@ def stream_daily_summary(
     data_dir: str,
     *,
     target: str | None = None,
-    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain price statistics per day and category over the quote stream; return the table.
 

@@ -7,7 +7,6 @@ stream watches. Each step is a rename, so an interrupted replay can simply be st
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
@@ -15,18 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.functions.dates import epoch_micros
-from pricehouse.operators.skew import largest_input
 from pricehouse.session import side_by_side
 from pricehouse.sources import storage
 from pricehouse.sources.landing import land_payloads, payload_day
-from pricehouse.streaming.runner import BYTES_PER_TRIGGER
 
+DELIVERIES = 2
 _DELIVERY = "delivery"
 
 
-def replay_feeds(
-    feeds: Mapping[str, DataFrame], inbox: str, deliveries: int | None = None
-) -> Iterator[bool]:
+def replay_feeds(feeds: Mapping[str, DataFrame], inbox: str, deliveries: int) -> Iterator[bool]:
     """Deliver feeds by arrival time to ``inbox``; after each, yield whether it was the last."""
 
     def write(rows: DataFrame, path: str) -> None:
@@ -36,9 +32,7 @@ def replay_feeds(
     return _replay(folders, epoch_micros(F.col("loaded_at")), write, deliveries)
 
 
-def replay_payloads(
-    payloads: DataFrame, landing: str, deliveries: int | None = None
-) -> Iterator[bool]:
+def replay_payloads(payloads: DataFrame, landing: str, deliveries: int) -> Iterator[bool]:
     """Deliver whole days to a landing zone; after each delivery, yield whether it was the last."""
     write = partial(land_payloads, group_by=[_DELIVERY])
     return _replay({landing: payloads}, F.unix_date(payload_day()), write, deliveries)
@@ -48,12 +42,11 @@ def _replay(
     archives: Mapping[str, DataFrame],
     time: Column,
     write: Callable[[DataFrame, str], object],
-    deliveries: int | None,
+    deliveries: int,
 ) -> Iterator[bool]:
     """Replay each archive into its folder. Rows with equal times arrive together."""
     times = reduce(DataFrame.union, (rows.select(time.alias("time")) for rows in archives.values()))
     spark = times.sparkSession
-    deliveries = deliveries or max(2, math.ceil(largest_input(times) / BYTES_PER_TRIGGER))
     first, last = times.agg(F.min("time"), F.max("time")).fillna(0).first()
     number = F.floor((time - first) / ((last - first) // deliveries + 1))
 

@@ -17,8 +17,6 @@ from pricehouse.session import session_settings
 from pricehouse.sources import storage
 from pricehouse.sources.warehouse import Batch, Warehouse
 
-BYTES_PER_TRIGGER = 64 * 2**30
-
 # State can outgrow the executors' heap, so it goes to RocksDB unless the session chose a store.
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {

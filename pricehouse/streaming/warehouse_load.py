@@ -20,7 +20,7 @@ from pricehouse.sources import star
 from pricehouse.sources.landing import stream_landed
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch
-from pricehouse.streaming.replay import replay_payloads
+from pricehouse.streaming.replay import DELIVERIES, replay_payloads
 from pricehouse.streaming.runner import commit_each_batch
 
 WAREHOUSE_LOAD = "warehouse_load"
@@ -74,7 +74,7 @@ def stream_warehouse_load(
     local_currency: str = LOCAL_CURRENCY,
     landing: str | None = None,
     target: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Load the days that have landed since the last run, and return the facts of all loaded days.
 
@@ -82,14 +82,17 @@ def stream_warehouse_load(
     ``data_dir`` are replayed in ``deliveries`` parts, with the stream restarted for each.
     """
     warehouse = star.open_star(spark, data_dir, target)
-    arrivals = [None]
-    if landing is None:
-        landing = f"{warehouse.root}/inbox/{WAREHOUSE_LOAD}"
-        archive = read_table(spark, data_dir, "rate_payloads")
-        arrivals = replay_payloads(archive, landing, deliveries)
-    work = partial(load_days, local_currency=local_currency)
-    for _ in arrivals:
-        commit_each_batch(stream_landed(spark, landing), warehouse, WAREHOUSE_LOAD, work)
+
+    def catch_up(folder: str) -> None:
+        work = partial(load_days, local_currency=local_currency)
+        commit_each_batch(stream_landed(spark, folder), warehouse, WAREHOUSE_LOAD, work)
+
+    if landing is not None:
+        catch_up(landing)
+    else:
+        inbox = f"{warehouse.root}/inbox/{WAREHOUSE_LOAD}"
+        for _ in replay_payloads(read_table(spark, data_dir, "rate_payloads"), inbox, deliveries):
+            catch_up(inbox)
 
     state = warehouse.snapshot()
     load_times = set(loaded_days(state, local_currency).values())
