@@ -57,7 +57,7 @@ def segment_products(
     if standardised:
         point = array_to_vector(F.array(*standardised))
         points = behaviour.withColumn("features", point)
-        trainer = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.01)
+        trainer = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.03)
         starts = (trainer.copy({trainer.seed: seed}) for seed in _SEEDS)
         models = side_by_side(spark, *(partial(start.fit, points) for start in starts))
         clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)

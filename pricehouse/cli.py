@@ -20,6 +20,10 @@ from pricehouse.session import build_session
 Job = Callable[..., DataFrame]
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_HELP = {
+    "target": "the warehouse folder to write to; default: a new one in the scratch space",
+    "landing": "the folder of landed responses; default: land the archived ones first",
+}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -48,7 +52,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             type=_PARSERS.get(kind, kind),
             nargs="+" if typing.get_origin(hint) is Sequence else None,
             default=default,
-            help="default: %(default)s",
+            help=_HELP.get(name, None if default is None else "default: %(default)s"),
         )
 
 
@@ -59,7 +63,9 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in sorted(jobs.items()):
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=text)
+        command = commands.add_parser(
+            name, help=summary, description=text, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.add_argument("data_dir", help="a folder of Parquet tables, or an earlier target")
         _add_job_options(command, job)
         command.add_argument("--output", help="write the result to this new Parquet folder")

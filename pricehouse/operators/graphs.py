@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricehouse.operators.skew import lookup_join
 from pricehouse.sources.storage import materialize
 
 _HOPS_PER_PASS = 4
@@ -61,14 +62,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         theirs = labels.toDF("neighbour", "offer")
         offers = links.join(theirs, "neighbour").groupBy("node").agg(F.min("offer").alias("offer"))
-        best = (
-            labels.join(offers, "node")
-            .join(labels.toDF("component", "jump"), "component")
-            .withColumn("offer", F.least("offer", "jump"))
-        )
+        jumps = labels.toDF("component", "jump")
+        best = lookup_join(labels.join(offers, "node"), jumps, ["component"], census=labels)
         both = "stack(2, node, component, component, NULL) AS (node, old)"
         updated = (
-            best.selectExpr(both, "offer")
+            best.selectExpr(both, "least(offer, jump) AS offer")
             .groupBy("node")
             .agg(F.min("offer").alias("component"), F.max("old").alias("old"))
         )

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_PARTITIONS = 2**20
+from pricehouse.operators.skew import parallelism
+
+_PARTITIONS_PER_TASK_SLOT = 4
 _ROW_BITS = 33
 
 
@@ -17,19 +19,16 @@ def row_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
 
 
-def next_key(after: int) -> Column:
-    """Unique keys above ``after``, with gaps, that need neither a shuffle nor a count.
+def with_new_keys(rows: DataFrame, name: str, after: int) -> DataFrame:
+    """Give the rows whose key ``name`` is null unique keys above ``after``, without a shuffle.
 
-    Partitions take turns, so a batch uses up a range that depends on its largest partition and
-    not on their number. A key follows its row's position: compute it in the stage that writes
-    the table, and let everything else read it from there. A retried task then replaces its
-    whole file, and no key is ever seen with two meanings.
+    Partitions take turns, so keys have small gaps. A key follows its row's position: assign it
+    in the stage that writes the table, and let everything else read it from there. A retried
+    task then replaces its whole file, and no key is ever seen with two meanings.
     """
-    partition = F.spark_partition_id()
-    turn = F.when(partition < _MAX_PARTITIONS, partition).otherwise(
-        F.raise_error(f"cannot assign keys to more than {_MAX_PARTITIONS} partitions")
-    )
-    return row_in_partition() * _MAX_PARTITIONS + turn + (after + 1)
+    turns = _PARTITIONS_PER_TASK_SLOT * parallelism(rows.sparkSession)
+    key = row_in_partition() * turns + F.spark_partition_id() + (after + 1)
+    return rows.coalesce(turns).withColumn(name, F.coalesce(name, key))
 
 
 def fingerprint(*frames: DataFrame) -> str:

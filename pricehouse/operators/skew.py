@@ -21,6 +21,7 @@ from pricehouse.sources.storage import materialize
 _HEAVIEST_KEYS = 1000
 _SKETCH_SLOTS = 20_000
 MIN_SLICE_ROWS = 1000
+_LITTLE_BYTES = 10 * 2**20
 
 SALT = "_salt"
 BLOCK = "_block"
@@ -47,8 +48,8 @@ def largest_input(rows: DataFrame) -> int:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """True if every input of ``rows`` is under the broadcast limit, so skew cannot matter."""
-    return largest_input(rows) <= _broadcast_limit(rows.sparkSession)
+    """True if every input of ``rows`` is so small that skew cannot matter."""
+    return largest_input(rows) <= min(_LITTLE_BYTES, _broadcast_limit(rows.sparkSession))
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -57,7 +58,7 @@ def tasks_for(rows: DataFrame) -> int:
     return spark.sparkContext.defaultParallelism if reads_little(rows) else parallelism(spark)
 
 
-def will_broadcast(rows: DataFrame) -> bool:
+def _will_broadcast(rows: DataFrame) -> bool:
     """True if Spark's size estimate of ``rows`` is under the session's broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_limit(rows.sparkSession)
@@ -132,7 +133,7 @@ def lookup_join(
     with about the same key frequencies as ``rows``, to search for hot keys in its place.
     """
     census = rows if census is None else census
-    hot = {} if reads_little(census) or will_broadcast(lookup) else hot_keys(census, keys)
+    hot = {} if reads_little(census) or _will_broadcast(lookup) else hot_keys(census, keys)
     return _salted_join(rows, lookup, keys, how, where, hot)
 
 

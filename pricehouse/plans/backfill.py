@@ -19,9 +19,8 @@ from pricehouse.operators.rejects import accepted, conform, first_reason, reject
 from pricehouse.operators.scd2 import ChangeRule, replay_days
 from pricehouse.operators.skew import lookup_join
 from pricehouse.operators.validity import lookup_as_of
-from pricehouse.plans.dimensional import AUDIT_TIMES
 from pricehouse.plans.staging import as_staged
-from pricehouse.schemas import SCHEMAS, stored_schema
+from pricehouse.schemas import AUDIT_TIMES, SCHEMAS, stored_schema
 from pricehouse.session import side_by_side
 from pricehouse.sources import star
 from pricehouse.sources.tables import read_feeds, read_table, require_feeds

@@ -48,7 +48,10 @@ def publish_feeds(warehouse: Warehouse, **feeds: DataFrame) -> Snapshot:
 def _landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: str) -> DataFrame:
     if landing is None:
         archive = read_table(spark, data_dir, "rate_payloads")
-        landing = land_payloads(archive.filter(F.col("feed").isin(*feeds)) if feeds else archive)
+        if feeds:
+            landing = land_payloads(archive.filter(F.col("feed").isin(*feeds)), group_by=["feed"])
+        else:
+            landing = land_payloads(archive)
     return read_landed(spark, landing)
 
 
@@ -127,7 +130,7 @@ def extract_all_sources(
     target: str | None = None,
 ) -> DataFrame:
     """Publish all three feeds together and report the days that each one covers."""
-    payloads = _landed(spark, data_dir, landing)
+    payloads = _landed(spark, data_dir, landing, *FEEDS)
     extracts = {feed: extract_feed(payloads, feed, history_days) for feed in FEEDS}
     state = publish_feeds(Warehouse(spark, target), **extracts)
     dates = stack("feed", {feed: state.table(feed).select("price_date") for feed in FEEDS})

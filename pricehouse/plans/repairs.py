@@ -14,8 +14,7 @@ from pricehouse.operators.scd2 import close_versions
 from pricehouse.operators.series import daily_rates
 from pricehouse.operators.skew import lookup_join
 from pricehouse.operators.validity import VERSION_ORDER, lookup_as_of, with_earlier_versions
-from pricehouse.plans.dimensional import AUDIT_TIMES
-from pricehouse.schemas import AMOUNT, RATE
+from pricehouse.schemas import AMOUNT, AUDIT_TIMES, RATE
 from pricehouse.session import side_by_side
 from pricehouse.sources import star
 from pricehouse.sources.tables import read_table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricehouse.errors import IntegrityError
 from pricehouse.functions.dates import time_literal
 from pricehouse.operators.grouping import stack
-from pricehouse.operators.keys import next_key
+from pricehouse.operators.keys import with_new_keys
 from pricehouse.operators.rejects import REJECTION
 from pricehouse.schemas import PRIMARY_KEYS, SCHEMAS
 from pricehouse.sources import storage
@@ -89,11 +89,11 @@ def write_versions(batch: Batch, versions: DataFrame) -> None:
     Versions without a key get a new one.
     """
     before = last_keys(batch)[DIMENSION]
-    keyed = versions.withColumn("product_key", F.coalesce("product_key", next_key(before)))
+    keyed = with_new_keys(versions.select(SCHEMAS[DIMENSION].names), "product_key", before)
     part = F.when(F.expr(_IS_CURRENT), CURRENT).otherwise(CLOSED)
     batch.clear(CURRENT)
     seen = batch.route(
-        keyed.select(SCHEMAS[DIMENSION].names),
+        keyed,
         part,
         _PARTS[DIMENSION],
         order=("product_id", "valid_from"),
@@ -127,10 +127,9 @@ def verify_one_current(batch: Batch) -> None:
 def append_facts(batch: Batch, facts: DataFrame) -> None:
     """Add facts with new ids and the batch's load time, and quarantine the rejected ones."""
     before = last_keys(batch)[FACTS]
-    stamped = facts.withColumns(
-        {"sale_id": next_key(before), "loaded_at": time_literal(batch.run_time)}
-    )
-    seen = batch.append(FACTS, _fact_columns(stamped), FACT_ORDER, highest=F.max("sale_id"))
+    stamped = facts.withColumns({"sale_id": F.lit(None), "loaded_at": time_literal(batch.run_time)})
+    keyed = with_new_keys(_fact_columns(stamped), "sale_id", before)
+    seen = batch.append(FACTS, keyed, FACT_ORDER, highest=F.max("sale_id"))
     batch.commit.last_keys[FACTS] = seen["highest"] or before
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricehouse.errors import ConcurrentCommitError, EmptyInputError
-from pricehouse.operators.keys import fingerprint, next_key
+from pricehouse.operators.keys import fingerprint, with_new_keys
 from pricehouse.plans.dimensional import load_facts
 from pricehouse.plans.retries import with_retries
 from pricehouse.sources import storage
@@ -88,10 +88,12 @@ def test_a_cluster_must_name_a_shared_folder():
         storage.new_folder(session, "x")
 
 
-def test_new_keys_are_unique_and_above_the_stored_ones(spark):
-    uneven = spark.range(0, 5000, numPartitions=13).filter(F.col("id") % 1000 < 300)
-    keys = values(uneven.select(next_key(41).alias("key")), "key")
-    assert len(set(keys)) == 1500 and keys[0] == 42
+@pytest.mark.parametrize("partitions", [1, 13, 2000])
+def test_new_keys_are_unique_and_above_the_stored_ones(spark, partitions):
+    uneven = spark.range(0, 5000, numPartitions=partitions).filter(F.col("id") % 1000 < 300)
+    rows = uneven.selectExpr("if(id <= 41, id, NULL) AS key")
+    keys = values(with_new_keys(rows, "key", after=41), "key")
+    assert len(set(keys)) == 1500 and keys[:42] == list(range(42))
 
 
 def test_a_fingerprint_depends_on_contents_alone(spark):
