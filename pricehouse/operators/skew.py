@@ -104,7 +104,7 @@ def _slice_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
 def salt_rows(rows: DataFrame, hot: dict[int, int], keys: Sequence[str]) -> DataFrame:
     """Scatter the rows of each hot key over its slices, numbered in the ``SALT`` column."""
     # The partition number spreads exact copies, and is the same when a task is retried.
-    scatter = F.xxhash64(*_hashable(rows), F.spark_partition_id())
+    scatter = F.hash(*_hashable(rows)).cast("bigint") + F.spark_partition_id()
     return rows.withColumn(SALT, F.pmod(scatter, _slice_count(hot, keys)).cast("int"))
 
 

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehouse.defaults import LOCAL_CURRENCY
 from pricehouse.functions.dates import epoch_micros, time_literal
 from pricehouse.functions.money import nan_to_null
-from pricehouse.operators.cleaning import clean
+from pricehouse.operators.cleaning import ARRIVAL, clean
 from pricehouse.operators.consolidation import in_report_order, local_rates, with_local_price
 from pricehouse.operators.skew import (
     SALT,
     hot_keys,
     largest_input,
     lookup_join,
+    reads_little,
     salt_lookup,
     salt_rows,
     tasks_for,
@@ -49,6 +52,20 @@ def _state_partitions(rows: DataFrame, target: str | None) -> int | None:
     return tasks_for(rows) if target is None else None
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, before the shuffle.
+
+    A stream's ``dropDuplicates`` has no such step, and would send a flood of copies to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def stream_local_prices(
     spark: SparkSession,
     data_dir: str,
@@ -62,10 +79,12 @@ def stream_local_prices(
     A repeat is dropped however late it comes, so the state keeps one key per distinct quote. It
     is spread evenly by the quote's whole contents, and lies on disk.
     """
-    quotes = clean(stream_table(spark, data_dir, "products", bytes_per_trigger))
-    rates = local_rates(read_table(spark, data_dir, "fx_rates"), local_currency)
     arrived = read_table(spark, data_dir, "products")
-    rated = lookup_join(quotes, rates, ["price_date"], census=arrived)
+    quotes = stream_table(spark, data_dir, "products", bytes_per_trigger).drop(ARRIVAL)
+    if not reads_little(arrived):
+        quotes = _without_nearby_copies(quotes)
+    rates = local_rates(read_table(spark, data_dir, "fx_rates"), local_currency)
+    rated = lookup_join(clean(quotes), rates, ["price_date"], census=arrived)
     prices = in_report_order(with_local_price(rated, local_currency))
     warehouse = Warehouse(spark, target)
     append_stream(prices, warehouse, LOCAL_PRICES, _state_partitions(arrived, target))
