@@ -67,7 +67,7 @@ def _will_broadcast(rows: DataFrame) -> bool:
 def spread_single_file(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle ``rows`` by ``keys`` if they come from one small file, and else leave them be.
 
-    One task reads such a file, and would go on to pre-aggregate all of it alone.
+    One task reads such a file, and would go on to pre-aggregate or write all of it alone.
     """
     if rows.isStreaming or not reads_little(rows) or len(rows.inputFiles()) != 1:
         return rows

@@ -12,7 +12,7 @@ from pricehouse.functions.dates import date_from_key, date_key, time_literal
 from pricehouse.functions.money import local_amount, to_decimal
 from pricehouse.operators.scd2 import close_versions
 from pricehouse.operators.series import daily_rates
-from pricehouse.operators.skew import lookup_join
+from pricehouse.operators.skew import lookup_join, spread_single_file
 from pricehouse.operators.validity import VERSION_ORDER, lookup_as_of, with_earlier_versions
 from pricehouse.schemas import AMOUNT, AUDIT_TIMES, RATE
 from pricehouse.session import side_by_side
@@ -28,6 +28,10 @@ INTERVAL_FIXES = "interval_fixes"
 REOPENINGS = "reopened_versions"
 
 
+def _facts_to_rewrite(batch: Batch) -> DataFrame:
+    return spread_single_file(batch.table(star.FACTS), "sale_id")
+
+
 def without_reruns(facts: DataFrame) -> DataFrame:
     """Of facts that differ only in id and load time, keep those of the earliest load."""
     values = [name for name in facts.columns if name not in ("sale_id", "loaded_at")]
@@ -51,9 +55,8 @@ def remove_rerun_facts(
     """
 
     def work(batch: Batch) -> None:
-        facts = batch.table(star.FACTS)
-        kept = star.replace_facts(batch, without_reruns(facts))[star.FACTS]
-        batch.report(removed_facts=facts.count() - kept)
+        kept = star.replace_facts(batch, without_reruns(_facts_to_rewrite(batch)))[star.FACTS]
+        batch.report(removed_facts=batch.before.table(star.FACTS).count() - kept)
 
     return star.open_star(spark, data_dir, target).apply(work).table(star.FACTS)
 
@@ -114,7 +117,7 @@ def rekey_late_facts(spark: SparkSession, data_dir: str, *, target: str | None =
         facts = batch.table(star.FACTS)
         moves = key_moves(facts, star.dimension(batch))
         if batch.append(KEY_MOVES, moves, covered=F.count("new_product_key"))["covered"]:
-            moved = lookup_join(facts, batch.written(KEY_MOVES), pointers)
+            moved = lookup_join(_facts_to_rewrite(batch), batch.written(KEY_MOVES), pointers)
             new_key = F.coalesce("new_product_key", "product_key")
             star.replace_facts(batch, moved.withColumn("product_key", new_key))
 
@@ -162,7 +165,7 @@ def restate_local_prices(
     fx_rates = read_table(spark, data_dir, "fx_rates")
 
     def work(batch: Batch) -> None:
-        facts = with_restatements(batch.table(star.FACTS), fx_rates, local_currency)
+        facts = with_restatements(_facts_to_rewrite(batch), fx_rates, local_currency)
         changes = facts.filter("is_restated").selectExpr(
             "sale_id",
             "date_key",
@@ -305,7 +308,7 @@ def roll_back_warehouse(
         star.replace_dimension(batch, restored)
 
     def work(batch: Batch) -> None:
-        kept = batch.table(star.FACTS).filter(~undone("loaded_at"))
+        kept = _facts_to_rewrite(batch).filter(~undone("loaded_at"))
         side_by_side(
             spark, lambda: restore_dimension(batch), lambda: star.replace_facts(batch, kept)
         )
