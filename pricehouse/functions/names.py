@@ -26,3 +26,8 @@ def suffix_clashes(names: Iterable[str], taken: Iterable[str], suffix: str) -> d
             used.add(candidate.lower())
             renamed[name] = candidate
     return renamed
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name`` for a working column, lengthened until it differs from all that are taken."""
+    return suffix_clashes([name], taken, "_").get(name, name)
