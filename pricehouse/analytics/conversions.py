@@ -9,9 +9,9 @@ from pricehouse.defaults import LOCAL_CURRENCY
 from pricehouse.functions.dates import month_key
 from pricehouse.functions.money import local_amount
 from pricehouse.operators.grouping import greatest_per
+from pricehouse.operators.joins import lookup_join
 from pricehouse.operators.payloads import with_entries
 from pricehouse.operators.series import carry_forward, daily_rates, usable_values
-from pricehouse.operators.skew import lookup_join, spread_single_file
 from pricehouse.sources.landing import payload_day
 from pricehouse.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def local_price_attribution(
     rates = daily_rates(read_table(spark, data_dir, "fx_rates"), local_currency)
     keys = ["product_id", "month"]
     quotes = _usable_quotes(spark, data_dir).withColumn("month", month_key("price_date"))
-    rated = lookup_join(spread_single_file(quotes, *keys), rates, ["price_date"], "inner")
+    rated = lookup_join(quotes, rates, ["price_date"], "inner")
     earliest_first = (-F.unix_date("price_date")).alias("earliness")
     return (
         rated.groupBy(keys)

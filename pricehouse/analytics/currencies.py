@@ -12,7 +12,6 @@ from pricehouse.operators.grouping import greatest_per
 from pricehouse.operators.payloads import rate_entries
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.operators.series import daily_closes, daily_pair_rates, daily_rates, day_over_day
-from pricehouse.operators.skew import materialize_if_large
 from pricehouse.sources.landing import payload_day
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
@@ -34,7 +33,7 @@ def reconcile_fx_sources(
     entries = rate_entries(payloads).filter("value > 0")
     polls = entries.select(payload_day(), "code", "value").toDF(*keys, "value")
     polled = (
-        with_narrowed(materialize_if_large(polls, "polls"), keys, "value", "middle")
+        with_narrowed(materialize(polls, "polls")[0], keys, "value", "middle")
         .groupBy(keys)
         .agg(F.median("middle").alias("polled_rate"), F.count("*").alias("poll_count"))
     )

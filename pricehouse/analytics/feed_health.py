@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricehouse.functions.dates import epoch_micros, from_epoch_micros, weekdays_between
 from pricehouse.functions.money import nan_to_null
 from pricehouse.operators.grouping import stack
-from pricehouse.operators.quantiles import with_narrowed
+from pricehouse.operators.joins import lookup_join
+from pricehouse.operators.quantiles import large_groups, with_narrowed
 from pricehouse.operators.ranking import first_rows, with_position
 from pricehouse.operators.series import by_date, daily_closes, so_far, usable_values
-from pricehouse.operators.skew import lookup_join, materialize_if_large
 from pricehouse.operators.summary import date_coverage
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_feeds, read_table
@@ -141,25 +141,37 @@ def flag_price_outliers(
     keys = ["product_id"]
     quotes = usable_values(read_table(spark, data_dir, "products"), keys, "price_usd")
     quotes = quotes.select("product_id", "price_date", "loaded_at", "price_usd")
-    prices = quotes.select("product_id", "price_usd")
-    centres = (
-        with_narrowed(prices, keys, "price_usd", "middle")
-        .groupBy(keys)
-        .agg(F.median("middle").alias("median_price"), F.count("*").alias("prices"))
-        .filter(F.col("prices") >= min_prices)
-    )
+    busy, seen = materialize(large_groups(quotes, keys), "busy")
+    measured = _with_spread(lookup_join(quotes, busy, keys, "left_anti"))
+    if seen["rows"]:
+        ticks, _ = materialize(lookup_join(quotes, busy, keys, "left_semi"), "ticks")
+        measured = measured.unionByName(_with_spread_of_busy_products(ticks))
     offset = F.col("price_usd") - F.col("median_price")
-    centred = lookup_join(prices, materialize_if_large(centres, "medians"), keys, "inner")
-    distances = centred.select("product_id", "median_price", F.abs(offset).alias("distance"))
-    spreads = (
-        with_narrowed(materialize_if_large(distances, "distances"), keys, "distance", "middle")
-        .groupBy("product_id", "median_price")
-        .agg(F.median("middle").alias("median_deviation"))
-    )
     unit = F.greatest("median_deviation", F.col("median_price") * _MIN_RELATIVE_SPREAD)
     return (
-        lookup_join(quotes, materialize_if_large(spreads, "spreads"), keys, "inner")
-        .withColumn("score", F.try_divide(_MAD_SCALE * offset, unit))
-        .filter(F.abs("score") > threshold)
-        .drop("median_deviation")
+        measured.withColumn("score", F.try_divide(_MAD_SCALE * offset, unit))
+        .filter((F.col("prices") >= min_prices) & (F.abs("score") > threshold))
+        .select(*quotes.columns, "median_price", "score")
     )
+
+
+def _with_spread(quotes: DataFrame) -> DataFrame:
+    """Add each product's number of prices, median and median deviation, in one shuffle."""
+    own = Window.partitionBy("product_id")
+    centre = {"median_price": F.median("price_usd").over(own), "prices": F.count("*").over(own)}
+    distance = F.abs(F.col("price_usd") - F.col("median_price"))
+    return quotes.withColumns(centre).withColumn("median_deviation", F.median(distance).over(own))
+
+
+def _with_spread_of_busy_products(quotes: DataFrame) -> DataFrame:
+    """``_with_spread`` for products whose quotes are too many for one task."""
+    keys = ["product_id"]
+
+    def with_median(rows: DataFrame, value: str, name: str, *more: Column) -> DataFrame:
+        narrowed = with_narrowed(rows, keys, value, "middle").groupBy(keys)
+        medians, _ = materialize(narrowed.agg(F.median("middle").alias(name), *more), "medians")
+        return lookup_join(rows, medians, keys, "inner")
+
+    centred = with_median(quotes, "price_usd", "median_price", F.count("*").alias("prices"))
+    apart = centred.withColumn("distance", F.abs(F.col("price_usd") - F.col("median_price")))
+    return with_median(apart, "distance", "median_deviation").drop("distance")

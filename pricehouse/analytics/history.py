@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pricehouse.functions.money import beyond_tolerance, to_decimal
 from pricehouse.operators.series import daily_closes
-from pricehouse.operators.skew import materialize_if_large
 from pricehouse.operators.validity import (
     VERSION_ORDER,
     is_inverted,
@@ -19,6 +18,7 @@ from pricehouse.operators.validity import (
     with_earlier_versions,
 )
 from pricehouse.schemas import PRICE
+from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
 
 CANDIDATE_TOLERANCES = tuple(map(Decimal, ("0", "0.001", "0.01", "0.1", "1")))
@@ -69,7 +69,7 @@ def compact_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("own_start", F.when(~continues, F.struct(*VERSION_ORDER)))
         .drop("previous")
     )
-    marked = materialize_if_large(marked, "run-starts")
+    marked, _ = materialize(marked, "run-starts")
     return (
         with_earlier_versions(marked, dimension, earlier_start=F.col("own_start"))
         .withColumn("first_product_key", F.coalesce("own_start", "earlier_start")["product_key"])

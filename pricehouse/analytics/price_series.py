@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricehouse.functions.arrays import scan
 from pricehouse.functions.dates import week_start
 from pricehouse.operators.cleaning import fill_text
-from pricehouse.operators.grouping import greatest_per, grouped
+from pricehouse.operators.grouping import greatest_per
 from pricehouse.operators.scd2 import flagged_current
 from pricehouse.operators.series import (
     by_date,
@@ -39,7 +39,7 @@ def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     # One bit per weekday counts the distinct days without a second shuffle.
     days = F.expr("bit_count(bit_or(shiftleft(1, weekday(price_date))))")
     weekly = quotes.withColumn("week_start", week_start("price_date"))
-    return grouped(weekly, "product_id", "week_start").agg(
+    return weekly.groupBy("product_id", "week_start").agg(
         F.min(quote)["price_usd"].alias("open_price"),
         F.max("price_usd").alias("high_price"),
         F.min("price_usd").alias("low_price"),

@@ -10,8 +10,8 @@ from pricehouse.functions.money import is_positive
 from pricehouse.operators.cleaning import fill_text
 from pricehouse.operators.discriminant import cross_fitted_classes
 from pricehouse.operators.grouping import greatest_per
+from pricehouse.operators.joins import lookup_join
 from pricehouse.operators.series import by_date, daily_closes, with_ratios
-from pricehouse.operators.skew import lookup_join
 from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch, Warehouse

@@ -1,17 +1,19 @@
-"""Reports served from the star schema. Facts are aggregated before they meet the dimension."""
+"""Reports served from the star schema. Facts are aggregated first wherever possible."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.functions.dates import date_from_key, date_key, date_text, day_numbers
+from pricehouse.functions.dates import date_from_key, date_key, date_text, day_numbers, month_key
 from pricehouse.operators.cleaning import fill_text
-from pricehouse.operators.grouping import grouped
-from pricehouse.sources.tables import read_table
-from pricehouse.sources.warehouse import Warehouse
+from pricehouse.operators.joins import lookup_join
+from pricehouse.operators.scd2 import current_versions
+from pricehouse.sources.tables import read_star, read_table
+from pricehouse.sources.warehouse import Batch, Warehouse
 
 DATE_DIMENSION = "dim_date"
+PRICE_MART = "price_mart"
 
 
 def calendar_of(facts: DataFrame) -> DataFrame:
@@ -54,8 +56,10 @@ def current_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = F.struct(
         "date_key", "loaded_at", "sale_id", "price_usd", "price_local", "local_currency"
     )
-    per_version = grouped(read_table(spark, data_dir, "fact_sales"), "product_key").agg(
-        F.count("*").alias("facts"), F.max(fact).alias("latest")
+    per_version = (
+        read_table(spark, data_dir, "fact_sales")
+        .groupBy("product_key")
+        .agg(F.count("*").alias("facts"), F.max(fact).alias("latest"))
     )
     version = F.struct("product_key", "name", "category", "base_price")
     return (
@@ -116,3 +120,43 @@ def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"category": "ALL", "month": 0})
         .selectExpr("level", "* EXCEPT (level)")
     )
+
+
+def flat_prices(dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each fact with its product as it was and as it is now. The facts are joined only once."""
+    attributes = ["name", "category", "base_price"]
+    status = (
+        F.when(F.isnull("current"), "no_current")
+        .when(F.col("current.product_key") == F.col("product_key"), "current")
+        .otherwise("superseded")
+    )
+    versions = lookup_join(dimension, current_versions(dimension), ["product_id"]).select(
+        "product_key",
+        "product_id",
+        *attributes,
+        *(F.col("current")[name].alias(f"current_{name}") for name in attributes),
+        status.alias("version_status"),
+    )
+    measures = ["price_usd", "fx_rate", "price_local", "local_currency", "volume", "rating"]
+    day = date_from_key(F.col("date_key")).alias("price_date")
+    return (
+        lookup_join(facts, versions, ["product_key"])
+        .select("sale_id", day, *versions.columns[1:], *measures)
+        .fillna("orphan", "version_status")
+    )
+
+
+def publish_price_mart(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Replace the flat reporting table with one row per fact, and return it.
+
+    It has a folder per month and files sorted by date, so a date range reads little else.
+    """
+    flat = flat_prices(*read_star(spark, data_dir))
+
+    def work(batch: Batch) -> None:
+        batch.clear(PRICE_MART)
+        batch.append(PRICE_MART, flat, ["price_date"], month_key("price_date"))
+
+    return Warehouse(spark, target).apply(work).table(PRICE_MART)

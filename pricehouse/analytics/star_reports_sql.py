@@ -48,3 +48,15 @@ CATEGORY_MONTH_ROLLUP = f"""
 UNION ALL {_level("category", "coalesce(d.category, 'N/A')", "0")}
 UNION ALL {_level("currency", "'ALL'", "0")}
 """
+
+FLAT_PRICES = f"""
+SELECT sale_id, {FACT_DATE} AS price_date, d.product_id, d.name, d.category, d.base_price,
+       c.name AS current_name, c.category AS current_category, c.base_price AS current_base_price,
+       CASE WHEN d.product_key IS NULL THEN 'orphan' WHEN c.product_key IS NULL THEN 'no_current'
+            WHEN c.product_key = d.product_key THEN 'current' ELSE 'superseded'
+       END AS version_status,
+       price_usd, fx_rate, price_local, local_currency, volume, rating
+FROM fact_sales AS f
+LEFT JOIN dim_product AS d ON d.product_key = f.product_key
+LEFT JOIN ({CURRENT_VERSIONS}) AS c ON c.product_id = d.product_id
+"""

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.defaults import VOLUME_HOLDOUT_START
 from pricehouse.functions.money import is_positive
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.sources.storage import materialize
@@ -25,7 +24,7 @@ def predict_trading_volume(
     spark: SparkSession,
     data_dir: str,
     *,
-    holdout_start: date = VOLUME_HOLDOUT_START,
+    holdout_start: date,
     target: str | None = None,
 ) -> DataFrame:
     """Predict the volume of each product-day that lacks one, and of every held-out one.

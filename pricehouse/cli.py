@@ -40,9 +40,9 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    hints = typing.get_type_hints(job)
-    for name, default in (job.__kwdefaults__ or {}).items():
-        flag, hint = "--" + name.replace("_", "-"), hints[name]
+    hints, defaults = typing.get_type_hints(job), job.__kwdefaults__ or {}
+    for name in inspect.getfullargspec(job).kwonlyargs:
+        flag, hint, default = "--" + name.replace("_", "-"), hints[name], defaults.get(name)
         if hint is bool:
             parser.add_argument(flag, action="store_true")
             continue
@@ -52,6 +52,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             type=_PARSERS.get(kind, kind),
             nargs="+" if typing.get_origin(hint) is Sequence else None,
             default=default,
+            required=name not in defaults,
             help=_HELP.get(name, None if default is None else "default: %(default)s"),
         )
 

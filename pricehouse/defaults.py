@@ -1,6 +1,5 @@
-"""Business settings that jobs use unless the caller passes others."""
+"""Business settings that jobs use unless the caller passes others. Dates have no default."""
 
-from datetime import date, datetime
 from decimal import Decimal
 
 BASE_CURRENCY = "USD"
@@ -12,11 +11,3 @@ PRICE_TOLERANCE = Decimal("0.01")
 
 # Ratings from best to worst.
 RATINGS = ("A+", "A", "A-", "B+")
-
-# Jobs never take their business date from the clock, so any run can be repeated. A scheduler
-# passes the date; these apply when none is given.
-STAGING_RUN_DATE = date(2024, 1, 31)
-PAYLOAD_RUN_DATE = date(2024, 2, 1)
-FEED_RUN_DATE = date(2024, 4, 30)
-VOLUME_HOLDOUT_START = date(2024, 4, 1)
-ROLLBACK_CUTOFF = datetime(2024, 1, 24)

@@ -18,7 +18,8 @@ from pricehouse.functions.dates import time_literal, utc_now
 from pricehouse.functions.money import local_amount
 from pricehouse.functions.names import named, suffix_clashes
 from pricehouse.operators.cleaning import clean, fill_text
-from pricehouse.operators.skew import lookup_join, many_to_many_join
+from pricehouse.operators.joins import lookup_join
+from pricehouse.operators.skew import many_to_many_join
 from pricehouse.sources.tables import Feeds, literal_rows
 
 log = logging.getLogger(__name__)
@@ -68,20 +69,16 @@ def local_rates(fx_rates: DataFrame, currency: str, fallback_date: date | None =
     return clean(quoted).select("price_date", "fx_rate")
 
 
-def join_extras(
-    quotes: DataFrame, extras: DataFrame, keys: Sequence[str], raw_quotes: DataFrame
-) -> DataFrame:
+def join_extras(quotes: DataFrame, extras: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Clean the extras, and pair each quote with every extras row of equal ``keys``.
 
-    Clashing names get the suffix ``_extra``. Hot keys are looked for in the raw feeds, which
+    Clashing names get the suffix ``_extra``. Hot keys are looked for in the raw extras, which
     takes no shuffle.
     """
     cleaned = clean(extras)
     others = [name for name in cleaned.columns if name not in keys]
     renamed = suffix_clashes(others, [*quotes.columns, *_COMPUTED], "_extra")
-    return many_to_many_join(
-        quotes, cleaned.withColumnsRenamed(renamed), keys, fill_text(raw_quotes), fill_text(extras)
-    )
+    return many_to_many_join(quotes, cleaned.withColumnsRenamed(renamed), keys, fill_text(extras))
 
 
 def with_local_price(
@@ -120,8 +117,7 @@ def convert_prices(
     quotes = quotes.withColumnsRenamed(suffix_clashes(quotes.columns, _COMPUTED, "_quoted"))
     rows = with_default_date(clean(quotes), run_date)
     if _has(fx_rates, "the rate join", "price_date", "quote_currency", "fx_rate"):
-        rates = local_rates(fx_rates, currency, run_date)
-        rows = lookup_join(rows, rates, ["price_date"], census=with_default_date(quotes, run_date))
+        rows = lookup_join(rows, local_rates(fx_rates, currency, run_date), ["price_date"])
     return in_report_order(with_local_price(rows, currency))
 
 
@@ -140,5 +136,5 @@ def consolidate(
     rows = convert_prices(feeds.products, feeds.fx_rates, run_date, currency)
     keys = [key for key in extras_keys if key != "price_date" or key in feeds.extras.columns]
     if _has(rows, "the extras join", *keys) and _has(feeds.extras, "the extras join", *keys):
-        rows = join_extras(rows, feeds.extras, keys, with_default_date(feeds.products, run_date))
+        rows = join_extras(rows, feeds.extras, keys)
     return in_report_order(with_audit_columns(rows, run_time or utc_now()))

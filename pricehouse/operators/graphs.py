@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricehouse.operators.skew import lookup_join
+from pricehouse.operators.joins import lookup_join
 from pricehouse.sources.storage import materialize
 
 _HOPS_PER_PASS = 4
@@ -63,7 +63,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         theirs = labels.toDF("neighbour", "offer")
         offers = links.join(theirs, "neighbour").groupBy("node").agg(F.min("offer").alias("offer"))
         jumps = labels.toDF("component", "jump")
-        best = lookup_join(labels.join(offers, "node"), jumps, ["component"], census=labels)
+        best = lookup_join(labels.join(offers, "node"), jumps, ["component"])
         both = "stack(2, node, component, component, NULL) AS (node, old)"
         updated = (
             best.selectExpr(both, "least(offer, jump) AS offer")

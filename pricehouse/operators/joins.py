@@ -1,16 +1,24 @@
-"""Joining a per-key summary back to the rows it describes, when one key may hold most rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Nothing here forces a broadcast. Spark broadcasts a side that its own size check finds small, and
+beyond that size adaptive execution cuts an oversized partition into several tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pricehouse.functions.names import named, suffix_clashes
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
     """Join on ``keys``, where null equals null, in a form that adaptive execution can split.
 
@@ -19,5 +27,20 @@ def attach(
     join, would rule that out. Null-safe keys are partitioned differently, so it cannot happen.
     """
     theirs = suffix_clashes(keys, [*rows.columns, *summary.columns], "_attached")
-    same = [named(key).eqNullSafe(named(theirs[key])) for key in keys]
-    return rows.join(summary.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+    conditions = [named(key).eqNullSafe(named(theirs[key])) for key in keys]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(summary.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti ``attach`` in which, as usual, a null key matches nothing."""
+    for key in keys:
+        lookup = lookup.filter(named(key).isNotNull())
+    return attach(rows, lookup, keys, how, where)

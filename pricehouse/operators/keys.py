@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.operators.skew import parallelism
+from pricehouse.sources.storage import path_of
 
 _PARTITIONS_PER_TASK_SLOT = 4
 _ROW_BITS = 33
@@ -42,6 +43,12 @@ def fingerprint(*frames: DataFrame) -> str:
     return hashlib.sha256(f"{count}:{checksum}".encode()).hexdigest()[:16]
 
 
+def listing_fingerprint(rows: DataFrame) -> str:
+    """A short name for the paths, sizes and times of the files behind ``rows``. None is read."""
+    listing = rows.sparkSession.read.format("binaryFile").load([*map(path_of, rows.inputFiles())])
+    return fingerprint(listing.drop("content"))
+
+
 def _with_null_flags(rows: DataFrame) -> list[Column]:
     """Spark's hash skips nulls, so without flags (null, 1) and (1, null) would hash alike."""
     return [part for name in rows.columns for part in (F.isnull(name), F.col(name))]

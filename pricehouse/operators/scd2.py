@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.defaults import PRICE_TOLERANCE
+from pricehouse.functions.arrays import scan
 from pricehouse.functions.dates import time_literal
 from pricehouse.functions.money import beyond_tolerance
-from pricehouse.operators.skew import lookup_join
+from pricehouse.operators.joins import lookup_join
 from pricehouse.schemas import SCHEMAS
 
 # The staged columns that are versioned, and their names in the dimension.
@@ -154,17 +155,22 @@ def replay_days(
     not with the day before, so small steps add up: that makes this a fold, not a ``lag``.
     """
     states = F.sort_array(F.collect_list(F.struct("price_date", *TRACKED))).alias("states")
-    products = days.groupBy("product_id").agg(states)
-
-    def step(chain: Column, state: Column) -> Column:
-        last = F.element_at(chain, -1)
-        differs = _any(rule.differs(c, state[c], last[stored]) for c, stored in TRACKED.items())
-        extended = F.concat(chain, F.array(_opened(state, run_time)))
-        return F.when(last.isNull() | differs, extended).otherwise(chain)
-
-    chain = F.aggregate(F.coalesce("states", F.array()), F.array("current"), step)
-    chains = products.join(current_versions(dimension), "product_id", "full")
-    return _versions(chains.withColumn("chain", chain), dimension, run_time)
+    products, candidates = days.groupBy("product_id").agg(states), F.col("candidates")
+
+    # The fold carries only the open version's position, so its cost is linear in the days.
+    def step(open_at: Column, at: Column) -> Column:
+        version, offered = candidates[open_at], candidates[at]
+        differs = _any(rule.differs(c, offered[n], version[n]) for c, n in TRACKED.items())
+        return F.when(version.isNull() | differs, at).otherwise(open_at)
+
+    openings = F.transform(F.coalesce("states", F.array()), lambda state: _opened(state, run_time))
+    positions = F.array_distinct(scan(F.sequence(F.lit(0), F.size(candidates) - 1), F.lit(0), step))
+    chains = (
+        products.join(current_versions(dimension), "product_id", "full")
+        .withColumn("candidates", F.concat(F.array("current"), openings))
+        .withColumn("chain", F.transform(positions, lambda at: candidates[at]))
+    )
+    return _versions(chains, dimension, run_time)
 
 
 def _opened(state: Column, run_time: datetime) -> Column:
@@ -230,6 +236,6 @@ def unmatched_states(
     flagged = flagged_current(dimension).select("product_id", "name", "category", "base_price")
     near = ~beyond_tolerance(F.col("price_usd"), F.col("base_price"), tolerance)
     attributes = ["product_id", "name", "category"]
-    unmatched = lookup_join(staged_states(staged), flagged, attributes, "left_anti", near, staged)
+    unmatched = lookup_join(staged_states(staged), flagged, attributes, "left_anti", near)
     known = flagged.select("product_id").distinct().withColumn("has_current", F.lit(True))
-    return lookup_join(unmatched, known, ["product_id"], census=staged).fillna(False)
+    return lookup_join(unmatched, known, ["product_id"]).fillna(False)

@@ -1,7 +1,6 @@
-"""Joins and running values that stay balanced when one key holds a large share of the rows.
+"""Splitting hot keys where adaptive execution cannot: in windows, and on an outer join's right.
 
-Nothing here forces a broadcast. Spark broadcasts a side that its own size check finds small;
-beyond that size, hot keys are found with a fixed-size sketch and split over many tasks.
+Hot keys are found with a sketch of fixed size, and only their rows take the longer path.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricehouse.functions.names import named
+from pricehouse.operators.joins import lookup_join
 from pricehouse.sources.storage import materialize
 
 # Every key outside the heaviest thousand holds less than 0.1% of the rows, and takes the
@@ -21,19 +21,10 @@ from pricehouse.sources.storage import materialize
 _HEAVIEST_KEYS = 1000
 _SKETCH_SLOTS = 20_000
 MIN_SLICE_ROWS = 1000
-_LITTLE_BYTES = 10 * 2**20
 
 SALT = "_salt"
 BLOCK = "_block"
 
-_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _UNITS[unit]
-
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the session aims to run side by side."""
@@ -41,48 +32,8 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def largest_input(rows: DataFrame) -> int:
-    """The size in bytes of the largest table behind ``rows``. Finding it runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """True if every input of ``rows`` is so small that skew cannot matter."""
-    return largest_input(rows) <= min(_LITTLE_BYTES, _broadcast_limit(rows.sparkSession))
-
-
-def tasks_for(rows: DataFrame) -> int:
-    """The partition count for a shuffle of ``rows`` that Spark cannot resize by itself."""
-    spark = rows.sparkSession
-    return spark.sparkContext.defaultParallelism if reads_little(rows) else parallelism(spark)
-
-
-def _will_broadcast(rows: DataFrame) -> bool:
-    """True if Spark's size estimate of ``rows`` is under the session's broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(rows.sparkSession)
-
-
-def spread_single_file(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle ``rows`` by ``keys`` if they come from one small file, and else leave them be.
-
-    One task reads such a file, and would go on to pre-aggregate or write all of it alone.
-    """
-    if rows.isStreaming or not reads_little(rows) or len(rows.inputFiles()) != 1:
-        return rows
-    return rows.repartition(*keys)
-
-
-def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once for several readers, unless computing them again is cheaper."""
-    return rows if reads_little(rows) else materialize(rows, label)[0]
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each oversized key to the number of slices it should be cut into."""
-    if reads_little(rows):
-        return {}
     tasks = parallelism(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*keys).alias("hash")).coalesce(tasks)
     heaviest = F.expr(f"approx_top_k(hash, {_HEAVIEST_KEYS}, {_SKETCH_SLOTS})")
@@ -101,87 +52,26 @@ def _slice_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
     return F.when(is_hot(hot, keys), counts[F.xxhash64(*keys)]).otherwise(1)
 
 
-def salt_rows(rows: DataFrame, hot: dict[int, int], keys: Sequence[str]) -> DataFrame:
-    """Scatter the rows of each hot key over its slices, numbered in the ``SALT`` column."""
-    # The partition number spreads exact copies, and is the same when a task is retried.
-    scatter = F.hash(*_hashable(rows)).cast("bigint") + F.spark_partition_id()
-    return rows.withColumn(SALT, F.pmod(scatter, _slice_count(hot, keys)).cast("int"))
-
-
-def salt_lookup(lookup: DataFrame, hot: dict[int, int], keys: Sequence[str]) -> DataFrame:
-    """Repeat the lookup rows of each hot key once for every slice that ``salt_rows`` uses."""
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _slice_count(hot, keys) - 1)))
-
-
 def _hashable(rows: DataFrame) -> list[Column]:
     return [named(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    where: Column | None = None,
-    census: DataFrame | None = None,
-) -> DataFrame:
-    """Join possibly skewed ``rows`` to ``lookup`` on equal ``keys`` and an optional condition.
-
-    The result is that of ``rows.join(lookup, keys, how)`` for inner, left, semi and anti
-    joins. If the lookup is too large to broadcast, the rows of each hot key are salted over
-    several tasks and only that key's lookup rows are repeated. ``census`` is a cheaper frame
-    with about the same key frequencies as ``rows``, to search for hot keys in its place.
-    """
-    census = rows if census is None else census
-    hot = {} if reads_little(census) or _will_broadcast(lookup) else hot_keys(census, keys)
-    return _salted_join(rows, lookup, keys, how, where, hot)
-
-
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    where: Column | None,
-    hot: dict[int, int],
-) -> DataFrame:
-    on = list(keys)
-    if hot:
-        rows, lookup = salt_rows(rows, hot, keys), salt_lookup(lookup, hot, keys)
-        on.append(SALT)
-    renamed = {key: f"_lookup_{key}" for key in on}
-    conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    if where is not None:
-        conditions.append(where)
-    joined = rows.join(lookup.withColumnsRenamed(renamed), conditions, how)
-    return joined.drop(SALT, *renamed.values())
-
-
 def many_to_many_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_census: DataFrame,
-    right_census: DataFrame,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], census: DataFrame
 ) -> DataFrame:
-    """A left outer join in which either side may have hot keys. See ``lookup_join``.
+    """A left outer join to distinct rows, in which either side may have hot keys.
 
-    An outer join cannot repeat its left rows. So keys that are hot on the right take an inner
-    join with the sides swapped, and their unmatched left rows are added back.
+    The right rows of a hot key are salted into slices. A left row is repeated only for the slices
+    that hold rows, so it is never unmatched twice. ``census`` is a cheaper frame with about the
+    key frequencies of ``right``, to search for hot keys in its place.
     """
-    hot = hot_keys(right_census, keys)
+    hot = hot_keys(census, keys)
     if not hot:
-        return lookup_join(left, right, keys, census=left_census)
-    crowded = is_hot(hot, keys)
-    few, many = left.filter(crowded), right.filter(crowded)
-    return (
-        lookup_join(left.filter(~crowded), right.filter(~crowded), keys, census=left_census)
-        .unionByName(_salted_join(many, few, keys, "inner", None, hot))
-        .unionByName(
-            _salted_join(few, many.select(*keys).distinct(), keys, "left_anti", None, hot),
-            allowMissingColumns=True,
-        )
-    )
+        return lookup_join(left, right, keys)
+    salted = right.withColumn(SALT, F.pmod(F.hash(*_hashable(right)), _slice_count(hot, keys)))
+    slices = salted.filter(is_hot(hot, keys)).select(*keys, SALT).distinct()
+    repeated = lookup_join(left, materialize(slices, "slices")[0], keys).fillna(0, SALT)
+    return lookup_join(repeated, salted, [*keys, SALT]).drop(SALT)
 
 
 def with_max_before(

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehouse.operators.grouping import greatest_per
-from pricehouse.operators.skew import BLOCK, hot_keys, lookup_join, with_max_before
+from pricehouse.operators.joins import lookup_join
+from pricehouse.operators.skew import BLOCK, hot_keys, with_max_before
 
 ENDLESS = 2**30
 VERSION_ORDER = ("valid_from", "product_key")
@@ -53,7 +54,7 @@ def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame
 
     Where versions overlap, the latest start wins, then the highest key. ``span_first`` and
     ``span_last`` are days since the epoch. Versions with equal dates are reduced first, so a
-    product's window is bounded by the calendar.
+    product's window has at most one row per pair of dates, however many versions it has.
     """
     versions = greatest_per(
         dimension.filter(~is_inverted()),
@@ -101,7 +102,6 @@ def lookup_as_of(
     dimension: DataFrame,
     day: str = "price_date",
     carry: Sequence[str] = (),
-    census: DataFrame | None = None,
     disjoint: bool = False,
 ) -> DataFrame:
     """Add the key, dates and ``carry`` columns of the version valid on each row's ``day``.
@@ -121,11 +121,9 @@ def lookup_as_of(
     covered = F.sequence(period(F.col("span_first")), period(F.col("span_last")))
     spans = _own_spans(dimension, carry) if disjoint else validity_spans(dimension, carry)
     day_number = F.unix_date(day)
-    own_period = period(day_number)
     return lookup_join(
-        rows.withColumn("_period", own_period),
+        rows.withColumn("_period", period(day_number)),
         spans.withColumn("_period", F.explode(covered)),
         ["product_id", "_period"],
         where=day_number.between(F.col("span_first"), F.col("span_last")),
-        census=(rows if census is None else census).withColumn("_period", own_period),
     ).drop("_period", "span_first", "span_last")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from pricehouse.defaults import PRICE_TOLERANCE
 from pricehouse.functions.money import beyond_tolerance, nan_to_null
 from pricehouse.operators.grouping import stack
+from pricehouse.operators.joins import lookup_join
 from pricehouse.operators.rejects import first_reason, is_too_long
 from pricehouse.operators.scd2 import (
     TRACKED,
@@ -19,7 +20,6 @@ from pricehouse.operators.scd2 import (
     profile_changes,
     staged_profiles,
 )
-from pricehouse.operators.skew import lookup_join
 from pricehouse.operators.validity import (
     VERSION_ORDER,
     is_inverted,

@@ -8,21 +8,21 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.defaults import FEED_RUN_DATE, LOCAL_CURRENCY, PRICE_TOLERANCE
+from pricehouse.defaults import LOCAL_CURRENCY, PRICE_TOLERANCE
 from pricehouse.functions.dates import date_from_key
 from pricehouse.operators.cleaning import fill_numbers, fill_text
 from pricehouse.operators.consolidation import consolidate
 from pricehouse.operators.facts import as_facts, key_to_own_date, with_versions
 from pricehouse.operators.grouping import greatest_per
-from pricehouse.operators.keys import fingerprint
+from pricehouse.operators.joins import lookup_join
+from pricehouse.operators.keys import fingerprint, listing_fingerprint
 from pricehouse.operators.rejects import accepted, conform, first_reason, reject
 from pricehouse.operators.scd2 import ChangeRule, replay_days
-from pricehouse.operators.skew import lookup_join
 from pricehouse.operators.validity import lookup_as_of
 from pricehouse.plans.staging import as_staged
 from pricehouse.schemas import AUDIT_TIMES, SCHEMAS, stored_schema
 from pricehouse.session import side_by_side
-from pricehouse.sources import star
+from pricehouse.sources import star, storage
 from pricehouse.sources.tables import read_feeds, read_table, require_feeds
 from pricehouse.sources.warehouse import Batch
 
@@ -72,7 +72,7 @@ def scd2_backfill(
             lambda: batch.quarantine(quotes),
         )
 
-    batch_id = f"versions-{tolerance}-{fingerprint(products)}"
+    batch_id = f"versions-{tolerance}-{listing_fingerprint(products)}"
     state = star.open_star(spark, data_dir, target).apply(work, batch_id)
     return star.dimension(state).drop(*AUDIT_TIMES)
 
@@ -81,7 +81,7 @@ def backfill_warehouse(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = FEED_RUN_DATE,
+    run_date: date,
     local_currency: str = LOCAL_CURRENCY,
     tolerance: Decimal = PRICE_TOLERANCE,
     target: str | None = None,
@@ -99,7 +99,7 @@ def backfill_warehouse(
         _catch_up(batch, _filled_quotes(feeds.products), ChangeRule(tolerance))
         consolidated = consolidate(feeds, run_date, local_currency, batch.run_time)
         staged = as_staged(consolidated, batch.run_time)
-        keyed = key_to_own_date(staged, star.dimension(batch), census=fill_text(feeds.products))
+        keyed = key_to_own_date(staged, star.dimension(batch))
         star.append_facts(batch, as_facts(keyed))
 
     batch_id = batch_id or f"backfill-{local_currency}-{fingerprint(*feeds)}"
@@ -141,8 +141,7 @@ def _repointed(facts: DataFrame, old: DataFrame, rebuilt: DataFrame) -> DataFram
         .withColumn("price_date", date_from_key(F.col("date_key")))
         .withColumnRenamed("product_key", "old_key")
     )
-    starts = old.selectExpr("product_id", "valid_from AS price_date")
-    moves = lookup_as_of(product_days, rebuilt, census=starts, disjoint=True).selectExpr(
+    moves = lookup_as_of(product_days, rebuilt, disjoint=True).selectExpr(
         "old_key AS product_key", "date_key", "product_key AS new_key"
     )
     moved = lookup_join(facts, moves, pointers)
@@ -174,5 +173,6 @@ def rebuild_product_history(
         )
         star.replace_facts(batch, _repointed(facts, old, star.dimension(batch)))
 
-    state = star.open_star(spark, data_dir, target).apply(work)
+    warehouse = star.open_star(spark, data_dir, target, [star.DIMENSION, star.FACTS])
+    state = warehouse.apply(work, storage.unique_name(star.REBUILD))
     return star.dimension(state).drop(*AUDIT_TIMES)

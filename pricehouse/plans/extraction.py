@@ -25,7 +25,7 @@ from pricehouse.operators.summary import date_coverage
 from pricehouse.schemas import FEEDS
 from pricehouse.session import side_by_side
 from pricehouse.sources.landing import land_payloads, read_landed
-from pricehouse.sources.tables import read_table
+from pricehouse.sources.tables import read_ratings, read_table
 from pricehouse.sources.warehouse import QUARANTINE, Batch, Snapshot, Warehouse
 
 
@@ -104,23 +104,39 @@ def extract_extras(
     *,
     history_days: int = HISTORY_DAYS,
     id_prefix: str = EXTRAS_ID_PREFIX,
-    ratings: str | None = None,
     landing: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Publish daily volumes from the first ten entries of each nested snapshot.
 
-    Responses carry no rating. ``ratings`` may name a Parquet table of product_id, rating and
-    loaded_at to take them from.
+    Responses carry no rating; ``extract_rated_extras`` adds one from a table.
     """
     payloads = _landed(spark, data_dir, landing, "extras")
     rows = extract_feed(payloads, "extras", history_days, id_prefix=id_prefix)
-    if ratings is not None:
-        rows = with_ratings(rows, spark.read.parquet(ratings))
     state = publish_feeds(Warehouse(spark, target), extras=rows)
     return state.table("extras").drop("loaded_at")
 
 
+def extract_rated_extras(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_days: int = HISTORY_DAYS,
+    id_prefix: str = EXTRAS_ID_PREFIX,
+    ratings: str | None = None,
+    landing: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Publish the daily volumes of ``extract_extras``, each with the rating in force that day.
+
+    ``ratings`` names a Parquet table of rating decisions, by default the one in ``data_dir``.
+    """
+    payloads = _landed(spark, data_dir, landing, "extras")
+    rows = extract_feed(payloads, "extras", history_days, id_prefix=id_prefix)
+    rated = with_ratings(rows, read_ratings(spark, data_dir, ratings))
+    return publish_feeds(Warehouse(spark, target), extras=rated).table("extras").drop("loaded_at")
+
+
 def extract_all_sources(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """What the extraction jobs return, as DuckDB SQL."""
 
-from pricehouse.sql_parts import RATE_ENTRIES, rounded
+from pricehouse.sql_parts import RATE_ENTRIES, rating_in_force, rounded
 
 PRICE_FROM_RATE = rounded("CASE WHEN value > 0 THEN 1 / value ELSE 0 END", 4)
 
@@ -48,6 +48,11 @@ SELECT payload_id, 'CRYPTO_' || code AS product_id, NULL::VARCHAR AS rating,
 FROM ({_DATED_ENTRIES}) WHERE feed = 'extras'
 """
 
+RATED_EXTRAS = f"""
+SELECT * REPLACE ({rating_in_force("e.product_id", "e.price_date")} AS rating)
+FROM ({EXTRACTED_EXTRAS}) AS e
+"""
+
 EXTRACT_COVERAGE = f"""
 SELECT feed, count(*) AS row_count, count(DISTINCT price_date) AS day_count,
        count(*) // count(DISTINCT price_date) AS rows_per_day,

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.defaults import LOCAL_CURRENCY, ROLLBACK_CUTOFF, STAGING_RUN_DATE
+from pricehouse.defaults import LOCAL_CURRENCY
 from pricehouse.functions.dates import date_from_key, date_key, time_literal
 from pricehouse.functions.money import local_amount, to_decimal
+from pricehouse.operators.joins import lookup_join
 from pricehouse.operators.scd2 import close_versions
 from pricehouse.operators.series import daily_rates
-from pricehouse.operators.skew import lookup_join, spread_single_file
-from pricehouse.operators.validity import VERSION_ORDER, lookup_as_of, with_earlier_versions
+from pricehouse.operators.validity import ENDLESS, lookup_as_of, validity_spans
 from pricehouse.schemas import AMOUNT, AUDIT_TIMES, RATE
 from pricehouse.session import side_by_side
 from pricehouse.sources import star
@@ -28,10 +29,6 @@ INTERVAL_FIXES = "interval_fixes"
 REOPENINGS = "reopened_versions"
 
 
-def _facts_to_rewrite(batch: Batch) -> DataFrame:
-    return spread_single_file(batch.table(star.FACTS), "sale_id")
-
-
 def without_reruns(facts: DataFrame) -> DataFrame:
     """Of facts that differ only in id and load time, keep those of the earliest load."""
     values = [name for name in facts.columns if name not in ("sale_id", "loaded_at")]
@@ -55,10 +52,10 @@ def remove_rerun_facts(
     """
 
     def work(batch: Batch) -> None:
-        kept = star.replace_facts(batch, without_reruns(_facts_to_rewrite(batch)))[star.FACTS]
+        kept = star.replace_facts(batch, without_reruns(batch.table(star.FACTS)))[star.FACTS]
         batch.report(removed_facts=batch.before.table(star.FACTS).count() - kept)
 
-    return star.open_star(spark, data_dir, target).apply(work).table(star.FACTS)
+    return star.open_star(spark, data_dir, target, [star.FACTS]).apply(work).table(star.FACTS)
 
 
 def cluster_facts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -74,7 +71,7 @@ def cluster_facts(spark: SparkSession, data_dir: str, *, target: str | None = No
         star.replace_facts(batch, facts.repartitionByRange(*star.FACT_ORDER, "sale_id"))
 
     return (
-        star.open_star(spark, data_dir, target)
+        star.open_star(spark, data_dir, target, [star.FACTS])
         .apply(work)
         .table(star.FACTS)
         .groupBy(F.expr("int(date_key div 100) AS month"))
@@ -99,8 +96,7 @@ def key_moves(facts: DataFrame, dimension: DataFrame) -> DataFrame:
         .filter("price_date < valid_from OR price_date > valid_to")
         .selectExpr("product_key AS old_key", "date_key", "product_id", "price_date")
     )
-    starts = dimension.selectExpr("product_id", "valid_from AS price_date")
-    return lookup_as_of(misplaced, dimension, census=starts).selectExpr(
+    return lookup_as_of(misplaced, dimension).selectExpr(
         "old_key AS product_key", "date_key", "product_id", "product_key AS new_product_key"
     )
 
@@ -113,15 +109,18 @@ def rekey_late_facts(spark: SparkSession, data_dir: str, *, target: str | None =
     """
     pointers = ["product_key", "date_key"]
 
+    def rekey(moves: DataFrame, facts: DataFrame) -> DataFrame:
+        new_key = F.coalesce("new_product_key", "product_key")
+        return lookup_join(facts, moves, pointers).withColumn("product_key", new_key)
+
     def work(batch: Batch) -> None:
-        facts = batch.table(star.FACTS)
-        moves = key_moves(facts, star.dimension(batch))
-        if batch.append(KEY_MOVES, moves, covered=F.count("new_product_key"))["covered"]:
-            moved = lookup_join(_facts_to_rewrite(batch), batch.written(KEY_MOVES), pointers)
-            new_key = F.coalesce("new_product_key", "product_key")
-            star.replace_facts(batch, moved.withColumn("product_key", new_key))
+        moves = key_moves(batch.table(star.FACTS), star.dimension(batch))
+        covered = F.collect_set(F.when(F.isnotnull("new_product_key"), F.col("date_key")))
+        if days := batch.append(KEY_MOVES, moves, days=covered)["days"]:
+            on_those_days = F.col("date_key").isin(*days)
+            star.rewrite_facts(batch, on_those_days, partial(rekey, batch.written(KEY_MOVES)))
 
-    warehouse = star.open_star(spark, data_dir, target)
+    warehouse = star.open_star(spark, data_dir, target, [star.DIMENSION, star.FACTS])
     stored = warehouse.table(star.FACTS).select("sale_id", *pointers)
     moves = warehouse.apply(work).written(KEY_MOVES)
     return lookup_join(stored, moves, pointers, "inner").selectExpr(
@@ -164,8 +163,15 @@ def restate_local_prices(
     """
     fx_rates = read_table(spark, data_dir, "fx_rates")
 
+    def restate(facts: DataFrame) -> DataFrame:
+        values = {
+            "fx_rate": F.expr("if(is_restated, new_fx_rate, fx_rate)"),
+            "price_local": F.expr("if(is_restated, new_price_local, price_local)"),
+        }
+        return with_restatements(facts, fx_rates, local_currency).withColumns(values)
+
     def work(batch: Batch) -> None:
-        facts = with_restatements(_facts_to_rewrite(batch), fx_rates, local_currency)
+        facts = with_restatements(batch.table(star.FACTS), fx_rates, local_currency)
         changes = facts.filter("is_restated").selectExpr(
             "sale_id",
             "date_key",
@@ -174,14 +180,10 @@ def restate_local_prices(
             "price_local AS old_price_local",
             "new_price_local",
         )
-        if batch.append(RESTATEMENTS, changes)[RESTATEMENTS]:
-            values = {
-                "fx_rate": F.expr("if(is_restated, new_fx_rate, fx_rate)"),
-                "price_local": F.expr("if(is_restated, new_price_local, price_local)"),
-            }
-            star.replace_facts(batch, facts.withColumns(values))
+        if days := batch.append(RESTATEMENTS, changes, days=F.collect_set("date_key"))["days"]:
+            star.rewrite_facts(batch, F.col("date_key").isin(*days), restate)
 
-    return star.open_star(spark, data_dir, target).apply(work).written(RESTATEMENTS)
+    return star.open_star(spark, data_dir, target, [star.FACTS]).apply(work).written(RESTATEMENTS)
 
 
 def last_seen(dimension: DataFrame, facts: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def expire_absent_products(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = STAGING_RUN_DATE,
+    run_date: date,
     absent_days: int = 30,
     target: str | None = None,
 ) -> DataFrame:
@@ -222,41 +224,49 @@ def expire_absent_products(
             last_day = F.when(F.isnotnull("last_seen"), F.lit(run_date - timedelta(1)))
             star.write_versions(batch, close_versions(marked, last_day, batch.run_time))
 
-    state = star.open_star(spark, data_dir, target).apply(work)
+    state = star.open_star(spark, data_dir, target, [star.DIMENSION, star.FACTS]).apply(work)
     closed = lookup_join(state.written(star.CLOSED), state.written(EXPIRIES), ["product_id"])
     return closed.select(
         "product_key", "product_id", "valid_from", "valid_to", "last_seen", "days_absent"
     )
 
 
+def interval_fixes(dimension: DataFrame) -> DataFrame:
+    """The old and new end and flag of each version that ``repair_version_intervals`` changes."""
+    reigns = validity_spans(dimension).groupBy("product_key").agg(F.max("span_last").alias("last"))
+    has_open = F.bool_or(F.isnull("valid_to")).alias("has_open")
+    products = dimension.groupBy("product_id").agg(has_open)
+    end = (
+        F.when(F.isnull("last"), F.least("valid_from", "valid_to"))
+        .when(F.col("last") < ENDLESS, F.date_from_unix_date("last"))
+    )
+    is_last_resort = ~F.col("has_open") & F.col("is_current").eqNullSafe(1)
+    versions = lookup_join(dimension.join(reigns, "product_key", "left"), products, ["product_id"])
+    return versions.select(
+        "product_key",
+        "product_id",
+        "valid_from",
+        F.col("valid_to").alias("old_valid_to"),
+        end.alias("new_valid_to"),
+        F.col("is_current").alias("old_is_current"),
+        (end.isNull() | is_last_resort).cast("smallint").alias("new_is_current"),
+    ).filter("NOT (old_valid_to <=> new_valid_to AND old_is_current <=> new_is_current)")
+
+
 def repair_version_intervals(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """End overlapping versions and correct wrong flags, and return the old and new values.
 
-    A version that runs into the product's next one ends on the day before that starts, and is
-    current only if it has no end. Gaps stay, since nothing says what held in them.
+    No lookup by date changes: a version is ended on the last day for which it is the valid one, or
+    on its first if there is none. So a long version keeps the days beyond one nested in it, and
+    gaps and inverted versions stay. The version without an end becomes the current one; where
+    there is none to take over, a current flag is left as it is.
     """
 
     def work(batch: Batch) -> None:
         dimension = star.dimension(batch)
-        limits = (
-            with_earlier_versions(dimension, dimension, previous=F.struct(*VERSION_ORDER))
-            .filter("previous IS NOT NULL")
-            .selectExpr("previous.product_key", "date_sub(valid_from, 1) AS last_possible")
-        )
-        end = F.least("valid_to", "last_possible")
-        fixes = dimension.join(limits, "product_key", "left").select(
-            "product_key",
-            "product_id",
-            "valid_from",
-            F.col("valid_to").alias("old_valid_to"),
-            end.alias("new_valid_to"),
-            F.col("is_current").alias("old_is_current"),
-            end.isNull().cast("smallint").alias("new_is_current"),
-        )
-        unchanged = "old_valid_to <=> new_valid_to AND old_is_current <=> new_is_current"
-        if batch.append(INTERVAL_FIXES, fixes.filter(f"NOT ({unchanged})"))[INTERVAL_FIXES]:
+        if batch.append(INTERVAL_FIXES, interval_fixes(dimension))[INTERVAL_FIXES]:
             fixed = batch.written(INTERVAL_FIXES).drop("product_id", "valid_from")
             written_at = F.when(F.isnotnull("new_is_current"), time_literal(batch.run_time))
             values = {
@@ -267,21 +277,24 @@ def repair_version_intervals(
             repaired = dimension.join(fixed, "product_key", "left").withColumns(values)
             star.replace_dimension(batch, repaired)
 
-    return star.open_star(spark, data_dir, target).apply(work).written(INTERVAL_FIXES)
+    warehouse = star.open_star(spark, data_dir, target, [star.DIMENSION])
+    return warehouse.apply(work).written(INTERVAL_FIXES)
 
 
 def roll_back_warehouse(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: datetime = ROLLBACK_CUTOFF,
+    cutoff: datetime,
     target: str | None = None,
 ) -> DataFrame:
     """Undo every run at or after ``cutoff``, and return the remaining versions.
 
     Their facts and versions are removed, the versions that they closed are reopened, and their
-    batches may be loaded again. ``fact_count`` counts each version's remaining facts.
+    batches may be loaded again. A rebuild replaced every version, so it is undone by going back to
+    the tables that it found. ``fact_count`` counts each version's remaining facts.
     """
+    warehouse = star.open_star(spark, data_dir, target, [star.DIMENSION, star.FACTS])
 
     def undone(column: str) -> Column:
         return F.isnotnull(column) & (F.col(column) >= time_literal(cutoff))
@@ -308,13 +321,19 @@ def roll_back_warehouse(
         star.replace_dimension(batch, restored)
 
     def work(batch: Batch) -> None:
-        kept = _facts_to_rewrite(batch).filter(~undone("loaded_at"))
+        times = {name: time for name, time in batch.run_times().items() if time >= cutoff}
+        star.last_keys(batch)
+        if rebuilds := [name for name in times if name.startswith(star.REBUILD)]:
+            star.take_over(batch, warehouse.preceding(min(rebuilds, key=times.get)).commit.folders)
+        is_undone = undone("loaded_at")
         side_by_side(
-            spark, lambda: restore_dimension(batch), lambda: star.replace_facts(batch, kept)
+            spark,
+            lambda: restore_dimension(batch),
+            lambda: star.rewrite_facts(batch, is_undone, lambda facts: facts.filter(~is_undone)),
         )
-        batch.forget(*(name for name, time in batch.run_times().items() if time >= cutoff))
+        batch.forget(*times)
 
-    state = star.open_star(spark, data_dir, target).apply(work)
+    state = warehouse.apply(work)
     facts = state.table(star.FACTS).groupBy("product_key").agg(F.count("*").alias("fact_count"))
     return (
         star.dimension(state)

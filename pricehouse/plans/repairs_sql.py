@@ -51,13 +51,25 @@ WHERE is_current = 1 AND DATE '2024-01-31' - last_seen > 30
 """
 
 INTERVAL_FIXES = """
+WITH ended AS (
+    SELECT *, coalesce(valid_to, DATE '9999-12-31') AS last_day FROM dim_product
+), possible_ends AS (
+    SELECT product_id, unnest([last_day, valid_from - 1]) AS day FROM ended
+), winners AS (
+    SELECT product_key, day FROM possible_ends JOIN ended USING (product_id)
+    WHERE day BETWEEN valid_from AND last_day
+    QUALIFY row_number() OVER (PARTITION BY product_id, day
+                               ORDER BY valid_from DESC, product_key DESC) = 1
+)
 FROM (SELECT product_key, product_id, valid_from, valid_to AS old_valid_to,
-             CASE WHEN coalesce(valid_to, next_start) >= next_start THEN next_start - 1
-                  ELSE valid_to END AS new_valid_to,
-             is_current AS old_is_current, (new_valid_to IS NULL)::SMALLINT AS new_is_current
-      FROM (SELECT *, lead(valid_from) OVER (PARTITION BY product_id
-                                             ORDER BY valid_from, product_key) AS next_start
-            FROM dim_product))
+             nullif(coalesce(last_won, least(valid_from, last_day)),
+                    DATE '9999-12-31') AS new_valid_to,
+             is_current AS old_is_current,
+             (new_valid_to IS NULL OR is_current IS NOT DISTINCT FROM 1
+              AND bool_and(valid_to IS NOT NULL) OVER (PARTITION BY product_id)
+             )::SMALLINT AS new_is_current
+      FROM ended LEFT JOIN (SELECT product_key, max(day) AS last_won FROM winners GROUP BY ALL)
+                 USING (product_key))
 WHERE old_valid_to IS DISTINCT FROM new_valid_to OR old_is_current IS DISTINCT FROM new_is_current
 """
 

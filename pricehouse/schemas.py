@@ -99,7 +99,9 @@ SCHEMAS = {
         loaded_at=TIME,
         job_version=TEXT,
     ),
+    "ratings": _table(product_id=TEXT, rating=TEXT, rated_on=DAY, loaded_at=TIME),
 }
+SCHEMAS["paired_payloads"] = SCHEMAS["rate_payloads"]
 
 FEEDS = ("products", "fx_rates", "extras")
 WAREHOUSE_TABLES = (*FEEDS, "staging", "dim_product", "fact_sales")

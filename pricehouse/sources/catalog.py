@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricehouse.schemas import REQUIRED_COLUMNS, text_limit
-from pricehouse.sources import storage
 
 TABLE_COMMENTS = {
     "products": "Raw price quotes as they arrived",
@@ -50,6 +51,7 @@ COLUMN_DEFAULTS = {"loaded_at": _NOW, "created_at": _NOW, "updated_at": _NOW, "i
 
 # Parquet tables forget NOT NULL, so the required columns are kept as a table property.
 _REQUIRED_PROPERTY = "pricehouse.required"
+_CONTENTS_PROPERTY = "pricehouse.contents"
 
 
 def checked_identifier(name: str) -> str:
@@ -74,36 +76,47 @@ def _column_definition(field: StructField) -> str:
     return " ".join(parts)
 
 
-def create_database(spark: SparkSession, database: str, folder: str) -> None:
-    """Make sure that the database exists."""
-    name = checked_identifier(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(folder)}")
+def pattern_of(root: str, folders: Sequence[str]) -> str:
+    """A location that names exactly these folders under ``root``, so that none need be copied."""
+    choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
+    return f"{root}/{{{choices}}}"
 
 
-def recreate_table(
-    spark: SparkSession, database: str, table: str, schema: StructType, folder: str
+def declare_table(
+    spark: SparkSession, name: str, schema: StructType, root: str, location: str
 ) -> None:
-    """Drop a table and create it empty, with comments, defaults and enforced text limits.
+    """Make ``database.table`` read ``location``, with comments, defaults and enforced text limits.
 
-    The table is external and gets a new location each time, so dropping it deletes no files.
+    The table is external, so dropping it deletes no files. It is declared anew rather than
+    altered, because changing the location makes Spark's own catalog forget the text types.
     """
-    name = f"{checked_identifier(database)}.{checked_identifier(table)}"
-    location = f"{folder}/{storage.unique_name(table)}"
-    storage.make_folder(spark, location)
-    required = ",".join(REQUIRED_COLUMNS.get(table, ()))
+    database, table = map(checked_identifier, name.split("."))
+    # Dropping a database deletes its folder, so that must not be the warehouse itself.
+    home = f"{root}/catalog"
+    properties = {
+        _REQUIRED_PROPERTY: ",".join(REQUIRED_COLUMNS.get(table, ())),
+        _CONTENTS_PROPERTY: hashlib.sha256(location.encode()).hexdigest(),
+    }
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(home)}")
+    if spark.catalog.tableExists(name) and properties.items() <= _properties(spark, name).items():
+        return
+    listed = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in properties.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({', '.join(map(_column_definition, schema))}) USING parquet"
         f" LOCATION {_text(location)} COMMENT {_text(TABLE_COMMENTS[table])}"
-        f" TBLPROPERTIES ({_text(_REQUIRED_PROPERTY)} = {_text(required)})"
+        f" TBLPROPERTIES ({listed})"
     )
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
 def describe_columns(spark: SparkSession, database: str, table: str) -> list[tuple]:
     """Each column's name, position, type, whether it is required, and its text limit."""
     name = f"{checked_identifier(database)}.{checked_identifier(table)}"
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    required = properties.get(_REQUIRED_PROPERTY, "").split(",")
+    required = _properties(spark, name).get(_REQUIRED_PROPERTY, "").split(",")
     described = []
     # A blank line separates the columns from the sections that follow them.
     columns = takewhile(lambda line: line.col_name, spark.sql(f"DESCRIBE {name}").collect())

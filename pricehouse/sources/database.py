@@ -12,9 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from pricehouse.errors import EmptyInputError
+from pricehouse.schemas import TEXT, TIME, text_limit
 from pricehouse.sources.catalog import checked_identifier
 
 SETTINGS_PREFIX = "spark.pricehouse.database"
@@ -64,6 +68,35 @@ class Database:
         return {name: value for name, value in options.items() if value}
 
 
+def create_missing_table(
+    spark: SparkSession, database: Database, table: str, schema: StructType
+) -> None:
+    """Create a table that cannot be read, with exact types, text limits and a load-time default.
+
+    If something else was in the way, such as a wrong password, creating it fails and says so.
+    """
+    options = database.options(table)
+    try:
+        spark.read.format("jdbc").options(**options).load()
+    except (Py4JJavaError, PySparkException):
+        is_derby = database.url.startswith("jdbc:derby:")
+        columns = ", ".join(_column_definition(column, is_derby) for column in schema)
+        options["sessionInitStatement"] = f"CREATE TABLE {options.pop('dbtable')} ({columns})"
+        options["query"] = "SELECT 1 AS one" + (" FROM SYSIBM.SYSDUMMY1" if is_derby else "")
+        spark.read.format("jdbc").options(**options).load().collect()
+
+
+def _column_definition(column: StructField, is_derby: bool) -> str:
+    if column.dataType == TEXT:
+        # Spark sends Derby its texts as CLOBs, and Derby counts up to two units per code point.
+        limit = text_limit(column.name)
+        kind = f"CLOB({2 * limit})" if is_derby else f"VARCHAR({limit})"
+    else:
+        kind = "TIMESTAMP" if column.dataType == TIME else column.dataType.simpleString()
+    default = " DEFAULT CURRENT_TIMESTAMP" if column.name == "loaded_at" else ""
+    return f'"{checked_identifier(column.name)}" {kind}{default}'
+
+
 def reload_table(
     rows: DataFrame, database: Database, table: str, connections: int = MAX_CONNECTIONS
 ) -> int:

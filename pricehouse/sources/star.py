@@ -1,17 +1,20 @@
 """The product dimension and the fact table inside a warehouse.
 
 Current and closed versions are stored apart. A daily load rewrites the current ones and appends
-those that it closed, so its cost does not grow with the length of the history.
+those that it closed, so its cost does not grow with the length of the history. Facts lie in one
+folder per load and month, and a repair rewrites only the folders that it touches.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.errors import IntegrityError
+from pricehouse.errors import EmptyInputError, IntegrityError
 from pricehouse.functions.dates import time_literal
 from pricehouse.operators.grouping import stack
 from pricehouse.operators.keys import with_new_keys
@@ -26,35 +29,72 @@ DIMENSION = "dim_product"
 CURRENT = "dim_product_current"
 CLOSED = "dim_product_closed"
 FACTS = "fact_sales"
+# The ids of batches that replaced the whole history start like this.
+REBUILD = "rebuild"
 
-_PARTS = {DIMENSION: (CURRENT, CLOSED), FACTS: (FACTS,)}
+PARTS = {DIMENSION: (CURRENT, CLOSED), FACTS: (FACTS,)}
 _IS_CURRENT = "is_current <=> 1"
 # Sorted files let Parquet statistics skip whatever a date or key filter does not need.
 FACT_ORDER = ("date_key", "product_key")
 
 
-def open_star(spark: SparkSession, data_dir: str, target: str | None = None) -> Warehouse:
+def open_star(
+    spark: SparkSession, data_dir: str, target: str | None = None, required: Sequence[str] = ()
+) -> Warehouse:
     """Open the warehouse at ``target``.
 
-    On first use it starts from the dimension and facts in ``data_dir``, where they are there.
-    Those files are referred to in place and never changed.
+    On first use it starts from the dimension and facts in ``data_dir``, which may be another
+    warehouse. Their files are referred to in place and never changed. A table that is missing
+    there starts empty, unless it is ``required``.
     """
     warehouse = Warehouse(spark, target)
-
-    def adopt(batch: Batch) -> None:
-        for table, parts in _PARTS.items():
-            path = storage.table_path(data_dir, table)
-            paths = [path] if storage.exists(spark, path) else []
-            if not paths:
-                log.warning("%s starts empty: nothing at %s", table, path)
-            for part in parts:
-                batch.adopt(part, SCHEMAS[table], paths)
-
     if not warehouse.snapshot().has_table(FACTS):
-        warehouse.apply(adopt)
+        warehouse.apply(partial(_start_from, data_dir, required))
     return warehouse
 
 
+def committed_star(spark: SparkSession, data_dir: str) -> Snapshot | None:
+    """The newest commit of ``data_dir``, if that and not plain files holds its star schema."""
+    if any(storage.exists(spark, storage.table_path(data_dir, table)) for table in PARTS):
+        return None
+    state = Warehouse(spark, data_dir).snapshot()
+    return state if state.has_table(FACTS) else None
+
+
+def _start_from(data_dir: str, required: Sequence[str], batch: Batch) -> None:
+    if source := committed_star(batch.spark, data_dir):
+        origin = {"root": storage.qualified(batch.spark, data_dir)}
+        batch.commit.last_keys.update(source.commit.last_keys)
+        for batch_id in source.run_times():
+            batch.commit.batches[batch_id] = origin | source.commit.batches[batch_id]
+        take_over(batch, source.commit.folders)
+        return
+    folders = {}
+    for table, parts in PARTS.items():
+        path = storage.table_path(data_dir, table)
+        if storage.exists(batch.spark, path):
+            folders |= dict.fromkeys(parts, [path])
+        elif table in required:
+            raise EmptyInputError(f"{table} is missing: nothing at {path}")
+        else:
+            log.warning("%s starts empty: nothing at %s", table, path)
+    take_over(batch, folders)
+
+
+def take_over(batch: Batch, folders: dict[str, list[str]]) -> None:
+    """Make existing files the contents of the star schema's parts.
+
+    Catalog tables show whole folders of their own warehouse, so for them other files are copied.
+    """
+    for table, parts in PARTS.items():
+        for part in parts:
+            batch.adopt(part, SCHEMAS[table], folders.get(part, []))
+    adopted = (folder for part in (CURRENT, CLOSED, FACTS) for folder in batch.commit.folders[part])
+    if batch.commit.catalog and not all(each.startswith(f"{batch.root}/data/") for each in adopted):
+        replace_dimension(batch, dimension(batch))
+        replace_facts(batch, batch.table(FACTS))
+
+
 def current_part(state: Snapshot) -> DataFrame:
     """The versions that are flagged current."""
     return state.table(CURRENT).filter(_IS_CURRENT)
@@ -76,8 +116,7 @@ def last_keys(batch: Batch) -> dict[str, int]:
     The keys of orphaned facts count as used, or a new version could adopt such facts by chance.
     """
     if not batch.commit.last_keys:
-        stored = batch.before
-        keys = stack("table", {DIMENSION: dimension(stored), FACTS: stored.table(FACTS)})
+        keys = stack("table", {DIMENSION: dimension(batch), FACTS: batch.table(FACTS)})
         highest = keys.agg(*map(F.max, PRIMARY_KEYS.values())).fillna(0).first()
         batch.commit.last_keys.update(zip(PRIMARY_KEYS, highest))
     return batch.commit.last_keys
@@ -95,7 +134,7 @@ def write_versions(batch: Batch, versions: DataFrame) -> None:
     seen = batch.route(
         keyed,
         part,
-        _PARTS[DIMENSION],
+        PARTS[DIMENSION],
         order=("product_id", "valid_from"),
         highest=F.max("product_key"),
     )
@@ -109,7 +148,8 @@ def opened_by(state: Snapshot) -> Column:
 
 
 def replace_dimension(batch: Batch, versions: DataFrame) -> None:
-    """Replace the whole dimension, history included."""
+    """Replace the whole dimension, history included. Keys that it drops still count as used."""
+    last_keys(batch)
     batch.clear(CLOSED)
     write_versions(batch, versions)
 
@@ -129,14 +169,24 @@ def append_facts(batch: Batch, facts: DataFrame) -> None:
     before = last_keys(batch)[FACTS]
     stamped = facts.withColumns({"sale_id": F.lit(None), "loaded_at": time_literal(batch.run_time)})
     keyed = with_new_keys(_fact_columns(stamped), "sale_id", before)
-    seen = batch.append(FACTS, keyed, FACT_ORDER, highest=F.max("sale_id"))
+    seen = _write_facts(batch, keyed, highest=F.max("sale_id"))
     batch.commit.last_keys[FACTS] = seen["highest"] or before
 
 
 def replace_facts(batch: Batch, facts: DataFrame) -> dict:
     """Replace the fact table with corrected facts, and return the counts of the write."""
     batch.clear(FACTS)
-    return batch.append(FACTS, _fact_columns(facts), FACT_ORDER)
+    return _write_facts(batch, facts)
+
+
+def rewrite_facts(batch: Batch, where: Column, correct: Callable[[DataFrame], DataFrame]) -> None:
+    """``correct`` the folders that hold a fact ``where``, and leave all other files in place."""
+    _write_facts(batch, correct(batch.take_out(FACTS, where)))
+
+
+def _write_facts(batch: Batch, facts: DataFrame, **metrics: Column) -> dict:
+    month = F.expr("date_key div 100")
+    return batch.append(FACTS, _fact_columns(facts), FACT_ORDER, month, **metrics)
 
 
 def _fact_columns(facts: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_of(uri: str) -> str:
+    """The path by which a reader finds exactly the file that Spark reported under this URI."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -44,12 +51,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """A folder's sorted names that start with ``prefix`` and are not hidden; none if missing."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    names = (status.getPath().getName() for status in file_system.listStatus(location, wanted))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 

@@ -51,6 +51,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, evolving: bool = F
     return state.table(name).select("*" if evolving else SCHEMAS[name].names)
 
 
+def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dimension and the facts. Those of a warehouse come from one and the same commit."""
+    if state := star.committed_star(spark, data_dir):
+        return star.dimension(state), state.table(star.FACTS)
+    return read_table(spark, data_dir, star.DIMENSION), read_table(spark, data_dir, star.FACTS)
+
+
+def read_ratings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The rating decisions in the Parquet table at ``path``, by default the data folder's own."""
+    if path is None:
+        return read_table(spark, data_dir, "ratings")
+    return spark.read.parquet(path).select(SCHEMAS["ratings"].names)
+
+
 def read_feeds(spark: SparkSession, data_dir: str, evolving: bool = False) -> Feeds:
     """Read the three raw feeds."""
     return Feeds(*(read_table(spark, data_dir, name, evolving) for name in FEEDS))

@@ -5,7 +5,7 @@ folders of every table. Readers go through the newest commit, so they never see
 failed halfway, and a batch id that a commit lists is never applied twice::
 
     <root>/commits/00000002.json
-    <root>/data/<table>-<unique>/table=<name>/*.parquet
+    <root>/data/<table>-<unique>/table=<name>/[part=<value>/]*.parquet
 
 Nothing is overwritten or deleted. A warehouse has one writer at a time.
 """
@@ -20,6 +20,7 @@ import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ from pyspark.sql.types import StructType
 from pricehouse.errors import ConcurrentCommitError, RejectedRowsError
 from pricehouse.functions.dates import utc_now
 from pricehouse.operators.rejects import REJECTION, REJECTION_TYPE, rejected
-from pricehouse.sources import storage
+from pricehouse.sources import catalog, storage
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+# Batch ids that start like this belong to a stream's checkpoint in the same warehouse.
+MICRO_BATCH = "stream-"
 
 
 @dataclass
@@ -45,6 +48,9 @@ class Commit:
     last_keys: dict[str, int] = field(default_factory=dict)
     # Every batch so far, with the number and run time of its commit.
     batches: dict[str, dict] = field(default_factory=dict)
+    # The catalog tables that show this warehouse, each with its schema, the "parts" whose rows it
+    # has, and an "empty" folder for when they have none.
+    catalog: dict[str, dict] = field(default_factory=dict)
     # What this commit alone wrote, the keys above which it assigned its own, and what it reports.
     written: dict[str, list[str]] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
@@ -53,8 +59,8 @@ class Commit:
 
     def successor(self) -> Commit:
         """The next commit, before its batch has written anything."""
-        kept = copy.deepcopy((self.schemas, self.folders, self.last_keys, self.batches))
-        return Commit(self.number + 1, *kept)
+        kept = self.schemas, self.folders, self.last_keys, self.batches, self.catalog
+        return Commit(self.number + 1, *copy.deepcopy(kept))
 
 
 class Snapshot:
@@ -83,9 +89,12 @@ class Snapshot:
         return self._read(name, self.commit.written.get(name, []))
 
     def run_times(self) -> dict[str, datetime]:
-        """When each committed batch ran, by batch id."""
-        batches = self.commit.batches.items()
-        return {batch_id: datetime.fromisoformat(entry["run_time"]) for batch_id, entry in batches}
+        """When each committed batch ran, by batch id, leaving out the streams' micro-batches."""
+        return {
+            batch_id: datetime.fromisoformat(entry["run_time"])
+            for batch_id, entry in self.commit.batches.items()
+            if not batch_id.startswith(MICRO_BATCH)
+        }
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         if name == QUARANTINE:
@@ -135,20 +144,42 @@ class Batch(Snapshot):
         """Empty a table. Frames that were read from it before stay valid."""
         self.commit.folders[name] = []
 
+    def drop(self, name: str) -> None:
+        """Forget a table altogether, as if it had never been written."""
+        self.commit.schemas.pop(name, None)
+        self.commit.folders.pop(name, None)
+
+    def take_out(self, name: str, where: Column) -> DataFrame:
+        """Remove from a table the folders that hold a row ``where``, and return all their rows."""
+        folders, touched = set(self.commit.folders.get(name, [])), set()
+        files = self.table(name).filter(where).select("_metadata.file_path").distinct()
+        for (file,) in files.collect():
+            path = unquote(file)
+            while path not in folders:
+                path = path[: path.rindex("/")]
+            touched.add(path)
+        self.commit.folders[name] = sorted(folders - touched)
+        return self._read(name, sorted(touched))
+
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> dict:
         """Make ``rows`` the table's only contents. See ``append``."""
         self.clear(name)
         return self.append(name, rows, **metrics)
 
     def append(
-        self, name: str, rows: DataFrame, order: Sequence[str] = (), **metrics: Column
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        part: Column | None = None,
+        **metrics: Column,
     ) -> dict:
         """Add rows to a table, and the rejected ones among them to the quarantine.
 
-        Files are sorted by ``order``. Returns the number of rows per table written to, and
-        the given aggregates, all measured during the write.
+        Each value of ``part`` gets a folder of its own, and files are sorted by ``order``. Returns
+        the number of rows per table written to, and the given aggregates, measured in the write.
         """
-        return self.route(rows, F.lit(name), [name], order, **metrics)
+        return self.route(rows, F.lit(name), [name], order, part, **metrics)
 
     def quarantine(self, rows: DataFrame) -> int:
         """Keep only the rejections among ``rows``, and return their number."""
@@ -160,6 +191,7 @@ class Batch(Snapshot):
         destination: Column,
         names: Iterable[str],
         order: Sequence[str] = (),
+        part: Column | None = None,
         **metrics: Column,
     ) -> dict:
         """In a single pass, append each row to the one of ``names`` that it is destined for."""
@@ -172,12 +204,13 @@ class Batch(Snapshot):
         metrics |= {name: F.count_if(F.col("table") == name) for name in names}
 
         seen = Observation()
-        routed = rows.withColumn("table", destination)
+        levels = {"table": destination} if part is None else {"table": destination, "part": part}
+        routed = rows.withColumns(levels)
         routed = routed.observe(seen, *(value.alias(name) for name, value in metrics.items()))
         if order:
-            routed = routed.sortWithinPartitions("table", *order)
+            routed = routed.sortWithinPartitions(*levels, *order)
         folder = f"{self.root}/data/{storage.unique_name(names[0])}"
-        routed.write.partitionBy("table").parquet(folder)
+        routed.write.partitionBy(*levels).parquet(folder)
 
         counts = seen.get
         for name in names:
@@ -189,11 +222,16 @@ class Batch(Snapshot):
         return counts
 
     def _add(self, name: str, folder: str, count: int) -> None:
+        folders = _parts(self.spark, folder) if count else []
         with self._lock:
             self.commit.counts[name] = self.commit.counts.get(name, 0) + count
-            if count:
-                self.commit.folders.setdefault(name, []).append(folder)
-                self.commit.written.setdefault(name, []).append(folder)
+            self.commit.folders.setdefault(name, []).extend(folders)
+            self.commit.written.setdefault(name, []).extend(folders)
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that hold a write's files for one table: its parts, or else itself."""
+    return [f"{folder}/{name}" for name in storage.list_names(spark, folder, "part=")] or [folder]
 
 
 class Warehouse:
@@ -221,11 +259,29 @@ class Warehouse:
 
     def committed(self, batch_id: str) -> Snapshot | None:
         """The tables as a batch left them, or None if it is not committed."""
-        entry = self.snapshot().commit.batches.get(batch_id)
-        if entry is None:
+        newest = self.snapshot().commit
+        if batch_id not in newest.batches:
             return None
         log.info("batch %s is already committed", batch_id)
-        return self.snapshot(entry["commit"])
+        # The run that committed it may have stopped just before this.
+        self._update_catalog(newest)
+        return self._around(newest.batches[batch_id], 0)
+
+    def preceding(self, batch_id: str) -> Snapshot:
+        """The tables as a committed batch found them."""
+        return self._around(self.snapshot().commit.batches[batch_id], -1)
+
+    def _around(self, entry: dict, offset: int) -> Snapshot:
+        """A batch that was taken over from another warehouse names the root of its commit."""
+        owner = Warehouse(self.spark, entry.get("root", self.root))
+        return owner.snapshot(entry["commit"] + offset)
+
+    def _update_catalog(self, commit: Commit) -> None:
+        for name, table in commit.catalog.items():
+            folders = [each for part in table["parts"] for each in commit.folders.get(part, [])]
+            location = catalog.pattern_of(self.root, folders) if folders else table["empty"]
+            schema = StructType.fromJson(table["schema"])
+            catalog.declare_table(self.spark, name, schema, self.root, location)
 
     def apply(
         self,
@@ -252,6 +308,7 @@ class Warehouse:
         if not storage.publish_text(self.spark, self._commit_file(commit.number), text):
             raise ConcurrentCommitError(f"commit {commit.number} of {self.root} already exists")
         log.info("commit %d of %s: %s", commit.number, self.root, commit.counts)
+        self._update_catalog(commit)
         return Snapshot(self.spark, commit)
 
     def unused_folders(self) -> list[str]:
@@ -264,8 +321,8 @@ class Warehouse:
         def children(folder: str) -> list[str]:
             return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder)]
 
-        writes = children(f"{self.root}/data")
-        return [folder for write in writes for folder in children(write) if folder not in used]
+        tables = [table for write in children(f"{self.root}/data") for table in children(write)]
+        return [part for table in tables for part in _parts(self.spark, table) if part not in used]
 
     def _commit_file(self, number: int) -> str:
         return f"{self.root}/commits/{number:08d}.json"

@@ -42,6 +42,14 @@ def valid_on(day: str, version: str) -> str:
     return f"{day} BETWEEN {version}.valid_from AND coalesce({version}.valid_to, DATE '9999-12-31')"
 
 
+def rating_in_force(product: str, day: str) -> str:
+    """The rating that the latest decision up to a day gives a product."""
+    return f"""(
+    SELECT r.rating FROM ratings AS r WHERE r.product_id = {product} AND r.rated_on <= {day}
+    ORDER BY r.rated_on DESC, r.loaded_at DESC, r.rating DESC NULLS LAST LIMIT 1
+    )"""
+
+
 def clean_products(table: str = "products") -> str:
     """The cleaned quotes."""
     return f"""
@@ -111,13 +119,13 @@ SELECT price_date, quote_currency AS currency, fx_rate FROM ({PAIR_RATES})
 WHERE base_currency = 'USD'
 """
 
-RATE_ENTRIES = """
+_ENTRIES = """
 WITH objects AS MATERIALIZED (
     SELECT payload_id, feed, price_date, fetched_at,
            coalesce(price_date, fetched_at::DATE) AS day,
            json_extract(CASE WHEN json_valid(body) THEN body END,
                         CASE feed WHEN 'extras' THEN '$.data.rates' ELSE '$.rates' END) AS rates
-    FROM rate_payloads WHERE http_status BETWEEN 200 AND 299
+    FROM {archive} WHERE http_status BETWEEN 200 AND 299
 ), members AS (
     SELECT * EXCLUDE (rates), unnest(json_keys(rates)) AS code,
            unnest(json_extract_string(rates, '$.*')) AS text,
@@ -127,3 +135,5 @@ WITH objects AS MATERIALIZED (
 SELECT * EXCLUDE (text, place), TRY_CAST(text AS DOUBLE) AS value FROM members
 WHERE isfinite(TRY_CAST(text AS DOUBLE)) AND (feed <> 'extras' OR place <= 10)
 """
+RATE_ENTRIES = _ENTRIES.format(archive="rate_payloads")
+PAIRED_ENTRIES = _ENTRIES.format(archive="paired_payloads")

@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehouse.defaults import LOCAL_CURRENCY
-from pricehouse.functions.dates import epoch_micros, time_literal
+from pricehouse.functions.dates import epoch_micros
 from pricehouse.functions.money import nan_to_null
 from pricehouse.operators.cleaning import ARRIVAL, clean
-from pricehouse.operators.consolidation import in_report_order, local_rates, with_local_price
-from pricehouse.operators.skew import (
-    SALT,
-    hot_keys,
-    largest_input,
-    lookup_join,
-    reads_little,
-    salt_lookup,
-    salt_rows,
-    tasks_for,
+from pricehouse.operators.consolidation import (
+    SAME_DAY,
+    in_report_order,
+    local_rates,
+    with_local_price,
 )
-from pricehouse.sources import storage
+from pricehouse.operators.grouping import stack
+from pricehouse.operators.joins import lookup_join
+from pricehouse.session import side_by_side
+from pricehouse.sources.storage import materialize
 from pricehouse.sources.tables import read_table
-from pricehouse.sources.warehouse import Warehouse
-from pricehouse.streaming.replay import DELIVERIES, replay_feeds
-from pricehouse.streaming.runner import append_stream, read_appended, stream_table
+from pricehouse.sources.warehouse import MICRO_BATCH, Batch, Warehouse
+from pricehouse.streaming.replay import DELIVERIES, replay_arrivals
+from pricehouse.streaming.runner import (
+    append_stream,
+    commit_each_batch,
+    read_appended,
+    stream_table,
+)
 
 LOCAL_PRICES = "local_prices"
 PAIRED_QUOTES = "paired_quotes"
+HELD_ROWS = "held_for_pairing"
 
 # All rows of a micro-batch pass through the state store, so its size is limited.
 BYTES_PER_TRIGGER = 64 * 2**30
 
-MATCH_WINDOW = timedelta(hours=24)
-# How far a row may lag behind later rows of its own feed before it is dropped.
-ALLOWED_DISORDER = timedelta(hours=1)
-# Spark adds whole days in the session's zone, where a day can be longer or shorter than 24 hours.
-_HOLD = MATCH_WINDOW + timedelta(hours=2)
-_END = datetime(9999, 1, 1)
-_PAIRED_FEEDS = ("products", "extras")
-
-
-def _state_partitions(rows: DataFrame, target: str | None) -> int | None:
-    """A run without a target is never resumed, so its state can be sized for the rows at hand."""
-    return tasks_for(rows) if target is None else None
+_HOUR = timedelta(hours=1) // timedelta(microseconds=1)
+_MATCH_WINDOW = 24 * _HOUR
+_NEVER = 2**62
+_FEEDS_ENDED = f"{MICRO_BATCH}{PAIRED_QUOTES}-end"
+_HELD = """
+    feed string, product_id string, price_date date, loaded_at timestamp_ntz, price_usd double,
+    rating string, volume double, time bigint
+"""
+_PAIRS = """
+    product_id string, price_date date, price_usd double, loaded_at timestamp_ntz, rating string,
+    volume double, extras_loaded_at timestamp_ntz
+"""
 
 
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
@@ -73,85 +76,91 @@ def stream_local_prices(
     local_currency: str = LOCAL_CURRENCY,
     target: str | None = None,
     bytes_per_trigger: int = BYTES_PER_TRIGGER,
+    day_slices: int = 32,
 ) -> DataFrame:
     """Clean and convert quotes as they arrive, emit each distinct one once, and return them all.
 
     A repeat is dropped however late it comes, so the state keeps one key per distinct quote. It
-    is spread evenly by the quote's whole contents, and lies on disk.
+    is spread evenly by the quote's whole contents, and lies on disk. A stateful stream has no
+    adaptive execution, so each day is salted into ``day_slices`` for the join with its rates.
     """
-    arrived = read_table(spark, data_dir, "products")
     quotes = stream_table(spark, data_dir, "products", bytes_per_trigger).drop(ARRIVAL)
-    if not reads_little(arrived):
-        quotes = _without_nearby_copies(quotes)
+    quotes = clean(_without_nearby_copies(quotes))
+    quotes = quotes.withColumn("slice", F.pmod(F.hash(*quotes.columns), F.lit(day_slices)))
     rates = local_rates(read_table(spark, data_dir, "fx_rates"), local_currency)
-    rated = lookup_join(clean(quotes), rates, ["price_date"], census=arrived)
+    slices = F.explode(F.sequence(F.lit(0), F.lit(day_slices - 1)))
+    rates, _ = materialize(rates.withColumn("slice", slices), "rates")
+    rated = quotes.join(rates, ["price_date", "slice"], "left").drop("slice")
     prices = in_report_order(with_local_price(rated, local_currency))
     warehouse = Warehouse(spark, target)
-    append_stream(prices, warehouse, LOCAL_PRICES, _state_partitions(arrived, target))
+    # A run without a target is never resumed, so its state need only suit today's cores.
+    partitions = spark.sparkContext.defaultParallelism if target is None else None
+    append_stream(prices, warehouse, LOCAL_PRICES, partitions)
     return read_appended(prices, warehouse, LOCAL_PRICES)
 
 
-def _keyed_by_arrival(feed: DataFrame, side: str, *values: Column) -> DataFrame:
-    time = F.col(f"{side}_time")
-    timed = feed.withColumn(f"{side}_time", F.timestamp_micros(epoch_micros(F.col("loaded_at"))))
-    marked = timed.withWatermark(f"{side}_time", f"{ALLOWED_DISORDER.total_seconds():.0f} seconds")
-    # Naming the time keeps this filter behind the watermark, so rows without keys still move it.
-    has_keys = F.when(time.isNotNull(), F.isnotnull("product_id") & F.isnotnull("price_date"))
-    key = F.struct("product_id", "price_date").alias(f"{side}_key")
-    return marked.filter(has_keys).select(key, time, *values)
+def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    def feed(name: str, measure: str, *others: str) -> DataFrame:
+        rows = stream_table(spark, data_dir, name)
+        return rows.select(*SAME_DAY, ARRIVAL, *others, nan_to_null(measure).alias(measure))
 
+    quotes, extras = feed("products", "price_usd"), feed("extras", "volume", "rating")
+    return stack("feed", {"quotes": quotes, "extras": extras})
 
-def pair_with_extras(quotes: DataFrame, extras: DataFrame, hot: dict[int, int]) -> DataFrame:
-    """Left-join two streams on product and day, for rows that arrive within 24 hours.
 
-    The watermarks release a row once nothing can match it any more. The state of the ``hot``
-    products is spread over several partitions.
-    """
-    left = _keyed_by_arrival(
-        quotes, "quote", nan_to_null("price_usd").alias("price_usd"), F.col("loaded_at")
+def _new_pairs(rows: DataFrame, released_before: int) -> DataFrame:
+    """The pairs that have a new row, and the released quotes that never found a partner."""
+    quotes = rows.filter("feed = 'quotes'").dropna(subset=SAME_DAY).drop("rating", "volume")
+    extras = rows.filter("feed = 'extras'").selectExpr(
+        *SAME_DAY,
+        "rating",
+        "volume",
+        "loaded_at AS extras_loaded_at",
+        "time AS extras_time",
+        "is_new AS extras_is_new",
     )
-    right = _keyed_by_arrival(
-        extras,
-        "extras",
-        F.col("rating"),
-        nan_to_null("volume").alias("volume"),
-        F.col("loaded_at").alias("extras_loaded_at"),
+    is_near = F.abs(F.col("time") - F.col("extras_time")) <= _MATCH_WINDOW
+    is_new = F.col("is_new") | F.col("extras_is_new")
+    pairs = lookup_join(quotes, extras, SAME_DAY, "inner", is_near & is_new)
+
+    # If any extras row of a period is near a quote, so is the period's first or last.
+    outermost = (
+        extras.groupBy(*SAME_DAY, F.floor(F.col("extras_time") / _MATCH_WINDOW))
+        .agg(F.array(F.min("extras_time"), F.max("extras_time")).alias("times"))
+        .select(*SAME_DAY, F.explode("times").alias("extras_time"))
     )
-    quote_time, extras_time = F.col("quote_time"), F.col("extras_time")
-    apart = F.abs(F.unix_micros(quote_time) - F.unix_micros(extras_time))
-    conditions = [
-        F.col("quote_key") == F.col("extras_key"),
-        extras_time >= quote_time - F.lit(_HOLD),
-        extras_time <= quote_time + F.lit(_HOLD),
-        apart <= MATCH_WINDOW // timedelta(microseconds=1),
-    ]
-    if hot:
-        left = salt_rows(left, hot, ["quote_key.product_id"])
-        right = salt_lookup(right, hot, ["extras_key.product_id"])
-        conditions.append(left[SALT] == right[SALT])
-    return left.join(right, conditions, "left").select(
-        "quote_key.*", "price_usd", "loaded_at", "rating", "volume", "extras_loaded_at"
+    released = quotes.filter(F.col("time") < released_before)
+    unmatched = lookup_join(released, outermost, SAME_DAY, "left_anti", is_near)
+    return pairs.unionByName(unmatched, allowMissingColumns=True).select(
+        *SAME_DAY, "price_usd", "loaded_at", "rating", "volume", "extras_loaded_at"
     )
 
 
-def _hot_products(warehouse: Warehouse, quotes: DataFrame) -> dict[int, int]:
-    """The products to salt. The choice shapes the join's state, so it is made once and stored."""
-    spark, path = warehouse.spark, f"{warehouse.root}/checkpoints/{PAIRED_QUOTES}-salts.json"
-    if not storage.exists(spark, path):
-        storage.publish_text(spark, path, json.dumps([*hot_keys(quotes, ["product_id"]).items()]))
-    return dict(json.loads(storage.read_text(spark, path)))
+def _emit_and_hold(batch: Batch, rows: DataFrame, watermark: int) -> None:
+    """Hold a quote while extras can still come for it, and extras while such a quote is held."""
+    windows = F.when(F.col("feed") == "quotes", 1).otherwise(2)
+    held = rows.filter(F.col("time") >= watermark - windows * _MATCH_WINDOW).drop("is_new")
+    side_by_side(
+        batch.spark,
+        lambda: batch.append(PAIRED_QUOTES, _new_pairs(rows, watermark - _MATCH_WINDOW)),
+        lambda: batch.replace(HELD_ROWS, held),
+    )
 
 
-def _end_feeds(spark: SparkSession, inbox: str) -> None:
-    """Declare both feeds ended, so that the quotes still waiting for extras are released.
+def _held(batch: Batch) -> DataFrame:
+    return batch.table_or_empty(HELD_ROWS, _HELD).withColumn("is_new", F.lit(False))
 
-    A file stream has no end of its own. This sends each feed a heartbeat, a row with nothing
-    but an arrival time, from the far future.
-    """
-    heartbeat = spark.range(1, numPartitions=1).select(time_literal(_END).alias("loaded_at"))
-    for name in _PAIRED_FEEDS:
-        folder = f"{storage.table_path(inbox, name)}/delivery=-1"
-        storage.publish(spark, folder, heartbeat.write.parquet)
+
+def _pair_arrivals(disorder: int, batch: Batch, arrived: DataFrame) -> None:
+    if _FEEDS_ENDED in batch.commit.batches:
+        raise ValueError(f"rows arrived after the feeds of {batch.root} were ended")
+    timed = arrived.withColumns({"time": epoch_micros(F.col(ARRIVAL)), "is_new": F.lit(True)})
+    clocks = {
+        feed: F.coalesce(F.max(F.when(F.col("feed") == feed, F.col("time"))), F.lit(-_NEVER))
+        for feed in ("quotes", "extras")
+    }
+    rows, latest = materialize(_held(batch).unionByName(timed), "arrivals", **clocks)
+    _emit_and_hold(batch, rows, min(latest[feed] for feed in clocks) - disorder)
 
 
 def stream_join_extras(
@@ -159,32 +168,27 @@ def stream_join_extras(
     data_dir: str,
     *,
     target: str | None = None,
+    disorder_hours: float = 1.0,
+    end_feeds: bool = False,
     deliveries: int = DELIVERIES,
     live: bool = False,
 ) -> DataFrame:
-    """Pair the quote stream with the stream of ratings and volumes, and return all pairs.
+    """Pair quotes with the ratings and volumes that arrive within 24 hours; return all pairs.
 
-    By default the archived feeds are replayed to their end, in arrival order. With ``live``,
-    the files in ``data_dir`` are taken as they arrive, and a recent quote without extras is
-    held back for a later run.
+    The files that are new since the last run are replayed in arrival order, or with ``live``
+    taken in one batch. A quote without extras is emitted once both feeds are 24 hours and
+    ``disorder_hours`` past it. A quote that comes later than that is still emitted, paired with
+    whatever is still held. ``end_feeds``, which a run without a target implies, releases the
+    last quotes; rows that arrive afterwards are an error.
+
+    The held rows live in a table that is committed with the pairs. Spark's own stream join would
+    drop late rows, and could not split a product that is hot in either feed.
     """
-    warehouse = Warehouse(spark, target)
-    archive = {name: read_table(spark, data_dir, name) for name in _PAIRED_FEEDS}
-    hot = _hot_products(warehouse, archive["products"])
-    partitions = _state_partitions(archive["products"], target)
-
-    def catch_up(folder: str) -> DataFrame:
-        pairs = pair_with_extras(*(stream_table(spark, folder, name) for name in archive), hot)
-        append_stream(pairs, warehouse, PAIRED_QUOTES, partitions)
-        return pairs
-
-    if live:
-        pairs = catch_up(data_dir)
-    else:
-        inbox = f"{warehouse.root}/inbox/{PAIRED_QUOTES}"
-        needed = math.ceil(largest_input(archive["products"]) / BYTES_PER_TRIGGER)
-        for is_last in replay_feeds(archive, inbox, max(deliveries, needed)):
-            if is_last:
-                _end_feeds(spark, inbox)
-            pairs = catch_up(inbox)
-    return read_appended(pairs, warehouse, PAIRED_QUOTES)
+    warehouse, feeds = Warehouse(spark, target), _both_feeds(spark, data_dir)
+    work = partial(_pair_arrivals, round(disorder_hours * _HOUR))
+    turns = [feeds] if live else replay_arrivals(feeds, warehouse, PAIRED_QUOTES, deliveries)
+    for arrivals in turns:
+        commit_each_batch(arrivals, warehouse, PAIRED_QUOTES, work)
+    if end_feeds or target is None:
+        warehouse.apply(lambda batch: _emit_and_hold(batch, _held(batch), _NEVER), _FEEDS_ENDED)
+    return warehouse.snapshot().table_or_empty(PAIRED_QUOTES, _PAIRS)

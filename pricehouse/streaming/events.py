@@ -15,9 +15,8 @@ from pricehouse.operators.price_events import (
     updated_memory,
 )
 from pricehouse.sources.storage import materialize
-from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch, Warehouse
-from pricehouse.streaming.replay import DELIVERIES, replay_feeds
+from pricehouse.streaming.replay import DELIVERIES, replay_arrivals
 from pricehouse.streaming.runner import commit_each_batch, stream_table
 
 PRICE_EVENTS = "price_change_events"
@@ -39,8 +38,8 @@ def stream_price_change_events(
     lives in a table that is committed with the events, rather than in per-key stream state,
     which would send all of a busy product's ticks through one task.
 
-    By default the archived quotes are replayed in arrival order. With ``live``, the files in
-    ``data_dir`` are taken as they arrive. Returns all events so far.
+    The files that are new since the last run are replayed in arrival order, or with ``live``
+    taken in one batch. Returns all events so far.
     """
 
     def work(batch: Batch, quotes: DataFrame) -> None:
@@ -51,16 +50,8 @@ def stream_price_change_events(
 
     warehouse = Warehouse(spark, target)
     columns = ["product_id", "price_usd", "price_date", "loaded_at"]
-
-    def catch_up(folder: str) -> None:
-        quotes = stream_table(spark, folder, "products").select(columns)
-        commit_each_batch(quotes, warehouse, PRICE_EVENTS, work)
-
-    if live:
-        catch_up(data_dir)
-    else:
-        inbox = f"{warehouse.root}/inbox/{PRICE_EVENTS}"
-        archive = read_table(spark, data_dir, "products").select(columns)
-        for _ in replay_feeds({"products": archive}, inbox, deliveries):
-            catch_up(inbox)
+    quotes = stream_table(spark, data_dir, "products").select(columns)
+    turns = [quotes] if live else replay_arrivals(quotes, warehouse, PRICE_EVENTS, deliveries)
+    for arrivals in turns:
+        commit_each_batch(arrivals, warehouse, PRICE_EVENTS, work)
     return warehouse.snapshot().table_or_empty(PRICE_EVENTS, EVENTS)

@@ -25,6 +25,19 @@ LATEST_RATES = "latest_rates"
 LATEST_PRICES = "latest_prices"
 DAILY_SUMMARY = "daily_summary"
 
+_RATE_COLUMNS = """
+    quote_currency string, price_date date, fetched_at timestamp_ntz, payload_id bigint,
+    fx_rate double, quote_count bigint
+"""
+_PRICE_COLUMNS = """
+    product_id string, name string, category string, price_usd double, price_date date,
+    loaded_at timestamp_ntz
+"""
+_SUMMARY_COLUMNS = """
+    price_date date, category string, row_count bigint, priced_rows bigint, min_price double,
+    max_price double, mean_price double, last_loaded_at timestamp_ntz
+"""
+
 
 def _newest_rates(quotes: DataFrame) -> DataFrame:
     newest = F.max(F.struct("price_date", "fetched_at", "payload_id", "fx_rate"))
@@ -66,7 +79,7 @@ def stream_latest_rates(
     warehouse = Warehouse(spark, target)
     payloads = stream_table(spark, data_dir, "rate_payloads", bytes_per_trigger)
     commit_each_batch(payloads.filter("feed = 'fx_rates'"), warehouse, LATEST_RATES, work)
-    return warehouse.table(LATEST_RATES)
+    return warehouse.snapshot().table_or_empty(LATEST_RATES, _RATE_COLUMNS)
 
 
 def _newest_quotes(quotes: DataFrame) -> DataFrame:
@@ -95,7 +108,7 @@ def stream_latest_prices(
     quotes = stream_table(spark, data_dir, "products", bytes_per_trigger)
     usable = usable_values(quotes, ["product_id", "price_date"], "price_usd")
     commit_each_batch(usable, warehouse, LATEST_PRICES, work)
-    return warehouse.table(LATEST_PRICES)
+    return warehouse.snapshot().table_or_empty(LATEST_PRICES, _PRICE_COLUMNS)
 
 
 def _summed(parts: DataFrame) -> DataFrame:
@@ -137,4 +150,4 @@ def stream_daily_summary(
     )
     warehouse = Warehouse(spark, target)
     commit_each_batch(parts, warehouse, DAILY_SUMMARY, work)
-    return warehouse.table(DAILY_SUMMARY).drop("price_sum")
+    return warehouse.snapshot().table_or_empty(DAILY_SUMMARY, _SUMMARY_COLUMNS).drop("price_sum")

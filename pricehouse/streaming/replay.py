@@ -1,67 +1,82 @@
 """Feeding archived rows to a stream that depends on their order.
 
-An archive's files are in no particular order. A replay sorts its rows, in one pass, into
-deliveries of consecutive time ranges, and then moves these one by one into the folder that the
-stream watches. Each step is a rename, so an interrupted replay can simply be started again.
+An archive's files are in no particular order. A replay takes the files that it has not seen yet,
+sorts their rows into deliveries of consecutive time ranges, and moves these one by one into the
+folder that the stream watches. A checkpoint remembers the files and every other step is a rename,
+so a replay that was interrupted, or whose archive has grown, is simply started again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial, reduce
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.functions.dates import epoch_micros
-from pricehouse.session import side_by_side
 from pricehouse.sources import storage
 from pricehouse.sources.landing import land_payloads, payload_day
+from pricehouse.sources.warehouse import Warehouse
+from pricehouse.streaming.runner import drain
 
 DELIVERIES = 2
+# A longer backlog gets more deliveries than were asked for, so that a failure repeats less work.
+ROWS_PER_DELIVERY = 2_000_000_000
 _DELIVERY = "delivery"
 
 
-def replay_feeds(feeds: Mapping[str, DataFrame], inbox: str, deliveries: int) -> Iterator[bool]:
-    """Deliver feeds by arrival time to ``inbox``; after each, yield whether it was the last."""
+def replay_arrivals(
+    archive: DataFrame, warehouse: Warehouse, name: str, deliveries: int
+) -> Iterator[DataFrame]:
+    """Deliver a stream of rows by ``loaded_at``; after each delivery, yield the ordered stream."""
 
     def write(rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(_DELIVERY).parquet(path)
 
-    folders = {storage.table_path(inbox, name): rows for name, rows in feeds.items()}
-    return _replay(folders, epoch_micros(F.col("loaded_at")), write, deliveries)
+    arrival = epoch_micros(F.col("loaded_at"))
+    for inbox in _replay(archive, warehouse, name, arrival, write, deliveries):
+        reader = warehouse.spark.readStream.schema(archive.schema)
+        yield reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def replay_payloads(payloads: DataFrame, landing: str, deliveries: int) -> Iterator[bool]:
-    """Deliver whole days to a landing zone; after each delivery, yield whether it was the last."""
+def replay_payloads(
+    archive: DataFrame, warehouse: Warehouse, name: str, deliveries: int
+) -> Iterator[str]:
+    """Deliver a stream of payloads by day; after each delivery, yield their landing zone."""
     write = partial(land_payloads, group_by=[_DELIVERY])
-    return _replay({landing: payloads}, F.unix_date(payload_day()), write, deliveries)
+    return _replay(archive, warehouse, name, F.unix_date(payload_day()), write, deliveries)
 
 
 def _replay(
-    archives: Mapping[str, DataFrame],
+    archive: DataFrame,
+    warehouse: Warehouse,
+    name: str,
     time: Column,
     write: Callable[[DataFrame, str], object],
     deliveries: int,
-) -> Iterator[bool]:
-    """Replay each archive into its folder. Rows with equal times arrive together."""
-    times = reduce(DataFrame.union, (rows.select(time.alias("time")) for rows in archives.values()))
-    spark = times.sparkSession
-    first, last = times.agg(F.min("time"), F.max("time")).fillna(0).first()
-    number = F.floor((time - first) / ((last - first) // deliveries + 1))
-
-    def prepare(folder: str) -> None:
-        numbered = archives[folder].withColumn(_DELIVERY, number)
-        storage.publish(spark, f"{folder}-pending", partial(write, numbered))
-        storage.make_folder(spark, folder)
-
-    side_by_side(spark, *(partial(prepare, folder) for folder in archives))
-    pending = {folder: storage.list_names(spark, f"{folder}-pending") for folder in archives}
-    names = sorted(set().union(*pending.values()), key=lambda name: int(name.partition("=")[2]))
-    for name in names:
-        for folder in archives:
-            if name in pending[folder]:
-                storage.move(spark, f"{folder}-pending/{name}", f"{folder}/{name}")
-        if name != names[-1]:
-            yield False
-    yield True
+) -> Iterator[str]:
+    """Yield the inbox after each delivery, and at least once. Equal times arrive together."""
+    spark, inbox = warehouse.spark, f"{warehouse.root}/inbox/{name}"
+    pending = f"{inbox}-pending"
+
+    def sort_into_deliveries(rows: DataFrame, intake: int) -> None:
+        count, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).fillna(0).first()
+        span = (last - first) // max(deliveries, math.ceil(count / ROWS_PER_DELIVERY)) + 1
+        label = F.format_string(f"{intake:08d}-%06d", F.floor((time - first) / span))
+        labelled = rows.withColumn(_DELIVERY, label)
+        storage.publish(spark, f"{pending}/{intake:08d}", partial(write, labelled))
+
+    drain(archive.writeStream.foreachBatch(sort_into_deliveries), warehouse, f"{name}-replay")
+    storage.make_folder(spark, inbox)
+    waiting = [
+        (intake, delivery)
+        for intake in storage.list_names(spark, pending)
+        for delivery in storage.list_names(spark, f"{pending}/{intake}")
+    ]
+    for intake, delivery in waiting:
+        storage.move(spark, f"{pending}/{intake}/{delivery}", f"{inbox}/{delivery}")
+        yield inbox
+    if not waiting:
+        yield inbox

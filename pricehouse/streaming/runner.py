@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pricehouse.schemas import SCHEMAS
 from pricehouse.session import session_settings
 from pricehouse.sources import storage
-from pricehouse.sources.warehouse import Batch, Warehouse
+from pricehouse.sources.warehouse import MICRO_BATCH, Batch, Warehouse
 
 # State can outgrow the executors' heap, so it goes to RocksDB unless the session chose a store.
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -58,9 +58,10 @@ def _start(
             return writer.start()
 
 
-def _drain(
+def drain(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, state_partitions: int | None = None
 ) -> StreamingQuery:
+    """Run a query over all that has arrived since its checkpoint ``name``, and stop it."""
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
     query = _start(writer.trigger(availableNow=True), warehouse.spark, state_partitions)
     try:
@@ -82,11 +83,11 @@ def commit_each_batch(
     def commit(rows: DataFrame, number: int) -> None:
         def step(batch: Batch) -> None:
             work(batch, rows)
-            batch.forget(f"stream-{name}-{number - 1}")
+            batch.forget(f"{MICRO_BATCH}{name}-{number - 1}")
 
-        warehouse.apply(step, f"stream-{name}-{number}")
+        warehouse.apply(step, f"{MICRO_BATCH}{name}-{number}")
 
-    _drain(stream.writeStream.foreachBatch(commit), warehouse, name)
+    drain(stream.writeStream.foreachBatch(commit), warehouse, name)
 
 
 def upsert(
@@ -106,7 +107,7 @@ def append_stream(
     The first run fixes the number of ``state_partitions``, by default the session's.
     """
     sink = stream.writeStream.format("parquet").option("path", f"{warehouse.root}/{name}")
-    return _drain(sink, warehouse, name, state_partitions)
+    return drain(sink, warehouse, name, state_partitions)
 
 
 def read_appended(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +14,22 @@ from pricehouse.defaults import LOCAL_CURRENCY
 from pricehouse.functions.dates import time_literal
 from pricehouse.operators.facts import as_facts, key_to_own_date, with_load_actions
 from pricehouse.operators.grouping import greatest_per
+from pricehouse.operators.payloads import PRODUCT_ID_PREFIX
 from pricehouse.operators.rejects import first_reason
 from pricehouse.operators.scd2 import replay_days
-from pricehouse.plans.daily import DailyExtract, day_batch_id, loaded_days
+from pricehouse.plans.daily import DailyExtract, DailyRules, day_batch_id, loaded_days
 from pricehouse.session import side_by_side
 from pricehouse.sources import star
-from pricehouse.sources.landing import stream_landed
-from pricehouse.sources.tables import read_table
-from pricehouse.sources.warehouse import Batch
+from pricehouse.sources.landing import reread_landed, stream_landed
+from pricehouse.sources.tables import read_ratings
+from pricehouse.sources.warehouse import Batch, Snapshot, Warehouse
 from pricehouse.streaming.replay import DELIVERIES, replay_payloads
-from pricehouse.streaming.runner import commit_each_batch
+from pricehouse.streaming.runner import commit_each_batch, stream_table
+
+log = logging.getLogger(__name__)
 
 WAREHOUSE_LOAD = "warehouse_load"
+RATED_LOAD = "rated_load"
 
 
 def _versions_by_day(batch: Batch, first_day: date) -> DataFrame:
@@ -47,24 +53,79 @@ def _load_star(batch: Batch, first_day: date, staged: DataFrame) -> None:
     side_by_side(batch.spark, lambda: star.verify_one_current(batch), append_facts)
 
 
-def load_days(batch: Batch, payloads: DataFrame, local_currency: str = LOCAL_CURRENCY) -> None:
-    """Load any number of days in one pass, with the outcome of one daily run per day.
+@dataclass(frozen=True)
+class _DayStream:
+    """Loads any number of days per commit, with the outcome of one daily run per day.
 
-    A day on which a feed gave no rows is quarantined. So are payloads for a day that is not
-    after the last one loaded, because history is not rewritten.
+    It keeps a table of the files that it has received. Those of days after the last one loaded are
+    read again, which completes a day that lands in parts and reloads one that was rolled back.
     """
-    extract = DailyExtract.parse(payloads, local_currency)
-    last_loaded = max(loaded_days(batch, local_currency), default=None)
-    late = [day for day in extract.counts if last_loaded and day <= last_loaded]
-    days = [day for day in extract.counts if day not in late and not extract.missing_feeds(day)]
-    day = F.col("price_date")
-    reason = first_reason({"late_for_its_day": day.isin(late), "incomplete_day": ~day.isin(days)})
-    if not days:
-        extract.quarantine(batch, reason)
-        return
-    extract.load(batch, days, partial(_load_star, batch, min(days)), set_aside=reason)
-    for loaded in days:
-        batch.record(day_batch_id(loaded, local_currency))
+
+    warehouse: Warehouse
+    name: str
+    rules: DailyRules
+
+    def run(self, data_dir: str, archive: str, landing: str | None, deliveries: int) -> DataFrame:
+        """Catch up with ``landing`` or else the archive; return the facts of all loaded days."""
+        if landing is not None:
+            self._catch_up(landing)
+        else:
+            payloads = stream_table(self.warehouse.spark, data_dir, archive)
+            for inbox in replay_payloads(payloads, self.warehouse, self.name, deliveries):
+                self._catch_up(inbox)
+        state = self.warehouse.snapshot()
+        load_times = map(time_literal, set(loaded_days(state, self.rules.local_currency).values()))
+        facts = state.table(star.FACTS).filter(F.col("loaded_at").isin(*load_times))
+        return with_load_actions(facts, star.dimension(state))
+
+    def _catch_up(self, landing: str) -> None:
+        before = self.warehouse.snapshot()
+        stream = stream_landed(before.spark, landing)
+        commit_each_batch(stream, self.warehouse, self.name, partial(self._receive, landing))
+        had_no_news = self.warehouse.snapshot().commit == before.commit
+        if had_no_news and (waiting := self._waiting(before, landing)):
+            extract = DailyExtract.parse(*waiting, self.rules)
+            if self._complete_days(before, extract):
+                self.warehouse.apply(partial(self._load, extract))
+
+    def _receive(self, landing: str, batch: Batch, payloads: DataFrame) -> None:
+        payloads = reduce(DataFrame.union, self._waiting(batch, landing), payloads)
+        extract = DailyExtract.parse(payloads, self.rules)
+        batch.append(f"{self.name}_files", extract.entries.select("price_date", "file").distinct())
+        self._load(extract, batch)
+
+    def _last_loaded(self, state: Snapshot) -> date:
+        return max(loaded_days(state, self.rules.local_currency), default=date.min)
+
+    def _waiting(self, state: Snapshot, landing: str) -> list[DataFrame]:
+        """The payloads received earlier for days that are not loaded yet, if there are any."""
+        if not state.has_table(f"{self.name}_files"):
+            return []
+        is_open = F.col("price_date") > self._last_loaded(state).isoformat()
+        files = {row.file for row in state.table(f"{self.name}_files").filter(is_open).collect()}
+        return [reread_landed(state.spark, landing, sorted(files))] if files else []
+
+    def _complete_days(self, state: Snapshot, extract: DailyExtract) -> list[date]:
+        last = self._last_loaded(state)
+        return [day for day in extract.counts if day > last and not extract.missing_feeds(day)]
+
+    def _load(self, extract: DailyExtract, batch: Batch) -> None:
+        """Load the complete days. An incomplete one waits, until a later day is loaded.
+
+        Then it is quarantined, as are payloads that come after their day: history is not rewritten.
+        """
+        last, days = self._last_loaded(batch), self._complete_days(batch, extract)
+        newest, day = max(days, default=last), F.col("price_date")
+        for waiting in sorted(each for each in extract.counts if each > newest):
+            log.warning("%s waits for %s", waiting, ", ".join(extract.missing_feeds(waiting)))
+        settled = replace(extract, entries=extract.entries.filter(day <= newest.isoformat()))
+        reasons = {"late_for_its_day": day <= last.isoformat(), "incomplete_day": ~day.isin(days)}
+        if not days:
+            settled.quarantine(batch, first_reason(reasons))
+            return
+        settled.load(batch, days, partial(_load_star, batch, min(days)), first_reason(reasons))
+        for loaded in days:
+            batch.record(day_batch_id(loaded, self.rules.local_currency))
 
 
 def stream_warehouse_load(
@@ -78,26 +139,13 @@ def stream_warehouse_load(
 ) -> DataFrame:
     """Load the days that have landed since the last run, and return the facts of all loaded days.
 
-    Days must land whole and in date order. Without a ``landing`` zone, the archived responses in
-    ``data_dir`` are replayed in ``deliveries`` parts, with the stream restarted for each.
+    Days must land in date order; one that lacks a feed waits for it until a later day is complete.
+    Without a ``landing`` zone, the new files of the archive in ``data_dir`` are replayed in
+    ``deliveries`` parts, with the stream restarted for each.
     """
     warehouse = star.open_star(spark, data_dir, target)
-
-    def catch_up(folder: str) -> None:
-        work = partial(load_days, local_currency=local_currency)
-        commit_each_batch(stream_landed(spark, folder), warehouse, WAREHOUSE_LOAD, work)
-
-    if landing is not None:
-        catch_up(landing)
-    else:
-        inbox = f"{warehouse.root}/inbox/{WAREHOUSE_LOAD}"
-        for _ in replay_payloads(read_table(spark, data_dir, "rate_payloads"), inbox, deliveries):
-            catch_up(inbox)
-
-    state = warehouse.snapshot()
-    load_times = set(loaded_days(state, local_currency).values())
-    facts = state.table(star.FACTS).filter(F.col("loaded_at").isin(*map(time_literal, load_times)))
-    return with_load_actions(facts, star.dimension(state)).select(
+    stream = _DayStream(warehouse, WAREHOUSE_LOAD, DailyRules(local_currency))
+    return stream.run(data_dir, "rate_payloads", landing, deliveries).select(
         "sale_id",
         "product_key",
         "product_id",
@@ -110,3 +158,39 @@ def stream_warehouse_load(
         "fx_rate",
         "price_local",
     )
+
+
+def rated_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    local_currency: str = LOCAL_CURRENCY,
+    product_prefix: str = PRODUCT_ID_PREFIX,
+    extras_prefix: str = PRODUCT_ID_PREFIX,
+    ratings: str | None = None,
+    landing: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Load all newly landed days so that volumes and ratings reach the facts; return the facts.
+
+    This is ``stream_warehouse_load`` for a source whose extras name the products' own codes. A
+    product with an extras row takes its volume, and the rating in force on that day. By default
+    it reads the ``paired_payloads`` and ``ratings`` tables of ``data_dir``.
+    """
+    decisions = read_ratings(spark, data_dir, ratings)
+    rules = DailyRules(local_currency, product_prefix, extras_prefix, decisions)
+    stream = _DayStream(star.open_star(spark, data_dir, target), RATED_LOAD, rules)
+    return stream.run(data_dir, "paired_payloads", landing, deliveries=1).select(
+        "sale_id",
+        "product_key",
+        "product_id",
+        "date_key",
+        "action",
+        "valid_from",
+        "base_price",
+        "price_usd",
+        "fx_rate",
+        "price_local",
+        "volume",
+        "rating",
+    )

@@ -2,4 +2,6 @@
 
 from pricehouse.plans.daily_sql import loaded_facts
 
-ALL_DAYS_FACTS = loaded_facts()
+ALL_DAYS_FACTS = f"SELECT * EXCLUDE (volume, rating) FROM ({loaded_facts()})"
+
+RATED_FACTS = f"SELECT * EXCLUDE (valid_to) FROM ({loaded_facts(paired=True)})"

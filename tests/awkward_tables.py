@@ -110,6 +110,23 @@ class _Maker:
             )
         return self.with_repeats(rows)
 
+    def ratings(self) -> list[dict]:
+        ids = [
+            prefix + code for prefix in ("CURR_", "CRYPTO_") for code in ("X", "x", "Y", "K", "L")
+        ]
+        rows = []
+        for _ in range(120):
+            number = self.random.randint(28, 46)
+            rows.append(
+                {
+                    "product_id": self.mostly(self.random.choice(ids), None, share=0.05),
+                    "rating": self.mostly(self.random.choice("AB"), None, "", "under review"),
+                    "rated_on": self.mostly(day(number), None, share=0.05),
+                    "loaded_at": self.arrival(number),
+                }
+            )
+        return self.with_repeats(rows)
+
     def measures(self) -> dict:
         return {
             "price_usd": self.stored_price(),
@@ -208,11 +225,11 @@ class _Maker:
 
 
 def write_awkward_tables(tables: Tables, seed: int) -> str:
-    """Fill a data folder with all seven tables, and return its path."""
+    """Fill a data folder with all the tables, and return its path."""
     maker = _Maker(seed)
     for name in ("products", "fx_rates", "extras", "staging"):
         rows = getattr(maker, name)()
         tables.add(name, *rows[::2]).add(name, *rows[1::2])
-    for name in ("dim_product", "fact_sales", "rate_payloads"):
+    for name in ("dim_product", "fact_sales", "rate_payloads", "ratings"):
         tables.add(name, *getattr(maker, name)())
-    return tables.path
+    return tables.add("paired_payloads", *maker.rate_payloads()).path

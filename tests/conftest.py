@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from pricehouse.session import build_session
+from pricehouse.session import build_session, session_settings
+from pricehouse.sources.database import SETTINGS_PREFIX, Database
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Tables, large_input_paths
 
@@ -60,3 +62,16 @@ def target(tmp_path) -> str:
 def as_if_large(spark):
     with large_input_paths(spark):
         yield
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory database inside the test's own JVM, as the development target."""
+    discard = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", discard)
+    settings = {
+        f"{SETTINGS_PREFIX}.development.url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
+        f"{SETTINGS_PREFIX}.development.schema": "2024 prices",
+    }
+    with session_settings(spark, settings):
+        yield Database.from_settings(spark)

@@ -114,7 +114,7 @@ class Tables:
 
 @contextmanager
 def large_input_paths(spark: SparkSession) -> Iterator[None]:
-    """Send small inputs down the paths for large ones: no broadcast, salting and narrowing."""
+    """Forbid broadcasts, and let a few rows make a key hot or a group large."""
     with (
         session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         mock.patch.object(skew, "MIN_SLICE_ROWS", 3),

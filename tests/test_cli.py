@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from pricehouse import cli
 from tests.support import at, day, values
 
@@ -11,7 +13,9 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert "95% of it" in " ".join(parser.format_help().split())
     parse = parser.parse_args
     assert parse(["roll_back_warehouse", "d", "--cutoff", "2024-01-05T06:00"]).cutoff == at(5, 6)
-    assert parse(["scd2_merge", "d", "--strict"]).strict
+    assert parse(["scd2_merge", "d", "--run-date", "2024-01-05", "--strict"]).strict
+    with pytest.raises(SystemExit):
+        parse(["roll_back_warehouse", "d"])
     options = parse(["compare_price_tolerances", "d", "--tolerances", "0.1", "2"])
     assert options.tolerances == [Decimal("0.1"), Decimal(2)]
 

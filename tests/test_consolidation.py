@@ -123,7 +123,7 @@ def test_files_with_different_columns_are_read_together(spark, tables):
     newer = {"product_id": ["Q"], "price_usd": [2.0], "price_date": [day(1)], "venue": ["X"]}
     tables.add("products", {}).add_file("products", pa.table(newer))
     tables.add("fx_rates", {}).add("extras", {})
-    prices = transform.consolidate_prices(spark, tables.path, evolving=True)
+    prices = transform.consolidate_prices(spark, tables.path, run_date=day(121), evolving=True)
     assert values(prices, "product_id", "name", "venue", "price_local") == [
         ("P", "n", "N/A", 1000),
         ("Q", "N/A", "X", 2000),
@@ -133,7 +133,9 @@ def test_files_with_different_columns_are_read_together(spark, tables):
 def test_the_transform_stage_writes_prices_summary_and_categories(spark, tables, target):
     tables.add("products", {}, {"price_usd": 4}, {"price_usd": 2, "category": None})
     tables.add("fx_rates", {}).add("extras", {})
-    [summary] = transform.consolidate_with_summary(spark, tables.path, target=target).collect()
+    [summary] = transform.consolidate_with_summary(
+        spark, tables.path, run_date=day(121), target=target
+    ).collect()
     assert (summary.row_count, summary.usd_median, summary.local_max) == (3, 2, 4000)
     state = Warehouse(spark, target).snapshot()
     columns = state.table(transform.CONSOLIDATED).columns
@@ -144,9 +146,9 @@ def test_the_transform_stage_writes_prices_summary_and_categories(spark, tables,
 def test_a_missing_or_empty_feed_fails(spark, tables):
     tables.add("products", {}).add("fx_rates", {})
     with pytest.raises(EmptyInputError, match="extras is missing"):
-        transform.consolidate_prices(spark, tables.path)
+        transform.consolidate_prices(spark, tables.path, run_date=day(121))
     with pytest.raises(EmptyInputError, match="extras has no rows"):
-        transform.consolidate_prices(spark, tables.add("extras").path)
+        transform.consolidate_prices(spark, tables.add("extras").path, run_date=day(121))
     assert values(transform.cleaning_stats(spark, tables.path))[0] == ("extras", 0, 0, 0, 0, 0, 0)
     tables.add("extras", {"price_date": day(0)})
     with pytest.raises(EmptyInputError, match="extras has no rows"):

@@ -7,14 +7,14 @@ from unittest import mock
 import pytest
 
 from pricehouse.errors import EmptyInputError, IntegrityError, RejectedRowsError
-from pricehouse.plans import backfill, dimensional
+from pricehouse.plans import backfill, dimensional, dimensional_sql
 from pricehouse.plans.audits import check_orphan_facts, check_version_intervals
 from pricehouse.plans.dimensional import StagedLoad
 from pricehouse.plans.staging import load_staging
 from pricehouse.sources import star
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Warehouse
-from tests.support import Tables, at, day, frame, quarantined, values
+from tests.support import Tables, assert_matches_sql, at, day, frame, quarantined, values
 
 # Each product's staged rows, against a stored version ("n", "c", 1.0000), and the numbers of
 # versions and facts that it should end up with.
@@ -69,16 +69,18 @@ def test_each_kind_of_staged_row(spark, cases_dir, target):
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, cases_dir, target):
-    merged = values(dimensional.scd2_merge(spark, cases_dir, target=target))
-    assert values(dimensional.scd2_merge(spark, cases_dir, target=target)) == merged
+    merged = values(dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target))
+    assert values(
+        dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target)
+    ) == merged
     assert len(quarantined(spark, target)) == 5
     later = dimensional.scd2_merge(spark, cases_dir, run_date=day(40), target=target)
     assert values(later) == merged
 
 
 def test_a_change_to_null_counts_only_when_asked(spark, cases_dir, target):
-    dimensional.scd2_merge(spark, cases_dir, target=target)
-    touched = dimensional.scd2_merge_null_safe(spark, cases_dir, target=target)
+    dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target)
+    touched = dimensional.scd2_merge_null_safe(spark, cases_dir, run_date=day(31), target=target)
     assert values(touched, "action", "name") == [("closed", "n"), ("opened", None)]
     again = dimensional.scd2_merge_null_safe(spark, cases_dir, run_date=day(40), target=target)
     assert again.isEmpty()
@@ -86,7 +88,7 @@ def test_a_change_to_null_counts_only_when_asked(spark, cases_dir, target):
 
 def test_a_strict_merge_publishes_nothing_if_a_row_is_rejected(spark, cases_dir, target):
     with pytest.raises(RejectedRowsError):
-        dimensional.scd2_merge(spark, cases_dir, target=target, strict=True)
+        dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target, strict=True)
     assert read_table(spark, target, "dim_product").count() == len(CASES)
 
 
@@ -95,7 +97,7 @@ def test_a_second_current_version_is_never_published(spark, cases_dir, target):
         return current.union(current.selectExpr("NULL", *current.columns[1:]))
 
     with mock.patch.object(dimensional, "merge_batch", doubling), pytest.raises(IntegrityError):
-        dimensional.load_facts(spark, cases_dir, target=target)
+        dimensional.load_facts(spark, cases_dir, run_date=day(31), target=target)
     assert read_table(spark, target, "dim_product").count() == len(CASES)
     assert read_table(spark, target, "fact_sales").count() == 1
 
@@ -103,7 +105,9 @@ def test_a_second_current_version_is_never_published(spark, cases_dir, target):
 def test_restaged_rows_add_no_facts_but_a_new_batch_of_the_same_day_does(spark, tmp_path, target):
     for number, price in enumerate([1, 1, 2]):
         feeds = Tables(tmp_path / str(number)).add("products", {"price_usd": price})
-        load_staging(spark, feeds.add("fx_rates", {}).add("extras", {}).path, target=target)
+        load_staging(spark, feeds.add(
+            "fx_rates", {}
+        ).add("extras", {}).path, run_date=day(121), target=target)
         dimensional.load_facts(spark, target, run_date=day(2), target=target)
     assert values(read_table(spark, target, "fact_sales"), "price_usd") == [1, 2]
     dimension = read_table(spark, target, "dim_product")
@@ -113,12 +117,21 @@ def test_restaged_rows_add_no_facts_but_a_new_batch_of_the_same_day_does(spark,
 def test_a_new_version_does_not_take_the_key_of_an_orphaned_fact(spark, tables):
     tables.add("staging", {"product_id": "new"}).add("dim_product", {})
     tables.add("fact_sales", *({"product_key": key} for key in range(2, 30)))
-    assert values(dimensional.load_facts(spark, tables.path), "product_key") >= [30]
+    assert values(
+        dimensional.load_facts(spark, tables.path, run_date=day(31)), "product_key"
+    ) >= [30]
+
+
+def test_a_load_that_failed_halfway_counts_once_when_run_again(spark, awkward_dir, target):
+    with mock.patch.object(star, "append_facts", side_effect=OSError), pytest.raises(OSError):
+        dimensional.load_staged(spark, awkward_dir, day(31), target)
+    totals = dimensional.fact_totals(dimensional.load_staged(spark, awkward_dir, day(31), target))
+    assert_matches_sql(totals, awkward_dir, dimensional_sql.FACT_TOTALS)
 
 
 def test_an_empty_batch_loads_nothing(spark, tables):
     tables.add("staging").add("dim_product", {})
-    [status] = dimensional.dimensional_load_status(spark, tables.path).collect()
+    [status] = dimensional.dimensional_load_status(spark, tables.path, run_date=day(31)).collect()
     assert status[1:-1] == (1, 0, 0, 0, 0, 0, 0)
 
 
@@ -129,6 +142,12 @@ def test_small_steps_add_up_against_the_base_price(spark, tables):
     assert values(versions, "valid_from", "valid_to") == [(day(1), day(2)), (day(3), None)]
 
 
+def test_a_history_of_years_opens_every_version(spark, tables):
+    creeping = ({"price_date": day(n), "price_usd": 1 + n * 0.004} for n in range(1500))
+    versions = backfill.scd2_backfill(spark, tables.add("products", *creeping).path)
+    assert values(versions, "valid_from") == [day(n) for n in range(0, 1500, 3)]
+
+
 def test_a_backfill_equals_one_merge_per_day_and_is_repeatable(spark, tables, target):
     generator = random.Random(3)
     days = {
@@ -161,16 +180,18 @@ def test_a_backfill_commits_once_and_accounts_for_every_row(spark, tables, targe
     tables.add("products", *quotes, {"name": "x" * 201}).add("fx_rates", {})
     tables.add("dim_product", {"valid_from": day(5)}).add("fact_sales", {})
     with pytest.raises(EmptyInputError):
-        backfill.backfill_warehouse(spark, tables.path, target=target)
+        backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
     tables.add("extras", {})
     with mock.patch.object(star, "append_facts", side_effect=OSError), pytest.raises(OSError):
-        backfill.backfill_warehouse(spark, tables.path, target=target)
+        backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
     assert read_table(spark, target, "dim_product").count() == 1
 
-    facts = backfill.backfill_warehouse(spark, tables.path, target=target)
+    facts = backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
     assert values(facts, "date_key", "base_price") == [(20240105, 1), (20240109, 9)]
     commit = Warehouse(spark, target).snapshot().commit
-    assert values(backfill.backfill_warehouse(spark, tables.path, target=target)) == values(facts)
+    assert values(
+        backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
+    ) == values(facts)
     assert Warehouse(spark, target).snapshot().commit == commit
     assert quarantined(spark, target) == ["name_too_long", "no_price_date", "no_valid_version"]
 

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pricehouse import sample_runs
 from pricehouse.analytics import conversions, feed_health, history, price_series, star_reports
 from pricehouse.operators.payloads import extract_feed
-from pricehouse.plans import audits, dimensional, transform
+from pricehouse.plans import audits, dimensional
 from pricehouse.sources import star
 from pricehouse.sources.landing import land_payloads, read_landed
 from pricehouse.sources.tables import read_table
@@ -27,7 +28,7 @@ def plan(capsys):
 @pytest.mark.parametrize(
     "job",
     [
-        transform.consolidate_prices,
+        sample_runs.consolidate_prices,
         dimensional.detect_product_changes,
         dimensional.unmatched_staged_versions,
         audits.check_orphan_facts,
@@ -44,6 +45,16 @@ def test_no_broadcast_is_forced_and_no_join_lacks_a_key(spark, awkward_dir, plan
     assert not re.search("Broadcast|Cartesian|EvalPython", plan(job(spark, awkward_dir)))
 
 
+def test_consolidation_scans_the_quotes_once_even_if_extras_are_hot(
+    spark, tables, plan, as_if_large
+):
+    tables.add("products", {}).add("fx_rates", {}).add(
+        "extras", *({"volume": n} for n in range(50))
+    )
+    text = plan(sample_runs.consolidate_prices(spark, tables.path), "formatted")
+    assert "_salt" in text and text.count("/products.parquet]") == 1
+
+
 def test_extraction_and_rebasing_need_no_shuffle(spark, awkward_dir, plan):
     payloads = read_table(spark, awkward_dir, "rate_payloads")
     assert "Exchange" not in plan(extract_feed(payloads, "products", 7))
@@ -57,7 +68,7 @@ def test_a_day_of_payloads_is_found_by_its_folder(spark, awkward_dir, plan):
 
 
 def test_currency_and_date_filters_reach_the_scans(spark, awkward_dir, plan):
-    text = plan(transform.consolidate_history_by_product(spark, awkward_dir), "formatted")
+    text = plan(sample_runs.consolidate_history_by_product(spark, awkward_dir), "formatted")
     assert "EqualTo(quote_currency,ARS)" in text
     assert text.count("GreaterThanOrEqual(price_date,2024-04-24)") == 3
 
@@ -70,7 +81,7 @@ def test_closes_read_four_columns_and_rankings_are_cut_before_the_shuffle(spark,
 
 
 def test_a_load_rewrites_neither_closed_versions_nor_stored_facts(spark, awkward_dir, target):
-    dimensional.load_facts(spark, awkward_dir, target=target)
+    dimensional.load_facts(spark, awkward_dir, run_date=day(31), target=target)
     before, after = (Warehouse(spark, target).snapshot(number) for number in (1, 2))
     for table in (star.CLOSED, star.FACTS):
         assert set(before.table(table).inputFiles()) < set(after.table(table).inputFiles())

@@ -1,16 +1,20 @@
 """What the repair jobs write, and that running them again has no further effect."""
 
+import re
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricehouse.plans import repairs
-from pricehouse.plans.audits import check_version_intervals
+from pricehouse.errors import EmptyInputError
+from pricehouse.operators.validity import validity_spans
+from pricehouse.plans import backfill, dimensional, repairs
+from pricehouse.plans.audits import check_orphan_facts, check_version_intervals
 from pricehouse.session import session_settings
-from pricehouse.sources.tables import read_table
+from pricehouse.sources.tables import read_star, read_table
 from pricehouse.sources.warehouse import Warehouse
-from tests.support import at, day, values
+from tests.support import Tables, at, day, frame, values
 
 
 def by_key(spark, folder, table):
@@ -67,19 +71,119 @@ def test_only_products_unseen_for_over_thirty_days_expire(spark, tables, target)
     starts = {"has a fact": 0, "gone": 0, "on the limit": 1, "staged": 0}
     tables.add("dim_product", *({"product_id": p, "valid_from": day(n)} for p, n in starts.items()))
     tables.add("fact_sales", {}, {"date_key": 20241399}).add("staging", {"product_id": "staged"})
-    expired = repairs.expire_absent_products(spark, tables.path, target=target)
+    expired = repairs.expire_absent_products(spark, tables.path, run_date=day(31), target=target)
     assert values(expired) == [(2, "gone", day(0), day(30), day(0), 31)]
     dimension = read_table(spark, target, "dim_product")
     assert values(dimension, "product_key", "is_current") == [(1, 1), (2, 0), (3, 1), (4, 1)]
-    assert repairs.expire_absent_products(spark, tables.path, target=target).isEmpty()
-
-
-def test_repaired_histories_have_no_overlaps_or_wrong_flags(spark, awkward_dir, target):
-    fixes = repairs.repair_version_intervals(spark, awkward_dir, target=target)
-    before, after = (by_key(spark, folder, "dim_product") for folder in (awkward_dir, target))
+    assert repairs.expire_absent_products(
+        spark, tables.path, run_date=day(31), target=target
+    ).isEmpty()
+
+
+@pytest.mark.parametrize("tables_dir", ["awkward_dir", "sample_dir"])
+def test_repairing_intervals_adds_no_problem_and_changes_no_lookup(
+    request, spark, tables_dir, target
+):
+    folders = request.getfixturevalue(tables_dir), target
+    fixes = repairs.repair_version_intervals(spark, folders[0], target=target)
+    before, after = (by_key(spark, folder, "dim_product") for folder in folders)
     assert before.keys() == after.keys()
     changed = sorted(key for key in before if before[key] != after[key])
     assert changed == values(fixes, "product_key")
-    found, left = (check_version_intervals(spark, folder) for folder in (awkward_dir, target))
-    assert set(values(found, "problem")) - set(values(left, "problem")) == {"overlap", "flag"}
-    assert repairs.repair_version_intervals(spark, awkward_dir, target=target).isEmpty()
+    audits = (check_version_intervals(spark, folder) for folder in folders)
+    found, left = (set(values(audit, "product_key", "problem")) for audit in audits)
+    assert left < found
+    spans = (validity_spans(read_table(spark, folder, "dim_product")) for folder in folders)
+    old, new = (values(each, "product_key", "span_first", "span_last") for each in spans)
+    assert old == new
+    assert repairs.repair_version_intervals(spark, folders[0], target=target).isEmpty()
+
+
+def test_inverted_successors_and_nested_versions_cut_nothing(spark, tables):
+    def version(product, first, last, flag=0):
+        dates = {"valid_from": day(first), "valid_to": last and day(last)}
+        return {"product_id": product, "is_current": flag, **dates}
+
+    tables.add(
+        "dim_product",
+        *(version("inverted successor", 1, None, 1), version("inverted successor", 9, 8)),
+        *(version("nested", 1, 30), version("nested", 5, 8), version("nested", 20, None, 1)),
+        *(version("left open", 1, None, 1), version("left open", 5, None)),
+        version("only flag", 1, 5, 1),
+    )
+    fixes = repairs.repair_version_intervals(spark, tables.path)
+    expected = [(3, day(19), 0), (6, day(4), 0), (7, None, 1)]
+    assert values(fixes, "product_key", "new_valid_to", "new_is_current") == expected
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A warehouse with feeds, staging and two loads: of January and February, then of March."""
+    folder = tmp_path_factory.mktemp("loaded")
+    root = str(folder / "a warehouse")
+    for number, days in enumerate([(1, 40), (70,)]):
+        rows = [{"price_date": day(n), "price_usd": 1 + number} for n in days]
+        staged = Tables(folder / str(number)).add("staging", *rows)
+        dimensional.load_facts(spark, staged.path, run_date=day(days[0]), target=root)
+
+    def add_inputs(batch):
+        batch.replace("staging", frame(spark, "staging", *rows))
+        batch.replace("fx_rates", frame(spark, "fx_rates", {"fx_rate": 7, "price_date": day(40)}))
+        for feed in ("products", "extras"):
+            batch.replace(feed, frame(spark, feed, {}))
+
+    Warehouse(spark, root).apply(add_inputs)
+    return root
+
+
+@pytest.mark.parametrize(
+    "job, options, added",
+    [
+        (dimensional.load_facts, {"run_date": day(70)}, 0),
+        (dimensional.dimensional_load_status, {"run_date": day(71)}, 1),
+        (dimensional.scd2_merge, {"run_date": day(71)}, 0),
+        (dimensional.scd2_merge_null_safe, {"run_date": day(71)}, 0),
+        (backfill.scd2_backfill, {}, 0),
+        (backfill.backfill_warehouse, {"run_date": day(71)}, 1),
+        (backfill.rebuild_product_history, {}, 0),
+        (repairs.remove_rerun_facts, {}, 0),
+        (repairs.cluster_facts, {}, 0),
+        (repairs.rekey_late_facts, {}, 0),
+        (repairs.restate_local_prices, {}, 0),
+        (repairs.expire_absent_products, {"run_date": day(71)}, 0),
+        (repairs.repair_version_intervals, {}, 0),
+        (repairs.roll_back_warehouse, {"cutoff": datetime.max}, 0),
+    ],
+)
+def test_a_warehouse_can_stand_in_for_the_tables(spark, loaded, target, job, options, added):
+    job(spark, loaded, target=target, **options)
+    dimension, facts = read_star(spark, target)
+    assert dimension.count() == 2
+    assert len(set(values(facts.join(dimension, "product_key"), "sale_id"))) == 3 + added
+
+
+def test_a_repair_fails_if_its_table_is_missing(spark, tables):
+    with pytest.raises(EmptyInputError, match="fact_sales is missing"):
+        repairs.remove_rerun_facts(spark, tables.add("dim_product", {}).path)
+
+
+def months_in_place(spark, source, target):
+    old, new = (
+        set(read_table(spark, each, "fact_sales").inputFiles()) for each in (source, target)
+    )
+    return {re.search(r"part=(\d+)", file)[1] for file in old & new}
+
+
+def test_restating_a_day_leaves_the_other_months_files_in_place(spark, loaded, target):
+    assert repairs.restate_local_prices(spark, loaded, target=target).count() == 1
+    assert values(read_table(spark, target, "fact_sales"), "fx_rate") == [7, 1000, 1000]
+    assert months_in_place(spark, loaded, target) == {"202401", "202403"}
+
+
+def test_a_rollback_across_a_rebuild_restores_the_earlier_files(spark, loaded, target):
+    second_load = max(Warehouse(spark, loaded).snapshot().run_times().values())
+    backfill.rebuild_product_history(spark, loaded, target=target)
+    left = repairs.roll_back_warehouse(spark, target, cutoff=second_load, target=target)
+    assert values(left, "valid_from", "reopened", "fact_count") == [(day(1), True, 2)]
+    assert check_orphan_facts(spark, target).isEmpty()
+    assert months_in_place(spark, loaded, target) == {"202401", "202402"}

@@ -8,15 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pricehouse.operators.joins import lookup_join
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.operators.ranking import with_position
-from pricehouse.operators.skew import (
-    BLOCK,
-    hot_keys,
-    lookup_join,
-    many_to_many_join,
-    with_max_before,
-)
+from pricehouse.operators.skew import BLOCK, hot_keys, many_to_many_join, with_max_before
 from pricehouse.operators.validity import lookup_as_of
 from pricehouse.session import session_settings
 from tests.support import day, frame, values
@@ -45,22 +40,28 @@ def test_only_oversized_keys_are_hot(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+def test_a_lookup_join_equals_a_plain_one(spark, skewed, how):
     lookup = spark.range(900).selectExpr("nullif(id div 2, 7) AS key", "id AS found")
     plain = skewed.join(lookup, "key", how)
     assert values(lookup_join(skewed, lookup, ["key"], how), *plain.columns) == values(plain)
 
 
-def test_salting_spreads_even_exact_copies(spark, skewed):
-    copies, lookup = skewed.select("key"), spark.range(ROWS).selectExpr("id AS key", "1 AS found")
-    assert largest_partition(spark, copies.join(lookup, "key")) > ROWS / 2
-    assert largest_partition(spark, lookup_join(copies, lookup, ["key"])) < ROWS / 3
+def test_a_hot_key_is_split_even_against_an_aggregate_by_that_key(spark, skewed):
+    counts = skewed.groupBy("key").count()
+    a_kilobyte_is_large = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, a_kilobyte_is_large):
+        assert largest_partition(spark, skewed.join(counts, "key")) > ROWS / 2
+        assert largest_partition(spark, lookup_join(skewed, counts, ["key"])) < ROWS / 3
 
 
 def test_keys_that_are_hot_on_the_right_are_spread_too(spark, skewed):
     right = skewed.withColumn("key", F.expr("if(id % 10 = 1, NULL, key)"))
     left = spark.range(40).selectExpr("nullif(id div 2, 7) AS key", "id AS own")
-    joined = many_to_many_join(left, right, ["key"], left, right)
+    joined = many_to_many_join(left, right, ["key"], right)
     assert values(joined) == values(left.join(right, "key", "left"))
     assert largest_partition(spark, joined) < ROWS / 3
 

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pricehouse.errors import EmptyInputError, RejectedRowsError
 from pricehouse.functions.dates import utc_now
 from pricehouse.plans import staging
+from pricehouse.plans.dimensional import load_facts
+from pricehouse.plans.provisioning import create_warehouse_tables
+from pricehouse.plans.repairs import roll_back_warehouse
 from pricehouse.schemas import SCHEMAS, WAREHOUSE_TABLES
 from pricehouse.session import session_settings
 from pricehouse.sources.database import SETTINGS_PREFIX, Database, read_database_table, reload_table
 from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import QUARANTINE, Warehouse
-from tests.support import Tables, frame, quarantined, values
+from tests.support import Tables, at, day, frame, quarantined, values
 
 
 @pytest.fixture
@@ -28,7 +31,7 @@ def one_quote(tables):
 def test_rows_that_do_not_fit_are_quarantined_whole(spark, one_quote, target, caplog):
     caplog.set_level(logging.INFO, "pricehouse")
     one_quote.add("products", {"name": "🌱" * 200}, {"name": "x" * 200 + " "}, {"price_usd": 1e13})
-    staged = staging.load_staging(spark, one_quote.path, target=target)
+    staged = staging.load_staging(spark, one_quote.path, run_date=day(121), target=target)
     assert values(staged, "name") == ["n", "🌱" * 200]
     assert set(values(staged, "volume")) == {Decimal("1.01")}
     records = dict(values(Warehouse(spark, target).table(QUARANTINE), "reason", "record"))
@@ -38,17 +41,21 @@ def test_rows_that_do_not_fit_are_quarantined_whole(spark, one_quote, target, ca
 
 
 def test_a_load_replaces_the_table_and_a_failed_one_leaves_it(spark, one_quote, target, tmp_path):
-    staging.load_staging(spark, one_quote.path, target=target)
+    staging.load_staging(spark, one_quote.path, run_date=day(121), target=target)
     other = Tables(tmp_path / "other").add("fx_rates", {}).add("extras", {})
     with pytest.raises(EmptyInputError):
-        staging.load_staging(spark, other.add("products").path, target=target)
+        staging.load_staging(spark, other.add("products").path, run_date=day(121), target=target)
     with pytest.raises(EmptyInputError):
-        staging.load_staging(spark, other.add("products", {"price_usd": 1e20}).path, target=target)
+        staging.load_staging(
+            spark, other.add("products", {"price_usd": 1e20}).path, run_date=day(121), target=target
+        )
     other.add("products", {"product_id": "Q"})
     with pytest.raises(RejectedRowsError):
-        staging.load_staging(spark, other.path, target=target, strict=True)
+        staging.load_staging(spark, other.path, run_date=day(121), target=target, strict=True)
     assert values(read_table(spark, target, "staging"), "product_id") == ["P"]
-    assert values(staging.load_staging(spark, other.path, target=target), "product_id") == ["Q"]
+    assert values(
+        staging.load_staging(spark, other.path, run_date=day(121), target=target), "product_id"
+    ) == ["Q"]
 
 
 def test_landing_again_replaces_the_landed_rows(spark, one_quote, target):
@@ -63,7 +70,7 @@ def test_tables_are_recreated_empty_with_comments_defaults_and_limits(spark, awk
     database = f"test_{uuid.uuid4().hex}"
 
     def create():
-        return staging.create_warehouse_tables(spark, awkward_dir, database=database, target=target)
+        return create_warehouse_tables(spark, awkward_dir, database=database, target=target)
 
     listing = values(create())
     assert {row[:3] for row in listing} == {
@@ -89,17 +96,33 @@ def test_tables_are_recreated_empty_with_comments_defaults_and_limits(spark, awk
     assert values(create()) == listing
 
 
-@pytest.fixture
-def database(spark):
-    """An in-memory database inside the test's own JVM, as the development target."""
-    discard = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", discard)
-    settings = {
-        f"{SETTINGS_PREFIX}.development.url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
-        f"{SETTINGS_PREFIX}.development.schema": "2024 prices",
-    }
-    with session_settings(spark, settings):
-        yield Database.from_settings(spark)
+def test_the_catalog_tables_show_every_commit_and_keep_their_definitions(
+    spark, awkward_dir, target
+):
+    options = {"database": f"test_{uuid.uuid4().hex}", "target": target}
+
+    def assert_shown():
+        for table in ("dim_product", "fact_sales"):
+            shown = spark.table(f"{options['database']}.{table}")
+            assert values(shown) == values(read_table(spark, target, table)) != []
+
+    create_warehouse_tables(spark, awkward_dir, **options)
+    describe = f"DESCRIBE {options['database']}.dim_product"
+    definition = spark.sql(describe).collect()
+    assert definition[1][:2] == ("product_id", "varchar(50)")
+    load_facts(spark, awkward_dir, run_date=day(31), target=target)
+    assert_shown()
+    roll_back_warehouse(spark, target, cutoff=at(10), target=target)
+    assert_shown()
+    assert spark.sql(describe).collect() == definition
+    assert set(values(create_warehouse_tables(spark, awkward_dir, **options), "row_count")) == {0}
+
+
+def test_a_missing_database_table_is_created_with_limits_and_a_load_time(spark, database):
+    stored = staging.through_database(frame(spark, "staging", {}).drop("loaded_at"), database)
+    assert stored.dtypes == frame(spark, "staging").dtypes and stored.first().loaded_at > at(1)
+    with pytest.raises(Exception, match="truncation"):
+        reload_table(frame(spark, "staging", {"rating": "x" * 21}), database, "staging")
 
 
 def test_a_database_reload_is_an_exact_round_trip(spark, database, tables, awkward_dir):

@@ -12,7 +12,7 @@ from pricehouse.plans.retries import with_retries
 from pricehouse.sources import storage
 from pricehouse.sources.tables import literal_rows, register_views
 from pricehouse.sources.warehouse import Warehouse
-from tests.support import values
+from tests.support import day, values
 
 
 def test_readers_see_a_batch_only_once_it_is_committed(spark, target):
@@ -41,7 +41,9 @@ def test_the_newest_commit_is_found_among_any_number(spark, target):
 
 
 def test_a_loaded_warehouse_can_be_queried_with_sql(spark, tables, target):
-    load_facts(spark, tables.add("staging", {}, {"product_id": None}).path, target=target)
+    load_facts(
+        spark, tables.add("staging", {}, {"product_id": None}).path, run_date=day(31), target=target
+    )
     register_views(spark, target)
     loaded = spark.sql("SELECT product_id FROM fact_sales JOIN dim_product USING (product_key)")
     assert values(loaded, "product_id") == ["P"]
