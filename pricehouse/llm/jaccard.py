@@ -210,8 +210,8 @@ class _Tile:
         first = np.unique(self.groups, return_index=True)[1]
         sizes, n_shared, lengths = self.sizes[first], self.n_shared[first], self.n_prefix[first]
         prefixes = [self.sets[member][:length] for member, length in zip(first, lengths)]
-        shingles, starts, absent = np.concatenate(prefixes), lengths.cumsum() - lengths, lengths.max()
-        positions = np.arange(len(shingles)) - np.repeat(starts, lengths)
+        shingles, starts = np.concatenate(prefixes), lengths.cumsum() - lengths
+        positions, absent = np.arange(len(shingles)) - np.repeat(starts, lengths), lengths.max()
         own_position = np.full(self.n_codes, absent, np.int64)
         for group in np.unique(self.groups[self.is_left]):
             own_position[prefixes[group]] = np.arange(lengths[group])

@@ -92,8 +92,12 @@ def repeated_lines(docs: DataFrame, long_run: LongRun) -> DataFrame:
     )
     extended, _ = materialize(extended, "runs")
     place = F.struct(*_DOCUMENT, "first")
-    origins = extended.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("copies"))
-    later = attach(extended, origins.filter("copies > 1"), ["run"]).filter(place != F.col("origin"))
+    origins = (
+        extended.groupBy("run")
+        .agg(F.min(place).alias("origin"), F.count("*").alias("copies"))
+        .filter("copies > 1")
+    )
+    later = attach(extended, origins, ["run"], where=place != F.col("origin"))
 
     numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return later.groupBy(_DOCUMENT).agg(F.sort_array(numbers).alias("numbers"))
@@ -138,8 +142,9 @@ def _extensions(lines: Column, matches: Column, long_run: LongRun) -> Column:
     """
 
     def of_size(size: int) -> Column:
-        leftwards = F.flatten(F.transform(matches, lambda match: F.sequence(match - size + 1, match)))
-        starts = F.filter(F.array_distinct(leftwards), lambda at: at.between(0, F.size(lines) - size))
+        leftwards = F.transform(matches, lambda match: F.sequence(match - size + 1, match))
+        starts = F.array_distinct(F.flatten(leftwards))
+        starts = F.filter(starts, lambda start: start.between(0, F.size(lines) - size))
         return F.transform(starts, lambda start: F.slice(lines, start + 1, size))
 
     def describe(run: Column) -> Column:

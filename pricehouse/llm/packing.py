@@ -101,7 +101,7 @@ def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[l
 
 
 def balance_steps(windows: Sequence[list[Piece]], step_sequences: int) -> list[list[list[Piece]]]:
-    """Group windows of one size into steps of similar attention cost, the sum of squared lengths."""
+    """Group equal windows into steps of similar attention cost, the sum of squared lengths."""
     by_cost = sorted(windows, key=lambda window: -sum(piece.length**2 for piece in window))
     return [by_cost[at : at + step_sequences] for at in range(0, len(by_cost), step_sequences)]
 
@@ -133,7 +133,7 @@ class _Stock:
 
 
 def _end_to_end(pieces: Sequence[Piece], size: int) -> list[list[Piece]]:
-    """Full windows of the pieces, cut where a window ends, and last the rest, which may be empty."""
+    """Full windows of the pieces, cut where a window ends, then the rest, which may be empty."""
     windows, gap = [[]], size
     for chunk, skip, length in pieces:
         while length:

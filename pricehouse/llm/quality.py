@@ -156,8 +156,8 @@ def text_counts(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(words(text), lambda tokens: bind(worded_lines, lambda lines: counted(tokens, lines)))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return bind(words(text), lambda tokens: bind(worded, lambda lines: counted(tokens, lines)))
 
 
 def _content() -> Column:
@@ -184,7 +184,7 @@ def _repeated_words(tokens: Column) -> Column:
     tags = F.transform(F.sequence(F.lit(0), last), tagged)
     suspects = _sharing_a_key(tags, lambda tag: F.shiftright(tag, 32))
     repeats = _sharing_a_key(F.transform(suspects, spelled), lambda item: item.phrase)
-    covered = F.transform(repeats, lambda item: F.sequence(item.start, item.start + _PHRASE_WORDS - 1))
+    covered = F.transform(repeats.start, lambda at: F.sequence(at, at + _PHRASE_WORDS - 1))
     return F.when(last > 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
@@ -192,9 +192,9 @@ def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another has too. Items must sort by their key first."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def has_equal(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_equal)
 
     return bind(F.sort_array(items), beside_an_equal)

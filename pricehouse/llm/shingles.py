@@ -108,8 +108,13 @@ def _total_bucket(tallies: pa.Table) -> pa.Table:
     shared = np.flatnonzero(totals > 1)
     counts = totals[shared].clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
     bounds = shared.searchsorted(bounds)
-    columns = [tallies["block"], tallies["bucket"], pack(keys[shared], bounds), pack(counts, bounds)]
-    return pa.table(columns, names=["block", "bucket", "keys", "counts"]).filter(np.diff(bounds) > 0)
+    columns = {
+        "block": tallies["block"],
+        "bucket": tallies["bucket"],
+        "keys": pack(keys[shared], bounds),
+        "counts": pack(counts, bounds),
+    }
+    return pa.table(columns).filter(np.diff(bounds) > 0)
 
 
 def _order_block(

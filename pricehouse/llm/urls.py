@@ -48,7 +48,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     def if_fits(rule: UrlRule) -> Column:
         on_host = F.concat(F.lit("."), "host").endswith("." + rule.host)
-        return F.when(on_host & F.col("path").startswith(rule.path), F.lit([rule.name, rule.verdict]))
+        on_path = F.col("path").startswith(rule.path)
+        return F.when(on_host & on_path, F.lit([rule.name, rule.verdict]))
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     winner = F.coalesce(*map(if_fits, longest_first), F.lit(None).cast("array<string>"))
@@ -75,7 +76,7 @@ def fit_url_model(
     learner = LogisticRegression(
         maxIter=25, regParam=regularisation, standardization=False, family="binomial"
     )
-    # A model fresh from fitting holds its session, and so cannot be sent to tasks. A loaded one can.
+    # A model fresh from fitting holds its session, so it cannot be sent to tasks. A loaded one can.
     path = f"{scratch_folder(labelled.sparkSession, 'urls')}/model"
     learner.fit(_with_features(sample, F.col("label"), n_features)).save(path)
     return LogisticRegressionModel.load(path)

@@ -10,7 +10,9 @@ import string
 def prose(n_words: int, seed: object, letters: str = string.ascii_lowercase) -> str:
     """Random words of three to seven letters, the same for the same seed."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(3, 7))) for _ in range(n_words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -67,7 +67,9 @@ def test_many_blocks_and_tiles_equal_every_pair(corpus, width, threshold):
 
 def test_the_threshold_is_inclusive_and_lookalikes_link_only_if_they_reach_it(corpus):
     first, second, third = (prose(size, size) for size in (8, 7, 5))
-    texts = [f"{first} a", f"{first} b", f"{second} c", f"{second} d", f"{third} e", f"{third} f", third]
+    texts = [
+        f"{first} a", f"{first} b", f"{second} c", f"{second} d", f"{third} e", f"{third} f", third
+    ]
     rows = sorted(link_documents(corpus(texts), Similarity(1, Fraction(4, 5))).collect())
     assert [row[2:] for row in rows] == [(0, 1), (0, 1), (2, 0), (3, 0), (4, 1), (4, 1), (4, 2)]
 
@@ -77,7 +79,9 @@ def test_odd_rows(corpus):
     rows = [(0, None, None, None), (1, ""), (2, " \n"), (3, "Two É"), (4, "two\tÉ"), (5, "two é")]
     rows += [(6, long_text), (6, long_text), (7, long_text + " more"), (None, "Two É")]
     docs = corpus(rows).withColumns({name: F.lit("extra") for name in ("block", "turn", "n_links")})
-    assert sorted(link_documents(docs).collect()) == every_pair(dict(row[:2] for row in rows[:-1]), 5, 0.8)
+    assert sorted(link_documents(docs).collect()) == every_pair(
+        dict(row[:2] for row in rows[:-1]), 5, 0.8
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 1, 2, 3, 5, 6, None])

@@ -1,5 +1,6 @@
 """Language identification by compression."""
 
+import random
 import zlib
 
 import pytest
@@ -12,8 +13,14 @@ from tests.llm.prose import prose
 LETTERS = {"front": "abcde", "back": "vwxyz"}
 
 
+def speech(lang, n_words, seed):
+    """Text in a made-up language whose words recur, as those of a real one do."""
+    vocabulary = prose(200, lang, LETTERS[lang]).split()
+    return " ".join(random.Random(seed).choices(vocabulary, k=n_words))
+
+
 def labelled(corpus):
-    return corpus([(0, prose(300, at, LETTERS[lang]), lang) for lang in LETTERS for at in range(10)])
+    return corpus([(0, speech(lang, 300, at), lang) for lang in LETTERS for at in range(10)])
 
 
 def test_held_out_accuracy(spark, sample_dir, sample_documents):
@@ -27,14 +34,16 @@ def test_held_out_accuracy(spark, sample_dir, sample_documents):
 
 
 def test_held_out_labels_are_never_learned(spark, corpus, tmp_path):
-    rows = [(at, prose(50, at), "leak" if zlib.crc32(b"%d" % at) % 4 == 2 else "en") for at in range(40)]
+    rows = [
+        (at, prose(50, at), "leak" if zlib.crc32(b"%d" % at) % 4 == 2 else "en") for at in range(40)
+    ]
     corpus(rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.lang_pred for row in language_predictions(spark, str(tmp_path)).collect()} == {"en"}
 
 
 def test_narrow_margins_are_rejected_and_whole_texts_decide(corpus):
-    front, back = (prose(200, "new", letters) for letters in LETTERS.values())
-    texts = [front.upper(), "日本語", f"{front} {prose(2000, 1, LETTERS['back'])}"]
+    front = speech("front", 200, "new")
+    texts = [front.upper(), "日本語", f"{front} {speech('back', 2000, 'new')}"]
     rows = identify_language(corpus(texts), fit_dictionaries(labelled(corpus))).collect()
     assert [row.language.closest for row in rows] == ["front", "back", "back"]
     assert [row.language.label for row in rows] == ["front", "und", "back"]
@@ -50,8 +59,10 @@ def test_dictionaries_are_bounded_and_ignore_copies(corpus):
 
 
 def test_odd_rows(corpus):
-    long_text = prose(300_000, 1, LETTERS["front"])
-    docs = corpus([(None, None, "a", None), (1, "", "b"), (2, "12 + 3", "c"), *[(3, long_text, None)] * 2])
+    long_text = speech("front", 300_000, "long")
+    docs = corpus(
+        [(None, None, "a", None), (1, "", "b"), (2, "12 + 3", "c"), *[(3, long_text, None)] * 2]
+    )
     dictionaries = fit_dictionaries(docs.union(labelled(corpus)))
     assert set(dictionaries) == set(LETTERS)
     rows = identify_language(docs.withColumn("language", F.lit(1)), dictionaries).collect()

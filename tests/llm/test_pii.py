@@ -15,7 +15,9 @@ def _digits(match):
 
 
 def _luhn(digits):
-    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+    return (
+        sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    ) % 10 == 0
 
 
 PLAIN = {
@@ -75,7 +77,9 @@ def test_context_moves_the_score(corpus):
 
 
 def test_long_runs_are_searched_to_their_end(corpus):
-    runs = ["a" * 400_000, "7" * 400_000, "1 " * 200_000, "q@" + "r." * 200_000 + "s", "a@b.c " * 20_000]
+    runs = [
+        "a" * 400_000, "7" * 400_000, "1 " * 200_000, "q@" + "r." * 200_000 + "s", "a@b.c " * 20_000
+    ]
     found = found_in(corpus, [run + " ; x@y.org" for run in runs])
     assert [len(spans) for spans in found] == [1, 1, 1, 2, 20_001]
     assert [spans[-1].start for spans in found] == [len(run) + 3 for run in runs]
@@ -85,5 +89,7 @@ def test_odd_rows(corpus):
     docs = corpus([(None, None, None, None), (1, ""), (2, "a@b.c"), (2, "a@b.c")])
     docs = docs.withColumns({"personal_data": F.lit(1), "kind": F.lit("kept"), "score": F.lit(0)})
     rows = find_personal_data(docs).collect()
-    assert [(len(row.personal_data), row.kind) for row in rows] == [(0, "kept")] * 2 + [(1, "kept")] * 2
+    assert [
+        (len(row.personal_data), row.kind) for row in rows
+    ] == [(0, "kept")] * 2 + [(1, "kept")] * 2
     assert find_personal_data(corpus([])).count() == 0

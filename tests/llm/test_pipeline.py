@@ -25,7 +25,9 @@ def test_every_stage_takes_effect(spark, corpus, tmp_path):
         clean[2],
     ]
     clashes = {name: F.lit("extra") for name in ("content", "turn", "size", "ids", "removed_lines")}
-    docs = corpus(clean + planted).withColumns({"n_chars": F.length("text").cast("long"), **clashes})
+    docs = corpus(clean + planted).withColumns(
+        {"n_chars": F.length("text").cast("long"), **clashes}
+    )
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -33,7 +35,9 @@ def test_every_stage_takes_effect(spark, corpus, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         results.append(docs.collect())
 
-    good, shortened, distinct, mixed, packed = (Counter(row.doc_id for row in rows) for rows in results)
+    good, shortened, distinct, mixed, packed = (
+        Counter(row.doc_id for row in rows) for rows in results
+    )
     assert good == Counter([*range(30), 2, 103, 104, 105, 106, None])
     assert good - shortened == Counter([103])
     assert {row.doc_id for row in results[1] if passage in row.text} == {105}

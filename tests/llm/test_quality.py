@@ -1,4 +1,4 @@
-"""Quality counts and adaptive limits. Texts full of symbols are spoiled on purpose for the tests."""
+"""Quality counts and adaptive limits. Texts full of symbols are spoiled on purpose."""
 
 import random
 import re
@@ -22,7 +22,9 @@ def plain_counts(text):
     repeated = {at + k for at, phrase in enumerate(phrases) if often[phrase] > 1 for k in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed]
+    return [len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed]
 
 
 def test_the_sample_is_counted_exactly_and_agrees_with_its_labels(spark, sample_dir, sample_texts):
@@ -37,7 +39,9 @@ def test_the_sample_is_counted_exactly_and_agrees_with_its_labels(spark, sample_
 
 
 def test_counts_of_repetitive_and_oddly_spaced_texts(corpus):
-    chance, parts = random.Random(4), ["a ", "b ", "a\n", "😀", "\u00a0", "\r\n", "\x0b", "#", "\n", "<"]
+    chance, parts = random.Random(4), [
+        "a ", "b ", "a\n", "😀", "\u00a0", "\r\n", "\x0b", "#", "\n", "<"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 120))) for _ in range(500)]
     for row in judge_quality(corpus(texts)).collect():
         assert [row[name] for name in COUNTS] == plain_counts(texts[row.doc_id])
@@ -45,7 +49,9 @@ def test_counts_of_repetitive_and_oddly_spaced_texts(corpus):
 
 def test_base_rules_at_their_boundaries(corpus):
     phrase = prose(25, "phrase")
-    texts = [prose(49, 1), prose(50, 2), *(f"{phrase} {prose(size, 3)} {phrase}" for size in (50, 49))]
+    texts = [
+        prose(49, 1), prose(50, 2), *(f"{phrase} {prose(size, 3)} {phrase}" for size in (50, 49))
+    ]
     rows = sorted(judge_quality(corpus(texts)).select("doc_id", "base_failed").collect())
     assert [row.base_failed for row in rows] == [True, False, False, True]
 
@@ -58,14 +64,22 @@ def test_limits_adapt_to_the_source_and_fall_back_for_small_groups(corpus):
     rows += [(1000 + at, symbolic(at), "en", "code") for at in range(50)]
     rows += [(2000 + at, symbolic(at), "markup", f"site{at % 5}") for at in range(50)]
     rows += [(-1, symbolic(1), "en", "web"), (-2, symbolic(2), "en", "small")]
-    rows += [(-3, symbolic(3), "rare", "web"), (-4, prose(80, 4).replace(" ", "longer "), "en", "web")]
+    rows += [
+        (-3, symbolic(3), "rare", "web"), (-4, prose(80, 4).replace(" ", "longer "), "en", "web")
+    ]
     rejected = judge_quality(corpus(rows)).filter("NOT kept").select("doc_id", "outliers")
-    assert dict(rejected.collect()) == {-1: ["symbols"], -2: ["symbols"], -3: ["symbols"], -4: ["word_length"]}
+    assert dict(rejected.collect()) == {
+        -1: ["symbols"], -2: ["symbols"], -3: ["symbols"], -4: ["word_length"]
+    }
 
 
 def test_odd_rows(corpus):
-    good = [(None, prose(60, 1), None, None), (2, prose(100_000, 2)), (3, prose(60, 3)), (3, prose(60, 3))]
-    docs = corpus([*good, (None, None, None, None), (1, ""), (3, "same id, too short"), (4, "a " * 100_000)])
+    good = [(
+        None, prose(60, 1), None, None
+    ), (2, prose(100_000, 2)), (3, prose(60, 3)), (3, prose(60, 3))]
+    docs = corpus(
+        [*good, (None, None, None, None), (1, ""), (3, "same id, too short"), (4, "a " * 100_000)]
+    )
     docs = docs.withColumns({name: F.lit("extra") for name in ("content", "kept", "n_words")})
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

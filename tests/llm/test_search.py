@@ -42,7 +42,9 @@ def test_many_blocks_with_ties_equal_every_score(spark):
 
 def test_bounds_hold_tighten_and_prune():
     chance = np.random.default_rng(2)
-    vectors = chance.integers(-90, 90, (2000, 16)).repeat(4, axis=1) + chance.integers(-5, 5, (2000, 64))
+    vectors = chance.integers(
+        -90, 90, (2000, 16)
+    ).repeat(4, axis=1) + chance.integers(-5, 5, (2000, 64))
     ceilings = [level @ level[0] for level in segment_statistics(vectors.astype(float))]
     for coarse, fine in zip(ceilings, [*ceilings[1:], vectors @ vectors[0]]):
         assert (coarse >= fine - 1e-6).all()
@@ -51,12 +53,16 @@ def test_bounds_hold_tighten_and_prune():
 
 
 def test_odd_rows(spark):
-    usable = [(0, [1, 2]), (1, []), (2, [3]), (3, [-1] * 5000), (4, [2**62, 2**62]), (5, [-(2**62), 1])]
+    usable = [
+        (0, [1, 2]), (1, []), (2, [3]), (3, [-1] * 5000), (4, [2**62, 2**62]), (5, [-(2**62), 1])
+    ]
     usable += [(9, [2**62, 2**61]), (10, [2**53 + 1])]
     rows = [*usable, (2, [3]), (2, [-3]), (None, [9, 9]), (6, None), (7, [1, None])]
     table = literal_rows(spark, rows, VECTORS).withColumns({"row": F.lit("x"), "score": F.lit("x")})
     for k in (2, 20):
-        assert sorted(top_inner_products(table, table, k).collect()) == every_score(usable, usable, k)
+        assert sorted(
+            top_inner_products(table, table, k).collect()
+        ) == every_score(usable, usable, k)
     assert top_inner_products(table, table.limit(0), 5).count() == 0
     assert top_inner_products(table.limit(0), table, 5).count() == 0
 
@@ -64,4 +70,6 @@ def test_odd_rows(spark):
 def test_quantising_floors_and_marks_what_is_not_finite(spark):
     values = [0.5, -0.001, 3e38, math.inf, -math.inf, math.nan, None]
     table = literal_rows(spark, [(values,)], "embedding array<float>")
-    assert table.select(quantise(F.col("embedding"), 256)).first()[0] == [128, -1, 2**63 - 1] + [None] * 4
+    assert table.select(
+        quantise(F.col("embedding"), 256)
+    ).first()[0] == [128, -1, 2**63 - 1] + [None] * 4

@@ -39,7 +39,9 @@ def test_hosts_paths_and_longest_rules(spark):
 def test_the_model_carries_over_to_unseen_hosts_but_yields_to_rules(spark):
     topics = ["casino", "library", "pills", "journal", "jackpot", "museum"]
     rows = [
-        (f"https://{prose(1, at)}-{topics[at % 6]}.test/{prose(1, -at)}", ("block", "allow")[at % 2])
+        (f"https://{prose(1, at)}-{topics[at % 6]}.test/{prose(1, -at)}", (
+            "block", "allow"
+        )[at % 2])
         for at in range(600)
     ]
     model = fit_url_model(literal_rows(spark, rows[:400], "url string, verdict string"), 300)
