@@ -78,7 +78,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     """Each row, with all its columns, as many times as ``schedule_mix`` takes it."""
     turn = unused_name("turn", docs.columns)
     taken = schedule_mix(docs, weights, mix).select(*_DOCUMENT, F.explode("positions").alias(turn))
-    return attach(docs, taken, _DOCUMENT).drop(turn)
+    return attach(docs, taken.hint("shuffle_hash"), _DOCUMENT).drop(turn)
 
 
 def source_targets(sized: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:

@@ -105,8 +105,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that ``judge_quality`` keeps, unchanged and with all their columns."""
     content = unused_name("content", docs.columns)
     rejected = judge_quality(docs, rules).filter(~F.col("kept"))
-    # With its size known, a short list of rejects is broadcast and the texts are not shuffled.
-    rejected, _ = materialize(rejected.select("doc_id", F.col("content").alias(content)), "rejects")
+    # The rejects grow with the corpus, so they are never broadcast. Hashing them spares a sort.
+    rejected = rejected.select("doc_id", F.col("content").alias(content)).hint("shuffle_hash")
     keyed = docs.withColumn(content, _content())
     return attach(keyed, rejected, ["doc_id", content], "left_anti").drop(content)
 
