@@ -1,3 +1,3 @@
 """A price and exchange-rate warehouse on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

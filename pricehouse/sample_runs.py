@@ -45,6 +45,16 @@ def consolidate_with_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.consolidate_with_summary(spark, data_dir, run_date=FEED_DATE)
 
 
+def consolidate_vendor_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the second vendor's prices as of the feeds' last day."""
+    return transform.consolidate_vendor_feeds(spark, data_dir, run_date=FEED_DATE)
+
+
+def consolidate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the product listings on the feeds' last day."""
+    return transform.consolidate_listings(spark, data_dir, run_date=FEED_DATE)
+
+
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feeds as of their last day."""
     return staging.load_staging(spark, data_dir, run_date=FEED_DATE)

@@ -130,6 +130,31 @@ def test_files_with_different_columns_are_read_together(spark, tables):
     ]
 
 
+def test_a_second_vendor_keeps_its_own_columns(spark, tables):
+    common = {"product_id": ["P"], "price_date": [day(1)]}
+    quotes = {**common, "source": ["floor"], "lot_size": [10], "price_usd": [2.0]}
+    rates = {
+        "price_date": [day(1)], "quote_currency": ["ARS"], "fx_rate": [3.0], "source": ["bank"]
+    }
+    extras = {**common, "source": ["broker"], "volume": [NAN]}
+    for feed, columns in zip(Feeds._fields, (quotes, rates, extras)):
+        tables.add_file(f"vendor_{feed}", pa.table(columns))
+    prices = transform.consolidate_vendor_feeds(spark, tables.path, run_date=day(1))
+    columns = "price_local", "lot_size", "source", "source_extra", "volume"
+    assert values(prices, *columns) == [(6, 10, "floor", "broker", 0)]
+
+
+def test_listings_are_dated_on_the_run_date_and_not_priced(spark, tables):
+    tables.add_file("listings", pa.table({"product_id": ["P", "P", "Q"], "rating": ["B+"] * 3}))
+    tables.add("fx_rates", {}).add("extras", {}, {"price_date": day(2), "volume": 9})
+    listed = transform.consolidate_listings(spark, tables.path, run_date=day(1))
+    assert "price_local" not in listed.columns
+    assert values(listed, "product_id", "price_date", "rating", "rating_extra", "volume") == [
+        ("P", day(1), "B+", "A", 5),
+        ("Q", day(1), "B+", None, None),
+    ]
+
+
 def test_the_transform_stage_writes_prices_summary_and_categories(spark, tables, target):
     tables.add("products", {}, {"price_usd": 4}, {"price_usd": 2, "category": None})
     tables.add("fx_rates", {}).add("extras", {})
