@@ -29,7 +29,7 @@ _GUESS = pa.struct([("closest", pa.string()), ("margin", pa.float64())])
 def fit_dictionaries(
     labelled: DataFrame, excerpts: int = 512, max_languages: int = 256
 ) -> dict[str, bytes]:
-    """A dictionary per language, sampled from the rows that have a ``lang`` and a ``text``.
+    """A dictionary per language, commonest first, from the rows with a ``lang`` and a ``text``.
 
     Whole texts are cut into excerpts of 128 characters, which their hashes deal into ``excerpts``
     slots per language. Each slot keeps the least. Copies thus count once, tasks reduce their own
@@ -43,13 +43,14 @@ def fit_dictionaries(
         .select("lang", F.explode(cut).alias("excerpt"))
         .filter(F.col("excerpt").rlike(_LETTER))
         .groupBy(F.pmod(lot, F.lit(excerpts)).alias("slot"), "lang")
-        .agg(F.min_by("excerpt", lot).alias("excerpt"))
+        .agg(F.min_by("excerpt", lot).alias("excerpt"), F.count("*").alias("seen"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("slot", "excerpt"))).excerpt
-    samples = slots.groupBy("lang").agg(F.array_join(in_order, " ")).take(max_languages + 1)
+    languages = slots.groupBy("lang").agg(F.array_join(in_order, " "), F.sum("seen").alias("seen"))
+    samples = languages.orderBy(F.desc("seen"), "lang").take(max_languages + 1)
     if len(samples) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    return {lang: sample.lower().encode() for lang, sample in samples}
+    return {lang: sample.lower().encode() for lang, sample, _ in samples}
 
 
 def identify_language(
@@ -57,7 +58,7 @@ def identify_language(
 ) -> DataFrame:
     """Add ``language``, a struct of (closest, margin, label), from the text alone.
 
-    ``closest`` is the language that compresses best, the first by name on a tie. ``margin``, from 0
+    ``closest`` is the language that compresses best, the first listed on a tie. ``margin``, from 0
     to 1, is the share of the runner-up's size that it saves; 1 if it has no rival. ``label`` is
     ``closest``, or ``und`` if the margin is below ``min_margin``.
 
@@ -94,8 +95,9 @@ def _closest(text: str, compressors: Mapping[str, zstandard.ZstdCompressor]) ->
         return UNDETERMINED, 0.0
     data = text.lower().encode()
     segments = [data[at : at + _SEGMENT_BYTES] for at in range(0, len(data), _SEGMENT_BYTES)]
-    (least, closest), *rivals = sorted(
-        (sum(len(compressor.compress(segment)) for segment in segments), lang)
+    sizes = {
+        lang: sum(len(compressor.compress(segment)) for segment in segments)
         for lang, compressor in compressors.items()
-    )
-    return closest, 1 - least / rivals[0][0] if rivals else 1.0
+    }
+    closest, *rivals = sorted(sizes, key=sizes.get)
+    return closest, 1 - sizes[closest] / sizes[rivals[0]] if rivals else 1.0

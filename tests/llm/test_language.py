@@ -44,8 +44,9 @@ def test_held_out_labels_are_never_learned(spark, corpus, tmp_path):
 def test_narrow_margins_are_rejected_and_whole_texts_decide(corpus):
     front = speech("front", 200, "new")
     texts = [front.upper(), "日本語", f"{front} {speech('back', 2000, 'new')}"]
-    rows = identify_language(corpus(texts), fit_dictionaries(labelled(corpus))).collect()
-    assert [row.language.closest for row in rows] == ["front", "back", "back"]
+    mostly_front = labelled(corpus).union(corpus([(0, speech("front", 900, "more"), "front")]))
+    rows = identify_language(corpus(texts), fit_dictionaries(mostly_front)).collect()
+    assert [row.language.closest for row in rows] == ["front", "front", "back"]
     assert [row.language.label for row in rows] == ["front", "und", "back"]
 
 
