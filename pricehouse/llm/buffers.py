@@ -8,13 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 1 << 20
 
-
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole rows with about a megabyte of text, to keep copies small."""
-    megabyte = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
-    starts = np.flatnonzero(np.diff(megabyte, prepend=-1)).tolist()
+def text_slices(texts: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[slice]:
+    """Cut a batch into runs of whole rows with about this much text, to keep copies small."""
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +20,8 @@ from pricehouse.llm.columns import whole_text
 # Together these hold a worker's memory of words to about 100 MB.
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
+# The more bytes of text are encoded together, the more of their words are looked up only once.
+_ENCODED_TOGETHER = 8 << 20
 _CHUNKS = pa.struct(
     [(name, pa.int64()) for name in ("doc_id", "doc_tokens", "start", "salt")]
     + [("ids", pa.binary())]
@@ -29,8 +32,9 @@ _CHUNKS = pa.struct(
 class Vocabulary:
     """A definition for the ``tokenizers`` library, and the id that ends every document.
 
-    Set ``by_word`` only if the tokenizer splits at white space and drops it. Texts are then encoded
-    word by word, and a word's ids are remembered, which is several times faster.
+    Set ``by_word`` only if the tokenizer lower-cases, splits punctuation from letters, and drops
+    white space. Texts are then encoded word by word, and a word's ids are remembered, which gives
+    the same ids several times faster.
     """
 
     definition: str
@@ -55,14 +59,26 @@ class _Encoder(dict):
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
 
     def whole(self, text: bytes) -> bytes:
-        texts = [text.decode(errors="replace")]
-        (encoded,) = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return array(self.id_type, encoded.ids).tobytes()
 
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def one_by_one(self, texts: pa.Array) -> list[bytes]:
+        return [self.whole(text.as_py()) for text in texts.cast(pa.binary())]
+
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array([self[word] for word in distinct], pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
+        # The forms that a word takes at either end of a sentence need no entries of their own.
+        stem = word.rstrip(b".,")
+        if stem != word and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        if word[:1].isupper() and word[:2].isalpha():
+            return self[word[:1].lower() + word[1:]]
         ids = self.whole(word)
         if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
@@ -85,12 +101,12 @@ def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
         held, met = shared.value, Counter()
         if "encoder" not in held:
             held["encoder"] = _Encoder(held["definition"], id_type)
-        encode = held["encoder"].by_word if by_word else held["encoder"].whole
+        encode = held["encoder"].by_word if by_word else held["encoder"].one_by_one
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                chunks = []
-                for doc_id, text in zip(*batch[rows].to_pydict().values()):
-                    ids = encode(text) + ending
+            for rows in text_slices(batch["text"], _ENCODED_TOGETHER):
+                chunks, (doc_ids, texts) = [], batch[rows].columns
+                for doc_id, ids in zip(doc_ids.to_pylist(), encode(texts)):
+                    ids += ending
                     count, checksum = len(ids) // id_bytes, zlib.crc32(ids)
                     met[doc_id, checksum] += 1
                     salt = met[doc_id, checksum] << 32 | checksum
@@ -99,6 +115,6 @@ def token_chunks(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
                         chunks.append((doc_id, count, start, salt, part))
                 yield pa.RecordBatch.from_struct_array(pa.array(chunks, _CHUNKS))
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     schema = "doc_id long, doc_tokens long, start long, salt long, ids binary"
     return texts.mapInArrow(encode_and_cut, schema)

@@ -71,6 +71,15 @@ def test_odd_rows_come_back_exactly(corpus, vocabulary):
     assert pack_documents(corpus([]), vocabulary).count() == 0
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts(corpus, vocabulary):
+    parts = [*"JjIAas ..,,!'1éΣß\u030c\u0307\u00a0\n\x0b", "ll", "The", "<|endoftext|>", "<|END"]
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(parts, k=40)) for _ in range(1500)]
+    sequences = pack_documents(corpus(texts), vocabulary)
+    expected = enumerate(encoded(vocabulary, texts))
+    assert unpacked(sequences) == Counter((n, *at) for n, ids in expected for at in enumerate(ids))
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts(corpus):
     vocabulary = Vocabulary.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 70_000)
     text = "two  spaces\n\nand a break"
