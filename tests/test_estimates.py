@@ -126,7 +126,9 @@ def test_ratings_beat_the_commonest_label_on_the_sample_tables(spark, sample_dir
 
 
 def test_volumes_beat_a_constant_on_the_sample_tables(spark, sample_dir, target):
-    holdout = predict_trading_volume(spark, sample_dir, target=target).filter("kind = 'holdout'")
+    holdout = predict_trading_volume(
+        spark, sample_dir, holdout_start=day(92), target=target
+    ).filter("kind = 'holdout'")
     actual, predicted = np.log(values(holdout, "actual_volume", "predicted_volume")).T
     earlier = "FROM extras WHERE nullif(volume, 'NaN') > 0 AND price_date < DATE '2024-04-01'"
     constant = np.log(np.median(run_sql(sample_dir, earlier)["volume"]))
@@ -142,7 +144,9 @@ def test_volume_predictions_ignore_the_holdout_and_absurd_days(spark, tmp_path):
     def predict(held_out):
         later = [{"product_id": p, "price_date": day(100), "volume": held_out} for p in "PQ"]
         tables = Tables(tmp_path / str(held_out)).add("extras", *known, *later)
-        return values(predict_trading_volume(spark, tables.path), "predicted_volume")
+        return values(
+            predict_trading_volume(spark, tables.path, holdout_start=day(92)), "predicted_volume"
+        )
 
     assert predict(5.0) == predict(NAN) == pytest.approx([100, 100])
 
@@ -184,7 +188,9 @@ def test_planted_segments_are_found(spark, tables):
 def test_models_cope_with_nothing_to_learn_from(spark, tables):
     tables.add("products", {"price_usd": None}).add("extras", {"rating": None, "volume": None})
     assert values(predict_missing_ratings(spark, tables.path)) == [("P", None, "A+", 0.25)]
-    assert values(predict_trading_volume(spark, tables.path), "predicted_volume") == [1]
+    assert values(
+        predict_trading_volume(spark, tables.path, holdout_start=day(92)), "predicted_volume"
+    ) == [1]
     assert segment_products(spark, tables.path).isEmpty()
     tables.add("products", *({"price_date": day(n)} for n in range(10)))
     assert values(segment_products(spark, tables.path)) == [("P", 1, 0, 0, 0)]
