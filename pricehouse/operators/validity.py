@@ -82,8 +82,7 @@ def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     resumed = (
-        versions.filter("_end > _until")
-        .join(holes, "product_id")
+        lookup_join(versions.filter("_end > _until"), holes, ["product_id"], "inner")
         .filter("_hole_first BETWEEN unix_date(valid_from) AND _end")
         .withColumn("span_first", F.greatest("_hole_first", F.max("_end").over(newer) + 1))
         .withColumn("span_last", F.least("_end", "_hole_last"))

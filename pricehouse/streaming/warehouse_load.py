@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,13 +83,14 @@ class _DayStream:
         stream = stream_landed(before.spark, landing)
         commit_each_batch(stream, self.warehouse, self.name, partial(self._receive, landing))
         had_no_news = self.warehouse.snapshot().commit == before.commit
-        if had_no_news and (waiting := self._waiting(before, landing)):
-            extract = DailyExtract.parse(*waiting, self.rules)
+        if had_no_news and (files := self._waiting_files(before)):
+            extract = DailyExtract.parse(reread_landed(before.spark, landing, files), self.rules)
             if self._complete_days(before, extract):
                 self.warehouse.apply(partial(self._load, extract))
 
     def _receive(self, landing: str, batch: Batch, payloads: DataFrame) -> None:
-        payloads = reduce(DataFrame.union, self._waiting(batch, landing), payloads)
+        if files := self._waiting_files(batch):
+            payloads = payloads.union(reread_landed(batch.spark, landing, files))
         extract = DailyExtract.parse(payloads, self.rules)
         batch.append(f"{self.name}_files", extract.entries.select("price_date", "file").distinct())
         self._load(extract, batch)
@@ -97,13 +98,13 @@ class _DayStream:
     def _last_loaded(self, state: Snapshot) -> date:
         return max(loaded_days(state, self.rules.local_currency), default=date.min)
 
-    def _waiting(self, state: Snapshot, landing: str) -> list[DataFrame]:
-        """The payloads received earlier for days that are not loaded yet, if there are any."""
+    def _waiting_files(self, state: Snapshot) -> list[str]:
+        """The files received earlier for days that are not loaded yet."""
         if not state.has_table(f"{self.name}_files"):
             return []
         is_open = F.col("price_date") > self._last_loaded(state).isoformat()
-        files = {row.file for row in state.table(f"{self.name}_files").filter(is_open).collect()}
-        return [reread_landed(state.spark, landing, sorted(files))] if files else []
+        received = state.table(f"{self.name}_files").filter(is_open)
+        return sorted({row.file for row in received.collect()})
 
     def _complete_days(self, state: Snapshot, extract: DailyExtract) -> list[date]:
         last = self._last_loaded(state)

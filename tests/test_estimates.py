@@ -126,9 +126,8 @@ def test_ratings_beat_the_commonest_label_on_the_sample_tables(spark, sample_dir
 
 
 def test_volumes_beat_a_constant_on_the_sample_tables(spark, sample_dir, target):
-    holdout = predict_trading_volume(
-        spark, sample_dir, holdout_start=day(92), target=target
-    ).filter("kind = 'holdout'")
+    predicted = predict_trading_volume(spark, sample_dir, holdout_start=day(92), target=target)
+    holdout = predicted.filter("kind = 'holdout'")
     actual, predicted = np.log(values(holdout, "actual_volume", "predicted_volume")).T
     earlier = "FROM extras WHERE nullif(volume, 'NaN') > 0 AND price_date < DATE '2024-04-01'"
     constant = np.log(np.median(run_sql(sample_dir, earlier)["volume"]))
