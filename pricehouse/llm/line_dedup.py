@@ -51,8 +51,8 @@ def remove_repeated_runs(
     the same result; different texts of one id are ordered by their hash.
     """
     content = unused_name("content", [*docs.columns, report])
-    found = repeated_lines(docs, long_run).toDF("doc_id", content, report)
-    found, _ = materialize(found, "repeats")
+    # The findings grow with the corpus, so they are never broadcast. Hashing them spares a sort.
+    found = repeated_lines(docs, long_run).toDF("doc_id", content, report).hint("shuffle_hash")
     keyed = docs.drop(report).withColumn(content, F.xxhash64("text"))
 
     def remainder(lines: Column) -> Column:
