@@ -9,13 +9,16 @@
 4. A tile filters pairs of groups by size and position, expands the pairs that pass to their
    members, and verifies those on their sets. It reports link counts and a spanning forest, so its
    output is no longer than its input even where everything is linked.
+5. Components do not need the links among members that are already connected. A large meeting is
+   first compared with a few pivots, and then only those outside its largest component with all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from numbers import Rational
 
 import numpy as np
@@ -39,14 +42,15 @@ _SHINGLE_BYTES = 8
 class Similarity:
     """Documents link if their sets of ``width``-word shingles have this Jaccard index or more.
 
-    ``block_bytes`` of text are counted, and twice ``tile_shingles`` compared, in one piece. These
-    two bound a task's memory and do not change the result.
+    ``block_bytes`` of text are counted, and twice ``tile_shingles`` compared, in one piece, and a
+    meeting that needs several tiles gets about ``pivots`` pivots. None of these changes the result.
     """
 
     width: int = 5
     threshold: Fraction = Fraction(4, 5)
     block_bytes: int = 4 << 20
     tile_shingles: int = 1 << 19
+    pivots: int = 64
 
     def __post_init__(self) -> None:
         if self.width < 1 or not (isinstance(self.threshold, Rational) and 0 < self.threshold <= 1):
@@ -58,11 +62,13 @@ class Similarity:
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
 
-def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and n_links.
+def link_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id, the least id that links lead to.
 
-    ``n_links`` counts the other documents that it links with, and ``component_id`` is the least id
-    that links lead to, its own included. Shingles are compared by 64-bit hashes.
+    ``count_links`` adds ``n_links``, the number of other documents that each links with. That takes
+    verifying every link, which is quadratic in a family of distinct near copies.
 
     A null or empty text has no shingles and no links, and a long one is read whole. A pair exactly
     on the threshold links. Rows that share an id are one document with the greatest of their texts,
@@ -72,22 +78,18 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     sets = ordered_sets(docs, similarity.width, similarity.threshold, similarity.block_bytes)
     sets, _ = materialize(_with_class_and_group(sets), "shingles")
     linkable = sets.filter(F.isnotnull("class"))
-    classes = linkable.groupBy("class", "group", "n_shared").agg(
+    classes = linkable.groupBy("class", "group", "n_shingles", "n_shared").agg(
         F.min("doc_id").alias("member"), F.count("*").alias("copies")
     )
     classes, _ = materialize(classes, "classes")
-    tiles = _tiles(linkable, classes, similarity.tile_shingles).groupBy("leader", "row", "column")
-    verified = tiles.applyInArrow(
-        lambda members: _Tile(members, similarity).summary(), "member long, root long, links long"
-    )
-    verified, _ = materialize(verified, "links")
+    members = _meetings(_seats(linkable), classes, similarity)
+    compare = partial(_compare, linkable, similarity)
+    verified = compare(members, F.lit(True)) if count_links else _connect(members, compare)
 
-    forest = verified.filter("root < member").selectExpr("member AS node", "root AS parent")
-    outside = verified.groupBy("member").agg(F.sum("links").alias("links"))
     outcomes = (
         classes.select("class", "member", "copies")
-        .join(outside, "member", "left")
-        .join(least_reachable(forest).toDF("member", "root"), "member", "left")
+        .join(verified.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+        .join(_roots(verified), "member", "left")
     )
     inside = F.when(similarity.is_reached(F.col("n_shared"), 2 * size), F.col("copies") - 1)
     n_links = inside.otherwise(0) + F.coalesce("links", F.lit(0))
@@ -95,7 +97,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     compared = attach(linkable, outcomes, ["class"]).select(
         "doc_id", size, component.alias("component_id"), n_links.alias("n_links")
     )
-    return compared.union(sets.filter(F.isnull("class")).select("doc_id", size, "doc_id", F.lit(0)))
+    alone = sets.filter(F.isnull("class")).select("doc_id", size, "doc_id", F.lit(0))
+    return compared.union(alone) if count_links else compared.union(alone).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -133,11 +136,8 @@ def _with_class_and_group(sets: DataFrame) -> DataFrame:
     return sets.withColumns(columns)
 
 
-def _tiles(linkable: DataFrame, classes: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each class's member with its set, once for every tile (leader, row, column) that it is in.
-
-    ``led`` lists the positions in its prefix of the shingles that belong to this leader.
-    """
+def _seats(linkable: DataFrame) -> DataFrame:
+    """(leader, group, led): who meets where, and at which positions of the group's prefix."""
     has_several = F.min(F.xxhash64("class")) < F.max(F.xxhash64("class"))
     groups = linkable.groupBy("group", "prefix").agg(has_several.alias("has_several"))
     # The group with the longest prefix leads, since it can lead the most shingles at once.
@@ -153,23 +153,87 @@ def _tiles(linkable: DataFrame, classes: DataFrame, tile_shingles: int) -> DataF
         .agg(F.max("standing").alias("leader"), is_needed.alias("is_needed"))
         .filter("is_needed")
     )
-    seats = (
+    return (
         attach(postings, leaders, ["shingle"])
         .groupBy("leader", "group")
         .agg(F.collect_list("position").alias("led"))
     )
-    members, _ = materialize(attach(classes.drop("class"), seats, ["group"]), "meetings")
 
-    weight = F.sum(F.col("n_shared") + _MEMBER_WEIGHT)
-    meetings = members.groupBy("leader").agg(F.ceil(weight / tile_shingles).alias("parts"))
-    contents = linkable.select(F.col("doc_id").alias("member"), "n_shingles", "n_prefix", "shared")
-    return (
+
+def _weight() -> Column:
+    return F.col("n_shared") + _MEMBER_WEIGHT
+
+
+def _meetings(seats: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of each leader's meeting. In one that fits a tile, each ``is_pivot``.
+
+    A member is left out if its shingles from the first one led here are too few even for the
+    meeting's smallest set.
+    """
+    members, _ = materialize(attach(classes.drop("class"), seats, ["group"]), "seats")
+    stride = F.ceil(F.count("*") / similarity.pivots)
+    meetings = members.groupBy("leader").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.when(F.sum(_weight()) > similarity.tile_shingles, stride).otherwise(1).alias("stride"),
+    )
+    at_most = F.col("n_shared") - F.array_min("led")
+    hopeful = (
         attach(members, meetings, ["leader"])
+        .filter(similarity.is_reached(at_most, F.col("n_shingles") + F.col("smallest")))
+        .withColumn("is_pivot", F.pmod(F.xxhash64("leader", "member"), "stride") == 0)
+    )
+    return materialize(hopeful.drop("n_shingles", "smallest", "stride"), "meetings")[0]
+
+
+def _compare(
+    linkable: DataFrame, similarity: Similarity, members: DataFrame, is_probe: Column
+) -> DataFrame:
+    """Compare each meeting's probes with all of its members: (member, root, links) per tile."""
+
+    def parts(is_chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(is_chosen, _weight()).otherwise(0)) / similarity.tile_shingles)
+
+    probes, others, lot = F.col("probe_parts"), F.col("other_parts"), F.xxhash64("member")
+    meetings = members.groupBy("leader").agg(
+        parts(is_probe).alias("probe_parts"),
+        parts(~is_probe).alias("other_parts"),
+        F.count("*").alias("n_members"),
+    )
+    part = F.when(is_probe, F.pmod(lot, probes)).otherwise(probes + F.pmod(lot, others))
+    met = F.sequence(F.lit(0), probes + F.when(is_probe, others).otherwise(0) - 1)
+    contents = linkable.select(F.col("doc_id").alias("member"), "n_shingles", "n_prefix", "shared")
+    tiles = (
+        attach(members, meetings.filter("probe_parts > 0 AND n_members > 1"), ["leader"])
         .join(contents, "member")
-        .withColumn("part", F.pmod(F.xxhash64("member"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"row": F.least("part", "other"), "column": F.greatest("part", "other")})
+        .withColumn("part", part)
+        .withColumn("met", F.explode(met))
+        .withColumns({"row": F.least("part", "met"), "column": F.greatest("part", "met")})
+        .groupBy("leader", "row", "column")
     )
+    verified = tiles.applyInArrow(
+        lambda tile: _Tile(tile, similarity).summary(), "member long, root long, links long"
+    )
+    return materialize(verified, "links")[0]
+
+
+def _connect(members: DataFrame, compare: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """Compare all pairs of a meeting but those that its pivots show to be connected anyway."""
+    verified = compare(members, F.col("is_pivot"))
+    rest = members.filter(~F.col("is_pivot"))
+    if not rest.count():
+        return verified
+    rest = rest.join(_roots(verified), "member", "left")
+    rest, _ = materialize(rest.withColumn("root", F.coalesce("root", "member")), "unsettled")
+    largest = F.max(F.struct("count", "root")).root.alias("largest")
+    majorities = rest.groupBy("leader", "root").count().groupBy("leader").agg(largest)
+    is_outside = F.col("root") != F.col("largest")
+    return verified.union(compare(attach(rest, majorities, ["leader"]), is_outside))
+
+
+def _roots(verified: DataFrame) -> DataFrame:
+    """(member, root) for every linked member but the least of each component, which is its root."""
+    forest = verified.filter("root < member").selectExpr("member AS node", "root AS parent")
+    return least_reachable(forest).toDF("member", "root")
 
 
 class _Tile:

@@ -20,10 +20,12 @@ def every_pair(texts, width, threshold):
     for doc_id, text in texts.items():
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - width + 1, bool(words)))
-        sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
+        sets[doc_id] = {b" ".join(words[at : at + width]) for at in starts}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    shared = {at: {shingle for shingle in own if holders[shingle] > 1} for at, own in sets.items()}
     partners = defaultdict(list)
     for one, other in combinations(sets, 2):
-        if common := len(sets[one] & sets[other]):
+        if common := len(shared[one] & shared[other]):
             if Fraction(common, len(sets[one]) + len(sets[other]) - common) >= threshold:
                 partners[one].append(other)
                 partners[other].append(one)
@@ -54,15 +56,16 @@ def families(count, seed):
 
 def test_the_sample_equals_every_pair(spark, sample_dir, sample_texts):
     rows = near_duplicate_components(spark, sample_dir).collect()
-    assert sorted(rows) == every_pair(sample_texts, 4, Fraction(85, 100))
+    assert sorted(rows) == [row[:3] for row in every_pair(sample_texts, 4, Fraction(85, 100))]
 
 
 @pytest.mark.parametrize("width, threshold", [(4, Fraction(17, 20)), (2, Fraction(3, 5))])
 def test_many_blocks_and_tiles_equal_every_pair(corpus, width, threshold):
     texts = families(400, width)
-    similarity = Similarity(width, threshold, block_bytes=15_000, tile_shingles=5000)
-    rows = link_documents(corpus(list(texts.items())), similarity).collect()
-    assert sorted(rows) == every_pair(texts, width, threshold)
+    docs, expected = corpus(list(texts.items())), every_pair(texts, width, threshold)
+    similarity = Similarity(width, threshold, block_bytes=15_000, tile_shingles=5000, pivots=2)
+    assert sorted(link_documents(docs, similarity, count_links=True).collect()) == expected
+    assert sorted(link_documents(docs, similarity).collect()) == [row[:3] for row in expected]
 
 
 def test_the_threshold_is_inclusive_and_lookalikes_link_only_if_they_reach_it(corpus):
@@ -70,7 +73,8 @@ def test_the_threshold_is_inclusive_and_lookalikes_link_only_if_they_reach_it(co
     texts = [
         f"{first} a", f"{first} b", f"{second} c", f"{second} d", f"{third} e", f"{third} f", third
     ]
-    rows = sorted(link_documents(corpus(texts), Similarity(1, Fraction(4, 5))).collect())
+    linked = link_documents(corpus(texts), Similarity(1, Fraction(4, 5)), count_links=True)
+    rows = sorted(linked.collect())
     assert [row[2:] for row in rows] == [(0, 1), (0, 1), (2, 0), (3, 0), (4, 1), (4, 1), (4, 2)]
 
 
@@ -79,9 +83,8 @@ def test_odd_rows(corpus):
     rows = [(0, None, None, None), (1, ""), (2, " \n"), (3, "Two É"), (4, "two\tÉ"), (5, "two é")]
     rows += [(6, long_text), (6, long_text), (7, long_text + " more"), (None, "Two É")]
     docs = corpus(rows).withColumns({name: F.lit("extra") for name in ("block", "turn", "n_links")})
-    assert sorted(link_documents(docs).collect()) == every_pair(
-        dict(row[:2] for row in rows[:-1]), 5, 0.8
-    )
+    expected = every_pair(dict(row[:2] for row in rows[:-1]), 5, Fraction(4, 5))
+    assert sorted(link_documents(docs, count_links=True).collect()) == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 1, 2, 3, 5, 6, None])
