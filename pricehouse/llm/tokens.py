@@ -32,9 +32,9 @@ _CHUNKS = pa.struct(
 class Vocabulary:
     """A definition for the ``tokenizers`` library, and the id that ends every document.
 
-    Set ``by_word`` only if the tokenizer lower-cases, splits punctuation from letters, and drops
-    white space. Texts are then encoded word by word, and a word's ids are remembered, which gives
-    the same ids several times faster.
+    Set ``by_word`` only if the tokenizer lower-cases, drops white space, splits punctuation from
+    letters, and hands a word of a-z to its model as it is. Texts are then encoded word by word, and
+    a word's ids are remembered, which gives the same ids several times faster.
     """
 
     definition: str
@@ -57,6 +57,7 @@ class _Encoder(dict):
 
     def __init__(self, definition: str, id_type: str) -> None:
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
+        self.model = self.tokenizer.model
 
     def whole(self, text: bytes) -> bytes:
         encoded = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -79,7 +80,11 @@ class _Encoder(dict):
             return self[stem] + self[word[len(stem) :]]
         if word[:1].isupper() and word[:2].isalpha():
             return self[word[:1].lower() + word[1:]]
-        ids = self.whole(word)
+        if word.isalpha() and word.islower():
+            tokens = self.model.tokenize(word.decode())
+            ids = array(self.id_type, [token.id for token in tokens]).tobytes()
+        else:
+            ids = self.whole(word)
         if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
