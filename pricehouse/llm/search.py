@@ -13,6 +13,7 @@ searched by itself. Neither side is broadcast or collected.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,15 @@ from pyspark.sql import functions as F
 
 from pricehouse.sources.storage import materialize
 
-_SHORTEST_SEGMENT = 4
+# Where components are independent of their neighbours, longer segments shut out nothing.
+_SHORTEST_SEGMENT = 2
 _REFINEMENT = 4
+# So many pairs of a query and a candidate are bounded in one piece.
+_BATCH_PAIRS = 1 << 17
+# Below this share of pairs left, bounding them one by one beats a matrix product over all.
+_SPARSE_SHARE = 0.03
+# Per rank asked for, so many of the highest ceilings are scored to find the score to beat.
+_PROBES_PER_RANK = 16
 # Bounds are widened by this share of the largest possible score, far more than rounding can cost.
 _ROUNDING_ROOM = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -95,17 +103,21 @@ class VectorBlock:
         self.longest = self.norms.max()
         self.levels = segment_statistics(self.doubles)
 
-    def survivors(self, queries: VectorBlock, query: int, k: int) -> np.ndarray:
-        """The rows that no resolution's bound shuts out of a query's best ``k``."""
-        alive = np.flatnonzero(self.ids != queries.ids[query])
-        room, score_to_beat = _ROUNDING_ROOM * self.longest * queries.norms[query], -math.inf
+    def survivors(self, queries: VectorBlock, batch: np.ndarray, k: int) -> np.ndarray:
+        """Per query of the batch, a mask of the rows that no bound shuts out of its best ``k``."""
+        alive = self.ids != queries.ids[batch, None]
+        room = _ROUNDING_ROOM * self.longest * queries.norms[batch]
+        to_beat = np.full(len(batch), _LONG.min)
+        n_probes = min(k * _PROBES_PER_RANK, len(self.ids))
         for own, theirs in zip(self.levels, queries.levels):
-            if len(alive) <= k:
-                break
-            ceilings = np.maximum(own.take(alive, axis=0) @ theirs[query], _LONG.min)
-            promising = alive[np.argpartition(ceilings, -k)[-k:]]
-            score_to_beat = max(score_to_beat, self.scores(promising, queries, query).min())
-            alive = alive[ceilings + room >= score_to_beat]
+            ceilings = _products(theirs[batch], own, alive)
+            for at, promising in enumerate(np.argpartition(ceilings, -n_probes)[:, -n_probes:]):
+                scores = self.scores(promising[alive[at, promising]], queries, batch[at])
+                if len(scores) >= k:
+                    to_beat[at] = max(to_beat[at], np.partition(scores, -k)[-k])
+            # Scores are held to the range of a long, so every row reaches the least long.
+            bar = np.where(to_beat > _LONG.min, to_beat - room, -math.inf)
+            alive &= ceilings >= bar[:, None]
         return alive
 
     def scores(self, rows: np.ndarray, queries: VectorBlock, query: int) -> np.ndarray:
@@ -116,6 +128,15 @@ class VectorBlock:
         return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
+def _products(asked: np.ndarray, offered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The inner product of each wanted pair of rows, and minus infinity for the other pairs."""
+    if np.count_nonzero(wanted) > _SPARSE_SHARE * wanted.size:
+        return np.where(wanted, asked @ offered.T, -math.inf)
+    products, (left, right) = np.full(wanted.shape, -math.inf), np.nonzero(wanted)
+    products[left, right] = np.einsum("ij,ij->i", asked[left], offered[right])
+    return products
+
+
 def _usable(rows: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     """One whole vector per id, stored, and the number of blocks they need."""
     whole = (
@@ -134,13 +155,20 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         sizes = [pc.list_value_length(side["vector"]).to_numpy() for side in (asked, offered)]
         width = max(1, *(size.max() for size in sizes))
         queries, candidates = _block(asked, sizes[0], width), _block(offered, sizes[1], width)
-        for query, query_id in enumerate(queries.ids):
-            rows = candidates.survivors(queries, query, k)
+        found += _best_hits(queries, candidates, k)
+    return pa.table(list(np.concatenate(found).T), names=["query_id", "vec_id", "score"])
+
+
+def _best_hits(queries: VectorBlock, candidates: VectorBlock, k: int) -> Iterator[np.ndarray]:
+    """For each query, its best ``k`` survivors as rows of (query id, candidate id, score)."""
+    n_queries, step = len(queries.ids), math.ceil(_BATCH_PAIRS / len(candidates.ids))
+    for batch in np.split(np.arange(n_queries), range(step, n_queries, step)):
+        for query, alive in zip(batch, candidates.survivors(queries, batch, k)):
+            rows = np.flatnonzero(alive)
             scores = candidates.scores(rows, queries, query)
             best = _first_highest(scores, k)
-            hits = np.broadcast_arrays(query_id, candidates.ids[rows[best]], scores[best])
-            found.append(np.column_stack(hits))
-    return pa.table(list(np.concatenate(found).T), names=["query_id", "vec_id", "score"])
+            hits = queries.ids[query], candidates.ids[rows[best]], scores[best]
+            yield np.column_stack(np.broadcast_arrays(*hits))
 
 
 def _block(rows: pa.Table, sizes: np.ndarray, width: int) -> VectorBlock:

@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pricehouse.llm.queries import nearest_embeddings
@@ -42,27 +43,36 @@ def test_many_blocks_with_ties_equal_every_score(spark):
 
 def test_bounds_hold_tighten_and_prune():
     chance = np.random.default_rng(2)
-    vectors = chance.integers(
-        -90, 90, (2000, 16)
-    ).repeat(4, axis=1) + chance.integers(-5, 5, (2000, 64))
+    smooth = chance.integers(-90, 90, (2000, 16)).repeat(4, axis=1)
+    vectors = smooth + chance.integers(-5, 5, (2000, 64))
     ceilings = [level @ level[0] for level in segment_statistics(vectors.astype(float))]
     for coarse, fine in zip(ceilings, [*ceilings[1:], vectors @ vectors[0]]):
         assert (coarse >= fine - 1e-6).all()
     block = VectorBlock(np.arange(2000), vectors)
-    assert 5 <= len(block.survivors(block, 0, 5)) < 20
+    assert 5 <= block.survivors(block, np.array([0]), 5).sum() < 20
+
+
+@pytest.mark.parametrize("equal_neighbours, most_left", [(1, 0.5), (8, 0.01), (32, 0.01)])
+def test_pruning_spares_the_best_however_smooth_the_vectors(equal_neighbours, most_left):
+    steps = np.random.default_rng(3).normal(0, 32, (8000, 64 // equal_neighbours))
+    vectors, batch = steps.astype(np.int64).repeat(equal_neighbours, axis=1), np.arange(40)
+    block = VectorBlock(np.arange(len(vectors)), vectors)
+    alive = block.survivors(block, batch, 5)
+
+    scores = vectors[batch] @ vectors.T
+    scores[batch, batch] = scores.min()
+    assert alive[scores >= np.sort(scores)[:, [-5]]].all()
+    assert alive.mean() < most_left
 
 
 def test_odd_rows(spark):
-    usable = [
-        (0, [1, 2]), (1, []), (2, [3]), (3, [-1] * 5000), (4, [2**62, 2**62]), (5, [-(2**62), 1])
-    ]
-    usable += [(9, [2**62, 2**61]), (10, [2**53 + 1])]
+    usable = [(0, [1, 2]), (1, []), (2, [3]), (3, [-1] * 5000)]
+    usable += [(4, [2**62, 2**62]), (5, [-(2**62), 1]), (9, [2**62, 2**61]), (10, [2**53 + 1])]
     rows = [*usable, (2, [3]), (2, [-3]), (None, [9, 9]), (6, None), (7, [1, None])]
     table = literal_rows(spark, rows, VECTORS).withColumns({"row": F.lit("x"), "score": F.lit("x")})
     for k in (2, 20):
-        assert sorted(
-            top_inner_products(table, table, k).collect()
-        ) == every_score(usable, usable, k)
+        found = top_inner_products(table, table, k).collect()
+        assert sorted(found) == every_score(usable, usable, k)
     assert top_inner_products(table, table.limit(0), 5).count() == 0
     assert top_inner_products(table.limit(0), table, 5).count() == 0
 
@@ -70,6 +80,5 @@ def test_odd_rows(spark):
 def test_quantising_floors_and_marks_what_is_not_finite(spark):
     values = [0.5, -0.001, 3e38, math.inf, -math.inf, math.nan, None]
     table = literal_rows(spark, [(values,)], "embedding array<float>")
-    assert table.select(
-        quantise(F.col("embedding"), 256)
-    ).first()[0] == [128, -1, 2**63 - 1] + [None] * 4
+    (quantised,) = table.select(quantise(F.col("embedding"), 256)).first()
+    assert quantised == [128, -1, 2**63 - 1] + [None] * 4
