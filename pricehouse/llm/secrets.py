@@ -36,6 +36,8 @@ class SecretRule:
     min_value_bytes: int = 0
 
 
+_KEY_LABEL = "([A-Z]+ )?PRIVATE KEY( BLOCK)?-----"
+
 # Assignments, long hexadecimal strings, and the published formats of common tokens and keys.
 RULES = (
     SecretRule(
@@ -50,7 +52,7 @@ RULES = (
     SecretRule("slack", "xox[abprs]-", "[A-Za-z0-9-]+", 10),
     SecretRule("stripe", "[rs]k_live_", "[A-Za-z0-9]+", 24),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]+", 16),
-    SecretRule("private_key", "-----BEGIN ", "([A-Z]+ )?PRIVATE KEY-----"),
+    SecretRule("private_key", "-----BEGIN ", f"{_KEY_LABEL}((-?[^-])*-----END {_KEY_LABEL})?"),
 )
 
 
