@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricehouse.defaults import BASE_CURRENCY
-from pricehouse.operators.correlation import correlate
+from pricehouse.operators.correlation import correlate, correlate_among
 from pricehouse.operators.graphs import connected_components, shortest_routes
 from pricehouse.operators.grouping import greatest_per
 from pricehouse.operators.payloads import rate_entries
@@ -103,12 +103,8 @@ def _currency_returns(rates: DataFrame) -> DataFrame:
 
 
 def _currency_pairs(rates: DataFrame, min_days: int) -> DataFrame:
-    returns = _currency_returns(rates)
-    return (
-        correlate(returns, returns, min_days)
-        .selectExpr("left_id AS currency_a", "right_id AS currency_b", "day_count", "correlation")
-        .filter("currency_a < currency_b")
-    )
+    pairs = correlate_among(_currency_returns(rates), min_days)
+    return pairs.withColumnsRenamed({"left_id": "currency_a", "right_id": "currency_b"})
 
 
 def currency_correlations(spark: SparkSession, data_dir: str, *, min_days: int = 30) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.operators.skew import parallelism
@@ -42,21 +42,49 @@ def correlate(
     ``min_days`` common dates on which neither side is constant. With ``near_best``, pairs that
     are certainly further than that from the left series' strongest correlation are left out.
     """
-    rights, seen = materialize(_as_arrays(right), "series")
-    right_blocks = max(1, math.ceil(seen["rows"] / BLOCK_SERIES))
-    tasks = parallelism(left.sparkSession)
-    left_blocks = math.ceil(tasks / right_blocks)
+    rights, right_blocks = _stored(right)
+    return _correlate_blocks(_as_arrays(left), rights, right_blocks, F.lit(0), min_days, near_best)
+
+
+def correlate_among(series: DataFrame, min_days: int) -> DataFrame:
+    """``correlate`` for each pair of different series once, lesser id first, without the slope.
+
+    A series meets only its own block and the later ones, which halves the work and the shuffle.
+    """
+    stored, blocks = _stored(series)
+    pairs = _correlate_blocks(stored, stored, blocks, _block("id", blocks), min_days, None)
+    ids = ("left_id", "right_id")
+    left, right = (F.struct(_block(name, blocks), F.col(name).alias("id")) for name in ids)
+    in_order = {"left_id": F.least(*ids), "right_id": F.greatest(*ids)}
+    return pairs.filter(left < right).withColumns(in_order).drop("beta")
+
 
-    def own(blocks: int):
-        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+def _stored(series: DataFrame) -> tuple[DataFrame, int]:
+    """One stored row of arrays per series, and the number of blocks that they need."""
+    rows, seen = materialize(_as_arrays(series), "series")
+    return rows, max(1, math.ceil(seen["rows"] / BLOCK_SERIES))
 
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    lefts = rights if left is right else _as_arrays(left)
+def _block(id_column: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
+
+
+def _correlate_blocks(
+    lefts: DataFrame,
+    rights: DataFrame,
+    right_blocks: int,
+    first_met: Column,
+    min_days: int,
+    near_best: float | None,
+) -> DataFrame:
+    """Score each left series against the right blocks from its ``first_met`` on."""
+    tasks = parallelism(lefts.sparkSession)
+    left_blocks = math.ceil(tasks / right_blocks)
+    every_row = F.explode(F.sequence(F.lit(0), F.lit(left_blocks - 1)))
+    columns_met = F.explode(F.sequence(first_met, F.lit(right_blocks - 1)))
     tiles = (
-        rights.select("*", F.lit(False), every(left_blocks), own(right_blocks))
-        .union(lefts.select("*", F.lit(True), own(left_blocks), every(right_blocks)))
+        rights.select("*", F.lit(False), every_row, _block("id", right_blocks))
+        .union(lefts.select("*", F.lit(True), _block("id", left_blocks), columns_met))
         .toDF("id", "days", "values", "is_left", "row", "column")
         .withColumn("tile", F.col("row") * right_blocks + F.col("column"))
     )

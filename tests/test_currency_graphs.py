@@ -42,8 +42,11 @@ def test_blocked_correlations_equal_pairwise_ones(spark):
         session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}),
     ):
         found = values(correlation.correlate(left, right, min_days=10))
+        once = values(correlation.correlate_among(left, min_days=10))
     assert len(found) == len(expected) and ("early", "flat early") not in expected
     assert {row[:2]: row[2:] for row in found} == expected
+    in_order = {row[:2]: pytest.approx(row[2:4], rel=1e-9) for row in found if row[0] < row[1]}
+    assert len(once) == len(in_order) and {row[:2]: row[2:] for row in once} == in_order
 
 
 def test_routes_follow_a_long_chain_in_either_direction(spark, tables):
