@@ -22,6 +22,7 @@ from pricehouse.sources.tables import read_table
 from pricehouse.sources.warehouse import Batch
 
 # Each repair keeps a log of what it changed, in the same commit as the change.
+RERUNS = "removed_reruns"
 KEY_MOVES = "fact_key_moves"
 RESTATEMENTS = "fact_restatements"
 EXPIRIES = "expired_products"
@@ -29,8 +30,8 @@ INTERVAL_FIXES = "interval_fixes"
 REOPENINGS = "reopened_versions"
 
 
-def without_reruns(facts: DataFrame) -> DataFrame:
-    """Of facts that differ only in id and load time, keep those of the earliest load."""
+def rerun_facts(facts: DataFrame) -> DataFrame:
+    """Of facts that differ only in id and load time, all but those of the earliest load."""
     values = [name for name in facts.columns if name not in ("sale_id", "loaded_at")]
     alike = facts.withColumn("contents", F.struct(*values))
     reloaded = (
@@ -39,8 +40,8 @@ def without_reruns(facts: DataFrame) -> DataFrame:
         .filter("first_load < last_load")
     )
     is_rerun = F.col("loaded_at") > F.col("first_load")
-    kept = lookup_join(alike.drop(*values), reloaded, ["contents"], "left_anti", is_rerun)
-    return kept.select("sale_id", "loaded_at", "contents.*").select(facts.columns)
+    reruns = lookup_join(alike.drop(*values), reloaded, ["contents"], "left_semi", is_rerun)
+    return reruns.select("sale_id", "loaded_at", "contents.*").select(facts.columns)
 
 
 def remove_rerun_facts(
@@ -48,12 +49,20 @@ def remove_rerun_facts(
 ) -> DataFrame:
     """Remove the facts that repeated runs appended again, and return the fact table.
 
-    Equal facts that came in one run are genuine twins and stay.
+    Equal facts that came in one run are genuine twins and stay. The removed ones are logged whole,
+    and only the folders that hold their days are rewritten.
     """
 
+    def remove(reruns: DataFrame, facts: DataFrame) -> DataFrame:
+        return lookup_join(facts, reruns.select("sale_id"), ["sale_id"], "left_anti")
+
     def work(batch: Batch) -> None:
-        kept = star.replace_facts(batch, without_reruns(batch.table(star.FACTS)))[star.FACTS]
-        batch.report(removed_facts=batch.before.table(star.FACTS).count() - kept)
+        reruns = rerun_facts(batch.table(star.FACTS))
+        seen = batch.append(RERUNS, reruns, days=F.collect_set("date_key"))
+        batch.report(removed_facts=seen[RERUNS])
+        if seen["days"]:
+            on_those_days = F.col("date_key").isin(*seen["days"])
+            star.rewrite_facts(batch, on_those_days, partial(remove, batch.written(RERUNS)))
 
     return star.open_star(spark, data_dir, target, [star.FACTS]).apply(work).table(star.FACTS)
 

@@ -173,10 +173,10 @@ def append_facts(batch: Batch, facts: DataFrame) -> None:
     batch.commit.last_keys[FACTS] = seen["highest"] or before
 
 
-def replace_facts(batch: Batch, facts: DataFrame) -> dict:
-    """Replace the fact table with corrected facts, and return the counts of the write."""
+def replace_facts(batch: Batch, facts: DataFrame) -> None:
+    """Replace the fact table with corrected facts."""
     batch.clear(FACTS)
-    return _write_facts(batch, facts)
+    _write_facts(batch, facts)
 
 
 def rewrite_facts(batch: Batch, where: Column, correct: Callable[[DataFrame], DataFrame]) -> None:

@@ -30,6 +30,21 @@ def test_reruns_are_removed_and_counted_but_twins_stay(spark, tables, target):
         assert Warehouse(spark, target).snapshot().commit.report["removed_facts"] == removed
 
 
+def test_removing_reruns_logs_them_and_leaves_other_months_in_place(spark, tables, target):
+    february = {"product_key": 1, "date_key": 20240201}
+    tables.add("fact_sales", {"date_key": 20240101}, february, {**february, "loaded_at": at(2)})
+    repairs.cluster_facts(spark, tables.path, target=target)
+    before = set(read_table(spark, target, "fact_sales").inputFiles())
+
+    kept = repairs.remove_rerun_facts(spark, target, target=target)
+    assert values(kept, "sale_id") == [1, 2]
+    assert values(Warehouse(spark, target).table(repairs.RERUNS), "sale_id") == [3]
+    (in_place,) = before.intersection(kept.inputFiles())
+    assert values(spark.read.parquet(in_place), "date_key") == [20240101]
+    again = repairs.remove_rerun_facts(spark, target, target=target)
+    assert set(again.inputFiles()) == set(kept.inputFiles())
+
+
 def test_clustering_keeps_every_fact_and_gives_files_disjoint_ranges(spark, awkward_dir, target):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         repairs.cluster_facts(spark, awkward_dir, target=target)
