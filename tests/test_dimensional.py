@@ -70,9 +70,8 @@ def test_each_kind_of_staged_row(spark, cases_dir, target):
 
 def test_merging_the_same_rows_again_changes_nothing(spark, cases_dir, target):
     merged = values(dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target))
-    assert values(
-        dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target)
-    ) == merged
+    again = dimensional.scd2_merge(spark, cases_dir, run_date=day(31), target=target)
+    assert values(again) == merged
     assert len(quarantined(spark, target)) == 5
     later = dimensional.scd2_merge(spark, cases_dir, run_date=day(40), target=target)
     assert values(later) == merged
@@ -105,9 +104,8 @@ def test_a_second_current_version_is_never_published(spark, cases_dir, target):
 def test_restaged_rows_add_no_facts_but_a_new_batch_of_the_same_day_does(spark, tmp_path, target):
     for number, price in enumerate([1, 1, 2]):
         feeds = Tables(tmp_path / str(number)).add("products", {"price_usd": price})
-        load_staging(spark, feeds.add(
-            "fx_rates", {}
-        ).add("extras", {}).path, run_date=day(121), target=target)
+        feeds.add("fx_rates", {}).add("extras", {})
+        load_staging(spark, feeds.path, run_date=day(121), target=target)
         dimensional.load_facts(spark, target, run_date=day(2), target=target)
     assert values(read_table(spark, target, "fact_sales"), "price_usd") == [1, 2]
     dimension = read_table(spark, target, "dim_product")
@@ -117,9 +115,8 @@ def test_restaged_rows_add_no_facts_but_a_new_batch_of_the_same_day_does(spark,
 def test_a_new_version_does_not_take_the_key_of_an_orphaned_fact(spark, tables):
     tables.add("staging", {"product_id": "new"}).add("dim_product", {})
     tables.add("fact_sales", *({"product_key": key} for key in range(2, 30)))
-    assert values(
-        dimensional.load_facts(spark, tables.path, run_date=day(31)), "product_key"
-    ) >= [30]
+    facts = dimensional.load_facts(spark, tables.path, run_date=day(31))
+    assert values(facts, "product_key") >= [30]
 
 
 def test_a_load_that_failed_halfway_counts_once_when_run_again(spark, awkward_dir, target):
@@ -189,9 +186,8 @@ def test_a_backfill_commits_once_and_accounts_for_every_row(spark, tables, targe
     facts = backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
     assert values(facts, "date_key", "base_price") == [(20240105, 1), (20240109, 9)]
     commit = Warehouse(spark, target).snapshot().commit
-    assert values(
-        backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
-    ) == values(facts)
+    again = backfill.backfill_warehouse(spark, tables.path, run_date=day(121), target=target)
+    assert values(again) == values(facts)
     assert Warehouse(spark, target).snapshot().commit == commit
     assert quarantined(spark, target) == ["name_too_long", "no_price_date", "no_valid_version"]
 

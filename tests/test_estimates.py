@@ -187,9 +187,8 @@ def test_planted_segments_are_found(spark, tables):
 def test_models_cope_with_nothing_to_learn_from(spark, tables):
     tables.add("products", {"price_usd": None}).add("extras", {"rating": None, "volume": None})
     assert values(predict_missing_ratings(spark, tables.path)) == [("P", None, "A+", 0.25)]
-    assert values(
-        predict_trading_volume(spark, tables.path, holdout_start=day(92)), "predicted_volume"
-    ) == [1]
+    volumes = predict_trading_volume(spark, tables.path, holdout_start=day(92))
+    assert values(volumes, "predicted_volume") == [1]
     assert segment_products(spark, tables.path).isEmpty()
     tables.add("products", *({"price_date": day(n)} for n in range(10)))
     assert values(segment_products(spark, tables.path)) == [("P", 1, 0, 0, 0)]

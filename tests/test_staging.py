@@ -53,9 +53,8 @@ def test_a_load_replaces_the_table_and_a_failed_one_leaves_it(spark, one_quote,
     with pytest.raises(RejectedRowsError):
         staging.load_staging(spark, other.path, run_date=day(121), target=target, strict=True)
     assert values(read_table(spark, target, "staging"), "product_id") == ["P"]
-    assert values(
-        staging.load_staging(spark, other.path, run_date=day(121), target=target), "product_id"
-    ) == ["Q"]
+    replaced = staging.load_staging(spark, other.path, run_date=day(121), target=target)
+    assert values(replaced, "product_id") == ["Q"]
 
 
 def test_landing_again_replaces_the_landed_rows(spark, one_quote, target):
