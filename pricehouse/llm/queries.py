@@ -91,7 +91,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its component and links at a Jaccard index of 0.85 on four-word shingles."""
+    """Per document, its component at a Jaccard index of 0.85 on four-word shingles."""
     similarity = Similarity(width=4, threshold=Fraction(85, 100))
     return link_documents(read_documents(spark, data_dir), similarity)
 

@@ -38,10 +38,9 @@ def test_sources_of_the_sample_come_near_their_targets(spark, sample_dir, sample
 
 def test_the_schedule_equals_one_queue_sorted_in_memory(spark, corpus):
     docs = corpus([(at, "w " * (1 + at % 7), "en", "aaaabbc"[at % 11 % 7]) for at in range(300)])
+    weights = weights_of(spark, a=1, b=2, c=3)
     with session_settings(spark, MANY_RANGES):
-        rows = schedule_mix(
-            docs.repartition(5), weights_of(spark, a=1, b=2, c=3), Mix(seed=7)
-        ).collect()
+        rows = schedule_mix(docs.repartition(5), weights, Mix(seed=7)).collect()
     lots = dict(docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id")).collect())
     sent, turns = Counter(), []
     for row in sorted(rows, key=lambda row: lots[row.doc_id]) * 3:
@@ -78,15 +77,13 @@ def test_odd_rows(spark, corpus):
     docs = corpus(rows).withColumns({name: F.lit("extra") for name in ("size", "turn", "weight")})
     weights = literal_rows(spark, [(None, 1.0), ("blank", 1.0)], "source string, weight double")
     mix = Mix(budget=400_002)
-    plan = {row.doc_id: (
-        row.size, len(row.positions)
-    ) for row in schedule_mix(docs, weights, mix).collect()}
+    schedule = schedule_mix(docs, weights, mix).collect()
+    plan = {row.doc_id: (row.size, len(row.positions)) for row in schedule}
     assert plan == {None: (2, 1), 1: (0, 0), 2: (0, 0), 3: (400_000, 1), 4: (2, 0)}
     mixed = mix_documents(docs, weights, mix)
     assert mixed.columns == docs.columns
-    assert Counter(
-        mixed.select("doc_id", "turn").collect()
-    ) == {(None, "extra"): 1, (3, "extra"): 2}
+    copies = Counter(mixed.select("doc_id", "turn").collect())
+    assert copies == {(None, "extra"): 1, (3, "extra"): 2}
     assert schedule_mix(corpus([]), cyclic_weights(corpus([]))).count() == 0
 
 

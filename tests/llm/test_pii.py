@@ -88,8 +88,6 @@ def test_long_runs_are_searched_to_their_end(corpus):
 def test_odd_rows(corpus):
     docs = corpus([(None, None, None, None), (1, ""), (2, "a@b.c"), (2, "a@b.c")])
     docs = docs.withColumns({"personal_data": F.lit(1), "kind": F.lit("kept"), "score": F.lit(0)})
-    rows = find_personal_data(docs).collect()
-    assert [
-        (len(row.personal_data), row.kind) for row in rows
-    ] == [(0, "kept")] * 2 + [(1, "kept")] * 2
+    found = [(len(row.personal_data), row.kind) for row in find_personal_data(docs).collect()]
+    assert found == [(0, "kept")] * 2 + [(1, "kept")] * 2
     assert find_personal_data(corpus([])).count() == 0

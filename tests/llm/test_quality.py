@@ -22,9 +22,8 @@ def plain_counts(text):
     repeated = {at + k for at, phrase in enumerate(phrases) if often[phrase] > 1 for k in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return [len(words), len(
-        "".join(words)
-    ), symbols, len(lines) - len(set(lines)), len(repeated), failed]
+    word_chars, dup_lines = len("".join(words)), len(lines) - len(set(lines))
+    return [len(words), word_chars, symbols, dup_lines, len(repeated), failed]
 
 
 def test_the_sample_is_counted_exactly_and_agrees_with_its_labels(spark, sample_dir, sample_texts):
@@ -39,9 +38,8 @@ def test_the_sample_is_counted_exactly_and_agrees_with_its_labels(spark, sample_
 
 
 def test_counts_of_repetitive_and_oddly_spaced_texts(corpus):
-    chance, parts = random.Random(4), [
-        "a ", "b ", "a\n", "😀", "\u00a0", "\r\n", "\x0b", "#", "\n", "<"
-    ]
+    chance = random.Random(4)
+    parts = ["a ", "b ", "a\n", "😀", "\u00a0", "\r\n", "\x0b", "#", "\n", "<"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 120))) for _ in range(500)]
     for row in judge_quality(corpus(texts)).collect():
         assert [row[name] for name in COUNTS] == plain_counts(texts[row.doc_id])
@@ -74,12 +72,9 @@ def test_limits_adapt_to_the_source_and_fall_back_for_small_groups(corpus):
 
 
 def test_odd_rows(corpus):
-    good = [(
-        None, prose(60, 1), None, None
-    ), (2, prose(100_000, 2)), (3, prose(60, 3)), (3, prose(60, 3))]
-    docs = corpus(
-        [*good, (None, None, None, None), (1, ""), (3, "same id, too short"), (4, "a " * 100_000)]
-    )
+    good = [(None, prose(60, 1), None, None), (2, prose(100_000, 2)), *[(3, prose(60, 3))] * 2]
+    bad = [(None, None, None, None), (1, ""), (3, "same id, too short"), (4, "a " * 100_000)]
+    docs = corpus(good + bad)
     docs = docs.withColumns({name: F.lit("extra") for name in ("content", "kept", "n_words")})
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

@@ -38,12 +38,8 @@ def test_hosts_paths_and_longest_rules(spark):
 
 def test_the_model_carries_over_to_unseen_hosts_but_yields_to_rules(spark):
     topics = ["casino", "library", "pills", "journal", "jackpot", "museum"]
-    rows = [
-        (f"https://{prose(1, at)}-{topics[at % 6]}.test/{prose(1, -at)}", (
-            "block", "allow"
-        )[at % 2])
-        for at in range(600)
-    ]
+    urls = [f"https://{prose(1, at)}-{topics[at % 6]}.test/{prose(1, -at)}" for at in range(600)]
+    rows = list(zip(urls, ["block", "allow"] * 300))
     model = fit_url_model(literal_rows(spark, rows[:400], "url string, verdict string"), 300)
     held_out = [*rows[400:], ("https://casino-pills-jackpot.example.com/", "allow")]
     judged = judge_urls(literal_rows(spark, held_out, "url string, truth string"), URL_RULES, model)
