@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricehouse.functions.names import unused_name
 from pricehouse.llm.columns import WORD, bind, whole_text, words
 from pricehouse.operators.joins import attach
 from pricehouse.sources.storage import materialize
@@ -71,20 +70,35 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Measure every document and say whether it is kept.
 
     Returns doc_id, lang, source, the counts of ``text_counts``, ``base_failed``, ``outliers`` (the
-    signals beyond their limits), ``kept``, and ``content``, a hash that tells apart rows of one id.
-    Limits come from all documents that pass the base rules, and a value on a limit is within it.
+    signals beyond their limits) and ``kept``. Limits come from all documents that pass the base
+    rules, and a value on a limit is within it.
 
     There is one row per input row, so repeated rows repeat and an empty table stays empty. A null
     or empty text has no words and fails the base rules; a long one is measured whole. A null
     language or source is a group like any other, a null id is carried, other columns are ignored.
     """
+    return _judged(_measured(docs, F.col("doc_id"), rules), rules)
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged and with all their columns.
+
+    Rows are stored beside their counts and joined only with the limits. So no text is measured
+    twice, and none is shuffled while Spark finds the limits small enough to broadcast.
+    """
+    measured = _measured(docs, F.struct("*").alias("document"), rules)
+    return _judged(measured.filter("NOT base_failed"), rules).filter("kept").select("document.*")
+
+
+def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """``carried``, lang, source, the counts of ``text_counts`` and ``base_failed``."""
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    counts = text_counts(whole_text()).alias("counts")
-    measured = (
-        docs.select("doc_id", *_GROUP, _content().alias("content"), counts)
-        .select("doc_id", *_GROUP, "content", F.inline(F.array("counts")))
-        .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
-    )
+    counted = docs.select(carried, *_GROUP, F.inline(F.array(text_counts(whole_text()))))
+    return counted.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
+
+
+def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add ``outliers`` and ``kept``, by the limits that these rows set."""
     measured, _ = materialize(measured, "quality")
     # Sketches depend on the order in which they merge. Stored, they are the same for every task.
     limits, _ = materialize(adaptive_limits(measured, rules), "limits")
@@ -101,16 +115,6 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged and with all their columns."""
-    content = unused_name("content", docs.columns)
-    rejected = judge_quality(docs, rules).filter(~F.col("kept"))
-    # The rejects grow with the corpus, so they are never broadcast. Hashing them spares a sort.
-    rejected = rejected.select("doc_id", F.col("content").alias(content)).hint("shuffle_hash")
-    keyed = docs.withColumn(content, _content())
-    return attach(keyed, rejected, ["doc_id", content], "left_anti").drop(content)
-
-
 def adaptive_limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Per lang and source, ``limits`` with each signal's low and high; null if nothing is sound."""
     sound = ~F.col("base_failed")
@@ -160,10 +164,6 @@ def text_counts(text: Column) -> Column:
     return bind(words(text), lambda tokens: bind(worded, lambda lines: counted(tokens, lines)))
 
 
-def _content() -> Column:
-    return F.xxhash64("text", "lang", F.isnull("lang"), "source")
-
-
 def _repeated_words(tokens: Column) -> Column:
     """How many words lie in a repeated phrase.
 

@@ -75,7 +75,7 @@ def test_odd_rows(corpus):
     good = [(None, prose(60, 1), None, None), (2, prose(100_000, 2)), *[(3, prose(60, 3))] * 2]
     bad = [(None, None, None, None), (1, ""), (3, "same id, too short"), (4, "a " * 100_000)]
     docs = corpus(good + bad)
-    docs = docs.withColumns({name: F.lit("extra") for name in ("content", "kept", "n_words")})
+    docs = docs.withColumns({name: F.lit("extra") for name in ("document", "kept", "n_words")})
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(row[:2] for row in good)
