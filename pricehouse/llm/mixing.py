@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.functions.names import unused_name
-from pricehouse.llm.columns import whole_text, words
+from pricehouse.llm.columns import WORD, whole_text, words
 from pricehouse.llm.running_totals import with_running_total
 from pricehouse.operators.joins import attach
 from pricehouse.sources.storage import materialize
@@ -52,8 +52,42 @@ def schedule_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataF
     their total size. Equal finish times go by the shuffled order. An empty table gives no rows, and
     other columns are ignored.
     """
+    turns = _turns(docs, weights, mix).groupBy(*_DOCUMENT, "size", "source_size", "target")
+    return turns.agg(F.sort_array(F.collect_list("position")).alias("positions"))
+
+
+def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """Each row that has a word, with all its columns, as many times as ``schedule_mix`` takes it.
+
+    The mix takes the head of every queue, so a source's last turn decides for all its documents. No
+    text is shuffled while Spark finds that one row per source small enough to broadcast.
+    """
+    last, epoch = (unused_name(name, docs.columns) for name in ("last_turn", "epoch"))
+
+    def turn(number: Column) -> Column:
+        return F.struct(number.alias("epoch"), _lot(mix), "doc_id")
+
+    taken = _turns(docs, weights, mix).filter(F.isnotnull("position"))
+    cuts = taken.groupBy("source").agg(F.max(turn(F.col("epoch"))).alias(last))
+    cuts, _ = materialize(cuts, "cuts")
+    epochs = F.filter(_epochs(mix), lambda number: turn(number) <= F.col(last))
+    queued = attach(docs.filter(F.col("text").rlike(WORD)), cuts, ["source"])
+    return queued.withColumn(epoch, F.explode(epochs)).drop(last, epoch)
+
+
+def _lot(mix: Mix) -> Column:
+    """What shuffles the documents within their queue."""
+    return F.xxhash64(F.lit(mix.seed), "doc_id").alias("lot")
+
+
+def _epochs(mix: Mix) -> Column:
+    return F.lit(list(range(mix.max_epochs)))
+
+
+def _turns(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """One row per document and ``epoch``, with its ``position`` in the mix; null if not taken."""
     sized = docs.groupBy(_DOCUMENT).agg(F.sum(F.size(words(whole_text()))).alias("size"))
-    sized = sized.withColumn("lot", F.xxhash64(F.lit(mix.seed), "doc_id"))
+    sized = sized.select("*", _lot(mix))
     sized, corpus = materialize(sized, "sizes", size=F.sum("size"))
     budget = (corpus["size"] or 0) if mix.budget is None else mix.budget
 
@@ -69,16 +103,7 @@ def schedule_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataF
     turns = with_running_total(turns, "mixed", size, by_finish)
 
     position = F.when(F.isnotnull("finish") & (F.col("mixed") <= budget), F.col("mixed") - size)
-    return turns.groupBy(*_DOCUMENT, "size", "source_size", "target").agg(
-        F.sort_array(F.collect_list(position)).alias("positions")
-    )
-
-
-def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Each row, with all its columns, as many times as ``schedule_mix`` takes it."""
-    turn = unused_name("turn", docs.columns)
-    taken = schedule_mix(docs, weights, mix).select(*_DOCUMENT, F.explode("positions").alias(turn))
-    return attach(docs, taken.hint("shuffle_hash"), _DOCUMENT).drop(turn)
+    return turns.withColumn("position", position)
 
 
 def source_targets(sized: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:

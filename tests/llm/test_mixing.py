@@ -54,6 +54,16 @@ def test_the_schedule_equals_one_queue_sorted_in_memory(spark, corpus):
     assert {row.doc_id: row.positions for row in rows if row.positions} == expected
 
 
+@pytest.mark.parametrize("budget", [0, 300, 2500])
+def test_documents_repeat_as_scheduled_without_a_broadcast_too(corpus, as_if_large, budget):
+    sources = ["a"] * 6 + ["b", "b", None]
+    docs = corpus([(at or None, "w " * ((at + 1) % 7), "en", sources[at % 9]) for at in range(400)])
+    weights, mix = cyclic_weights(docs), Mix(budget, seed=3)
+    schedule = schedule_mix(docs, weights, mix).collect()
+    mixed = Counter(row.doc_id for row in mix_documents(docs, weights, mix).collect())
+    assert mixed == Counter(row.doc_id for row in schedule for _ in row.positions)
+
+
 def test_what_small_sources_cannot_supply_is_shared_again(spark, corpus):
     docs = corpus(
         [(at, "word", "en", source) for at, source in enumerate("a" * 2 + "b" * 13 + "c" * 85)]
@@ -74,7 +84,8 @@ def test_weights_cycle_by_code_point_with_null_last(corpus):
 def test_odd_rows(spark, corpus):
     rows = [(None, "a b", None, None), (1, None, "en", None), (2, "", "en", "blank")]
     rows += [(3, "w " * 200_000, "en", None)] * 2 + [(4, "left out", "en", "unweighted")]
-    docs = corpus(rows).withColumns({name: F.lit("extra") for name in ("size", "turn", "weight")})
+    clashes = ("size", "turn", "weight", "lot", "epoch", "last_turn")
+    docs = corpus(rows).withColumns({name: F.lit("extra") for name in clashes})
     weights = literal_rows(spark, [(None, 1.0), ("blank", 1.0)], "source string, weight double")
     mix = Mix(budget=400_002)
     schedule = schedule_mix(docs, weights, mix).collect()

@@ -55,6 +55,14 @@ def test_an_empty_corpus_gives_no_pieces(spark, corpus, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "source_mixing"])
+def test_stages_that_decide_per_source_shuffle_no_text(spark, sample_dir, name, capsys):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    stage(spark, queries.read_documents(spark, sample_dir), sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 @pytest.mark.parametrize("query", [queries.personal_data_report, queries.secrets_report])
 def test_scans_need_no_shuffle_and_read_two_columns(spark, sample_dir, query, capsys):
     query(spark, sample_dir).explain()
