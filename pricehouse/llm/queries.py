@@ -19,7 +19,7 @@ from pricehouse.llm.quality import judge_quality
 from pricehouse.llm.search import quantise, top_inner_products
 from pricehouse.llm.secrets import find_secrets
 from pricehouse.llm.tokens import Vocabulary
-from pricehouse.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, fit_url_model, judge_urls
+from pricehouse.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, label_by_words
 from pricehouse.sources.storage import table_path
 
 # The crawl's policy: which sections of which hosts are allowed or blocked.
@@ -73,11 +73,17 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The URLs that the rules decide teach the model about the rest."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, labelled_urls: str | None = None
+) -> DataFrame:
+    """Allow or block every page: by the crawl's rules, and where none fits by a model of spam.
+
+    The model learns from ``labelled_urls``, the path of a Parquet table of (url, verdict). Without
+    one, it learns from the pages that a list of spam words can label.
+    """
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
-    model = fit_url_model(apply_rules(pages, URL_RULES))
-    return judge_urls(pages, URL_RULES, model).drop("url")
+    labelled = spark.read.parquet(labelled_urls) if labelled_urls else label_by_words(pages)
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled)).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

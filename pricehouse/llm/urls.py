@@ -6,6 +6,7 @@ carries over to addresses that only resemble the labelled ones. Judging needs no
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,15 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+# Words that mark the hosts of gambling, drug spam, pornography, piracy and loan scams.
+SPAM_WORDS = (
+    *("bets", "betting", "casino", "jackpot", "lottery", "poker", "slots"),
+    *("cialis", "pills", "viagra"),
+    *("escort", "porn", "xxx"),
+    *("keygen", "torrent", "warez"),
+    *("loans", "payday"),
+)
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -57,6 +67,21 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return parsed.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Rows of (url, verdict) to learn from, for a crawl in which nobody has labelled any URL.
+
+    A host that holds one of the lower-case ``words`` whole is blocked, and a URL with no trace of
+    any is allowed. The rest, such as a word inside a longer one or in the path, get no label and so
+    are left to the model. Nor does a URL without a host get one.
+    """
+    any_word = "|".join(map(re.escape, words)) or "(?!)"
+    is_spam = F.col("host").rlike(f"(?<![a-z])(?:{any_word})(?![a-z])")
+    is_clear = ~F.lower(F.concat("host", "path")).rlike(any_word)
+    verdict = F.when(is_spam, BLOCK).when(is_clear, ALLOW).alias("verdict")
+    parsed = apply_rules(pages.select("url"), [])
+    return parsed.filter(F.col("host") != "").select("url", verdict).dropna()
+
+
 def fit_url_model(
     labelled: DataFrame,
     max_examples: int = 20_000,
@@ -65,11 +90,16 @@ def fit_url_model(
 ) -> LogisticRegressionModel | None:
     """Learn the chance of ``block`` from rows of (url, verdict); None if no row has both.
 
-    It is fitted on at most ``max_examples`` distinct rows, those with the least hashes.
+    It is fitted on at most ``max_examples`` distinct rows, those with the least hashes. Each
+    verdict gets half of the places, so that the rarer one is not crowded out.
     """
-    usable = labelled.select("url", "verdict").dropna().filter(F.col("verdict").isin(ALLOW, BLOCK))
-    sample = usable.distinct().orderBy(F.xxhash64("url", "verdict")).limit(max_examples)
-    sample = sample.select("url", (F.col("verdict") == BLOCK).cast("double").alias("label"))
+
+    def examples(verdict: str) -> DataFrame:
+        urls = labelled.filter(F.col("verdict") == verdict).select("url").dropna().distinct()
+        chosen = urls.orderBy(F.xxhash64("url")).limit(max_examples // 2)
+        return chosen.withColumn("label", F.lit(float(verdict == BLOCK)))
+
+    sample = examples(ALLOW).union(examples(BLOCK))
     sample, seen = materialize(apply_rules(sample, []), "examples")
     if not seen["rows"]:
         return None
