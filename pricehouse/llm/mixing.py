@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehouse.functions.names import unused_name
@@ -96,7 +96,7 @@ def _turns(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     sent = F.col("epoch") * F.col("source_size") + F.col("sent")
     turns = (
         attach(queues, source_targets(sized, weights, budget, mix.max_epochs), ["source"])
-        .withColumn("epoch", F.explode(F.lit(list(range(mix.max_epochs)))))
+        .withColumn("epoch", F.explode(_epochs(mix)))
         .withColumn("finish", F.when(size > 0, F.try_divide(sent, F.col("target"))))
     )
     by_finish = [F.asc_nulls_last("finish"), "lot", *_DOCUMENT, "epoch"]
