@@ -3,10 +3,14 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. All but the last
 return the columns they were given, extra ones included. An empty table gives an empty one. The
 operators' docstrings say what becomes of nulls, long texts, ties and repeated rows.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR TARGET
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from pricehouse.llm.mixing import cyclic_weights, mix_documents
 from pricehouse.llm.packing import pack_documents
 from pricehouse.llm.quality import drop_low_quality
 from pricehouse.llm.queries import piece_manifest, read_documents, training_vocabulary
-from pricehouse.sources.storage import materialize
+from pricehouse.llm.stages import run_stages
+from pricehouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs, _ = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, handing each result on as Parquet, and return the last.
+
+    Results are kept under ``target``, where a later call goes on after the last finished stage.
+    Without one they lie in the shared scratch folder until the application ends.
+    """
+    *_, pieces = run_stages(STAGES, read_documents(spark, sf_dir), sf_dir, target).values()
+    return pieces
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and print the rows after each stage."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder that gets one table per stage")
+    options = parser.parse_args()
+    docs = read_documents(build_session(), options.data_dir)
+    results = run_stages(STAGES, docs, options.data_dir, options.target)
+    for name, rows in {"documents": docs, **results}.items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
