@@ -49,40 +49,70 @@ def with_earlier_versions(
     return with_max_before(versions, "product_id", VERSION_ORDER, block, values, hot).drop(BLOCK)
 
 
+def contending_versions(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The versions that may rule on some day, partitioned by product.
+
+    A version's days are covered by two stretches whose length is a power of two, one from each
+    end. If others outrank it on both, it never rules. So of any number of versions, at most one per
+    day and power of two is left, and no task sees all of a product's before they are reduced.
+    """
+    first, last = F.unix_date("valid_from"), last_valid_day()
+    level = F.length(F.bin(last - first + 1)) - 1
+    from_each_end = F.array(first, last + 1 - F.expr("shiftleft(1, _level)"))
+    stretches = (
+        dimension.filter(~is_inverted())
+        .withColumn("_level", level)
+        .withColumn("_stretch", F.explode(F.array_distinct(from_each_end)))
+    )
+    kept = ["valid_to", *carry]
+    winners = greatest_per(stretches, ["product_id", "_level", "_stretch"], VERSION_ORDER, kept)
+    columns = ["product_id", "valid_from", "valid_to", "product_key", *carry]
+    return winners.select(columns).repartition("product_id").distinct()
+
+
 def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Disjoint spans of days per product, each with the version that is valid throughout.
 
     Where versions overlap, the latest start wins, then the highest key. ``span_first`` and
-    ``span_last`` are days since the epoch. Versions with equal dates are reduced first, so a
-    product's window has at most one row per pair of dates, however many versions it has.
+    ``span_last`` are days since the epoch. Only ``contending_versions`` enter a product's window,
+    so its size follows the calendar and not the number of versions.
     """
-    versions = greatest_per(
-        dimension.filter(~is_inverted()),
-        ["product_id", "valid_from", "valid_to"],
-        ["product_key"],
-        carry,
-    )
-    columns = versions.columns
+    versions = contending_versions(dimension, carry)
+    columns, start = versions.columns, F.unix_date("valid_from")
     by_start = Window.partitionBy("product_id").orderBy(*VERSION_ORDER)
-    next_start = F.lead(F.unix_date("valid_from"), default=ENDLESS + 1).over(by_start)
-    versions = versions.withColumns({"_end": last_valid_day(), "_until": next_start - 1})
+    history = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = versions.withColumns(
+        {
+            "_end": last_valid_day(),
+            "_until": F.lead(start, default=ENDLESS + 1).over(by_start) - 1,
+            "_earliest": F.min(start).over(history),
+            "_latest": F.max(start).over(history),
+        }
+    )
 
     # A version rules from its start until it ends or the next one starts.
-    own = versions.withColumns(
-        {"span_first": F.unix_date("valid_from"), "span_last": F.least("_end", "_until")}
-    )
+    own = versions.withColumns({"span_first": start, "span_last": F.least("_end", "_until")})
+
+    def period(day_number: Column) -> Column:
+        """Which part of its product's history a day lies in. As a join key, it splits a product."""
+        elapsed = F.least(day_number, "_latest") - F.col("_earliest")
+        return F.floor(elapsed / (F.col("_latest") - F.col("_earliest") + 1) * _MAX_PERIODS)
 
     # If it ends first, interrupted versions that are still valid fill the hole, newest first.
-    holes = versions.filter("_end < _until").selectExpr(
-        "product_id", "_end + 1 AS _hole_first", "_until AS _hole_last"
+    holes = (
+        versions.filter("_end < _until")
+        .withColumn("_period", period(F.col("_end") + 1))
+        .selectExpr("product_id", "_period", "_end + 1 AS _hole_first", "_until AS _hole_last")
     )
+    covered = F.sequence(period(start), period(F.col("_end")))
+    interrupted = versions.filter("_end > _until").withColumn("_period", F.explode(covered))
     newer = (
         Window.partitionBy("product_id", "_hole_first")
         .orderBy(F.desc("valid_from"), F.desc("product_key"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     resumed = (
-        lookup_join(versions.filter("_end > _until"), holes, ["product_id"], "inner")
+        lookup_join(interrupted, holes, ["product_id", "_period"], "inner")
         .filter("_hole_first BETWEEN unix_date(valid_from) AND _end")
         .withColumn("span_first", F.greatest("_hole_first", F.max("_end").over(newer) + 1))
         .withColumn("span_last", F.least("_end", "_hole_last"))

@@ -12,7 +12,7 @@ from pricehouse.operators.joins import lookup_join
 from pricehouse.operators.quantiles import with_narrowed
 from pricehouse.operators.ranking import with_position
 from pricehouse.operators.skew import BLOCK, hot_keys, many_to_many_join, with_max_before
-from pricehouse.operators.validity import lookup_as_of
+from pricehouse.operators.validity import contending_versions, lookup_as_of, validity_spans
 from pricehouse.session import session_settings
 from tests.support import day, frame, values
 
@@ -141,3 +141,24 @@ def test_as_of_lookups_equal_a_search_through_tangled_histories(spark):
     found = lookup_as_of(quotes, frame(spark, "dim_product", *versions))
     expected = [(*probe, search(*probe)) for probe in sorted(probes)]
     assert values(found, "product_id", "price_date", "product_key") == expected
+
+
+@pytest.mark.parametrize("key", ["id", "-id", "xxhash64(id)"])
+def test_a_product_with_every_pair_of_dates_is_reduced_and_resolved_exactly(spark, key):
+    days = 256
+    dimension = spark.range(days * days).selectExpr(
+        "'hot' AS product_id",
+        f"{key} AS product_key",
+        f"date_from_unix_date(int(id div {days})) AS valid_from",
+        f"date_from_unix_date(int(id % {days})) AS valid_to",
+    )
+    dimension = dimension.filter("unix_date(valid_from) % 7 < 4")
+    assert contending_versions(dimension).count() <= days * 8
+
+    rulers = {}
+    dated = dimension.select(F.unix_date("valid_from"), "product_key", F.unix_date("valid_to"))
+    for first, product_key, last in sorted(dated.collect()):
+        rulers.update(dict.fromkeys(range(first, last + 1), product_key))
+    spans = validity_spans(dimension).select("span_first", "span_last", "product_key").collect()
+    found = [(n, ruler) for first, last, ruler in spans for n in range(first, last + 1)]
+    assert sorted(found) == sorted(rulers.items())
