@@ -27,7 +27,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 SPAM_WORDS = (
     *("bets", "betting", "casino", "jackpot", "lottery", "poker", "slots"),
     *("cialis", "pills", "viagra"),
-    *("escort", "porn", "xxx"),
+    *("adult", "escort", "porn", "xxx"),
     *("keygen", "torrent", "warez"),
     *("loans", "payday"),
 )
