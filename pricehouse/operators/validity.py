@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehouse.operators.grouping import greatest_per
-from pricehouse.operators.joins import lookup_join
-from pricehouse.operators.skew import BLOCK, hot_keys, with_max_before
+from pricehouse.operators.joins import join_in_place, lookup_join
+from pricehouse.operators.skew import BLOCK, gather, hot_keys, with_max_before
 
 ENDLESS = 2**30
 VERSION_ORDER = ("valid_from", "product_key")
 
+_VERSION_COLUMNS = ("product_id", "valid_from", "valid_to", "product_key")
 _KEY_BLOCKS = 1024
 _MAX_PERIODS = 64
 _MIN_PERIOD_DAYS = 64
@@ -66,19 +68,20 @@ def contending_versions(dimension: DataFrame, carry: Sequence[str] = ()) -> Data
     )
     kept = ["valid_to", *carry]
     winners = greatest_per(stretches, ["product_id", "_level", "_stretch"], VERSION_ORDER, kept)
-    columns = ["product_id", "valid_from", "valid_to", "product_key", *carry]
-    return winners.select(columns).repartition("product_id").distinct()
+    return winners.select(*_VERSION_COLUMNS, *carry).repartition("product_id").distinct()
 
 
 def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Disjoint spans of days per product, each with the version that is valid throughout.
 
     Where versions overlap, the latest start wins, then the highest key. ``span_first`` and
-    ``span_last`` are days since the epoch. Only ``contending_versions`` enter a product's window,
-    so its size follows the calendar and not the number of versions.
+    ``span_last`` are days since the epoch. Only ``contending_versions`` enter a hot product's
+    window or the search for what fills a gap, so both follow the calendar and not the number of
+    versions.
     """
-    versions = contending_versions(dimension, carry)
-    columns, start = versions.columns, F.unix_date("valid_from")
+    columns, start = [*_VERSION_COLUMNS, *carry], F.unix_date("valid_from")
+    upright = dimension.filter(~is_inverted()).select(columns)
+    versions = gather(upright, "product_id", partial(contending_versions, carry=carry), dimension)
     by_start = Window.partitionBy("product_id").orderBy(*VERSION_ORDER)
     history = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     versions = versions.withColumns(
@@ -105,7 +108,9 @@ def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame
         .selectExpr("product_id", "_period", "_end + 1 AS _hole_first", "_until AS _hole_last")
     )
     covered = F.sequence(period(start), period(F.col("_end")))
-    interrupted = versions.filter("_end > _until").withColumn("_period", F.explode(covered))
+    interrupted = contending_versions(
+        versions.filter("_end > _until"), [*carry, "_end", "_earliest", "_latest"]
+    ).withColumn("_period", F.explode(covered))
     newer = (
         Window.partitionBy("product_id", "_hole_first")
         .orderBy(F.desc("valid_from"), F.desc("product_key"))
@@ -123,7 +128,7 @@ def validity_spans(dimension: DataFrame, carry: Sequence[str] = ()) -> DataFrame
 
 def _own_spans(dimension: DataFrame, carry: Sequence[str]) -> DataFrame:
     ends = [F.unix_date("valid_from").alias("span_first"), last_valid_day().alias("span_last")]
-    return dimension.select("product_id", "valid_from", "valid_to", "product_key", *carry, *ends)
+    return dimension.select(*_VERSION_COLUMNS, *carry, *ends)
 
 
 def lookup_as_of(
@@ -132,12 +137,14 @@ def lookup_as_of(
     day: str = "price_date",
     carry: Sequence[str] = (),
     disjoint: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
     """Add the key, dates and ``carry`` columns of the version valid on each row's ``day``.
 
     Every row is kept once, with nulls if no version is valid. Time is cut into periods that are
     part of the join key, so a row is compared only with its product's versions of that period.
-    A caller that knows the versions to be ``disjoint`` can skip resolving overlaps.
+    A caller that knows the versions to be ``disjoint`` can skip resolving overlaps, and one whose
+    rows are partitioned by product, none of them hot, can have them joined ``in_place``.
     """
     starts = F.unix_date("valid_from")
     first, last = dimension.agg(F.min(starts), F.max(starts)).fillna(0).first()
@@ -150,7 +157,8 @@ def lookup_as_of(
     covered = F.sequence(period(F.col("span_first")), period(F.col("span_last")))
     spans = _own_spans(dimension, carry) if disjoint else validity_spans(dimension, carry)
     day_number = F.unix_date(day)
-    return lookup_join(
+    join = join_in_place if in_place else lookup_join
+    return join(
         rows.withColumn("_period", period(day_number)),
         spans.withColumn("_period", F.explode(covered)),
         ["product_id", "_period"],

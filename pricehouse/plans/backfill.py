@@ -4,34 +4,48 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.defaults import LOCAL_CURRENCY, PRICE_TOLERANCE
+from pricehouse.defaults import LOCAL_CURRENCY, MISSING_TEXT, PRICE_TOLERANCE
 from pricehouse.functions.dates import date_from_key
 from pricehouse.operators.cleaning import fill_numbers, fill_text
 from pricehouse.operators.consolidation import consolidate
 from pricehouse.operators.facts import as_facts, key_to_own_date, with_versions
 from pricehouse.operators.grouping import greatest_per
-from pricehouse.operators.joins import lookup_join
+from pricehouse.operators.joins import KEEP_PARTITIONS, lookup_join
 from pricehouse.operators.keys import fingerprint, listing_fingerprint
 from pricehouse.operators.rejects import accepted, conform, first_reason, reject
 from pricehouse.operators.scd2 import ChangeRule, replay_days
+from pricehouse.operators.skew import gather, hot_keys, is_hot, spread, window_by
 from pricehouse.operators.validity import lookup_as_of
 from pricehouse.plans.staging import as_staged
 from pricehouse.schemas import AUDIT_TIMES, SCHEMAS, stored_schema
-from pricehouse.session import side_by_side
+from pricehouse.session import session_settings, side_by_side
 from pricehouse.sources import star, storage
-from pricehouse.sources.tables import read_feeds, read_table, require_feeds
+from pricehouse.sources.tables import Feeds, read_feeds, read_table, require_feeds
 from pricehouse.sources.warehouse import Batch
 
 _OBSERVATION = stored_schema(SCHEMAS["products"])
 
 
-def _last_of_each_day(observations: DataFrame) -> DataFrame:
+def _product_ids(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.select("product_id").union(second.select("product_id"))
+
+
+def _last_of_each_day(observations: DataFrame, census: DataFrame) -> DataFrame:
+    """The observation that counts for each product and day, partitioned by product."""
     order = ["loaded_at", "price_usd", "name", "category"]
-    return greatest_per(observations, ["product_id", "price_date"], order)
+    shrink = partial(greatest_per, keys=["product_id", "price_date"], order=order)
+    next_day = F.lead("price_date").over(window_by("product_id").orderBy("price_date", *order))
+    return (
+        gather(observations, "product_id", shrink, census)
+        .withColumn("next_day", next_day)
+        .filter("next_day IS NULL OR next_day > price_date")
+        .drop("next_day")
+    )
 
 
 def _filled_quotes(products: DataFrame) -> DataFrame:
@@ -43,7 +57,7 @@ def _catch_up(batch: Batch, quotes: DataFrame, rule: ChangeRule) -> None:
     """Extend each product's history with the days after its latest stored version began."""
     known = star.dimension(batch).groupBy("product_id").agg(F.max("valid_from").alias("known"))
     days = (
-        _last_of_each_day(accepted(quotes))
+        _last_of_each_day(accepted(quotes), quotes)
         .join(known, "product_id", "left")
         .filter("known IS NULL OR price_date > known")
     )
@@ -77,6 +91,29 @@ def scd2_backfill(
     return star.dimension(state).drop(*AUDIT_TIMES)
 
 
+def _append_feeds(batch: Batch, feeds: Feeds, run_date: date, local_currency: str) -> None:
+    """Consolidate the feeds, and append each row as a fact of the version valid on its date.
+
+    Quotes are shuffled once, by product, and stay there while they are cleaned and meet their
+    extras and versions. Only those of hot products are spread out for each step anew.
+    """
+
+    def keyed(chosen: Column, by_product: bool) -> DataFrame:
+        part = Feeds(feeds.products.filter(chosen), feeds.fx_rates, feeds.extras.filter(chosen))
+        shared = ["product_id"] if by_product else []
+        rows = consolidate(part, run_date, local_currency, batch.run_time, partition_by=shared)
+        typed = as_staged(rows if by_product else spread(rows), batch.run_time)
+        return key_to_own_date(typed, star.dimension(batch).filter(chosen), in_place=by_product)
+
+    if hot := hot_keys(fill_text(_product_ids(feeds.products, feeds.extras)), ["product_id"]):
+        crowded = is_hot(hot, [f"coalesce(product_id, '{MISSING_TEXT}')"])
+        staged = keyed(~crowded, by_product=True).union(keyed(crowded, by_product=False))
+    else:
+        staged = keyed(F.lit(True), by_product=True)
+    with session_settings(batch.spark, KEEP_PARTITIONS):
+        star.append_facts(batch, as_facts(staged))
+
+
 def backfill_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -97,10 +134,7 @@ def backfill_warehouse(
 
     def work(batch: Batch) -> None:
         _catch_up(batch, _filled_quotes(feeds.products), ChangeRule(tolerance))
-        consolidated = consolidate(feeds, run_date, local_currency, batch.run_time)
-        staged = as_staged(consolidated, batch.run_time)
-        keyed = key_to_own_date(staged, star.dimension(batch))
-        star.append_facts(batch, as_facts(keyed))
+        _append_feeds(batch, feeds, run_date, local_currency)
 
     batch_id = batch_id or f"backfill-{local_currency}-{fingerprint(*feeds)}"
     state = star.open_star(spark, data_dir, target).apply(work, batch_id)
@@ -166,7 +200,8 @@ def rebuild_product_history(
     def work(batch: Batch) -> None:
         old, facts = star.dimension(batch), batch.table(star.FACTS)
         observations = fill_text(_fact_observations(facts, old).unionByName(accepted(quotes)))
-        days, nothing = _last_of_each_day(observations), old.filter(F.lit(False))
+        census = _product_ids(quotes, old)
+        days, nothing = _last_of_each_day(observations, census), old.filter(F.lit(False))
         rebuilt = replay_days(nothing, days, batch.run_time, ChangeRule(tolerance))
         side_by_side(
             spark, lambda: star.replace_dimension(batch, rebuilt), lambda: batch.quarantine(quotes)
