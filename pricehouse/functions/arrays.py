@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 Step = Callable[[Column, Column], Column]
 
 _BLOCK = 128
+_LEAST_STRIDE = 16
 
 
 def scan(items: Column, start: Column, step: Step) -> Column:
@@ -30,6 +31,29 @@ def scan(items: Column, start: Column, step: Step) -> Column:
     )
 
 
+def departures(items: Column, departs: Step) -> Column:
+    """The later items, each kept if it ``departs`` from the last one kept, or else the first item.
+
+    Every item is compared once. Appending to an array copies it, so positions are gathered in
+    short stretches before they join the list.
+    """
+    last = F.size(items) - 1
+    stride = F.greatest(F.sqrt(F.size(items)).cast("int"), F.lit(_LEAST_STRIDE))
+
+    def step(listed: Column, at: Column) -> Column:
+        is_new = departs(items[F.element_at(listed, -1)], items[at])
+        return F.when(is_new, F.concat(listed, F.array(at))).otherwise(listed)
+
+    def stretch(listed: Column, first: Column) -> Column:
+        positions = F.sequence(first, F.least(first + stride - 1, last))
+        found = F.aggregate(positions, F.array(F.element_at(listed, -1)), step)
+        return F.concat(listed, F.slice(found, 2, stride))
+
+    firsts = F.when(last > 0, F.sequence(F.lit(1), last, stride)).otherwise(F.array())
+    kept = F.slice(F.aggregate(firsts, F.array(F.lit(0)), stretch), 2, F.size(items))
+    return F.transform(kept, lambda at: items[at])
+
+
 def _states(items: Column, start: Column, step: Step) -> Column:
     def extend(states: Column, item: Column) -> Column:
         return F.concat(states, F.array(step(F.element_at(states, -1), item)))

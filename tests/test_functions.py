@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricehouse.functions import dates, money
-from pricehouse.functions.arrays import scan
+from pricehouse.functions.arrays import departures, scan
 from pricehouse.functions.json_body import finite_number
 from pricehouse.functions.names import suffix_clashes
 from pricehouse.schemas import AMOUNT, PRICE, RATE
@@ -114,6 +114,22 @@ def test_scan_gives_running_states_across_block_boundaries(spark):
     assert sums == [list(accumulate(array)) for array in arrays]
 
 
+def test_departures_compare_each_item_with_the_last_one_kept(spark):
+    generator = random.Random(3)
+    sizes = (1, 2, 16, 17, 18, 33, 289, 5000)
+    walks = [list(accumulate(generator.choices(range(-3, 4), k=size))) for size in sizes]
+
+    def kept(walk):
+        found = walk[:1]
+        for item in walk[1:]:
+            if abs(item - found[-1]) > 2:
+                found.append(item)
+        return found[1:]
+
+    found = evaluate(spark, lambda x: departures(x, lambda a, b: F.abs(a - b) > 2), walks)
+    assert found == [kept(walk) for walk in walks]
+
+
 def test_suffixes_never_create_a_new_clash():
     renamed = suffix_clashes(["Name", "name_x", "other"], ["name"], "_x")
     assert renamed == {"Name": "Name_x_x"}
